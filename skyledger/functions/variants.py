@@ -1,0 +1,97 @@
+"""Strict questions about JSON values.
+
+`from_json` can't tell an absent key from a null one, nor `"22"` from `22`. The ingest rules turn
+on just these differences, so documents are parsed into Spark's variant type, which keeps them.
+"""
+
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from skyledger.functions.times import parse_iso
+
+# The kinds of variant value that each column type takes.
+_ACCEPTED_KINDS = {
+    "double": ("BIGINT", "DECIMAL", "DOUBLE"),
+    "bigint": ("BIGINT",),
+    "string": ("STRING",),
+}
+
+
+def parse_enclosed(text: Column) -> Column:
+    """Parse `[text, length of text]`, or give null. Read the result with `JsonValue.enclosed`.
+
+    Spark's parser stops after the first value and ignores the rest. The second entry is reached
+    only if the text was one value and nothing else.
+    """
+    length = F.octet_length(text).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), length, F.lit("]")))
+
+
+def is_one_object(parsed: Column, text: Column) -> Column:
+    """Whether `text`, parsed by `parse_enclosed`, is a JSON object and nothing more."""
+    read_to_end = JsonValue(parsed)[1].cast("bigint").eqNullSafe(F.octet_length(text))
+    return read_to_end & JsonValue.enclosed(parsed).is_object()
+
+
+@dataclass(frozen=True, eq=False)
+class JsonValue:
+    """A place inside a parsed document. Nothing is copied until a question is asked of it."""
+
+    variant: Column
+    path: str = "$"
+
+    @classmethod
+    def enclosed(cls, parsed: Column) -> Self:
+        """The document in a result of `parse_enclosed`."""
+        return cls(parsed)[0]
+
+    def __getitem__(self, step: str | int) -> Self:
+        """A list entry by index, or a member by key or by a path such as `weather[0].id`."""
+        suffix = f"[{step}]" if isinstance(step, int) else f".{step}"
+        return type(self)(self.variant, self.path + suffix)
+
+    def cast(self, column_type: str) -> Column:
+        """The value converted by Spark's lenient rules, or null."""
+        return F.try_variant_get(self.variant, self.path, column_type)
+
+    def strictly(self, column_type: str) -> Column:
+        """The value if its JSON kind suits the column type, else null."""
+        if column_type == "timestamp":
+            return parse_iso(self.strictly("string"))
+        return F.when(self._kind().isin(*_ACCEPTED_KINDS[column_type]), self.cast(column_type))
+
+    def misfits(self, column_type: str) -> Column:
+        """Whether there is a value here that the column type doesn't take."""
+        if column_type == "timestamp":
+            return self.is_filled() & self.strictly(column_type).isNull()
+        return ~F.coalesce(self._kind(), F.lit("VOID")).isin("VOID", *_ACCEPTED_KINDS[column_type])
+
+    def is_present(self) -> Column:
+        """Whether the key is there, even with a null value."""
+        return self.cast("variant").isNotNull()
+
+    def is_filled(self) -> Column:
+        """Whether the key is there and its value isn't null."""
+        return self.cast("string").isNotNull()
+
+    def is_object(self) -> Column:
+        """Whether the value is a JSON object."""
+        return self.cast("struct<>").isNotNull()
+
+    def has_entries(self) -> Column:
+        """Whether the value is a list that isn't empty."""
+        return self[0].is_present()
+
+    def entries(self) -> Column:
+        """The entries of a list, or null for anything else."""
+        return self.cast("array<variant>")
+
+    def length(self) -> Column:
+        """The length of a list, or null for anything else."""
+        return F.array_size(self.cast("array<struct<>>")).cast("bigint")
+
+    def _kind(self) -> Column:
+        return F.substring_index(F.schema_of_variant(self.cast("variant")), "(", 1)
