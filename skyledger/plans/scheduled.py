@@ -78,7 +78,7 @@ def run_scheduled(
     log.info("%s: %s", run_id, result)
 
     if result.gate_passed and not dry_run:
-        _once(journal / "load.done", lambda: load_lake(lake, warehouse, [run_time.date()], load_id=run_id))
+        _once(journal / "load.done", lambda: load_lake(lake, warehouse, run_time.date(), load_id=run_id))
         _once(journal / "build.done", lambda: build_models(warehouse, run_time))
     return result
 

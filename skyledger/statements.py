@@ -1,7 +1,7 @@
 """Plain DuckDB statements of what the queries return, for checking them on small data.
 
-Each lies in the `sql` folder of its query's package. One that builds on others names them in
-a line `-- uses: a, b` and reads them as tables.
+Each lies in the `sql` folder of its query's package. One that builds on others names them in a
+line `-- uses: a, b` and reads them as tables. After `a as c`, whatever reads `c` gets `a`.
 """
 
 import re
@@ -12,18 +12,19 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 def statement(name: str) -> str:
     """The statement called `name`, made self-contained over the dataset's tables."""
-    parts: dict[str, str] = {}
+    tables: dict[str, str] = {}
 
-    def add(part: str) -> None:
-        if part in parts:
+    def add(use: str) -> None:
+        source, _, alias = use.partition(" as ")
+        if (alias or source) in tables:
             return
-        (path,) = Path(__file__).parent.glob(f"*/sql/{part}.sql")
+        (path,) = Path(__file__).parent.glob(f"*/sql/{source}.sql")
         text = path.read_text(encoding="utf-8")
         for line in _USES.findall(text):
             for used in line.split(", "):
                 add(used)
-        parts[part] = text
+        tables[alias or source] = text
 
     add(name)
-    tables = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
-    return f"WITH {tables}\nSELECT * FROM {name}"
+    definitions = ",\n".join(f"{table} AS (\n{text})" for table, text in tables.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}"
