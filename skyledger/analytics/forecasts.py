@@ -2,15 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import DAY, HOUR, epoch_date, epoch_seconds, time_block
 from skyledger.functions.weather import WET_CATEGORIES, is_plausible
 from skyledger.operators.joins import nearest_in_time
 from skyledger.operators.latest import distinct_fetches, latest_readings
-from skyledger.operators.sequences import with_next
-from skyledger.schemas import READING_KEY
+from skyledger.operators.skew import skew_join
+from skyledger.schemas import FETCH_KEY, READING_KEY
 
 # An observation verifies a forecast if their times are at most this many seconds apart.
 MATCH_TOLERANCE = 1800
@@ -23,33 +23,35 @@ def lead_seconds() -> Column:
     return (F.col("dt") * 1_000_000 - F.unix_micros("ingested_at")) / 1_000_000
 
 
-def with_observed(forecasts: DataFrame, observations: DataFrame, reading: str) -> DataFrame:
-    """Add `observed_dt` and the `observed` reading nearest to each forecast's time, or nulls.
-
-    A time is matched once, however many fetches forecast it.
-    """
-    times = forecasts.select(*READING_KEY).distinct()
-    matches = nearest_in_time(times, latest_readings(observations, reading), *READING_KEY, MATCH_TOLERANCE)
-    observed = matches.where(F.col("nearest").isNotNull()).select(
-        *READING_KEY, F.col("nearest.dt").alias("observed_dt"), F.col("nearest")[reading].alias("observed")
-    )
-    return forecasts.join(observed, list(READING_KEY), "left")
-
-
 def verified_temperatures(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
     """Each fetch's plausible `temp` for a time ahead, with the plausible one `observed` then."""
-    ahead = forecasts.where(is_plausible("temp") & (lead_seconds() > 0))
-    return with_observed(distinct_fetches(ahead, "country", "temp"), observations.where(is_plausible("temp")), "temp")
+    plausible = is_plausible("temp")
+    issued = forecasts.where(plausible).select(*FETCH_KEY, "country", "temp")
+    return _with_observed(issued, observations.where(plausible), "temp")
 
 
 def verified_rain(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
     """Each fetch's `pop` for a time ahead, and whether it `was_wet` then; null if unobserved."""
-    ahead = forecasts.where(F.col("pop").between(0, 1) & (lead_seconds() > 0))
-    categorised = observations.dropna(subset="weather_main")
-    verified = with_observed(distinct_fetches(ahead, "pop"), categorised, "weather_main")
+    issued = forecasts.where(F.col("pop").between(0, 1)).select(*FETCH_KEY, "pop")
+    verified = _with_observed(issued, observations.dropna(subset="weather_main"), "weather_main")
     return verified.withColumn("was_wet", F.col("observed").isin(*WET_CATEGORIES)).drop("observed")
 
 
+def _with_observed(forecasts: DataFrame, observations: DataFrame, reading: str) -> DataFrame:
+    """Each fetch's rows for times ahead, with the `observed` reading nearest to each, or null.
+
+    A time is matched once, however many fetches forecast it.
+    """
+    ahead = forecasts.where(lead_seconds() > 0)
+    times, readings = ahead.select(*READING_KEY).distinct(), latest_readings(observations, reading)
+    observed = nearest_in_time(times, readings, *READING_KEY, MATCH_TOLERANCE).select(
+        *READING_KEY,
+        F.col("nearest.dt").alias("observed_dt"),
+        F.col("nearest")[reading].alias("observed"),
+    )
+    return skew_join(ahead.distinct(), observed, READING_KEY, ["ingested_at"], "left", ahead)
+
+
 def accuracy_by_lead(verified: DataFrame) -> DataFrame:
     """The errors of `verified_temperatures` per country and whole days of lead."""
     error = F.col("temp") - F.col("observed")
@@ -67,13 +69,12 @@ def accuracy_by_lead(verified: DataFrame) -> DataFrame:
 
 def reliability(verified: DataFrame) -> DataFrame:
     """Per tenth of probability in `verified_rain`: what was promised and how often it was wet."""
-    pop = F.col("pop")
+    pop, outcome = F.col("pop"), F.col("was_wet").cast("double")
     # Comparing with each edge is exact, where the product 10 * pop may round up onto one.
-    pop_bin = sum((pop >= edge / PROBABILITY_BINS).cast("bigint") for edge in range(1, PROBABILITY_BINS))
-    outcome = F.col("was_wet").cast("double")
+    edges = [step / PROBABILITY_BINS for step in range(1, PROBABILITY_BINS)]
     return (
         verified.where(F.col("observed_dt").isNotNull())
-        .groupBy(pop_bin.alias("pop_bin"))
+        .groupBy(sum((pop >= edge).cast("bigint") for edge in edges).alias("pop_bin"))
         .agg(
             F.count("*").alias("pairs"),
             F.count_if("was_wet").alias("wet_pairs"),
@@ -89,32 +90,66 @@ def daily_outlook(forecasts: DataFrame, as_of: datetime) -> DataFrame:
     newest = forecasts.groupBy("city_name").agg(F.max("ingested_at").alias("ingested_at"))
     ahead = forecasts.where(F.col("dt") >= epoch_seconds(as_of) // HOUR * HOUR)
     readings = ("temp_min", "temp_max", "wind_speed", "pop", "rain_3h", "snow_3h", "weather_main")
-    intervals = distinct_fetches(ahead, *readings).join(newest, newest.columns)
-    return intervals.groupBy("city_name", epoch_date("dt").alias("forecast_date"), "ingested_at").agg(
-        F.count("*").alias("interval_count"),
-        F.min("temp_min").alias("min_temp"),
-        F.max("temp_max").alias("max_temp"),
-        F.max("wind_speed").alias("max_wind_speed"),
-        F.max("pop").alias("max_pop"),
-        F.sum(F.zeroifnull("rain_3h")).alias("rain_mm"),
-        F.sum(F.zeroifnull("snow_3h")).alias("snow_mm"),
-        F.mode("weather_main", deterministic=True).alias("dominant_weather"),
+    return (
+        distinct_fetches(skew_join(ahead, newest, newest.columns, ["dt"]), *readings)
+        .groupBy("city_name", epoch_date("dt").alias("forecast_date"), "ingested_at")
+        .agg(
+            F.count("*").alias("interval_count"),
+            F.min("temp_min").alias("min_temp"),
+            F.max("temp_max").alias("max_temp"),
+            F.max("wind_speed").alias("max_wind_speed"),
+            F.max("pop").alias("max_pop"),
+            F.sum(F.zeroifnull("rain_3h")).alias("rain_mm"),
+            F.sum(F.zeroifnull("snow_3h")).alias("snow_mm"),
+            F.mode("weather_main", deterministic=True).alias("dominant_weather"),
+        )
     )
 
 
 def revisions(forecasts: DataFrame) -> DataFrame:
-    """For each city and time that was forecast more than once, how the forecast moved."""
+    """For each city and time that was forecast more than once, how the forecast moved.
+
+    The fetches of each day are chained first and the days after that, so that no task gets all the
+    fetches of one time of a busy city.
+    """
     fetches = distinct_fetches(forecasts.dropna(subset="temp"), "temp", "weather_main")
-    block = time_block(F.unix_seconds("ingested_at"), HOUR)
+    forecast = F.struct("temp", "weather_main")
+    singles = fetches.withColumns(
+        {
+            "day": F.to_date("ingested_at"),
+            "first": forecast,
+            "last": forecast,
+            "fetch_count": F.lit(1),
+            "largest_step": F.lit(0.0),
+            "category_changes": F.lit(0),
+        }
+    )
+    chains = _chained(_chained(singles, *READING_KEY, "day"), *READING_KEY)
+    return chains.where(F.col("fetch_count") > 1).select(
+        "city_name",
+        F.timestamp_seconds("dt").alias("forecast_at_utc"),
+        "fetch_count",
+        F.col("first.temp").alias("first_temp"),
+        F.col("last.temp").alias("last_temp"),
+        "largest_step",
+        "category_changes",
+    )
+
+
+def _chained(stretches: DataFrame, *keys: str) -> DataFrame:
+    """Join each key's stretches of fetches, counting the move from one to the next."""
+    before = F.lag("last").over(Window.partitionBy(*keys).orderBy("ingested_at"))
+    step = F.abs(F.col("first.temp") - F.col("before.temp"))
+    changes = F.count_if(F.col("first.weather_main") != F.col("before.weather_main"))
     return (
-        with_next(fetches, READING_KEY, ["ingested_at"], block, ["temp", "weather_main"])
-        .groupBy("city_name", F.timestamp_seconds("dt").alias("forecast_at_utc"))
+        stretches.withColumn("before", before)
+        .groupBy(*keys)
         .agg(
-            F.count("*").alias("fetch_count"),
-            F.min_by("temp", "ingested_at").alias("first_temp"),
-            F.max_by("temp", "ingested_at").alias("last_temp"),
-            F.max(F.abs(F.col("next.temp") - F.col("temp"))).alias("largest_step"),
-            F.count_if(F.col("next.weather_main") != F.col("weather_main")).alias("category_changes"),
+            F.min("ingested_at").alias("ingested_at"),
+            F.min_by("first", "ingested_at").alias("first"),
+            F.max_by("last", "ingested_at").alias("last"),
+            F.sum("fetch_count").alias("fetch_count"),
+            F.max(F.greatest("largest_step", step)).alias("largest_step"),
+            (F.sum("category_changes") + changes).alias("category_changes"),
         )
-        .where(F.col("fetch_count") > 1)
     )

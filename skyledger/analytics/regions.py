@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.analytics.series import CITY_DAY, daily_hundredths, hot_days, with_weather_date
@@ -11,14 +11,19 @@ from skyledger.operators.coverage import absences
 from skyledger.operators.frames import union_all
 from skyledger.operators.latest import first_per_key
 from skyledger.operators.neighbours import Neighbourhoods, find_neighbourhoods, tile_of
-from skyledger.session import snapshot
+from skyledger.operators.skew import skew_join
+from skyledger.session import materialize
 
 NEIGHBOUR_RADIUS_KM = 50.0
 
 _GROUP_DAY = ["group", "weather_date"]
+_CIRCLE_DAY = ["circle", "weather_date"]
+_CELL_DAY = ["weather_date", "cell"]
 
 
-def city_neighbourhoods(observations: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -> Neighbourhoods:
+def city_neighbourhoods(
+    observations: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM
+) -> Neighbourhoods:
     """The neighbourhoods of cities at their latest known position. Others are left out."""
     located = observations.select("city_name", "lat", "lon", "dt", "ingested_at").dropna()
     latest = first_per_key(located, ["city_name"], [F.desc("dt"), F.desc("ingested_at")])
@@ -26,28 +31,57 @@ def city_neighbourhoods(observations: DataFrame, radius_km: float = NEIGHBOUR_RA
 
 
 def compare_with_neighbours(
-    observations: DataFrame, near: Neighbourhoods, min_neighbours: int = 3, max_difference: float = 8.0
+    observations: DataFrame,
+    near: Neighbourhoods,
+    min_neighbours: int = 3,
+    max_difference: float = 8.0,
 ) -> DataFrame:
-    """Each city day's mean temperature against the exact median of its neighbours' means."""
-    means = snapshot(daily_hundredths(observations))
-    histograms = (
-        means.join(near.members, "city_name").groupBy(*_GROUP_DAY, F.col("mean").alias("other_mean")).count()
+    """Each city day's mean temperature against the exact median of its neighbours' means.
+
+    The cities of a crowd have the same neighbours, so the middle of their means is found once for
+    all of them. Each city then takes its own mean out of that.
+    """
+    circles = near.circles()
+    placed = daily_hundredths(observations).join(near.cities.join(circles, "city_name"), "city_name")
+    means = materialize(placed)
+    histograms = _in_groups(means).groupBy(*_GROUP_DAY, "mean").count()
+    pooled = (
+        near.links.join(circles, "city_name")
+        .select("circle", "group")
+        .distinct()
+        .join(histograms, "group")
+        .groupBy(*_CIRCLE_DAY, "mean")
+        .agg(F.sum("count").alias("count"))
+    )
+
+    mean, neighbours = F.col("mean"), F.col("cities") - 1
+
+    def without_own(place: int) -> Column:
+        here, after = F.col("middle")[place], F.col("middle")[place + 1]
+        return F.when(here < mean, here).otherwise(after)
+
+    lower = without_own(0)
+    upper = F.when(neighbours % 2 == 0, without_own(1)).otherwise(lower)
+    median = F.when(neighbours >= min_neighbours, (lower + upper) / 2)
+    is_suspect = F.abs(mean - median) > round(max_difference * 100)
+    return skew_join(means, materialize(_middles(pooled)), _CIRCLE_DAY, ["city_name"]).select(
+        *CITY_DAY,
+        (mean / 100).alias("avg_temp_c"),
+        neighbours.alias("neighbours"),
+        (median / 100).alias("neighbour_median"),
+        is_suspect.eqNullSafe(True).alias("is_suspect"),
     )
-    is_own = F.col("holds_self") & (F.col("other_mean") == F.col("mean"))
-    others = F.col("count") - is_own.cast("int")
-    median = F.when(F.sum(others) >= min_neighbours, F.percentile("other_mean", 0.5, others))
-    is_suspect = F.abs(F.col("mean") - median) > round(max_difference * 100)
+
+
+def _middles(pooled: DataFrame) -> DataFrame:
+    """Per histogram of n `cities`: the three `middle` means, in order, from place n // 2 on."""
+    whole = Window.partitionBy(*_CIRCLE_DAY)
+    past_half = F.sum("count").over(whole.orderBy("mean")) - F.floor(F.sum("count").over(whole) / 2)
+    middle = [F.min(F.when(F.col("past_half") >= step, F.col("mean"))) for step in range(3)]
     return (
-        means.join(near.links, "city_name")
-        .join(histograms, _GROUP_DAY)
-        .groupBy(*CITY_DAY, "mean")
-        .agg(
-            (F.col("mean") / 100).alias("avg_temp_c"),
-            F.sum(others).alias("neighbours"),
-            (median / 100).alias("neighbour_median"),
-            is_suspect.eqNullSafe(True).alias("is_suspect"),
-        )
-        .drop("mean")
+        pooled.withColumn("past_half", past_half)
+        .groupBy(*_CIRCLE_DAY)
+        .agg(F.sum("count").alias("cities"), F.array(*middle).alias("middle"))
     )
 
 
@@ -56,26 +90,27 @@ def hot_regions(observations: DataFrame, near: Neighbourhoods) -> DataFrame:
 
     The cities of a cell are all neighbours, so the graph is one of cells, however crowded.
     """
-    hot = snapshot(hot_days(observations).join(near.cities, "city_name"))
-    hot_groups = hot.join(near.members, "city_name").select(*_GROUP_DAY).distinct()
+    hot = materialize(hot_days(observations).join(near.cities, "city_name"))
     edges = (
         hot.join(near.links, ["city_name", "cell"])
-        .select("weather_date", "group", F.col("cell").alias("a"), F.col("group_cell").alias("b"))
+        .select(*_GROUP_DAY, F.col("cell").alias("a"), F.col("group_cell").alias("b"))
         .distinct()
-        .join(hot_groups, _GROUP_DAY)
+        .join(_in_groups(hot).select(*_GROUP_DAY).distinct(), _GROUP_DAY)
     )
-    cell_day = ["weather_date", "cell"]
-    cells = hot.groupBy(*cell_day).agg(
-        F.min("city_name").alias("name"), F.count("*").alias("cities"), F.max("peak_temp").alias("peak")
+    cells = hot.groupBy(*_CELL_DAY).agg(
+        F.min("city_name").alias("name"),
+        F.count("*").alias("cities"),
+        F.max("peak_temp").alias("peak"),
     )
     region = Window.partitionBy("weather_date", "component")
-    regions = with_components(cells, edges, *cell_day, tile_of).select(
-        *cell_day,
+    regions = with_components(cells, edges, *_CELL_DAY, tile_of).select(
+        *_CELL_DAY,
         F.min("name").over(region).alias("region_name"),
         F.sum("cities").over(region).alias("region_cities"),
         F.max("peak").over(region).alias("region_peak_temp"),
     )
-    return hot.join(regions, cell_day).drop("cell", "peak_temp")
+    cities = hot.select(*_CELL_DAY, "city_name")
+    return skew_join(cities, regions, _CELL_DAY, ["city_name"]).drop("cell")
 
 
 def fill_from_neighbours(observations: DataFrame, near: Neighbourhoods) -> DataFrame:
@@ -83,28 +118,35 @@ def fill_from_neighbours(observations: DataFrame, near: Neighbourhoods) -> DataF
 
     Estimates spread inward one ring of cities at a time, counted by `fill_round`, until none is
     added. A city that still waits can only have neighbours in the last ring, so each pass reads
-    just that ring.
+    just that ring and those that wait.
     """
     measured = with_weather_date(observations.dropna(subset="temp"))
     own = measured.groupBy(*CITY_DAY).agg(F.avg("temp").alias("estimated_temp"))
-    ring = snapshot(own.join(near.cities.select("city_name"), "city_name"))
-    waiting = absences(near.cities.select("city_name"), ring.select("weather_date"), ring, "city_name")
+    ring = materialize(own.join(near.cities, "city_name"))
+    waiting = absences(near.cities, ring.select("weather_date"), ring, "city_name")
+    open_links = waiting.join(near.links, ["city_name", "cell"])
 
     rings = []
-    for fill_round in count(1):
+    for number in count(1):
         offers = (
-            ring.join(near.members, "city_name")
+            _in_groups(ring)
             .groupBy(*_GROUP_DAY)
             .agg(F.sum("estimated_temp").alias("total"), F.count("*").alias("cities"))
         )
-        state = snapshot(
-            waiting.join(near.links, "city_name")
-            .join(offers, _GROUP_DAY, "left")
-            .groupBy("weather_date", "city_name")
-            .agg((F.sum("total") / F.sum("cities")).alias("estimated_temp"))
+        estimate = (F.sum("total") / F.sum("cities")).alias("estimated_temp")
+        tried = materialize(
+            skew_join(open_links, offers, _GROUP_DAY, ["city_name"], "left")
+            .groupBy("weather_date", "city_name", "groups")
+            .agg(estimate, F.collect_list("group").alias("linked"))
         )
-        ring = state.where(F.col("estimated_temp").isNotNull())
-        waiting = state.where(F.col("estimated_temp").isNull())
+        is_filled = F.col("estimated_temp").isNotNull()
+        numbered = tried.withColumn("fill_round", F.when(is_filled, number).cast("bigint"))
+        ring = numbered.where(is_filled)
         if ring.isEmpty():
-            return union_all([*rings, waiting.withColumn("fill_round", F.lit(None).cast("bigint"))])
-        rings.append(ring.withColumn("fill_round", F.lit(fill_round).cast("bigint")))
+            return union_all([*rings, numbered]).drop("groups", "linked")
+        rings.append(ring)
+        open_links = tried.where(~is_filled).withColumn("group", F.explode("linked"))
+
+
+def _in_groups(cities: DataFrame) -> DataFrame:
+    return cities.withColumn("group", F.explode("groups"))

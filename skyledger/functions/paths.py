@@ -15,8 +15,8 @@ ROOTS = ("raw/owm", "raw/raw/owm", "owm")
 MAIN_ROOT = ROOTS[0]
 SUFFIX = ".json"
 
-_ROOT_AND_ENDPOINT = f"^({'|'.join(ROOTS)})/({'|'.join(ENDPOINTS)})/"
-_DATE_FOLDERS = (r"year=((?!0000)\d{4})", r"month=(\d\d)", r"day=(\d\d)")
+_YEAR = r"(?!0000)\d{4}"
+_DATE_FOLDERS = (f"year=({_YEAR})", r"month=(\d\d)", r"day=(\d\d)")
 
 
 def storage_key(endpoint: Column, city: Column, written_at: Column) -> Column:
@@ -42,19 +42,15 @@ def with_slashes(path: Column | str) -> Column:
     return F.replace(path, F.lit("\\"), F.lit("/"))
 
 
-def is_document(path: Column) -> Column:
-    """Whether a path names a JSON file below a known root and endpoint."""
-    return path.endswith(SUFFIX) & path.rlike(_ROOT_AND_ENDPOINT)
-
-
 def root_of(path: Column) -> Column:
-    """The root under which a document lies."""
-    return F.regexp_extract(path, _ROOT_AND_ENDPOINT, 1)
+    """The root under which a path lies, or null."""
+    return F.coalesce(*[F.when(path.startswith(f"{root}/"), root) for root in ROOTS])
 
 
 def endpoint_of(path: Column) -> Column:
-    """The endpoint to which a document belongs."""
-    return F.regexp_extract(path, _ROOT_AND_ENDPOINT, 2)
+    """The endpoint whose folder follows the root, or null."""
+    folders = {f"{root}/{endpoint}/": endpoint for root in ROOTS for endpoint in ENDPOINTS}
+    return F.coalesce(*[F.when(path.startswith(start), name) for start, name in folders.items()])
 
 
 def root_precedence(root: Column) -> Column:
@@ -62,26 +58,30 @@ def root_precedence(root: Column) -> Column:
     return F.array_position(F.lit(list(ROOTS)), root)
 
 
+def under_main_root(path: Column, root: Column) -> Column:
+    """A path with its root replaced by the main one."""
+    return F.concat(F.lit(MAIN_ROOT), F.substr(path, F.length(root) + 1))
+
+
 def file_name_of(path: Column) -> Column:
     """The text after the last slash."""
     return F.substring_index(path, "/", -1)
 
 
 def city_slug_of(path: Column) -> Column:
-    """The slug in a path's `city=` folder, or null without one."""
-    return F.nullif(F.regexp_extract(path, "/city=([^/]+)/", 1), F.lit(""))
+    """The slug in a path's `city=` folder; empty without one."""
+    return F.regexp_extract(path, "/city=([^/]+)/", 1)
 
 
 def write_date_of(path: Column) -> Column:
     """The date of the nested folders `year=/month=/day=`; null unless padded and real."""
-    nested = f"/{'/'.join(_DATE_FOLDERS)}/"
-    return _date_from([F.regexp_extract(path, nested, group) for group in (1, 2, 3)])
+    text = F.regexp_extract(path, rf"/year=({_YEAR}/month=\d\d/day=\d\d)/", 1)
+    for label in ("/month=", "/day="):
+        text = F.replace(text, F.lit(label), F.lit("-"))
+    return text.try_cast("date")
 
 
 def folder_date_of(path: Column) -> Column:
     """Like `write_date_of`, but the three folders may stand anywhere in the path."""
-    return _date_from([F.regexp_extract(path, f"/{folder}/", 1) for folder in _DATE_FOLDERS])
-
-
-def _date_from(parts: list[Column]) -> Column:
-    return F.concat_ws("-", *parts).try_cast("date")
+    apart = [F.regexp_extract(path, f"/{folder}/", 1) for folder in _DATE_FOLDERS]
+    return F.coalesce(write_date_of(path), F.concat_ws("-", *apart).try_cast("date"))

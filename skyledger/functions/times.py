@@ -5,12 +5,15 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HOUR = 3600
+MINUTE = 60
+HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
+ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
+
 _ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
 _WITHOUT_SECONDS = r"^(.{16})(?!:)"
 
@@ -47,7 +50,7 @@ def elapsed_minutes(start: Column | str, end: Column | str) -> Column:
 
 def iso_text(moment: Column | str) -> Column:
     """A time such as `2025-07-02T06:03:11.482100+00:00`."""
-    return F.date_format(moment, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
+    return F.date_format(moment, ISO_FORMAT)
 
 
 def compact_text(moment: Column | str) -> Column:

@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import paths
+from skyledger.operators.frames import evaluate_once
 from skyledger.operators.latest import first_per_key
 
 LOCAL = "local"
 BUCKET = "bucket"
 
-_FILE_IDENTITY = ("endpoint", "file_name")
+# Files that agree in these are copies of one document.
+FILE_IDENTITY = ("endpoint", "file_name")
 
 
 def documents_among(files: DataFrame) -> DataFrame:
     """The files that are lake documents, with `endpoint`, `root`, `file_name` and `write_date`."""
     path = F.col("file_path")
-    return files.where(paths.is_document(path)).withColumns(
+    described = files.withColumns(
         {
             "endpoint": paths.endpoint_of(path),
             "root": paths.root_of(path),
@@ -23,41 +25,42 @@ def documents_among(files: DataFrame) -> DataFrame:
             "write_date": paths.write_date_of(path),
         }
     )
+    return described.where(path.endswith(paths.SUFFIX) & F.col("endpoint").isNotNull())
 
 
-def discover(files: DataFrame) -> DataFrame:
-    """Of the documents with one name and endpoint, that under the first root."""
+def first_copies(documents: DataFrame) -> DataFrame:
+    """Of the `documents_among` with one name and endpoint, that under the first root."""
     precedence = [paths.root_precedence(F.col("root")), "file_path"]
-    return first_per_key(documents_among(files), _FILE_IDENTITY, precedence)
+    return first_per_key(documents, FILE_IDENTITY, precedence)
 
 
 def discovery_report(files: DataFrame) -> DataFrame:
-    """The paths that `discover` keeps, each with the number of `copies` that it stands for."""
+    """The paths that a load takes, each with the number of `copies` that it stands for."""
     place = F.struct(paths.root_precedence(F.col("root")), "file_path", "root", "write_date")
     return (
         documents_among(files)
-        .groupBy(*_FILE_IDENTITY)
+        .groupBy(*FILE_IDENTITY)
         .agg(F.min(place).alias("kept"), F.count("*").alias("copies"))
         .select("kept.file_path", "endpoint", "kept.root", "file_name", "kept.write_date", "copies")
     )
 
 
 def listed_documents(listing: DataFrame) -> DataFrame:
-    """The documents of a listing, with `city_slug`. Only local disks have legacy roots."""
-    return (
-        documents_among(listing.withColumn("file_path", paths.with_slashes("file_path")))
-        .where((F.col("root") == paths.MAIN_ROOT) | (F.col("backend") == LOCAL))
-        .withColumn("city_slug", paths.city_slug_of(F.col("file_path")))
-    )
+    """The documents of a listing. Only local disks have legacy roots."""
+    slashed = evaluate_once(listing, path=paths.with_slashes("file_path"))
+    documents = documents_among(slashed.drop("file_path").withColumnRenamed("path", "file_path"))
+    return documents.where((F.col("root") == paths.MAIN_ROOT) | (F.col("backend") == LOCAL))
 
 
 def filed_documents(listing: DataFrame) -> DataFrame:
-    """The listed documents whose folders name both a city and a date."""
-    return (
-        listed_documents(listing)
-        .withColumn("write_date", paths.folder_date_of(F.col("file_path")))
-        .dropna(subset=["city_slug", "write_date"])
+    """The listed documents whose folders name both a `city_slug` and a `write_date`."""
+    path = F.col("file_path")
+    filed = evaluate_once(
+        listed_documents(listing).drop("write_date"),
+        city_slug=paths.city_slug_of(path),
+        write_date=paths.folder_date_of(path),
     )
+    return filed.where((F.col("city_slug") != "") & F.col("write_date").isNotNull())
 
 
 def inventory(listing: DataFrame) -> DataFrame:

@@ -6,13 +6,13 @@ forecast interval rejects its file before any of the other intervals leave it.
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
+from functools import cache, reduce
+from operator import getitem, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.variants import JsonValue, is_one_object, parse_enclosed
+from skyledger.functions.strict_json import JsonValue, ParsedJson, has_shape, is_object
 from skyledger.operators.frames import evaluate_once
 from skyledger.schemas import CURRENT, CURRENT_WEATHER, FORECAST, FORECAST_WEATHER, RAW_COLUMNS
 
@@ -22,52 +22,85 @@ _BAD_JSON, _BAD_SHAPE, _MISSING_REQUIRED, _BAD_TYPE = range(len(REASONS))
 
 REQUIRED_COLUMNS = ("city_name", "dt", "ingested_at")
 
-# The epoch seconds of the years 1 to 9999, which are all that a date partition can name.
-_DT_LIMITS = (-62_135_596_800, 253_402_300_799)
+# The epoch seconds of the years 1900 to 9999. Spark refuses to store a time before them.
+_DT_LIMITS = (-2_208_988_800, 253_402_300_799)
 
 _TYPES = CURRENT_WEATHER | FORECAST_WEATHER
 
+# The members that are read. The parser enforces the type of a number, but not that of a text, so
+# texts are variants. So are `dt`, where absent differs from mistyped, and `weather`, of which only
+# the first entry matters.
+_COORD = "coord struct<lat double, lon double>"
+_STAMPS = "ingested_at variant, pipeline_city_query variant"
+_READINGS = """
+    dt variant,
+    weather variant,
+    main struct<
+        temp double, feels_like double, temp_min double, temp_max double,
+        pressure bigint, humidity bigint
+    >,
+    wind struct<speed double, deg bigint, gust double>,
+    clouds struct<`all` bigint>
+"""
+SCHEMAS = {
+    CURRENT: f"""
+        name variant, id bigint, {_COORD}, {_READINGS}, visibility bigint,
+        sys struct<country variant, sunrise bigint, sunset bigint>,
+        {_STAMPS}
+    """,
+    FORECAST: f"""
+        city struct<name variant, id bigint, country variant, {_COORD}>,
+        list array<struct<
+            {_READINGS}, dt_txt variant,
+            pop double, rain struct<`3h` double>, snow struct<`3h` double>
+        >>,
+        {_STAMPS}
+    """,
+}
 
-@dataclass(frozen=True)
-class Layout:
-    """Where raw columns lie in a JSON object, and which of its members must be objects."""
-
-    paths: Mapping[str, str]
-    objects: tuple[str, ...]
-
-    def values(self, source: JsonValue) -> Column:
-        """The columns as a struct. Absent members give nulls."""
-        return F.struct(
-            *[source[path].cast(_TYPES[name]).alias(name) for name, path in self.paths.items()]
-        )
-
-    def fault(self, source: JsonValue, gives_rows: Column | bool = True) -> Column:
-        """The index in `REASONS` of the object's first fault, or null if it has none.
-
-        Only the shape matters in an object that gives no rows.
-        """
-        fields = {name: source[path] for name, path in self.paths.items()}
-        misshapen = (
-            source[path.removesuffix("[0]")].is_present() & ~source[path].is_object()
-            for path in self.objects
-        )
-        unfilled = (~fields[name].is_filled() for name in REQUIRED_COLUMNS if name in fields)
-        misfits = [value.misfits(_TYPES[name]) for name, value in fields.items()]
-        if "dt" in fields:
-            misfits.append(~fields["dt"].cast("bigint").between(*_DT_LIMITS))
-        return (
-            F.when(~source.is_object() | _any(misshapen), _BAD_SHAPE)
-            .when(~F.lit(gives_rows), None)
-            .when(_any(unfilled), _MISSING_REQUIRED)
-            .when(_any(misfits), _BAD_TYPE)
-        )
+# The objects and lists among them, which may be absent but not null.
+_READING_OBJECTS = "main struct<>, wind struct<>, clouds struct<>"
+_SHAPES = {
+    CURRENT: f"coord struct<>, sys struct<>, {_READING_OBJECTS}",
+    FORECAST: f"""
+        city struct<coord struct<>>,
+        list array<struct<{_READING_OBJECTS}, rain struct<>, snow struct<>>>
+    """,
+}
 
 
-_STAMP_PATHS = {"ingested_at": "ingested_at", "pipeline_city_query": "pipeline_city_query"}
+@dataclass(frozen=True)
+class Layout:
+    """Where raw columns lie in a parsed object: among its typed `numbers`, or in its `variants`."""
+
+    numbers: Mapping[str, str]
+    variants: Mapping[str, str]
+
+    def values(self, source: Column) -> Column:
+        """The columns as a struct. Absent and mistyped members give nulls."""
+        numbers = [_member(source, path).alias(name) for name, path in self.numbers.items()]
+        others = [
+            _variant(source, path).strictly(_TYPES[name]).alias(name)
+            for name, path in self.variants.items()
+        ]
+        return F.struct(*numbers, *others)
+
+    def fault(self, source: Column, values: Column) -> Column:
+        """The index in `REASONS` of the first fault among the variants, or null."""
+        members = {name: _variant(source, path) for name, path in self.variants.items()}
+        unfilled = [
+            values[name].isNull() & ~members[name].is_filled()
+            for name in REQUIRED_COLUMNS
+            if name in members
+        ]
+        mistyped = [values[name].isNull() & member.is_filled() for name, member in members.items()]
+        return F.when(_any(unfilled), _MISSING_REQUIRED).when(_any(mistyped), _BAD_TYPE)
+
+
+_STAMP_VARIANTS = {"ingested_at": "ingested_at", "pipeline_city_query": "pipeline_city_query"}
 
 # What an observation and a forecast interval have in common.
-_READING_PATHS = {
-    "dt": "dt",
+_READING_NUMBERS = {
     "temp": "main.temp",
     "feels_like": "main.feels_like",
     "temp_min": "main.temp_min",
@@ -78,50 +111,41 @@ _READING_PATHS = {
     "wind_deg": "wind.deg",
     "wind_gust": "wind.gust",
     "cloudiness": "clouds.all",
+}
+_READING_VARIANTS = {
+    "dt": "dt",
     "weather_main": "weather[0].main",
     "weather_desc": "weather[0].description",
 }
-_READING_OBJECTS = ("main", "wind", "clouds", "weather[0]")
 
 OBSERVATION = Layout(
-    paths={
-        "city_name": "name",
+    numbers={
         "city_id": "id",
         "lat": "coord.lat",
         "lon": "coord.lon",
-        "country": "sys.country",
-        **_READING_PATHS,
+        **_READING_NUMBERS,
         "visibility": "visibility",
-        "weather_id": "weather[0].id",
-        "weather_icon": "weather[0].icon",
         "sunrise": "sys.sunrise",
         "sunset": "sys.sunset",
-        **_STAMP_PATHS,
     },
-    objects=("coord", "sys", *_READING_OBJECTS),
+    variants={
+        "city_name": "name",
+        "country": "sys.country",
+        **_READING_VARIANTS,
+        "weather_id": "weather[0].id",
+        "weather_icon": "weather[0].icon",
+        **_STAMP_VARIANTS,
+    },
 )
 
 FORECAST_HEAD = Layout(
-    paths={
-        "city_name": "city.name",
-        "city_id": "city.id",
-        "lat": "city.coord.lat",
-        "lon": "city.coord.lon",
-        "country": "city.country",
-        **_STAMP_PATHS,
-    },
-    objects=("city", "city.coord"),
+    numbers={"city_id": "city.id", "lat": "city.coord.lat", "lon": "city.coord.lon"},
+    variants={"city_name": "city.name", "country": "city.country", **_STAMP_VARIANTS},
 )
 
 FORECAST_INTERVAL = Layout(
-    paths={
-        **_READING_PATHS,
-        "dt_txt": "dt_txt",
-        "pop": "pop",
-        "rain_3h": "rain.3h",
-        "snow_3h": "snow.3h",
-    },
-    objects=(*_READING_OBJECTS, "rain", "snow"),
+    numbers={**_READING_NUMBERS, "pop": "pop", "rain_3h": "rain.3h", "snow_3h": "snow.3h"},
+    variants={**_READING_VARIANTS, "dt_txt": "dt_txt"},
 )
 
 
@@ -131,33 +155,15 @@ def parse_documents(files: DataFrame) -> DataFrame:
     There is still one row per file. `reason` is null for a loadable one, whose rows `raw_rows`
     takes out. Only rejected files keep their `content`.
     """
-    endpoint, content = F.col("endpoint"), F.col("content")
-    document = JsonValue.enclosed(F.col("_parsed"))
-    entries = F.col("_entries")
-    forecast_fault = F.least(
-        FORECAST_HEAD.fault(document, gives_rows=document["list"].has_entries()),
-        F.when(entries.isNull() & document["list"].is_present(), _BAD_SHAPE),
-        F.array_min(F.transform(entries, lambda entry: FORECAST_INTERVAL.fault(JsonValue(entry)))),
-    )
-    fault = (
-        F.when(~is_one_object(F.col("_parsed"), content), _BAD_JSON)
-        .when(endpoint == CURRENT, OBSERVATION.fault(document))
-        .otherwise(forecast_fault)
-    )
-    parsed = evaluate_once(files, "_parsed", parse_enclosed(content))
-    parsed = parsed.withColumn("_entries", document["list"].entries())
-    parsed = evaluate_once(parsed, "reason", F.get(F.lit(list(REASONS)), fault))
-
+    rows = files
+    for step in _parsing_steps():
+        rows = evaluate_once(rows, **step)
     loadable = F.col("reason").isNull()
-    is_current, is_forecast = loadable & (endpoint == CURRENT), loadable & (endpoint == FORECAST)
-    intervals = F.transform(entries, lambda entry: FORECAST_INTERVAL.values(JsonValue(entry)))
-    return parsed.select(
+    return rows.select(
         *files.drop("content").columns,
         "reason",
-        F.when(~loadable, content).alias("content"),
-        F.when(is_current, OBSERVATION.values(document)).alias("observation"),
-        F.when(is_forecast, FORECAST_HEAD.values(document)).alias("head"),
-        F.when(is_forecast, intervals).alias("intervals"),
+        F.when(~loadable, F.col("content")).alias("content"),
+        *[F.when(loadable, F.col(name)).alias(name) for name in ("observation", "head", "intervals")],
     )
 
 
@@ -177,7 +183,7 @@ def raw_rows(parsed: DataFrame, endpoint: str) -> DataFrame:
             "file_path", "head", F.posexplode("intervals").alias("place", "interval")
         ).select("file_path", "place", "head.*", "interval.*")
     timed = rows.withColumn("dt_utc", F.timestamp_seconds("dt"))
-    return timed.select(*RAW_COLUMNS[endpoint], "file_path", "place")
+    return timed.selectExpr(*RAW_COLUMNS[endpoint], "file_path", "place")
 
 
 def row_times() -> Column:
@@ -185,5 +191,70 @@ def row_times() -> Column:
     return F.coalesce(F.col("intervals.dt"), F.array_compact(F.array("observation.dt")))
 
 
+@cache
+def _parsing_steps() -> tuple[dict[str, Column], ...]:
+    """The columns that parse, flatten and judge a file. Streams need them for every batch."""
+    parsed = {endpoint: ParsedJson(F.col(f"_{endpoint}")) for endpoint in SCHEMAS}
+    current, forecast = parsed[CURRENT].document(), parsed[FORECAST].document()
+    parse = {
+        f"_{endpoint}": F.when(
+            F.col("endpoint") == endpoint, ParsedJson.of(F.col("content"), schema).column
+        )
+        for endpoint, schema in SCHEMAS.items()
+    }
+    flatten = {
+        "observation": F.when(current.isNotNull(), OBSERVATION.values(current)),
+        "head": F.when(forecast.isNotNull(), FORECAST_HEAD.values(forecast)),
+        "intervals": F.transform(forecast["list"], FORECAST_INTERVAL.values),
+    }
+
+    current_fault = F.least(
+        _reading_fault(OBSERVATION, current, F.col("observation")),
+        F.when(~parsed[CURRENT].fits(), _BAD_TYPE),
+    )
+    interval_faults = F.zip_with(
+        forecast["list"],
+        "intervals",
+        lambda entry, values: _reading_fault(FORECAST_INTERVAL, entry, values),
+    )
+    forecast_fault = F.least(
+        FORECAST_HEAD.fault(forecast, F.col("head")),
+        F.array_min(interval_faults),
+        F.when(~parsed[FORECAST].fits(), _BAD_TYPE),
+    )
+    # A forecast without intervals has no rows that could be at fault.
+    row_faults = {CURRENT: current_fault, FORECAST: F.when(F.size("intervals") > 0, forecast_fault)}
+    faults = [
+        F.when(F.col("endpoint") == name, F.coalesce(_text_fault(parsed[name], name), row_fault))
+        for name, row_fault in row_faults.items()
+    ]
+    return parse, flatten, {"reason": F.get(F.lit(list(REASONS)), F.coalesce(*faults))}
+
+
+def _text_fault(parsed: ParsedJson, endpoint: str) -> Column:
+    """A fault of syntax or shape. A text that fits its schema and has no null isn't read again."""
+    content, misfits = F.col("content"), ~parsed.fits()
+    is_misshapen = (misfits | content.contains("null")) & ~has_shape(content, _SHAPES[endpoint])
+    return F.when(misfits & ~is_object(content), _BAD_JSON).when(is_misshapen, _BAD_SHAPE)
+
+
+def _reading_fault(layout: Layout, source: Column, values: Column) -> Column:
+    weather = JsonValue(source["weather"])
+    return F.coalesce(
+        F.when(weather.is_present() & ~weather[0].is_object(), _BAD_SHAPE),
+        layout.fault(source, values),
+        F.when(~values["dt"].between(*_DT_LIMITS), _BAD_TYPE),
+    )
+
+
+def _member(source: Column, path: str) -> Column:
+    return reduce(getitem, path.split("."), source)
+
+
+def _variant(source: Column, path: str) -> JsonValue:
+    member, bracket, inside = path.partition("[")
+    return JsonValue(_member(source, member), f"${bracket}{inside}")
+
+
 def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions)

@@ -1,4 +1,10 @@
-"""What a run makes of its responses: documents to land, an outcome per city, and the gate."""
+"""What a run makes of its responses: documents to land, an outcome per city, and the gate.
+
+Everything is decided on responses without their bodies, which are most of the bytes. A body is
+taken up again only if it is landed.
+"""
+
+from http import HTTPStatus
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,10 +16,11 @@ from skyledger.ingest.registry import lookup_keys
 from skyledger.ingest.validation import HTTP_ERROR, NO_RESPONSE, OK, judge
 from skyledger.operators.coverage import absences
 from skyledger.operators.frames import row_count
-from skyledger.operators.joins import skew_join
 from skyledger.operators.latest import first_per_key
 from skyledger.operators.paging import PAGE_SIZE, with_pages
+from skyledger.operators.skew import skew_join, spread
 from skyledger.schemas import CURRENT, ENDPOINTS, FORECAST, STAMPS
+from skyledger.session import materialize
 
 SCHEDULED = "scheduled"
 MANUAL = "manual"
@@ -22,69 +29,78 @@ RUN = "run_started_at"
 RUN_ID_PREFIX = "weather_run_"
 
 
-def with_cities(responses: DataFrame, registry: DataFrame, how: str = "inner") -> DataFrame:
-    """One row per response and registry `city` that has its lookup key."""
-    return skew_join(responses, lookup_keys(registry), ["lookup_key"], ["response_id"], how)
+def assess(responses: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each response without its body, with its verdict, once per registry `city` that it is for.
 
+    One for no city comes once, with a null. The verdicts are materialized, so reading the result
+    many times parses nothing again.
+    """
+    return with_cities(materialize(judge(responses).drop("body")), registry, "left")
 
-def with_documents(judged: DataFrame) -> DataFrame:
-    """Add `storage_key` and the stamped `document` to the good responses of registered cities."""
+
+def with_cities(judged: DataFrame, registry: DataFrame, how: str = "inner") -> DataFrame:
+    """Join each `city` that has a response's lookup key, and give good ones a `storage_key`."""
     landable = (F.col("verdict") == OK) & F.col("city").isNotNull()
     key = storage_key(F.col("endpoint"), F.col("city"), F.col("fetched_at"))
-    stamps = F.struct(
-        iso_text("fetched_at").alias("ingested_at"), F.col("city").alias("pipeline_city_query")
-    )
-    return judged.withColumns(
-        {
-            "storage_key": F.when(landable, key),
-            "document": F.when(landable, _stamped(F.col("body"), stamps)),
-        }
-    )
+    joined = skew_join(judged, lookup_keys(registry), ["lookup_key"], ["response_id"], how)
+    return joined.withColumn("storage_key", F.when(landable, key))
 
 
-def _stamped(body: Column, stamps: Column) -> Column:
-    """Splice the stamps in before the closing brace, so that the service's text stays as sent.
+def stamped_document() -> Column:
+    """The `body` with its two stamps spliced in, so that the service's text stays as it was sent.
 
     Only a body that has stamps already is taken apart, to drop the old ones.
     """
+    body = F.col("body")
+    stamps = F.struct(
+        F.col("city").alias("pipeline_city_query"), iso_text("fetched_at").alias("ingested_at")
+    )
     members = F.parse_json(body).cast("map<string, variant>")
     without_stamps = F.to_json(F.map_filter(members, lambda key, _: ~key.isin(*STAMPS)))
     has_stamps = body.contains('"ingested_at"') | body.contains('"pipeline_city_query"')
-    text = F.when(has_stamps, without_stamps).otherwise(F.rtrim(body, F.lit(" \t\r\n")))
-    left_open = F.left(text, F.length(text) - 1)
-    return F.concat(left_open, F.lit(","), F.substr(F.to_json(stamps), F.lit(2)))
+    text = F.when(has_stamps, without_stamps).otherwise(body)
+    opening = F.regexp_replace(F.to_json(stamps), r"\}\z", ",")
+    return F.concat(opening, F.substr(text, F.instr(text, "{") + 1))
 
 
-def documents_to_land(documented: DataFrame) -> DataFrame:
-    """One row of `with_documents` per storage key: of those within one second, the last."""
+def keys_to_land(assessed: DataFrame) -> DataFrame:
+    """One assessed response per storage key: of those within one second, the last."""
     return first_per_key(
-        documented.where(F.col("storage_key").isNotNull()),
+        assessed.where(F.col("storage_key").isNotNull()),
         ["storage_key"],
         [F.desc("fetched_at"), F.desc("response_id"), F.desc("city")],
+    ).select("response_id", "endpoint", "city", "fetched_at")
+
+
+def documents_to_land(assessed: DataFrame, responses: DataFrame) -> DataFrame:
+    """The `keys_to_land`, each with its stamped `document`."""
+    bodies = spread(responses.select("response_id", "body"), "response_id")
+    return bodies.join(keys_to_land(assessed), "response_id").select(
+        "endpoint", "city", "fetched_at", stamped_document().alias("document")
     )
 
 
-def refusals(judged: DataFrame) -> DataFrame:
-    """The responses that aren't landed, each with its verdict."""
+def refusals(assessed: DataFrame) -> DataFrame:
+    """The assessed responses that aren't landed, each with its verdict."""
     verdict = F.when(F.col("verdict") == OK, "unregistered_city").otherwise(F.col("verdict"))
-    refused = judged.where((F.col("verdict") != OK) | F.col("city").isNull())
+    refused = assessed.where((F.col("verdict") != OK) | F.col("city").isNull())
     return refused.withColumn("verdict", verdict)
 
 
-def deciding_responses(responses: DataFrame, registry: DataFrame) -> DataFrame:
-    """The last response per hand-started run, city and endpoint, judged and with its document.
+def deciding_responses(assessed: DataFrame) -> DataFrame:
+    """The last assessed response per hand-started run, city and endpoint.
 
     Such a run stops at a city's first failure, so a forecast keeps its storage key only if the
     city's current weather passed.
     """
     last = first_per_key(
-        responses, [RUN, "lookup_key", "endpoint"], [F.desc("fetched_at"), F.desc("response_id")]
+        assessed.where(F.col("city").isNotNull()),
+        [RUN, "city", "endpoint"],
+        [F.desc("fetched_at"), F.desc("response_id")],
     )
     current_passed = F.bool_or((F.col("endpoint") == CURRENT) & (F.col("verdict") == OK))
-    return with_documents(judge(with_cities(last, registry))).withColumn(
-        "storage_key",
-        F.when(current_passed.over(Window.partitionBy(RUN, "city")), F.col("storage_key")),
-    )
+    kept_key = F.when(current_passed.over(Window.partitionBy(RUN, "city")), F.col("storage_key"))
+    return last.withColumn("storage_key", kept_key)
 
 
 def city_outcomes(deciding: DataFrame) -> DataFrame:
@@ -133,7 +149,28 @@ def run_records(summaries: DataFrame, outcomes: DataFrame, page_size: int = PAGE
         .groupBy(RUN, "page", "pages")
         .agg(sorted_list(F.struct(*outcomes.drop(RUN).columns)).alias("results"))
     )
-    return summaries.drop("failed_cities").join(results, RUN)
+    return results.join(summaries.drop("failed_cities"), RUN)
+
+
+def usage(responses: DataFrame) -> DataFrame:
+    """Per date, kind of run and endpoint: the requests made, which count against the quota.
+
+    A request is a repeat if its run had asked for the same thing on that date before.
+    """
+    report = ["fetch_date", "run_kind", "endpoint"]
+    status = F.col("http_status")
+    asked = (
+        responses.withColumn("fetch_date", F.to_date("fetched_at"))
+        .groupBy(*report, RUN, "lookup_key")
+        .agg(
+            F.count("*").alias("requests"),
+            (F.count("*") - 1).alias("repeats"),
+            F.count_if(status == HTTPStatus.TOO_MANY_REQUESTS.value).alias("rate_limited"),
+            F.count_if(status == HTTPStatus.UNAUTHORIZED.value).alias("unauthorised"),
+        )
+    )
+    counts = asked.drop(*report, RUN, "lookup_key").columns
+    return asked.groupBy(*report).agg(*[F.sum(name).alias(name) for name in counts])
 
 
 def check_completeness(runs: DataFrame, judged: DataFrame, registry: DataFrame) -> DataFrame:

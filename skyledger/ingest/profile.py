@@ -1,23 +1,27 @@
 """A census of the fields and JSON types that the service sends, to reveal schema drift."""
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.skew import spread
+
 _JSON_TYPES = {
     dict: "object",
     list: "array",
     str: "string",
+    int: "number",
     float: "number",
     bool: "boolean",
     type(None): "null",
 }
 
-_CENSUS = "endpoint string, fetched_at timestamp, field_path string, json_type string, count bigint"
+_CENSUS = "endpoint string, fetched_at timestamp, field_path binary, json_type string, count bigint"
+_BODIES_PER_BATCH = 500
 
 
 def field_profile(responses: DataFrame) -> DataFrame:
@@ -26,11 +30,12 @@ def field_profile(responses: DataFrame) -> DataFrame:
     Bodies nest to any depth, which no fixed plan of built-in functions can follow. So tasks
     reduce each body to its counts per path, and Spark adds these up.
     """
+    answered = responses.where((F.col("http_status") == 200) & F.col("body").isNotNull())
     return (
-        responses.where((F.col("http_status") == 200) & F.col("body").isNotNull())
+        spread(answered, "response_id")
         .select("endpoint", "fetched_at", "body")
         .mapInArrow(_count_batches, _CENSUS)
-        .groupBy("endpoint", "field_path", "json_type")
+        .groupBy("endpoint", F.col("field_path").cast("string"), "json_type")
         .agg(
             F.sum("count").alias("value_count"),
             F.count("*").alias("response_count"),
@@ -41,35 +46,49 @@ def field_profile(responses: DataFrame) -> DataFrame:
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [
-            (row, path, _JSON_TYPES[kind], count)
-            for row, body in enumerate(batch["body"])
-            for (path, kind), count in _count_values(body.as_py()).items()
-        ]
-        if found:
-            rows, paths, kinds, counts = zip(*found)
-            origins = batch.drop_columns("body").take(list(rows))
-            printable = [path.encode(errors="replace") for path in paths]
-            yield pa.record_batch(
-                [*origins.columns, pa.array(printable, pa.string()), pa.array(kinds), pa.array(counts)],
-                names=[*origins.column_names, "field_path", "json_type", "count"],
-            )
-
-
-def _count_values(body: str) -> Counter:
-    """The values inside a JSON object, counted by path and type; none for any other text."""
+    for whole in batches:
+        for batch in pa.table(whole).to_batches(_BODIES_PER_BATCH):
+            found = [
+                (row, path[1:].encode(errors="replace"), kind, count)
+                for row, body in enumerate(batch["body"].to_pylist())
+                for path, kind, count in _count_values("", _objects_in(body))
+                if path
+            ]
+            if found:
+                rows, *census = zip(*found)
+                origins = batch.drop_columns("body").take(list(rows))
+                names = [*origins.column_names, "field_path", "json_type", "count"]
+                yield pa.record_batch([*origins.columns, *map(pa.array, census)], names=names)
+
+
+def _count_values(path: str, values: list) -> Iterator[tuple[str, str, int]]:
+    """The number of values of each type at `path`, and at every path below it."""
+    level = {path: values}
+    counts: Counter[tuple[str, str]] = Counter()
+    while level:
+        below = defaultdict(list)
+        for place, found in level.items():
+            kinds = list(map(type, found))
+            for kind in set(kinds):
+                counts[place, _JSON_TYPES[kind]] += kinds.count(kind)
+            if dict in kinds:
+                objects = [value for value in found if isinstance(value, dict)]
+                for key in set().union(*objects):
+                    below[f"{place}.{key}"] += [value[key] for value in objects if key in value]
+            if list in kinds:
+                lists = [value for value in found if isinstance(value, list)]
+                below[f"{place}[]"] += [entry for entries in lists for entry in entries]
+        level = below
+    return ((*key, count) for key, count in counts.items())
+
+
+def _objects_in(body: str) -> list[dict]:
+    """The body as the only entry of a list if it is a JSON object, or else no entry."""
     try:
-        document = json.loads(body, parse_int=float, parse_constant=_refuse_constant)
-    except ValueError:
-        return Counter()
-    values = list(document.items()) if isinstance(document, dict) else []
-    for path, value in values:
-        if isinstance(value, dict):
-            values += [(f"{path}.{key}", member) for key, member in value.items()]
-        elif isinstance(value, list):
-            values += [(f"{path}[]", entry) for entry in value]
-    return Counter([(path, type(value)) for path, value in values])
+        document = json.loads(body, parse_constant=_refuse_constant)
+    except (ValueError, RecursionError):
+        return []
+    return [document] if isinstance(document, dict) else []
 
 
 def _refuse_constant(name: str) -> None:

@@ -7,7 +7,7 @@ from skyledger.ingest import discovery, extraction
 from skyledger.ingest.profile import field_profile
 from skyledger.ingest.registry import describe_cities
 from skyledger.ingest.validation import judge
-from skyledger.schemas import CURRENT, FORECAST
+from skyledger.schemas import CURRENT, ENDPOINTS, FORECAST
 from skyledger.sources.dataset import read_table
 
 
@@ -28,6 +28,21 @@ def validate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge(responses).select("response_id", "verdict", "absent_keys", "interval_count")
 
 
+def refused_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses that aren't landed, each with its city, if registered, and its verdict."""
+    responses = read_table(spark, data_dir, "api_responses")
+    known = responses.where(F.col("endpoint").isin(*ENDPOINTS))
+    assessed = extraction.assess(known, read_table(spark, data_dir, "city_registry"))
+    return extraction.refusals(assessed).select(
+        "response_id", extraction.RUN, "endpoint", "lookup_key", "city", "verdict", "http_status"
+    )
+
+
+def request_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the service's daily quota the runs used, and how often they were turned away."""
+    return extraction.usage(read_table(spark, data_dir, "api_responses"))
+
+
 def completeness_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each scheduled run covered every registered city, and which ones it missed."""
     responses = read_table(spark, data_dir, "api_responses")

@@ -4,17 +4,40 @@ A city has a display name, which is stamped on its documents and gives its folde
 The service may know it under an alias, and then reports it, and the models key it, by that.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import slug
-from skyledger.operators.joins import skew_join
+from skyledger.operators.skew import skew_join
+from skyledger.schemas import CITY_REGISTRY, ddl
+
+# The cities covered unless a registry is given, their country, and the service's older name for one.
+DEFAULT_CITIES = (
+    "Delhi",
+    "Mumbai",
+    "Bengaluru",
+    "Prayagraj",
+    "Chennai",
+    "Kolkata",
+    "Hyderabad",
+    "Pune",
+    "Jaipur",
+    "Ahmedabad",
+)
+DEFAULT_COUNTRY = "IN"
+DEFAULT_ALIASES = {"Prayagraj": "Allahabad"}
 
 
 class UnknownCityError(LookupError):
     """The registry has no city of the requested name."""
 
 
+def default_registry(spark: SparkSession) -> DataFrame:
+    """The registry of the `DEFAULT_CITIES`."""
+    rows = [(name, DEFAULT_COUNTRY, DEFAULT_ALIASES.get(name)) for name in DEFAULT_CITIES]
+    return spark.createDataFrame(rows, ddl(CITY_REGISTRY))
+
+
 def query_name() -> Column:
     """The name by which the service knows a registry city."""
     return F.coalesce("owm_query", "name")

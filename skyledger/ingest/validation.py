@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.strict_json import JsonValue, ParsedJson
 from skyledger.functions.text import SEPARATOR
-from skyledger.functions.variants import JsonValue, is_one_object, parse_enclosed
 from skyledger.operators.frames import evaluate_once
+from skyledger.operators.skew import spread
 from skyledger.schemas import CURRENT, ENDPOINTS, FORECAST
 
 OK = "ok"
@@ -22,58 +23,79 @@ REQUIRED_KEYS = {
 TEMPERATURE_LIMITS = (-90, 60)
 HUMIDITY_LIMITS = (0, 100)
 
+_ANY_BODY = ", ".join(f"{key} variant" for keys in REQUIRED_KEYS.values() for key in keys)
+_USUAL_FORECAST = "city struct<>, list array<struct<main struct<>, dt_txt string>>"
+
 
 def judge(responses: DataFrame) -> DataFrame:
     """Add `verdict`, `absent_keys` and `interval_count` to responses, batch or streaming.
 
-    Each body is parsed once, where it lies, and only if its status is good.
+    Good forecasts make up most of the bytes, and a skim that keeps none of their readings passes
+    them. Only the other bodies are read closely.
     """
     status, body, endpoint = F.col("http_status"), F.col("body"), F.col("endpoint")
-    parsed = evaluate_once(responses, "_parsed", F.when(status < 400, parse_enclosed(body)))
-    document = JsonValue.enclosed(F.col("_parsed"))
-    absent = F.when(endpoint == CURRENT, _absent_keys(document, CURRENT)).otherwise(
-        _absent_keys(document, FORECAST)
+    is_answered, is_forecast = status < 400, endpoint == FORECAST
+    usual_intervals, verdict = F.col("_usual_intervals"), F.col("verdict")
+    parsed = ParsedJson(F.col("_parsed"))
+    document = parsed.document()
+
+    absent = F.when(is_forecast, _absent_keys(document, FORECAST)).otherwise(
+        _absent_keys(document, CURRENT)
     )
     first_failure = (
-        F.when(~endpoint.isin(*ENDPOINTS), "unknown_endpoint")
+        F.when(usual_intervals.isNotNull(), OK)
+        .when(~endpoint.isin(*ENDPOINTS), "unknown_endpoint")
         .when(status.isNull(), NO_RESPONSE)
-        .when(status >= 400, HTTP_ERROR)
-        .when(~is_one_object(F.col("_parsed"), body), "bad_json")
+        .when(~is_answered, HTTP_ERROR)
+        .when(~parsed.fits(), "bad_json")
         .when(absent != "", "missing_keys")
-        .when(endpoint == CURRENT, _current_verdict(document))
-        .otherwise(_forecast_verdict(document))
+        .when(is_forecast, _forecast_verdict(document))
+        .otherwise(_current_verdict(document))
     )
-    verdict = F.col("verdict")
-    has_intervals = (endpoint == FORECAST) & verdict.isin(OK, "bad_interval")
-    return evaluate_once(parsed, "verdict", first_failure).select(
+    intervals = F.coalesce(usual_intervals, JsonValue(document["list"]).length()).cast("bigint")
+
+    skimmed = ParsedJson.of(body, _USUAL_FORECAST).ask(_intervals_if_usual)
+    read_closely = ParsedJson.of(body, _ANY_BODY).column
+    rows = spread(responses, "response_id")
+    rows = evaluate_once(rows, _usual_intervals=F.when(is_answered & is_forecast, skimmed))
+    rows = evaluate_once(rows, _parsed=F.when(is_answered & usual_intervals.isNull(), read_closely))
+    return evaluate_once(rows, verdict=first_failure).select(
         *responses.columns,
         "verdict",
         F.when(verdict == "missing_keys", absent).alias("absent_keys"),
-        F.when(has_intervals, document["list"].length()).alias("interval_count"),
+        F.when(is_forecast & verdict.isin(OK, "bad_interval"), intervals).alias("interval_count"),
     )
 
 
-def _absent_keys(document: JsonValue, endpoint: str) -> Column:
-    absent = [F.when(~document[key].is_present(), key) for key in REQUIRED_KEYS[endpoint]]
+def _intervals_if_usual(parsed: ParsedJson) -> Column:
+    document = parsed.document()
+    first = F.get(document["list"], 0)
+    is_whole = first["main"].isNotNull() & first["dt_txt"].isNotNull()
+    return F.when(parsed.fits() & document["city"].isNotNull() & is_whole, F.size(document["list"]))
+
+
+def _absent_keys(document: Column, endpoint: str) -> Column:
+    absent = [F.when(document[key].isNull(), key) for key in REQUIRED_KEYS[endpoint]]
     return F.concat_ws(SEPARATOR, *absent)
 
 
-def _current_verdict(document: JsonValue) -> Column:
-    def outside(path: str, limits: tuple[int, int]) -> Column:
-        return ~document[path].strictly("double").between(*limits).eqNullSafe(True)
+def _current_verdict(document: Column) -> Column:
+    def outside(reading: str, limits: tuple[int, int]) -> Column:
+        value = JsonValue(document["main"])[reading].strictly("double")
+        return ~value.between(*limits).eqNullSafe(True)
 
     return (
-        F.when(~document["weather"].has_entries(), "bad_weather")
-        .when(outside("main.temp", TEMPERATURE_LIMITS), "bad_temperature")
-        .when(outside("main.humidity", HUMIDITY_LIMITS), "bad_humidity")
+        F.when(~JsonValue(document["weather"])[0].is_present(), "bad_weather")
+        .when(outside("temp", TEMPERATURE_LIMITS), "bad_temperature")
+        .when(outside("humidity", HUMIDITY_LIMITS), "bad_humidity")
         .otherwise(OK)
     )
 
 
-def _forecast_verdict(document: JsonValue) -> Column:
-    first = document["list"][0]
+def _forecast_verdict(document: Column) -> Column:
+    first = JsonValue(document["list"])[0]
     return (
-        F.when(~document["list"].has_entries(), "empty_list")
+        F.when(~first.is_present(), "empty_list")
         .when(~(first["main"].is_present() & first["dt_txt"].is_present()), "bad_interval")
         .otherwise(OK)
     )

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.weather import is_plausible
 from skyledger.ingest.validation import HUMIDITY_LIMITS
-from skyledger.operators.joins import skew_join
+from skyledger.operators.skew import skew_join
 from skyledger.operators.latest import latest_readings
-from skyledger.session import snapshot
+from skyledger.session import materialize
 
 # How far each reading usually strays from its normal, in its own unit. This is assumed of a city
 # with the weight of one observation, which keeps a short or constant history from alarming.
@@ -31,17 +31,17 @@ def score_observations(observations: DataFrame, threshold: float = ANOMALY_THRES
     observation. `odd_reading` is the one that the others explain least.
     """
     in_range = is_plausible("temp") & ~F.col("humidity").between(*HUMIDITY_LIMITS).eqNullSafe(False)
-    readings = snapshot(
+    readings = materialize(
         latest_readings(observations, *READINGS).where(in_range).withColumn("hour", F.hour(F.timestamp_seconds("dt")))
     )
-    compared = skew_join(readings, snapshot(_hourly_normals(readings)), ["city_name", "hour"], ["dt"])
+    compared = skew_join(readings, materialize(_hourly_normals(readings)), ["city_name", "hour"], ["dt"])
     scatter = [F.sum(F.zeroifnull(_residual(one) * _residual(other))) for one in READINGS for other in READINGS]
     cities = compared.groupBy("city_name").agg(F.count("*").alias("size"), F.array(*scatter).alias("scatter"))
 
     score = F.arrow_udf(_score, "score double, oddest bigint")
     residuals = F.array(*map(_residual, READINGS))
     return (
-        skew_join(compared, snapshot(cities), ["city_name"], ["dt"])
+        skew_join(compared, materialize(cities), ["city_name"], ["dt"])
         .withColumn("result", score(residuals, "scatter", "size"))
         .select(
             "city_name",

@@ -40,10 +40,12 @@ def cluster_climates(
         return climates.withColumn("cluster_id", F.lit(0).cast("bigint"))
 
     features = F.array(*[_standardised(name, *spread) for name, spread in zip(MEANS, spreads)])
-    by_warmth = with_position(climates, ["avg_temp", "city_name"], [F.asc("avg_temp"), F.asc("city_name")])
-    points = materialize(by_warmth.withColumn("features", features))
+    points = climates.withColumn("features", features)
+    warmth = ["avg_temp", "city_name"]
+    band = _band(F.col("position") - 1, cities, clusters)
+    centres, _ = _centres(with_position(points, warmth, list(map(F.asc, warmth))), band, band)
 
-    assignment = _band(F.col("position") - 1, cities, clusters)
+    assignment = _nearest(centres)
     centres, _ = _centres(points, assignment, assignment)
     for _ in range(max_iterations):
         nearest = _nearest(centres)

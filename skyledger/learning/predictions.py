@@ -16,7 +16,7 @@ from skyledger.functions.times import HOUR, as_utc, epoch_seconds, instant
 from skyledger.functions.weather import is_plausible
 from skyledger.learning.linear import LinearModel, fit_least_squares, fit_logistic
 from skyledger.operators.latest import distinct_fetches
-from skyledger.session import snapshot
+from skyledger.session import materialize
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ class Predictions:
 
 def correct_temperatures(verified: DataFrame, training_end: datetime) -> Predictions:
     """Remove the bias of `verified_temperatures`, which grows with the temperature and the lead."""
-    examples = snapshot(verified.drop("country")).withColumn("lead_hours", lead_seconds() / HOUR)
+    examples = materialize(verified.drop("country")).withColumn("lead_hours", lead_seconds() / HOUR)
     past, later = _split_forecasts(examples, training_end)
     model = fit_least_squares(past, ["temp", "lead_hours"], "observed")
     rows = later.select(
@@ -55,7 +55,7 @@ def correct_temperatures(verified: DataFrame, training_end: datetime) -> Predict
 
 def calibrate_rain(verified: DataFrame, training_end: datetime) -> Predictions:
     """Turn the `pop` of `verified_rain` into the probability with which it does turn out wet."""
-    past, later = _split_forecasts(snapshot(verified), training_end)
+    past, later = _split_forecasts(materialize(verified), training_end)
     model = fit_logistic(past, ["pop"], "was_wet")
     probability = model.probability() if model else F.col("pop")
     rows = later.select(*_forecast_key(), "pop", "was_wet", probability.alias("wet_probability"))
@@ -74,7 +74,7 @@ def predict_daily_means(observations: DataFrame, training_end: datetime) -> Pred
             "span": F.date_diff("weather_date", F.lag("weather_date", 2).over(by_date)),
         }
     )
-    examples = snapshot(lagged.where(F.col("span") == 2))
+    examples = materialize(lagged.where(F.col("span") == 2))
     is_past = F.col("weather_date") < as_utc(training_end).date()
     model = fit_least_squares(examples.where(is_past), ["previous_temp", "earlier_temp"], "actual_temp")
     predicted = model.value() if model else F.col("previous_temp")

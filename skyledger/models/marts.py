@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.numbers import in_units, rounded_mean
 from skyledger.functions.times import as_utc, epoch_seconds
 from skyledger.functions.weather import daylight_hours, heat_index, percent
-from skyledger.operators.joins import skew_join
+from skyledger.operators.skew import skew_join
 from skyledger.operators.latest import first_per_key
 from skyledger.operators.ranking import with_descending_ranks
 

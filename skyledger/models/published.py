@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from skyledger.schemas import CURRENT, FORECAST, parse_columns
-from skyledger.sources.tables import Table
+from skyledger.sources import catalog
+from skyledger.sources.tables import VersionedTable
 from skyledger.sources.warehouse import Warehouse
 
 STAGING = "staging"
@@ -43,12 +44,21 @@ class StoredModel(Model):
     schema: str
     partition_by: tuple[str, ...] = ()
 
-    def table(self, warehouse: Warehouse, namespace: str | None = None) -> Table:
+    def table(self, warehouse: Warehouse, namespace: str | None = None) -> VersionedTable:
         """The table that holds the model, in its layer's namespace unless another is given."""
+        location = warehouse.root / (namespace or self.namespace(warehouse)) / self.name
         columns = parse_columns(self.schema)
-        return warehouse.table(
-            namespace or self.namespace(warehouse), self.name, columns, self.partition_by, ("city_name",)
-        )
+        return VersionedTable(location, columns, self.partition_by, sort_by=("city_name",))
+
+    def replace(self, warehouse: Warehouse, rows: DataFrame) -> None:
+        """Store `rows` as the whole model, and publish them."""
+        self.table(warehouse).replace(rows)
+        self.publish(warehouse)
+
+    def publish(self, warehouse: Warehouse) -> None:
+        """Point the catalog at the model's present rows."""
+        catalog.create_namespace(warehouse.root / self.namespace(warehouse))
+        catalog.publish_version(self.namespace(warehouse), self.table(warehouse))
 
 
 STAGING_VIEWS = {CURRENT: Model("stg_current_weather"), FORECAST: Model("stg_forecast_weather")}

@@ -3,12 +3,14 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.defaults import CLOCK
 from skyledger.models import marts, ordering
 from skyledger.models.graph import Models
 from skyledger.models.staging import stage_current, stage_forecast
 from skyledger.operators.frames import stack
+from skyledger.operators.latest import first_per_key, last_fetched
 from skyledger.session import concurrently, materialize
 from skyledger.sources.dataset import read_table
 
@@ -28,6 +30,12 @@ def city_weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.daily_summary(stg_current_weather(spark, data_dir))
 
 
+def distinct_city_weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary with each observation counted once, so that reloads weigh nothing."""
+    observations = last_fetched(read_table(spark, data_dir, "current_weather"))
+    return marts.daily_summary(stage_current(observations))
+
+
 def latest_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's latest staged observation, with all its columns."""
     return marts.latest_per_city(stg_current_weather(spark, data_dir))
@@ -48,6 +56,14 @@ def forecast_next24h(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK
     return marts.outlook(forecast_horizon(spark, data_dir, as_of))
 
 
+def newest_forecast_next24h(
+    spark: SparkSession, data_dir: str, as_of: datetime = CLOCK
+) -> DataFrame:
+    """The outlook with only the newest forecast for each city and time."""
+    horizon = forecast_horizon(spark, data_dir, as_of)
+    return marts.outlook(first_per_key(horizon, ["city_name", "epoch_ts"], [F.desc("ingested_at")]))
+
+
 def weather_combined(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
     """Each city's latest conditions beside its forecasts for the next 24 hours."""
     return Models.of_dataset(spark, data_dir, as_of).weather_combined
@@ -56,11 +72,10 @@ def weather_combined(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK
 def mart_ordering(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
     """The place of every row of the three marts on its dashboard."""
     models = Models.of_dataset(spark, data_dir, as_of)
-    daily, comparison, outlook = concurrently(
-        spark,
-        lambda: ordering.daily_order(models.city_weather_daily),
-        lambda: ordering.comparison_order(models.city_comparison),
-        lambda: ordering.outlook_order(models.horizon),
-    )
-    placed = {"city_weather_daily": daily, "city_comparison": comparison, "forecast_next24h": outlook}
+    orders = {
+        "city_weather_daily": lambda: ordering.daily_order(models.city_weather_daily),
+        "city_comparison": lambda: ordering.comparison_order(models.city_comparison),
+        "forecast_next24h": lambda: ordering.outlook_order(models.horizon),
+    }
+    placed = dict(zip(orders, concurrently(spark, *orders.values())))
     return stack("mart", placed).select("mart", "position", "city_name", "row_time")

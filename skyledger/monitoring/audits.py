@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import slug
-from skyledger.functions.times import HOUR, epoch_date, time_block
+from skyledger.functions.times import epoch_date
 from skyledger.ingest.discovery import LOCAL, filed_documents
 from skyledger.monitoring.health import FRESH_MINUTES
 from skyledger.operators.calendar import DateRange
 from skyledger.operators.frames import stack
 from skyledger.operators.latest import distinct_fetches
-from skyledger.operators.ranking import lower_median
 from skyledger.operators.sequences import max_before
+from skyledger.operators.skew import balanced_blocks
 from skyledger.schemas import CURRENT, FETCH_KEY, READING_KEY
-from skyledger.session import materialize
 
 BASELINE_DAYS = 7
 DRIFT_FACTOR = 2
@@ -82,26 +81,38 @@ def volume_drift(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
 def late_arrivals(observations: DataFrame, late_seconds: int = FRESH_MINUTES * 60) -> DataFrame:
     """Per date of ingestion: how stale the fetched observations were.
 
-    A fetch is out of order if an earlier fetch of its city brought a later observation.
+    A fetch is out of order if an earlier fetch of its city brought a later observation. The median
+    is read from a histogram with one row per date and whole second of lag.
     """
-    fetched = F.unix_seconds("ingested_at")
-    fetches = materialize(distinct_fetches(observations)).withColumns(
-        {"ingest_date": F.to_date("ingested_at"), "lag": fetched - F.col("dt")}
-    )
+    fetched, lag = F.unix_seconds("ingested_at"), F.col("lag")
     compared = max_before(
-        fetches, ["city_name"], F.unix_micros("ingested_at"), time_block(fetched, HOUR), F.col("dt"), "newest_dt"
+        distinct_fetches(observations),
+        ["city_name"],
+        F.unix_micros("ingested_at"),
+        balanced_blocks(observations, ["city_name"], fetched),
+        F.col("dt"),
+        "newest_dt",
     )
-    counts = compared.groupBy("ingest_date").agg(
+    histogram = compared.groupBy(
+        F.to_date("ingested_at").alias("ingest_date"), (fetched - F.col("dt")).alias("lag")
+    ).agg(
         F.count("*").alias("fetches"),
-        F.count_if(F.col("lag") >= late_seconds).alias("late_fetches"),
-        F.count_if(epoch_date("dt") < F.col("ingest_date")).alias("earlier_date_fetches"),
-        F.count_if(F.col("newest_dt") > F.col("dt")).alias("out_of_order_fetches"),
-        F.max("lag").alias("max_lag_seconds"),
+        F.count_if(epoch_date("dt") < F.to_date("ingested_at")).alias("earlier_date"),
+        F.count_if(F.col("newest_dt") > F.col("dt")).alias("out_of_order"),
     )
-    lags = fetches.groupBy("ingest_date", "lag").count()
-    medians = lower_median(lags, ["ingest_date"], "lag", time_block("lag", HOUR))
-    return counts.join(medians, "ingest_date").select(
-        *counts.drop("max_lag_seconds").columns, F.col("median").alias("median_lag_seconds"), "max_lag_seconds"
+    of_date = Window.partitionBy("ingest_date")
+    is_past_half = 2 * F.sum("fetches").over(of_date.orderBy(lag)) >= F.sum("fetches").over(of_date)
+    return (
+        histogram.withColumn("is_past_half", is_past_half)
+        .groupBy("ingest_date")
+        .agg(
+            F.sum("fetches").alias("fetches"),
+            F.sum(F.when(lag >= late_seconds, F.col("fetches")).otherwise(0)).alias("late_fetches"),
+            F.sum("earlier_date").alias("earlier_date_fetches"),
+            F.sum("out_of_order").alias("out_of_order_fetches"),
+            F.min(F.when(F.col("is_past_half"), lag)).alias("median_lag_seconds"),
+            F.max(lag).alias("max_lag_seconds"),
+        )
     )
 
 

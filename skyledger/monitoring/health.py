@@ -1,18 +1,19 @@
 """The health check: at which stage is data missing, and which job would repair it?"""
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.paths import MAIN_ROOT
+from skyledger.functions.paths import MAIN_ROOT, city_slug_of
 from skyledger.functions.text import listed, slug, sorted_list
 from skyledger.functions.times import elapsed_minutes, instant
 from skyledger.ingest.discovery import LOCAL, listed_documents
 from skyledger.monitoring.layers import Layers
-from skyledger.operators.frames import row_count, stack
+from skyledger.operators.calendar import DateRange
+from skyledger.operators.frames import row_count, stack, union_all
 from skyledger.schemas import CURRENT, ENDPOINTS, FORECAST
 from skyledger.session import concurrently, materialize
 
@@ -30,13 +31,21 @@ REPAIRS = {"lake": "extract", "raw": "load", "staging": "build_staging", "mart":
 STAGE_FILTERS = {"lake": ("lake",), "raw": ("raw",), "models": ("staging", "mart")}
 
 
+def checked_dates(as_of: datetime, days: int = DEFAULT_DAYS, day: date | None = None) -> DateRange:
+    """The one `day`, or else the last `days` up to that of the clock."""
+    return DateRange(day, day) if day else DateRange.last_days(as_of, days)
+
+
 def check_lake(layers: Layers, backend: str = LOCAL) -> DataFrame:
     """Per date: files and missing cities for each endpoint under the lake's main root."""
+    listed_here = listed_documents(layers.listing().where(F.col("backend") == backend))
     files = materialize(
-        listed_documents(layers.listing())
-        .where((F.col("backend") == backend) & (F.col("root") == MAIN_ROOT))
-        .where(layers.dates.holds_date("write_date"))
-        .groupBy(F.col("endpoint").alias("layer"), F.col("write_date").alias(DATE), "city_slug")
+        listed_here.where((F.col("root") == MAIN_ROOT) & F.col("write_date").isin(*layers.dates))
+        .groupBy(
+            F.col("endpoint").alias("layer"),
+            F.col("write_date").alias(DATE),
+            city_slug_of(F.col("file_path")).alias("city_slug"),
+        )
         .count()
     )
     absent = layers.missing_cities(files, ENDPOINTS, DATE, by_alias=False)
@@ -127,14 +136,11 @@ def check_city_coverage(layers: Layers) -> DataFrame:
         "staging": (layers.staged(), "observed_date"),
         "mart": (layers.daily(), "weather_date"),
     }
-    sightings = {
-        layer: rows.select(F.to_date(time).alias(DATE), "city_name") for layer, (rows, time) in sources.items()
-    }
-    names = materialize(stack("layer", sightings).distinct())
+    names = materialize(_sightings(sources))
     slot = [DATE, "layer"]
     counts = names.groupBy(*slot).agg(F.count("*").alias("city_count"))
     missing = (
-        layers.missing_cities(names.withColumn("city_slug", slug("city_name")), sources, DATE, by_alias=True)
+        layers.missing_cities(names, sources, DATE, by_alias=True)
         .groupBy(*slot)
         .agg(F.count("*").alias("missing_count"), sorted_list("city_slug").alias("missing_cities"))
     )
@@ -155,18 +161,12 @@ def check_city_coverage(layers: Layers) -> DataFrame:
 def repair_list(layers: Layers, backend: str = LOCAL) -> DataFrame:
     """One row per date, lake or raw layer and registered city without data there."""
     filed = layers.inventory().where(F.col("backend") == backend)
-    in_lake = filed.select(
-        F.concat(F.lit("lake_"), "endpoint").alias("layer"), F.col("write_date").alias(DATE), "city_slug"
-    )
-    raw = {
-        f"raw_{endpoint}": layers.raw(endpoint).select(
-            F.to_date("dt_utc").alias(DATE), slug("city_name").alias("city_slug")
-        )
-        for endpoint in ENDPOINTS
-    }
+    layer = F.concat(F.lit("lake_"), "endpoint")
+    in_lake = filed.select(layer.alias("layer"), F.col("write_date").alias(DATE), "city_slug")
     lake_layers = [f"lake_{endpoint}" for endpoint in ENDPOINTS]
+    raw_layers = {f"raw_{endpoint}": (layers.raw(endpoint), "dt_utc") for endpoint in ENDPOINTS}
     missing = layers.missing_cities(in_lake, lake_layers, DATE, by_alias=False).unionByName(
-        layers.missing_cities(stack("layer", raw), raw, DATE, by_alias=True)
+        layers.missing_cities(_sightings(raw_layers), raw_layers, DATE, by_alias=True)
     )
     missing_dates = F.count("*").over(Window.partitionBy("layer", "city"))
     return missing.select(DATE, "layer", "city", missing_dates.alias("missing_dates"))
@@ -226,5 +226,20 @@ def check_health(
     return reports if stage else reports | {"summary": summarise(reports)}
 
 
+def is_healthy(reports: Mapping[str, DataFrame]) -> bool:
+    """Whether every date is `OK` in all the stages among the reports of `check_health`."""
+    statuses = union_all(reports[stage].select("status") for stage in REPAIRS if stage in reports)
+    return statuses.where(F.col("status") != OK).isEmpty()
+
+
+def _sightings(layers: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """The distinct `layer`, date and `city_name` of tables, each given with its time column."""
+    dated = {
+        layer: rows.select(F.to_date(time).alias(DATE), "city_name")
+        for layer, (rows, time) in layers.items()
+    }
+    return stack("layer", dated).distinct().withColumn("city_slug", slug("city_name"))
+
+
 def _status(fails: Column, warns: Column) -> Column:
     return F.when(fails, FAIL).when(warns, WARN).otherwise(OK)

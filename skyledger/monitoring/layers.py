@@ -93,8 +93,10 @@ class Layers(ABC):
 class DatasetLayers(Layers):
     """The layers of a dataset. It stores no models, so they are derived from its raw tables."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, as_of: datetime, days: int) -> None:
-        super().__init__(read_table(spark, data_dir, "city_registry"), DateRange.last_days(as_of, days))
+    def __init__(
+        self, spark: SparkSession, data_dir: str, as_of: datetime, dates: DateRange
+    ) -> None:
+        super().__init__(read_table(spark, data_dir, "city_registry"), dates)
         self._data_dir = data_dir
         self._as_of = as_of
 
@@ -146,7 +148,7 @@ class WarehouseLayers(Layers):
         return union_all(lake.listing(list(self.dates)) for lake in self._lakes)
 
     def raw(self, endpoint: str) -> DataFrame:
-        return self._warehouse.raw(endpoint).read_partitions(self.dates)
+        return self._warehouse.raw(endpoint).read_days(self.dates)
 
     def all_observations(self) -> DataFrame:
         return self._warehouse.raw(CURRENT).read()

@@ -1,8 +1,7 @@
 """Data tests, health checks, status reports and audits of a dataset."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
-from functools import partial
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +11,11 @@ from skyledger.functions.weather import MAX_PLAUSIBLE_TEMP, MIN_PLAUSIBLE_TEMP
 from skyledger.ingest.discovery import BUCKET
 from skyledger.models.graph import Models
 from skyledger.models.marts import DAILY_KEY
-from skyledger.monitoring import audits, health, quality, stations, status
+from skyledger.monitoring import audits, health, lake_audits, quality, stations, status
 from skyledger.monitoring.layers import DatasetLayers
 from skyledger.operators.calendar import DateRange
 from skyledger.operators.frames import stack
-from skyledger.session import concurrently, materialize
+from skyledger.session import materialize
 from skyledger.sources.dataset import read_table
 from skyledger.sources.warehouse import Warehouse
 
@@ -104,41 +103,51 @@ def temperature_failures(
 
 
 def health_summary(
-    spark: SparkSession, data_dir: str, as_of: datetime = CLOCK, days: int = health.DEFAULT_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = CLOCK,
+    days: int = health.DEFAULT_DAYS,
+    day: date | None = None,
+    stage: str | None = None,
 ) -> DataFrame:
-    """Run every health check, store their reports, and say which stages need which repair."""
-    reports = health.check_health(DatasetLayers(spark, data_dir, as_of, days), as_of)
-    write = Warehouse.scratch(spark, "health").write_report
-    concurrently(spark, *[partial(write, f"health_{name}", as_of, rows) for name, rows in reports.items()])
-    return reports["summary"]
+    """Run every health check, store their reports, and say which stages need which repair.
+
+    It covers one `day` or the last `days`. A single `stage` has no summary, so the result is then
+    its status per date.
+    """
+    layers = DatasetLayers(spark, data_dir, as_of, health.checked_dates(as_of, days, day))
+    reports = health.check_health(layers, as_of, stage)
+    records = stack("check", reports, fill_missing=True)
+    Warehouse.scratch(spark, "health").write_report("health", as_of, records, keep_nulls=False)
+    return records.select("check", health.DATE, "status") if stage else reports["summary"]
 
 
 def health_lake(
     spark: SparkSession, data_dir: str, as_of: datetime = CLOCK, days: int = health.DEFAULT_DAYS
 ) -> DataFrame:
     """Whether the local lake has files for every registered city on each recent date."""
-    return health.check_lake(DatasetLayers(spark, data_dir, as_of, days))
+    return health.check_lake(_layers(spark, data_dir, as_of, days))
 
 
 def health_raw(
     spark: SparkSession, data_dir: str, as_of: datetime = CLOCK, days: int = health.DEFAULT_DAYS
 ) -> DataFrame:
     """Whether both raw tables have rows, and enough observed cities, on each recent date."""
-    return health.check_raw(DatasetLayers(spark, data_dir, as_of, days))
+    return health.check_raw(_layers(spark, data_dir, as_of, days))
 
 
 def health_staging(
     spark: SparkSession, data_dir: str, as_of: datetime = CLOCK, days: int = health.DEFAULT_DAYS
 ) -> DataFrame:
     """Whether staged observations cover enough cities on each recent date."""
-    return health.check_staging(DatasetLayers(spark, data_dir, as_of, days))
+    return health.check_staging(_layers(spark, data_dir, as_of, days))
 
 
 def health_mart(
     spark: SparkSession, data_dir: str, as_of: datetime = CLOCK, days: int = health.DEFAULT_DAYS
 ) -> DataFrame:
     """Whether the marts are filled, and the daily one covers enough cities, on each recent date."""
-    return health.check_marts(DatasetLayers(spark, data_dir, as_of, days))
+    return health.check_marts(_layers(spark, data_dir, as_of, days))
 
 
 def health_freshness(
@@ -152,28 +161,28 @@ def health_city_coverage(
     spark: SparkSession, data_dir: str, as_of: datetime = CLOCK, days: int = health.DEFAULT_DAYS
 ) -> DataFrame:
     """The registered cities that each warehouse layer lacks on each recent date."""
-    return health.check_city_coverage(DatasetLayers(spark, data_dir, as_of, days))
+    return health.check_city_coverage(_layers(spark, data_dir, as_of, days))
 
 
 def missing_cities(
     spark: SparkSession, data_dir: str, as_of: datetime = CLOCK, days: int = status.DEFAULT_DAYS
 ) -> DataFrame:
     """A work list for repairs: every registered city, recent date and layer without data."""
-    return health.repair_list(DatasetLayers(spark, data_dir, as_of, days))
+    return health.repair_list(_layers(spark, data_dir, as_of, days))
 
 
 def status_by_city(
     spark: SparkSession, data_dir: str, as_of: datetime = CLOCK, days: int = status.DEFAULT_DAYS
 ) -> DataFrame:
     """Where each city's data is on each recent date: lake, bucket, raw table and mart."""
-    return status.city_status(DatasetLayers(spark, data_dir, as_of, days))
+    return status.city_status(_layers(spark, data_dir, as_of, days))
 
 
 def status_matrix(
     spark: SparkSession, data_dir: str, as_of: datetime = CLOCK, days: int = status.DEFAULT_DAYS
 ) -> DataFrame:
     """How many cities each layer holds per recent date. Their names go into a JSON report."""
-    layers = DatasetLayers(spark, data_dir, as_of, days)
+    layers = _layers(spark, data_dir, as_of, days)
     cities = materialize(status.city_status(layers))
     dated = materialize(status.matrix(cities, layers))
     Warehouse.scratch(spark, "status").write_report("status", as_of, status.json_records(cities, dated))
@@ -188,7 +197,7 @@ def status_report(
     backend: str = BUCKET,
 ) -> DataFrame:
     """`OK` or `MISSING` per layer and recent date, with the cities absent from the daily mart."""
-    layers = DatasetLayers(spark, data_dir, as_of, days)
+    layers = _layers(spark, data_dir, as_of, days)
     return status.report(materialize(status.city_status(layers)), layers, backend)
 
 
@@ -196,7 +205,7 @@ def next_action(
     spark: SparkSession, data_dir: str, as_of: datetime = CLOCK, days: int = status.DEFAULT_DAYS
 ) -> DataFrame:
     """Which of extract, load and transform must run to complete each recent date."""
-    layers = DatasetLayers(spark, data_dir, as_of, days)
+    layers = _layers(spark, data_dir, as_of, days)
     return status.next_actions(status.matrix(status.city_status(layers), layers), layers)
 
 
@@ -209,6 +218,33 @@ def lake_raw_reconciliation(
     return audits.reconcile(listing, observations, DateRange.last_days(as_of, days))
 
 
+def lake_copy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake documents whose copies under several roots differ, and which one is loaded."""
+    return lake_audits.conflicting_copies(read_table(spark, data_dir, "lake_files"))
+
+
+def lake_stray_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that lie in the lake but that no load by date would ever take, and why."""
+    return lake_audits.stray_files(read_table(spark, data_dir, "lake_listing"))
+
+
+def bucket_mirror_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How completely the bucket mirrors the local lake, per endpoint and date."""
+    return lake_audits.mirror_gaps(read_table(spark, data_dir, "lake_listing"))
+
+
+def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact rows and cities of each warehouse layer per date, over all history."""
+    raw, models = _raw_tables(spark, data_dir), Models.of_dataset(spark, data_dir, CLOCK)
+    layers = {
+        "raw_current": health.daily_counts(raw["current_weather"], "dt_utc"),
+        "raw_forecast": health.daily_counts(raw["forecast_weather"], "dt_utc"),
+        "staging": health.daily_counts(models.stg_current_weather, "observed_date"),
+        "mart": health.daily_counts(models.city_weather_daily, "weather_date"),
+    }
+    return stack("layer", layers)
+
+
 def row_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a raw table got far more or fewer rows than in the week before."""
     return audits.volume_drift(_raw_tables(spark, data_dir))
@@ -239,6 +275,20 @@ def city_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.location_history(read_table(spark, data_dir, "current_weather"))
 
 
+def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings under which one city is split in the models, with its usual name."""
+    return stations.name_variants(read_table(spark, data_dir, "current_weather"))
+
+
+def revised_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observations for which the service gave another temperature when asked again."""
+    return stations.revised_temperatures(read_table(spark, data_dir, "current_weather"))
+
+
+def _layers(spark: SparkSession, data_dir: str, as_of: datetime, days: int) -> DatasetLayers:
+    return DatasetLayers(spark, data_dir, as_of, DateRange.last_days(as_of, days))
+
+
 def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {table: read_table(spark, data_dir, table) for table in ("current_weather", "forecast_weather")}
 

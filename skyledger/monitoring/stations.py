@@ -9,6 +9,7 @@ from skyledger.functions.numbers import rounded_sql
 from skyledger.functions.times import DAY, HOUR, WEEK, epoch_date, epoch_seconds, time_block
 from skyledger.operators.latest import distinct_fetches, latest_readings
 from skyledger.operators.sequences import runs, sum_before, with_next
+from skyledger.operators.skew import balanced_blocks, skew_join
 from skyledger.schemas import READING_KEY
 from skyledger.session import materialize
 
@@ -41,9 +42,10 @@ def silences(observations: DataFrame, as_of: datetime, max_silence: int = MAX_SI
 def stuck_temperatures(observations: DataFrame, min_observations: int = 4, min_seconds: int = DAY) -> DataFrame:
     """The long runs in which a city reported exactly the same temperature. Nulls break no run."""
     readings = latest_readings(observations, "temp").dropna(subset="temp")
+    weeks = time_block("dt", WEEK)
     return (
-        runs(readings, ["city_name"], F.col("dt"), time_block("dt", WEEK), ["temp"])
-        .where((F.col("length") >= min_observations) & (F.col("last") - F.col("first") >= min_seconds))
+        runs(readings, ["city_name"], F.col("dt"), weeks, ["temp"], min_observations)
+        .where(F.col("last") - F.col("first") >= min_seconds)
         .select(
             "city_name",
             F.timestamp_seconds("first").alias("stuck_from"),
@@ -54,6 +56,33 @@ def stuck_temperatures(observations: DataFrame, min_observations: int = 4, min_s
     )
 
 
+def name_variants(observations: DataFrame) -> DataFrame:
+    """The names of each city id that has several, which the models take for different cities."""
+    names = materialize(
+        observations.dropna(subset="city_id")
+        .groupBy("city_id", "city_name")
+        .agg(F.count("*").alias("row_count"), F.max("ingested_at").alias("last_ingested_at"))
+    )
+    commonest = F.min(F.struct(-F.col("row_count"), "city_name"))["city_name"]
+    cities = names.groupBy("city_id").agg(commonest.alias("usual_name"), F.count("*").alias("names"))
+    return skew_join(names, cities.where("names > 1").drop("names"), ["city_id"], ["city_name"])
+
+
+def revised_temperatures(observations: DataFrame) -> DataFrame:
+    """The observations whose temperature changed when they were fetched again."""
+    return (
+        observations.dropna(subset="temp")
+        .groupBy("city_name", F.timestamp_seconds("dt").alias("observed_at_utc"))
+        .agg(
+            F.min_by("temp", "ingested_at").alias("first_temp"),
+            F.max_by("temp", "ingested_at").alias("last_temp"),
+            (F.max("temp") - F.min("temp")).alias("temp_spread"),
+            F.max("ingested_at").alias("last_ingested_at"),
+        )
+        .where(F.col("temp_spread") > 0)
+    )
+
+
 def location_history(observations: DataFrame) -> DataFrame:
     """The successive versions of each city id's name, country and coordinates."""
     described = ("city_name", "country", "latitude", "longitude")
@@ -62,9 +91,9 @@ def location_history(observations: DataFrame) -> DataFrame:
         {"latitude": F.expr(rounded_sql("lat", 4)), "longitude": F.expr(rounded_sql("lon", 4))}
     )
     order = F.struct("dt", "ingested_at", "city_name")
-    versions = materialize(runs(fetches, ["city_id"], order, time_block("dt", HOUR), described))
-
-    block = time_block("first.dt", HOUR)
+    block = balanced_blocks(observations, ["city_id"], F.col("dt"))
+    versions = materialize(runs(fetches, ["city_id"], order, block, described))
+    versions = versions.withColumn("dt", F.col("first.dt"))
     numbered = sum_before(versions, ["city_id"], ["first"], block, F.lit(1), "earlier")
     return with_next(numbered, ["city_id"], ["first"], block, ["first"]).select(
         "city_id",

@@ -1,6 +1,6 @@
 """Ranges of UTC dates, as filters that reach the scan and as rows for dates without data."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 from typing import Self
@@ -55,4 +55,17 @@ class DateRange:
         return filled.fillna(0)
 
     def _moments(self) -> tuple[datetime, datetime]:
-        return datetime.combine(self.first, time.min, UTC), datetime.combine(self.last, time.max, UTC)
+        start = datetime.combine(self.first, time.min, UTC)
+        return start, datetime.combine(self.last, time.max, UTC)
+
+
+def on_days(days: Iterable[date], date_column: str, seconds_column: str) -> Column:
+    """Whether a row falls on one of the days.
+
+    The test on its date skips partitions, and that on its epoch seconds skips row groups.
+    """
+    chosen = sorted(days)
+    if not chosen:
+        return F.lit(False)
+    span = DateRange(chosen[0], chosen[-1])
+    return F.col(date_column).isin(chosen) & span.holds_epoch(seconds_column)

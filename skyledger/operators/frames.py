@@ -9,20 +9,26 @@ from pyspark.sql import functions as F
 from skyledger.schemas import Columns
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, matched by column name, repeats kept."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """The rows of all frames, matched by column name. `fill_missing` puts nulls for absent ones."""
+    return reduce(lambda rows, more: rows.unionByName(more, fill_missing), frames)
 
 
-def stack(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+def stack(label: str, frames: Mapping[str, DataFrame], fill_missing: bool = False) -> DataFrame:
     """The rows of all frames, with each frame's key in a new first column."""
-    return union_all(rows.select(F.lit(key).alias(label), "*") for key, rows in frames.items())
+    labelled = [rows.select(F.lit(key).alias(label), "*") for key, rows in frames.items()]
+    return union_all(labelled, fill_missing)
+
+
+def labels(spark: SparkSession, label: str, keys: Iterable[str]) -> DataFrame:
+    """One row per key, so that a report can list a frame of `stack` that had no rows."""
+    return spark.tvf.explode(F.lit(list(keys))).toDF(label)
 
 
 def empty(spark: SparkSession, columns: Columns) -> DataFrame:
     """A frame of the given columns without rows."""
-    nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
-    return spark.range(0).selectExpr(*nulls)
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
+    return spark.sql(f"SELECT {nulls} WHERE false")
 
 
 def row_count(rows: DataFrame) -> Column:
@@ -30,10 +36,11 @@ def row_count(rows: DataFrame) -> Column:
     return rows.agg(F.count("*")).scalar()
 
 
-def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that later steps may read many times.
+def evaluate_once(rows: DataFrame, **values: Column) -> DataFrame:
+    """Add costly columns that later steps may read many times.
 
     Catalyst copies a projected expression into every filter that it pushes down, which would
     parse a document once per rule. It pushes nothing through the output of a generator.
     """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    fields = F.struct(*[value.alias(name) for name, value in values.items()])
+    return rows.select("*", F.inline(F.array(fields)))

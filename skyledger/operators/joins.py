@@ -1,59 +1,19 @@
-"""Joins that Spark lacks: one that spreads hot keys, and one on the nearest time."""
-
-from collections.abc import Sequence
+"""A join on the nearest time, which Spark lacks."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import WEEK, time_block
 
-# A key with more than this share of the rows is spread, so there are at most 500 such keys.
-HOT_SHARE = 0.002
-
-
-def skew_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-) -> DataFrame:
-    """An inner or left join in which a key may hold any share of `rows`.
-
-    A lookup within the session's broadcast limit is left to Spark, and `rows` isn't shuffled.
-    Beyond it, one pass over the keys finds the hot ones. Their rows are dealt over all shuffle
-    partitions by a hash of `spread_by`, which a retried task repeats exactly, and only their
-    lookup rows are copied.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError(f"Only inner and left joins can be salted, not {how!r}")
-    if _fits_broadcast(lookup):
-        return rows.join(lookup, list(keys), how)
-
-    key_hash = F.xxhash64(*keys)
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    is_hot = key_hash.isin(hot_hashes)
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(ways))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0)))
-    copies = lookup.withColumn("_salt", every_salt)
-    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
-
 
 def nearest_in_time(
     targets: DataFrame, candidates: DataFrame, key: str, seconds: str, tolerance: int
 ) -> DataFrame:
-    """Add to each target the struct `nearest`: its key's closest candidate within `tolerance`.
+    """The targets with a candidate of their key within `tolerance`; `nearest` is the closest.
 
-    It is null if there is none, and the earlier of two that are equally close. Each side must
-    have at most one row per key and second. The two are merged along the time axis a week at a
-    time, so no pairs are formed and no task sees more than a week of one key.
+    Of two that are equally close, the earlier is taken. Each side must have at most one row per
+    key and second. The two are merged along the time axis a week at a time, so no pairs are
+    formed and no task sees more than a week of one key.
     """
     time = F.col(seconds)
     reachable = F.sequence(time_block(time - tolerance, WEEK), time_block(time + tolerance, WEEK))
@@ -79,6 +39,6 @@ def nearest_in_time(
     closer = F.when(back <= ahead, F.col("_before")).otherwise(F.col("_after"))
     return (
         timeline.withColumns({"_before": last_offer(time.asc()), "_after": last_offer(time.desc())})
-        .where(is_target)
-        .select(*targets.columns, F.when(F.least(back, ahead) <= tolerance, closer).alias("nearest"))
+        .where(is_target & (F.least(back, ahead) <= tolerance))
+        .select(*targets.columns, closer.alias("nearest"))
     )

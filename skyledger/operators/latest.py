@@ -1,4 +1,4 @@
-"""One row per key. Both forms reduce each input partition before the shuffle."""
+"""One row per key. All forms reduce each input partition before the shuffle."""
 
 from collections.abc import Sequence
 
@@ -14,6 +14,11 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def last_fetched(raw: DataFrame, *tie_breakers: str) -> DataFrame:
+    """Per city and `dt`, the whole raw row that was fetched last."""
+    return first_per_key(raw, READING_KEY, [F.desc("ingested_at"), *tie_breakers])
+
+
 def latest_readings(raw: DataFrame, *columns: str) -> DataFrame:
     """Per city and `dt`, the given columns of the raw row that was fetched last."""
     latest = [F.max_by(column, "ingested_at").alias(column) for column in columns]

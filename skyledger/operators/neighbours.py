@@ -12,13 +12,14 @@ import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import count, product
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.frames import union_all
-from skyledger.operators.joins import skew_join
-from skyledger.session import snapshot
+from skyledger.operators.skew import skew_join
+from skyledger.session import materialize
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -35,44 +36,50 @@ _INDEX_BITS = 21
 class Neighbourhoods:
     """The groups linked to a city hold it and each of its neighbours exactly once.
 
-    `cities` has `city_name` and `cell`, a cube so small that all cities in it are neighbours.
-    `members` has `city_name` and `group`.
-    `links` has `city_name`, `cell`, `group`, the `group_cell` it lies in, and `holds_self`.
+    `cities` has `city_name`, the `groups` that it belongs to, and its `cell`: a cube so small that
+    all cities in it are neighbours. `links` has `city_name`, `cell`, a linked `group` and the
+    `group_cell` in which that lies.
     """
 
     cities: DataFrame
-    members: DataFrame
     links: DataFrame
 
+    def circles(self) -> DataFrame:
+        """Each city's `circle`, which it shares with the cities that have the same neighbours."""
+        fingerprint = F.concat_ws(":", "cell", F.count("*"), F.bit_xor(F.xxhash64("group")))
+        return self.links.groupBy("city_name", "cell").agg(fingerprint.alias("circle")).drop("cell")
 
-def find_neighbourhoods(positions: DataFrame, radius_km: float) -> Neighbourhoods:
+
+def find_neighbourhoods(
+    positions: DataFrame, radius_km: float, few_cities: int = FEW_CITIES
+) -> Neighbourhoods:
     """Link cities, given as `city_name`, `lat` and `lon`, by great-circle distance."""
     reach = 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM))
     cell_side = reach / 2
-    points = snapshot(_in_space(positions).withColumn("cell", _packed(_indices(cell_side))))
+    points = materialize(_in_space(positions).withColumn("cell", _packed(_indices(cell_side))))
 
     # A circle touches at most two cubes per axis if their side is its diameter.
     search_side = cell_side * _SPLIT
     corner = _indices(search_side, shift=-0.5)
-    cubes = [_box_name(search_side, map(Column.__add__, corner, steps)) for steps in product((0, 1), repeat=3)]
+    cubes = [_box_name(0, map(add, corner, steps)) for steps in product((0, 1), repeat=3)]
     undecided = points.withColumn("parent", F.explode(F.array(*cubes)))
 
-    parent, group = _box(search_side), _box(cell_side)
-    groupings, links = [], []
+    groupings, links = [_box_name(0, _indices(search_side))], []
+    by_position = False
     for depth in count(1):
-        reached = snapshot(_reached_groups(undecided, points, parent, group, reach))
-        groupings.append(group)
-        links.append(reached.where("is_whole").select("city_name", "cell", "group", "group_cell", "holds_self"))
+        box = _box_name(depth, _indices(search_side / _SPLIT**depth))
+        groupings.append(F.concat_ws(",", "lat", "lon") if by_position else box)
+        reached = materialize(_reached_groups(undecided, points, *groupings[-2:], reach))
+        links.append(reached.where("is_whole").select("city_name", "cell", "group", "group_cell"))
         cut = reached.where(~F.col("is_whole"))
-        largest = cut.agg(F.max("size")).first()[0]
+        largest = None if by_position else cut.agg(F.max("size")).first()[0]
         if largest is None:
             break
         undecided = cut.select(*points.columns, F.col("group").alias("parent"))
-        by_position = largest <= FEW_CITIES or depth == _MAX_DEPTH
-        parent, group = group, F.concat_ws(",", "lat", "lon") if by_position else _box(cell_side / _SPLIT**depth)
+        by_position = largest <= few_cities or depth == _MAX_DEPTH
 
-    members = points.select("city_name", F.explode(F.array(*groupings)).alias("group"))
-    return Neighbourhoods(points.select("city_name", "cell"), members, union_all(links))
+    cities = points.select("city_name", "cell", F.array(*groupings[1:]).alias("groups"))
+    return Neighbourhoods(cities, union_all(links))
 
 
 def tile_of(cell: Column, bits: int = 5) -> Column:
@@ -85,24 +92,20 @@ def _reached_groups(
     undecided: DataFrame, points: DataFrame, parent: Column, group: Column, reach: float
 ) -> DataFrame:
     """Each city beside the groups in its undecided `parent` boxes that its circle touches."""
-    bounds = [bound(axis).alias(f"{bound.__name__}_{axis}") for axis in _AXES for bound in (F.min, F.max)]
     groups = points.groupBy(parent.alias("parent"), group.alias("group")).agg(
-        F.count("*").alias("size"), F.min("cell").alias("group_cell"), *bounds
+        F.count("*").alias("size"),
+        F.min("cell").alias("group_cell"),
+        *[F.min(axis).alias(f"min_{axis}") for axis in _AXES],
+        *[F.max(axis).alias(f"max_{axis}") for axis in _AXES],
     )
-    offsets = [(F.col(f"min_{axis}") - F.col(axis), F.col(axis) - F.col(f"max_{axis}")) for axis in _AXES]
-    nearest = sum(F.greatest(below, above, F.lit(0.0)) ** 2 for below, above in offsets)
-    farthest = sum(F.least(below, above) ** 2 for below, above in offsets)
+    offsets = [f"min_{axis} - {axis}, {axis} - max_{axis}" for axis in _AXES]
+    nearest = F.expr(" + ".join(f"pow(greatest({offset}, 0), 2)" for offset in offsets))
+    farthest = F.expr(" + ".join(f"pow(least({offset}), 2)" for offset in offsets))
+    is_whole = (farthest <= reach**2).alias("is_whole")
     return (
         skew_join(undecided, groups, ["parent"], ["city_name"])
         .where(nearest <= reach**2)
-        .select(
-            *points.columns,
-            "group",
-            "group_cell",
-            "size",
-            (farthest <= reach**2).alias("is_whole"),
-            (F.col("group") == group).alias("holds_self"),
-        )
+        .select(*points.columns, "group", "group_cell", "size", is_whole)
     )
 
 
@@ -117,14 +120,10 @@ def _indices(side: float, shift: float = 0.0) -> list[Column]:
     return [F.floor(F.col(axis) / side + shift) for axis in _AXES]
 
 
-def _box(side: float) -> Column:
-    return _box_name(side, _indices(side))
-
-
-def _box_name(side: float, indices: Iterable[Column]) -> Column:
-    return F.concat_ws(":", F.lit(f"{side:.2g}"), *indices)
+def _box_name(depth: int, indices: Iterable[Column]) -> Column:
+    return F.concat_ws(":", F.lit(depth), *indices)
 
 
 def _packed(indices: list[Column]) -> Column:
     middle = 1 << (_INDEX_BITS - 1)
-    return sum(F.shiftleft(index + middle, axis * _INDEX_BITS) for axis, index in enumerate(indices))
+    return sum(F.shiftleft(part + middle, axis * _INDEX_BITS) for axis, part in enumerate(indices))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import skew_join
+from skyledger.operators.skew import skew_join
 
 PAGE_SIZE = 10_000
 

@@ -1,4 +1,4 @@
-"""Ranks and medians over a whole table, without moving the table to one task.
+"""Ranks over a whole table, without moving the table to one task.
 
 Rows are first counted per distinct value, so ties of any size shrink to a single row. A rank is
 1 plus the number of rows that sort strictly earlier: ties share it and leave a gap.
@@ -9,8 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import skew_join
 from skyledger.operators.sequences import sum_before
+from skyledger.operators.skew import skew_join
 from skyledger.session import materialize
 
 
@@ -21,12 +21,11 @@ def with_descending_ranks(rows: DataFrame, ranks: Mapping[str, str], identity: s
     the same whole part are ranked in one task, which suits rounded readings. `rows` is read more
     than once and should be materialized.
     """
-    sort_values = {
-        rank: F.coalesce(-F.col(column).cast("double"), F.lit(float("inf")))
-        for rank, column in ranks.items()
-    }
+    sort_values = [
+        F.coalesce(0.0 - F.col(column), F.lit(float("inf"))) for column in ranks.values()
+    ]
     counts = (
-        rows.select(F.posexplode(F.array(*sort_values.values())).alias("_measure", "_value"))
+        rows.select(F.posexplode(F.array(*sort_values)).alias("_measure", "_value"))
         .groupBy("_measure", "_value")
         .count()
     )
@@ -34,12 +33,12 @@ def with_descending_ranks(rows: DataFrame, ranks: Mapping[str, str], identity: s
         sum_before(counts, ["_measure"], ["_value"], F.rint("_value"), F.col("count"), "_ahead")
     )
     ranked = rows
-    for measure, (rank, value) in enumerate(sort_values.items()):
+    for measure, (rank, value) in enumerate(zip(ranks, sort_values)):
         lookup = ahead.where(F.col("_measure") == measure).select(
             "_value", (F.col("_ahead") + 1).alias(rank)
         )
         ranked = skew_join(ranked.withColumn("_value", value), lookup, ["_value"], [identity])
-    return ranked.select(*rows.columns, *ranks)
+    return ranked.selectExpr(*rows.columns, *ranks)
 
 
 def with_position(rows: DataFrame, columns: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -53,18 +52,3 @@ def with_position(rows: DataFrame, columns: Sequence[str], order: Sequence[Colum
     ahead = sum_before(blocks, [], order, F.col("_range"), F.col("count"), "_ahead")
     positions = ahead.select(*columns, (F.col("_ahead") + 1).alias("position"))
     return rows.join(positions, list(columns))
-
-
-def lower_median(counts: DataFrame, keys: Sequence[str], value: str, block: Column) -> DataFrame:
-    """Per key, the exact `median` of a histogram with one row and a `count` per distinct value.
-
-    Of two middle values the lower is taken.
-    """
-    totals = counts.groupBy(*keys).agg(F.ceil(F.sum("count") / 2).alias("_middle"))
-    below = sum_before(counts, keys, [value], block, F.col("count"), "_below")
-    place = F.col("_middle") - F.col("_below")
-    return (
-        below.join(totals, list(keys))
-        .where(place.between(1, F.col("count")))
-        .select(*keys, F.col(value).alias("median"))
-    )

@@ -46,7 +46,7 @@ def sum_before(
     """Add the sum of `value` over the key's earlier rows. The order must be free of ties."""
     in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
     nearby = F.sum(value).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
-    total = F.coalesce("_carried", F.lit(0)) + F.coalesce(nearby, F.lit(0))
+    total = F.zeroifnull("_carried") + F.zeroifnull(nearby)
     return _with_carried(rows, keys, block, value, F.sum).select(*rows.columns, total.alias(name))
 
 
@@ -56,8 +56,8 @@ def max_before(
     """Add the greatest `value` among the key's rows of strictly smaller `order`, an integer."""
     in_block = Window.partitionBy(*keys, "_block").orderBy(order)
     nearby = F.max(value).over(in_block.rangeBetween(Window.unboundedPreceding, -1))
-    greatest = F.greatest("_carried", nearby)
-    return _with_carried(rows, keys, block, value, F.max).select(*rows.columns, greatest.alias(name))
+    greatest = F.greatest("_carried", nearby).alias(name)
+    return _with_carried(rows, keys, block, value, F.max).select(*rows.columns, greatest)
 
 
 def _with_carried(
@@ -79,13 +79,19 @@ def _with_carried(
 
 
 def runs(
-    rows: DataFrame, keys: Sequence[str], order: Column, block: Column, values: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Column,
+    block: Column,
+    values: Sequence[str],
+    min_length: int = 1,
 ) -> DataFrame:
-    """One row per maximal run of consecutive rows with equal `values`.
+    """One row per maximal run of at least `min_length` consecutive rows with equal `values`.
 
     Besides keys and values it has `first` and `last`, the `order` of its ends, and its `length`.
     """
-    pieces = rows.select(
+    value, is_long = F.struct(*values), F.col("length") >= min_length
+    singles = rows.select(
         *keys,
         *values,
         block.alias("_block"),
@@ -93,30 +99,35 @@ def runs(
         order.alias("last"),
         F.lit(1).alias("length"),
     )
-    in_blocks = _join_pieces(pieces, [*keys, "_block"], values).drop("_block")
-    across_blocks = _join_pieces(in_blocks.where("_at_end"), keys, values)
-    return in_blocks.where(~F.col("_at_end")).unionByName(across_blocks).drop("_at_end")
 
+    in_block = Window.partitionBy(*keys, "_block").orderBy("first")
+    at_seam = F.lag("length").over(in_block).isNull() | F.lead("length").over(in_block).isNull()
+    marked = singles.withColumns(
+        {"_continues": F.lag(value).over(in_block).eqNullSafe(value), "_at_seam": at_seam}
+    )
+    pieces = _joined(marked, [*keys, "_block"], values).where(F.col("_at_seam") | is_long)
 
-def _join_pieces(pieces: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Join adjacent pieces of equal values; `_at_end` marks each key's first and last result."""
+    # A key's pieces at a seam meet in one group. The others are whole, and stay with their block.
+    grouped = pieces.withColumn("_group", F.when(~F.col("_at_seam"), F.col("_block")))
+    in_group = Window.partitionBy(*keys, "_group").orderBy("first")
+    crosses_seam = F.lag("_block").over(in_group) != F.col("_block")
+    continues = F.lag(value).over(in_group).eqNullSafe(value) & crosses_seam
+    whole = _joined(grouped.withColumn("_continues", continues), [*keys, "_group"], values)
+    return whole.where(is_long).drop("_group", "_at_seam")
+
+
+def _joined(pieces: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Join each piece that `_continues` to the one before it."""
     in_order = Window.partitionBy(*keys).orderBy("first")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    previous = F.lag(F.struct(*values)).over(in_order)
     return (
-        pieces.withColumns(
-            {
-                "_starts": ~previous.eqNullSafe(F.struct(*values)),
-                "_at_end": previous.isNull() | F.lead("length").over(in_order).isNull(),
-            }
-        )
-        .withColumn("_run", F.count_if("_starts").over(so_far))
+        pieces.withColumn("_run", F.count_if(~F.col("_continues")).over(so_far))
         .groupBy(*keys, "_run", *values)
         .agg(
             F.min("first").alias("first"),
             F.max("last").alias("last"),
             F.sum("length").alias("length"),
-            F.bool_or("_at_end").alias("_at_end"),
+            F.bool_or("_at_seam").alias("_at_seam"),
         )
         .drop("_run")
     )

@@ -1,6 +1,6 @@
 """Building the models from the raw tables and publishing them in the catalog."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -16,119 +16,158 @@ from skyledger.models.published import (
     PUBLISHED,
     STAGING,
     STAGING_VIEWS,
-    StoredModel,
 )
 from skyledger.models.staging import view_text
-from skyledger.operators.calendar import DateRange
-from skyledger.operators.frames import union_all
+from skyledger.operators.calendar import on_days
+from skyledger.operators.frames import labels, stack
 from skyledger.schemas import CURRENT, FORECAST
-from skyledger.session import concurrently, materialize
-from skyledger.sources.folders import Location
+from skyledger.session import concurrently
+from skyledger.sources import catalog
+from skyledger.sources.tables import VersionedTable
 from skyledger.sources.warehouse import RAW_DATE, Warehouse
 
 LAYERS = (STAGING, MART)
 
 
-def build_models(
-    warehouse: Warehouse,
-    as_of: datetime,
-    layer: str | None = None,
-    raw_relations: Mapping[str, str] | None = None,
-    changed_days: Sequence[date] | None = None,
-) -> None:
-    """Publish the staging views, then replace the combined table and the three marts.
+def build_models(warehouse: Warehouse, as_of: datetime, layer: str | None = None) -> None:
+    """Publish the staging views, then replace the combined table and the three marts in full.
 
-    `layer` limits the build to the views or to the marts. `raw_relations` names, per endpoint, an
-    SQL relation to stage in place of the warehouse's raw table. If only the observations of
-    `changed_days` are new, the daily mart is rebuilt for those dates alone.
+    `layer` limits the build to the views or to the marts.
     """
     if layer not in (None, *LAYERS):
         raise ValueError(f"The layer must be one of {LAYERS}, not {layer!r}")
-    if layer != MART:
-        publish_staging(warehouse, raw_relations)
-    warehouse.create_namespace(warehouse.namespaces.mart)
-    if layer == STAGING:
-        return
+    publish_staging(warehouse)
+    if layer != STAGING:
+        _build_tables(warehouse, as_of, with_combined=layer is None)
+
+
+def update_models(warehouse: Warehouse, as_of: datetime) -> None:
+    """Reach the result of `build_models`, reading only the observations of days with new rows.
+
+    Each load that has been taken in is ticked off in the warehouse, so it doesn't matter which
+    job made a load or whether an earlier update stopped halfway.
+    """
+    raw, ticks = warehouse.raw(CURRENT), warehouse.root / "modelled_loads"
+    pending = set(raw.loads()) - set(ticks.names())
+    days = {date.fromisoformat(day) for load in pending for day in raw.partitions_of_load(load)}
+    publish_staging(warehouse)
+    _build_tables(warehouse, as_of, days=days if ticks.exists() else None)
+    for load in pending:
+        (ticks / load).make_folder()
+
+
+def publish_staging(warehouse: Warehouse) -> None:
+    """Create the namespaces, register the raw tables and put the staging views over them."""
+    namespaces = warehouse.namespaces
+    for namespace in (namespaces.raw, namespaces.staging, namespaces.mart):
+        catalog.create_namespace(warehouse.root / namespace)
+    for endpoint, view in STAGING_VIEWS.items():
+        raw = warehouse.raw(endpoint)
+        loaded = catalog.publish_loads(namespaces.raw, raw)
+        query = view_text(endpoint, loaded, RAW_DATE)
+        if raw.history:
+            history = catalog.register(f"{loaded}_history", raw.history, raw.raw_columns)
+            query += f" UNION ALL {view_text(endpoint, history)}"
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view.full_name(warehouse)} AS {query}")
 
-    observations = STAGING_VIEWS[CURRENT].read(warehouse)
+
+def _build_tables(
+    warehouse: Warehouse,
+    as_of: datetime,
+    with_combined: bool = True,
+    days: Collection[date] | None = None,
+) -> None:
+    staged = STAGING_VIEWS[CURRENT].read(warehouse)
     horizon = marts.forecast_horizon(STAGING_VIEWS[FORECAST].read(warehouse), as_of)
 
     def build_from_latest() -> None:
-        latest = materialize(marts.latest_per_city(observations))
-        builds = [lambda: _replace(warehouse, COMPARISON, marts.comparison(latest))]
-        if layer is None:
-            builds.append(lambda: _replace(warehouse, COMBINED, marts.combined(latest, horizon)))
+        latest = _store_latest(warehouse, staged, days)
+        builds = [lambda: COMPARISON.replace(warehouse, marts.comparison(latest))]
+        if with_combined:
+            builds.append(lambda: COMBINED.replace(warehouse, marts.combined(latest, horizon)))
         concurrently(warehouse.spark, *builds)
 
     concurrently(
         warehouse.spark,
         build_from_latest,
-        lambda: build_daily_mart(warehouse, observations, changed_days),
-        lambda: _replace(warehouse, OUTLOOK, marts.outlook(horizon)),
+        lambda: build_daily_mart(warehouse, staged, days),
+        lambda: OUTLOOK.replace(warehouse, marts.outlook(horizon)),
     )
 
 
-def publish_staging(warehouse: Warehouse, raw_relations: Mapping[str, str] | None = None) -> None:
-    """Create or replace the two staging views."""
-    namespaces = warehouse.namespaces
-    warehouse.create_namespace(namespaces.staging)
-    for endpoint, view in STAGING_VIEWS.items():
-        if raw_relations:
-            query = view_text(endpoint, raw_relations[endpoint])
-        else:
-            raw = warehouse.publish(namespaces.raw, warehouse.raw(endpoint))
-            query = view_text(endpoint, raw, RAW_DATE)
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view.full_name(warehouse)} AS {query}")
+def _store_latest(
+    warehouse: Warehouse, staged: DataFrame, days: Collection[date] | None
+) -> DataFrame:
+    """Each city's latest observation, kept for the two models and the next update that need it."""
+    location = warehouse.root / warehouse.namespaces.staging / "latest_observations"
+    table = VersionedTable(location, dict(staged.dtypes))
+    candidates = staged if days is None else _observed_on(staged, days).unionByName(table.read())
+    table.replace(marts.latest_per_city(candidates))
+    return table.read()
 
 
-def build_daily_mart(warehouse: Warehouse, staged: DataFrame, days: Sequence[date] | None = None) -> None:
+def build_daily_mart(
+    warehouse: Warehouse, staged: DataFrame, days: Collection[date] | None = None
+) -> None:
     """Replace the daily mart, or just the given dates of it.
 
     No group of the mart spans two dates, so rebuilding the dates that got new rows gives the same
     table as rebuilding all.
     """
-    if days is None:
-        _replace(warehouse, DAILY, marts.daily_summary(staged))
-        return
     table = DAILY.table(warehouse)
-    if days:
-        in_span = DateRange(min(days), max(days)).holds_epoch("epoch_ts")
-        on_days = staged.where(in_span & F.col("observed_date").isin(list(days)))
-        table.replace_partitions(marts.daily_summary(on_days))
-    warehouse.publish(DAILY.namespace(warehouse), table)
+    if days is None or not table.exists():
+        table.replace(marts.daily_summary(staged))
+    elif days:
+        table.replace_partitions(marts.daily_summary(_observed_on(staged, days)))
+    DAILY.publish(warehouse)
+
+
+def _observed_on(staged: DataFrame, days: Collection[date]) -> DataFrame:
+    return staged.where(on_days(days, "observed_date", "epoch_ts"))
 
 
 def restore_catalog(warehouse: Warehouse) -> None:
     """Publish again what earlier sessions built. Only a catalog without a metastore forgets it."""
-    was_staged = Location(warehouse.spark, f"{warehouse.root}/{warehouse.namespaces.staging}").exists()
+    was_staged = (warehouse.root / warehouse.namespaces.staging).exists()
     if was_staged and not STAGING_VIEWS[CURRENT].is_published(warehouse):
         publish_staging(warehouse)
     for model in (COMBINED, DAILY, COMPARISON, OUTLOOK):
-        table = model.table(warehouse)
-        if table.exists() and not model.is_published(warehouse):
-            warehouse.publish(model.namespace(warehouse), table)
+        if model.table(warehouse).exists() and not model.is_published(warehouse):
+            model.publish(warehouse)
 
 
 def describe_models(warehouse: Warehouse) -> DataFrame:
     """Kind and size of each model, measured on what the catalog serves."""
-    measures = []
-    for model in PUBLISHED.values():
-        entry = warehouse.spark.catalog.getTable(model.full_name(warehouse))
-        rows = model.read(warehouse)
-        measures.append(
-            rows.agg(
-                F.lit(entry.name).alias("model"),
-                F.lit(entry.database).alias("schema_name"),
-                F.lit("view" if entry.tableType == "VIEW" else "table").alias("materialized"),
-                F.count("*").alias("row_count"),
-                F.count_distinct("city_name").alias("city_count"),
-                F.lit(len(rows.columns)).cast("bigint").alias("column_count"),
-            )
+    spark = warehouse.spark
+    served = {model.name: model.read(warehouse) for model in PUBLISHED.values()}
+    entries = [spark.catalog.getTable(model.full_name(warehouse)) for model in PUBLISHED.values()]
+    described = [
+        F.struct(
+            F.lit(entry.name).alias("model"),
+            F.lit(entry.database).alias("schema_name"),
+            F.lit("view" if entry.tableType == "VIEW" else "table").alias("materialized"),
+            F.lit(len(served[entry.name].columns)).cast("bigint").alias("column_count"),
         )
-    return union_all(measures)
+        for entry in entries
+    ]
+    return (
+        spark.tvf.inline(F.array(*described))
+        .join(measure("model", served), "model")
+        .select("model", "schema_name", "materialized", "row_count", "city_count", "column_count")
+    )
 
 
-def _replace(warehouse: Warehouse, model: StoredModel, rows: DataFrame) -> None:
-    table = model.table(warehouse)
-    table.replace(rows)
-    warehouse.publish(model.namespace(warehouse), table)
+def measure(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each table's `row_count`, `city_count` and `last_ingested_at`, from one aggregation."""
+    narrowed = {
+        name: rows.withColumnRenamed("last_ingested_at", "ingested_at")["city_name", "ingested_at"]
+        for name, rows in tables.items()
+    }
+    rows = stack(label, narrowed)
+    # A blank row for each table keeps an empty one in the result.
+    listed = rows.unionByName(labels(rows.sparkSession, label, tables), allowMissingColumns=True)
+    return listed.groupBy(label).agg(
+        (F.count("*") - 1).alias("row_count"),
+        F.count_distinct("city_name").alias("city_count"),
+        F.max("ingested_at").alias("last_ingested_at"),
+    )

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.ingest import extraction
-from skyledger.ingest.registry import select_city
+from skyledger.ingest.registry import lookup_keys, select_city
 from skyledger.ingest.validation import judge
 from skyledger.schemas import ENDPOINTS
-from skyledger.session import cached, concurrently, materialize
+from skyledger.session import concurrently, materialize
 from skyledger.sources.lake import FolderLake
 from skyledger.sources.warehouse import Warehouse
 
@@ -19,31 +19,28 @@ class ExtractionError(RuntimeError):
     """Every city of a hand-started run failed."""
 
 
-def judge_and_stamp(responses: DataFrame, registry: DataFrame) -> DataFrame:
-    """Every response with its city and verdict and, in place of its body, the document to land."""
-    attributed = extraction.with_cities(responses, registry, "left")
-    return extraction.with_documents(judge(attributed)).drop("body", "interval_count")
+def land(assessed: DataFrame, responses: DataFrame, lake: FolderLake, warehouse: Warehouse) -> int:
+    """Write the good ones among assessed responses to the lake, and record the refused ones.
 
-
-def land(stamped: DataFrame, lake: FolderLake, warehouse: Warehouse, load_id: str | None = None) -> int:
-    """Write the documents of `judge_and_stamp` to the lake and record the refused responses.
-
-    Returns the number of files. `stamped` is read twice and should be cached.
+    Returns the number of files.
     """
+    refused = extraction.refusals(assessed)
+    new = refused.join(warehouse.refusals.read(), "response_id", "left_anti")
     files, _ = concurrently(
         warehouse.spark,
-        lambda: lake.land(extraction.documents_to_land(stamped)),
-        lambda: warehouse.refusals.append_load(extraction.refusals(stamped), load_id),
+        lambda: lake.land(extraction.documents_to_land(assessed, responses)),
+        lambda: warehouse.refusals.append(new),
     )
     return files
 
 
 def preview_city(responses: DataFrame, registry: DataFrame, city: str) -> DataFrame:
     """What landing would make of each response for one city. Nothing is written."""
-    requests = responses.where(F.col("endpoint").isin(*ENDPOINTS))
-    judged = judge(extraction.with_cities(requests, select_city(registry, city)))
-    return extraction.with_documents(judged).select(
-        "response_id", "city", "endpoint", "verdict", "storage_key", "document"
+    selected = select_city(registry, city)
+    requests = _asked_for(responses, selected).where(F.col("endpoint").isin(*ENDPOINTS))
+    document = F.when(F.col("storage_key").isNotNull(), extraction.stamped_document())
+    return extraction.with_cities(judge(requests), selected).select(
+        "response_id", "city", "endpoint", "verdict", "storage_key", document.alias("document")
     )
 
 
@@ -81,11 +78,18 @@ def run_manual(
 
     A city's current weather goes first and its forecast only after that. Cities fail one by one.
     """
-    manual = responses.where(F.col("run_kind") == extraction.MANUAL)
-    cities = registry if city is None else select_city(registry, city)
-    deciding = extraction.deciding_responses(manual, cities).drop("body", "interval_count")
-    if dry_run:
-        return ManualExtraction(materialize(extraction.city_outcomes(deciding)), manual)
-    with cached(deciding):
-        lake.land(extraction.documents_to_land(deciding))
-        return ManualExtraction(materialize(extraction.city_outcomes(deciding)), manual)
+    manual = requests = responses.where(F.col("run_kind") == extraction.MANUAL)
+    if city is not None:
+        registry = select_city(registry, city)
+        requests = _asked_for(manual, registry)
+    deciding = extraction.deciding_responses(extraction.assess(requests, registry))
+    steps = [lambda: materialize(extraction.city_outcomes(deciding))]
+    if not dry_run:
+        steps.append(lambda: lake.land(extraction.documents_to_land(deciding, requests)))
+    return ManualExtraction(concurrently(lake.spark, *steps)[0], manual)
+
+
+def _asked_for(responses: DataFrame, selected: DataFrame) -> DataFrame:
+    """The responses for the few registry rows of one name, by a filter that reaches the scan."""
+    keys = [row.lookup_key for row in lookup_keys(selected).collect()]
+    return responses.where(F.col("lookup_key").isin(keys))

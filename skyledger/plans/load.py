@@ -1,6 +1,6 @@
 """Loading lake documents into the raw tables."""
 
-from collections.abc import Sequence
+import logging
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from skyledger.functions import paths
 from skyledger.functions.times import epoch_date
 from skyledger.ingest.documents import parse_documents, raw_rows, rejected_files, row_times
-from skyledger.operators.frames import stack
+from skyledger.operators.frames import labels, stack
 from skyledger.schemas import ENDPOINTS
 from skyledger.session import cached, concurrently, materialize
 from skyledger.sources.lake import Lake
 from skyledger.sources.warehouse import Warehouse
 
-_COUNTS = ("files_found", "files_skipped", "rows_loaded")
+log = logging.getLogger(__name__)
+
+COUNTS = ("files_found", "files_skipped", "rows_loaded")
 
 
 @dataclass(frozen=True)
@@ -30,10 +32,10 @@ class LoadResult:
         """One row for each endpoint, with zeros where nothing was found."""
         dates = F.array_distinct(F.flatten(F.collect_list("dates")))
         found = self.per_date.groupBy("endpoint").agg(
-            *[F.sum(count).alias(count) for count in _COUNTS],
+            *[F.sum(count).alias(count) for count in COUNTS],
             F.size(dates).cast("bigint").alias("dates_touched"),
         )
-        endpoints = found.sparkSession.tvf.explode(F.lit(list(ENDPOINTS))).toDF("endpoint")
+        endpoints = labels(found.sparkSession, "endpoint", ENDPOINTS)
         return endpoints.join(found, "endpoint", "left").fillna(0)
 
     def dates_touched(self, endpoint: str) -> list[date]:
@@ -43,82 +45,79 @@ class LoadResult:
 
 
 def load_lake(
-    lake: Lake,
-    warehouse: Warehouse,
-    day: date | None = None,
-    dry_run: bool = False,
-    load_id: str | None = None,
+    lake: Lake, warehouse: Warehouse, day: date | None = None, dry_run: bool = False
 ) -> LoadResult:
     """Load the documents written on `day`, or else all. A dry run only counts."""
     if dry_run:
-        return LoadResult(_count_by_date(parse_documents(lake.documents(day))))
-    return load_documents(lake.documents(day), warehouse, load_id=load_id)
+        return LoadResult(count_by_date(parse_documents(lake.documents(day))))
+    return load_and_count(lake.documents(day), warehouse)
 
 
-def load_documents(
-    documents: DataFrame,
-    warehouse: Warehouse,
-    endpoints: Sequence[str] = ENDPOINTS,
-    load_id: str | None = None,
-) -> LoadResult:
+def load_documents(documents: DataFrame, warehouse: Warehouse, load_id: str | None = None) -> None:
     """Append documents to the raw tables and quarantine the unloadable ones, parsing each once.
 
     Loading the same files again adds their rows again, unless both loads share a `load_id`.
     """
-    parsed = parse_documents(documents.where(F.col("endpoint").isin(*endpoints)))
-    with cached(parsed):
-        counts, _ = concurrently(
-            warehouse.spark,
-            lambda: materialize(_count_by_date(parsed)),
-            lambda: store_documents(parsed, warehouse, endpoints, load_id),
-        )
-    return LoadResult(counts)
+    with cached(parse_documents(documents)) as parsed:
+        _store(parsed, warehouse, load_id)
+
 
+def load_and_count(documents: DataFrame, warehouse: Warehouse) -> LoadResult:
+    """Load as `load_documents` does, and tell what came from each write date."""
+    with cached(parse_documents(documents)) as parsed:
+        _store(parsed, warehouse)
+        return LoadResult(materialize(count_by_date(parsed)))
 
-def store_documents(
-    parsed: DataFrame,
-    warehouse: Warehouse,
-    endpoints: Sequence[str] = ENDPOINTS,
-    load_id: str | None = None,
-) -> None:
-    """Write a cached result of `parse_documents` to the raw tables and the quarantine."""
 
-    def append(endpoint: str) -> None:
+def _store(parsed: DataFrame, warehouse: Warehouse, load_id: str | None = None) -> None:
+    # Counting first fills the cache before the writers compete for it, and spares empty writes.
+    counts = parsed.groupBy("endpoint").agg(
+        F.sum(F.size(row_times())).alias("rows"), F.count("reason").alias("skipped")
+    )
+    found = counts.collect()
+    writes = [
+        partial(warehouse.raw(endpoint).append, raw_rows(parsed, endpoint), load_id)
+        for endpoint, rows, _ in found
+        if rows
+    ]
+    if any(row.skipped for row in found):
+        writes.append(partial(warehouse.quarantine.append, rejected_files(parsed), load_id))
+    for endpoint in ENDPOINTS:
         warehouse.raw(endpoint).create()
-        warehouse.append_raw(endpoint, raw_rows(parsed, endpoint), load_id)
+    concurrently(warehouse.spark, *writes)
+    for row in found:
+        log.info("Loaded %s: %d rows, %d files set aside", *row)
+
 
-    concurrently(
-        warehouse.spark,
-        *[partial(append, endpoint) for endpoint in endpoints],
-        lambda: warehouse.quarantine.append_load(rejected_files(parsed), load_id),
+def count_by_date(parsed: DataFrame) -> DataFrame:
+    """Per endpoint and write date of parsed documents: the `COUNTS`, and the rows' `dates`."""
+    rows = parsed.select(
+        "endpoint", "write_date", "reason", F.posexplode_outer(row_times()).alias("place", "dt")
+    )
+    return rows.groupBy("endpoint", "write_date").agg(
+        F.count_if(F.zeroifnull("place") == 0).alias("files_found"),
+        F.count("reason").alias("files_skipped"),
+        F.count("dt").alias("rows_loaded"),
+        F.collect_set(epoch_date("dt")).alias("dates"),
     )
 
 
 def preview_load(lake: Lake, day: date | None = None, sample_size: int = 2) -> DataFrame:
     """Per endpoint, the first rows that a load would append and how many there are in all."""
-    parsed = parse_documents(lake.documents(day))
+    parsed = parse_documents(lake.documents(day)).withColumn("rows", F.size(row_times()))
+    shortened = parsed.withColumn("intervals", F.slice("intervals", 1, sample_size))
+    files = materialize(shortened.where(F.col("rows") > 0))
+    totals = files.groupBy("endpoint").agg(F.sum("rows").alias("total_rows"))
+
     shown = ("file_path", "city_name", "dt", "temp", "ingested_at")
-    rows = materialize(
-        stack("endpoint", {name: raw_rows(parsed, name).select("place", *shown) for name in ENDPOINTS})
-    )
+    rows = {name: raw_rows(files, name).select("place", *shown) for name in ENDPOINTS}
     root = paths.root_precedence(paths.root_of(F.col("file_path")))
     load_order = Window.partitionBy("endpoint").orderBy(root, "file_path", "place")
-    totals = rows.groupBy("endpoint").agg(F.count("*").alias("total_rows"))
+    # Spark applies the filter on the position within each partition, before the shuffle.
     return (
-        rows.withColumn("position", F.row_number().over(load_order))
+        stack("endpoint", rows)
+        .withColumn("position", F.row_number().over(load_order))
         .where(F.col("position") <= sample_size)
         .join(totals, "endpoint")
         .select("endpoint", F.col("position").cast("bigint"), "total_rows", *shown)
     )
-
-
-def _count_by_date(parsed: DataFrame) -> DataFrame:
-    rows = parsed.select(
-        "endpoint", "write_date", "reason", F.posexplode_outer(row_times()).alias("place", "dt")
-    )
-    return rows.groupBy("endpoint", "write_date").agg(
-        F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("files_found"),
-        F.count("reason").alias("files_skipped"),
-        F.count("dt").alias("rows_loaded"),
-        F.collect_set(epoch_date("dt")).alias("dates"),
-    )

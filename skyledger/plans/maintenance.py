@@ -9,48 +9,53 @@ from skyledger.functions import paths
 from skyledger.functions.times import instant
 from skyledger.models.marts import DAILY_KEY
 from skyledger.models.published import DAILY
-from skyledger.operators.latest import first_per_key
+from skyledger.operators.latest import last_fetched
 from skyledger.plans.build import build_daily_mart
-from skyledger.schemas import RAW_COLUMNS, READING_KEY
+from skyledger.schemas import RAW_COLUMNS, READING_KEY, parse_columns
 from skyledger.session import materialize
 from skyledger.sources.lake import Lake
-from skyledger.sources.tables import Table
+from skyledger.sources.tables import AppendOnlyTable, VersionedTable
 from skyledger.sources.warehouse import RAW_DATE, Warehouse, with_raw_date
 
+_PACKED = "source_path string, storage_key string, endpoint string, write_date date, content string"
 
-def newest_table(warehouse: Warehouse, endpoint: str) -> Table:
+
+def newest_table(warehouse: Warehouse, endpoint: str) -> VersionedTable:
     """An endpoint's raw columns, with only the row fetched last for each city and `dt`."""
-    columns = RAW_COLUMNS[endpoint] | {RAW_DATE: "date"}
-    return warehouse.table(
-        warehouse.namespaces.raw, f"newest_{endpoint}_weather", columns, (RAW_DATE,), READING_KEY
+    return VersionedTable(
+        warehouse.raw_location(f"newest_{endpoint}_weather"),
+        RAW_COLUMNS[endpoint] | {RAW_DATE: "date"},
+        partition_by=(RAW_DATE,),
+        sort_by=READING_KEY,
     )
 
 
-def merge_newest(table: Table, incoming: DataFrame, *tie_breakers: str) -> DataFrame:
+def merge_newest(table: VersionedTable, incoming: DataFrame, *tie_breakers: str) -> DataFrame:
     """Merge raw rows into a `newest_table`; a row wins only over one that was fetched earlier.
 
     Only the dates on which something changes are rewritten, so a repeated merge writes nothing.
     Returns the changed keys with their `action`, `inserted` or `updated`.
     """
-    newest = first_per_key(incoming, READING_KEY, [F.desc("ingested_at"), *tie_breakers])
-    offered = with_raw_date(newest).select(*table.columns)
+    key = list(READING_KEY)
+    offered = with_raw_date(last_fetched(incoming, *tie_breakers)).selectExpr(*table.columns)
     if not table.exists():
-        table.append(offered)
-        return table.read().select(*READING_KEY, F.lit("inserted").alias("action"))
+        table.replace(offered)
+        return table.read().select(*key, F.lit("inserted").alias("action"))
 
     offered = materialize(offered)
-    stored = table.read_partitions(table.partitions_of(offered))
     stored_at = F.col("stored_at")
-    action = F.when(stored_at.isNull(), "inserted").when(F.col("ingested_at") > stored_at, "updated")
+    stored = table.read_partitions(table.partitions_of(offered))
+    action = F.when(stored_at.isNull(), "inserted").otherwise("updated")
     changes = materialize(
-        offered.join(
-            stored.select(*READING_KEY, F.col("ingested_at").alias("stored_at")), list(READING_KEY), "left"
-        )
-        .withColumn("action", action)
-        .dropna(subset="action")
+        offered.join(stored.select(*key, F.col("ingested_at").alias("stored_at")), key, "left")
+        .where(stored_at.isNull() | (F.col("ingested_at") > stored_at))
+        .select(*key, RAW_DATE, action.alias("action"))
     )
-    table.upsert(changes, READING_KEY)
-    return changes.select(*READING_KEY, "action")
+    days = table.partitions_of(changes)
+    if days:
+        kept = table.read_partitions(days).join(changes, key, "left_anti")
+        table.replace_partitions(kept.unionByName(offered.join(changes, key, "left_semi")))
+    return changes.drop(RAW_DATE)
 
 
 def refresh_daily_mart(warehouse: Warehouse, staged: DataFrame, since: datetime) -> DataFrame:
@@ -62,29 +67,26 @@ def refresh_daily_mart(warehouse: Warehouse, staged: DataFrame, since: datetime)
     mart = DAILY.table(warehouse)
     new_rows = staged.where(F.col("ingested_at") >= instant(since))
     days = mart.partitions_of(new_rows.withColumnRenamed("observed_date", "weather_date"))
+    # Joining on a struct lets null parts of the key match.
     group = F.struct(*DAILY_KEY).alias("group")
     previous = F.col("snapshot_count").alias("previous_snapshot_count")
-    before = materialize(mart.read_partitions(days).select(group, previous))
+    before = mart.read_partitions(days).select(group, previous)
     build_daily_mart(warehouse, staged, days)
     after = mart.read_partitions(days).select("*", group)
     return after.join(before, "group", "left").drop("group").fillna({"previous_snapshot_count": 0})
 
 
-def compact_table(warehouse: Warehouse) -> Table:
+def compact_table(warehouse: Warehouse) -> AppendOnlyTable:
     """The packed copy of the lake: many documents per file, by endpoint and write date."""
-    columns = {
-        "source_path": "string",
-        "storage_key": "string",
-        "endpoint": "string",
-        "write_date": "date",
-        "content": "string",
-    }
-    return warehouse.table(
-        warehouse.namespaces.raw, "lake_documents", columns, ("endpoint", "write_date"), ("storage_key",)
+    return AppendOnlyTable(
+        warehouse.raw_location("lake_documents"),
+        parse_columns(_PACKED),
+        partition_by=("endpoint", "write_date"),
+        sort_by=("storage_key",),
     )
 
 
-def compact_lake(lake: Lake, warehouse: Warehouse) -> Table:
+def compact_lake(lake: Lake, warehouse: Warehouse) -> AppendOnlyTable:
     """Copy the discovered documents, loadable or not, that the packed table doesn't hold yet.
 
     The lake is only read.
@@ -95,10 +97,6 @@ def compact_lake(lake: Lake, warehouse: Warehouse) -> Table:
         documents = lake.with_content(lake.discovered().join(packed, "file_path", "left_anti"))
     else:
         documents = lake.documents()
-    below_root = F.substr("file_path", F.length("root") + 1)
-    table.append(
-        documents.withColumns(
-            {"source_path": F.col("file_path"), "storage_key": F.concat(F.lit(paths.MAIN_ROOT), below_root)}
-        )
-    )
+    key = paths.under_main_root(F.col("file_path"), F.col("root"))
+    table.append(documents.withColumns({"source_path": F.col("file_path"), "storage_key": key}))
     return table

@@ -5,7 +5,6 @@ result is read back from what it stored there.
 """
 
 from datetime import date, datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +13,18 @@ from skyledger.defaults import CLOCK, NEW_ROWS_SINCE
 from skyledger.functions.times import EPOCH, instant, parse_iso
 from skyledger.ingest.discovery import documents_among
 from skyledger.ingest.documents import parse_documents, raw_rows, rejected_files
-from skyledger.ingest.extraction import RUN, SCHEDULED
+from skyledger.ingest.extraction import RUN, SCHEDULED, assess
 from skyledger.models.marts import DAILY_KEY
 from skyledger.models.published import COMBINED, COMPARISON, DAILY, OUTLOOK
 from skyledger.models.staging import stage_current
 from skyledger.operators.frames import stack
 from skyledger.plans import build, extract, load, maintenance, recovery
 from skyledger.plans.scheduled import run_scheduled
-from skyledger.schemas import CURRENT, ENDPOINTS, FORECAST, RAW_COLUMNS, READING_KEY
-from skyledger.session import cached, concurrently, workspace
-from skyledger.sources.dataset import read_table, table_path
-from skyledger.sources.folders import Location
+from skyledger.schemas import CURRENT, ENDPOINTS, FORECAST, READING_KEY
+from skyledger.session import workspace
+from skyledger.sources.dataset import read_table
 from skyledger.sources.lake import CapturedLake, FolderLake
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.warehouse import RAW_DATE, Warehouse
 
 _RUN_HISTORY = """
     run_started_at timestamp, files_landed bigint, gate_passed boolean,
@@ -37,8 +35,7 @@ _RUN_HISTORY = """
 
 def scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play the scheduled runs in order from an empty start, counting every table after each."""
-    responses = read_table(spark, data_dir, "api_responses")
-    registry = read_table(spark, data_dir, "city_registry")
+    responses, registry = _responses_and_registry(spark, data_dir)
     lake, warehouse = _new_lake(spark), Warehouse.scratch(spark, "scheduled")
     tables = [warehouse.raw(endpoint) for endpoint in ENDPOINTS]
     tables += [model.table(warehouse) for model in (DAILY, COMPARISON, OUTLOOK, COMBINED)]
@@ -58,17 +55,15 @@ def scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_to_lake(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Validate, stamp and land every response, and describe each document found in the lake."""
-    responses = read_table(spark, data_dir, "api_responses")
-    registry = read_table(spark, data_dir, "city_registry")
+    responses, registry = _responses_and_registry(spark, data_dir)
     lake = FolderLake(spark, lake_root) if lake_root else _new_lake(spark)
-    with cached(extract.judge_and_stamp(responses, registry)) as stamped:
-        extract.land(stamped, lake, Warehouse.scratch(spark, "extract"))
+    extract.land(assess(responses, registry), responses, lake, Warehouse.scratch(spark, "extract"))
     stamps = F.from_json("content", "pipeline_city_query string, ingested_at string")
     landed = lake.with_content(documents_among(lake.listing())).select(
         F.col("file_path").alias("storage_key"),
         "endpoint",
         F.inline(F.array(stamps)),
-        F.size(F.json_object_keys("content")).cast("bigint").alias("top_level_keys"),
+        F.size(F.array_distinct(F.json_object_keys("content"))).cast("bigint").alias("top_level_keys"),
     )
     return landed.withColumn("ingested_at", parse_iso(F.col("ingested_at")))
 
@@ -77,20 +72,23 @@ def manual_extract(
     spark: SparkSession, data_dir: str, city: str | None = None, dry_run: bool = False
 ) -> DataFrame:
     """Land the hand-started runs, and give each city's status, storage keys and first error."""
-    return _run_manual(spark, data_dir, city, dry_run).outcomes
+    responses, registry = _responses_and_registry(spark, data_dir)
+    return extract.run_manual(responses, registry, _new_lake(spark), city, dry_run).outcomes
 
 
 def run_summary(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
     """Summarise each hand-started run, and store the summaries with their cities as JSON."""
-    runs = _run_manual(spark, data_dir, city=None, dry_run=True)
+    responses, registry = _responses_and_registry(spark, data_dir)
+    runs = extract.run_manual(responses, registry, _new_lake(spark), dry_run=True)
     runs.write_report(Warehouse.scratch(spark, "summary"), as_of)
     return runs.summaries()
 
 
-def single_city_dry_run(spark: SparkSession, data_dir: str, city: str = "PORT VELMUTH") -> DataFrame:
+def single_city_dry_run(
+    spark: SparkSession, data_dir: str, city: str = "PORT VELMUTH"
+) -> DataFrame:
     """For one city: each response's verdict, the document that would be landed, and where."""
-    responses = read_table(spark, data_dir, "api_responses")
-    return extract.preview_city(responses, read_table(spark, data_dir, "city_registry"), city)
+    return extract.preview_city(*_responses_and_registry(spark, data_dir), city)
 
 
 def load_current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +105,7 @@ def load_one_date(
     spark: SparkSession, data_dir: str, day: date | None = CLOCK.date(), dry_run: bool = False
 ) -> DataFrame:
     """Append one write date to the existing raw tables; per endpoint, what was found and loaded."""
-    warehouse = _warehouse_with_raw(spark, data_dir, *ENDPOINTS)
+    warehouse = Warehouse.scratch(spark, "load", history=data_dir)
     totals = load.load_lake(_captured_lake(spark, data_dir), warehouse, day, dry_run).totals()
     rows = stack("endpoint", {name: warehouse.raw(name).read().select() for name in ENDPOINTS})
     sizes = rows.groupBy("endpoint").agg(F.count("*").alias("table_rows"))
@@ -119,36 +117,41 @@ def load_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.preview_load(_captured_lake(spark, data_dir))
 
 
+def load_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per endpoint and write date, the files and rows that a full load would take or set aside."""
+    parsed = parse_documents(_captured_lake(spark, data_dir).documents())
+    return load.count_by_date(parsed).drop("dates")
+
+
 def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the unloadable lake files into the quarantine table, and list them with their reasons."""
     quarantine = Warehouse.scratch(spark, "quarantine").quarantine
-    quarantine.append_load(rejected_files(parse_documents(_captured_lake(spark, data_dir).documents())))
+    quarantine.append(rejected_files(parse_documents(_captured_lake(spark, data_dir).documents())))
     return quarantine.read().select("file_path", "endpoint", "reason")
 
 
 def build_models(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
     """Publish all six models in `stg_weather` and `mart_weather`, and give their sizes."""
-    warehouse = Warehouse(spark, workspace(spark, "models"))
-    files = {endpoint: table_path(data_dir, f"{endpoint}_weather") for endpoint in ENDPOINTS}
-    relations = {endpoint: f"parquet.`{Location(spark, path).uri}`" for endpoint, path in files.items()}
-    build.build_models(warehouse, as_of, raw_relations=relations)
+    warehouse = Warehouse(spark, workspace(spark, "models"), history=data_dir)
+    build.build_models(warehouse, as_of)
     return build.describe_models(warehouse)
 
 
 def rebuild_from_lake(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
     """Recover every table and model from the lake alone; their sizes and failed data tests."""
-    return recovery.rebuild(_captured_lake(spark, data_dir), Warehouse.scratch(spark, "rebuild"), as_of)
+    warehouse = Warehouse.scratch(spark, "rebuild")
+    return recovery.rebuild(_captured_lake(spark, data_dir), warehouse, as_of)
 
 
 def unloaded_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the lake dates that never reached the raw tables; each date's counts before and after."""
-    warehouse = _warehouse_with_raw(spark, data_dir, *ENDPOINTS)
+    """Load the lake dates that never reached the raw tables; each one's counts before and after."""
+    warehouse = Warehouse.scratch(spark, "repair", history=data_dir)
     return recovery.repair_unloaded_dates(_captured_lake(spark, data_dir), warehouse)
 
 
 def historical_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the days on which a city wasn't observed from the archive; one row per filled day."""
-    warehouse = _warehouse_with_raw(spark, data_dir, CURRENT)
+    warehouse = Warehouse.scratch(spark, "backfill", history=data_dir)
     return recovery.backfill(read_table(spark, data_dir, "backfill_weather"), warehouse)
 
 
@@ -162,15 +165,18 @@ def observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_actions(stored, changes)
 
 
-def latest_forecast_upsert(spark: SparkSession, data_dir: str, since: datetime = NEW_ROWS_SINCE) -> DataFrame:
+def latest_forecast_upsert(
+    spark: SparkSession, data_dir: str, since: datetime = NEW_ROWS_SINCE
+) -> DataFrame:
     """Merge the fetches from `since` on into a table of the newest forecast per city and time."""
     forecasts = read_table(spark, data_dir, "forecast_weather")
     is_new = F.col("ingested_at") >= instant(since)
     table = maintenance.newest_table(Warehouse.scratch(spark, "upsert"), FORECAST)
     maintenance.merge_newest(table, forecasts.where(~is_new))
     changes = maintenance.merge_newest(table, forecasts.where(is_new))
-    fetches = forecasts.groupBy(*READING_KEY).agg(F.count_distinct("ingested_at").alias("fetch_count"))
-    return _with_actions(table.read().join(fetches, list(READING_KEY)), changes).select(
+    fetch_count = F.count_distinct("ingested_at").alias("fetch_count")
+    counted = table.read().join(forecasts.groupBy(*READING_KEY).agg(fetch_count), list(READING_KEY))
+    return _with_actions(counted, changes).select(
         "city_name",
         F.timestamp_seconds("dt").alias("forecast_at_utc"),
         "ingested_at",
@@ -182,8 +188,10 @@ def latest_forecast_upsert(spark: SparkSession, data_dir: str, since: datetime =
     )
 
 
-def daily_mart_refresh(spark: SparkSession, data_dir: str, since: datetime = NEW_ROWS_SINCE) -> DataFrame:
-    """Store the daily mart as it stood at `since`, then refresh only the dates that have changed."""
+def daily_mart_refresh(
+    spark: SparkSession, data_dir: str, since: datetime = NEW_ROWS_SINCE
+) -> DataFrame:
+    """Store the daily mart as it stood at `since`, then refresh only the dates that changed."""
     staged = stage_current(read_table(spark, data_dir, "current_weather"))
     warehouse = Warehouse.scratch(spark, "refresh")
     build.build_daily_mart(warehouse, staged.where(F.col("ingested_at") < instant(since)))
@@ -194,7 +202,8 @@ def daily_mart_refresh(spark: SparkSession, data_dir: str, since: datetime = NEW
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the lake into few large files; each document's size and digest as read back."""
-    table = maintenance.compact_lake(_captured_lake(spark, data_dir), Warehouse.scratch(spark, "compact"))
+    warehouse = Warehouse.scratch(spark, "compact")
+    table = maintenance.compact_lake(_captured_lake(spark, data_dir), warehouse)
     return table.read().select(
         "source_path",
         "storage_key",
@@ -205,6 +214,11 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _responses_and_registry(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    responses = read_table(spark, data_dir, "api_responses")
+    return responses, read_table(spark, data_dir, "city_registry")
+
+
 def _new_lake(spark: SparkSession) -> FolderLake:
     return FolderLake(spark, workspace(spark, "lake"))
 
@@ -213,24 +227,11 @@ def _captured_lake(spark: SparkSession, data_dir: str) -> CapturedLake:
     return CapturedLake(read_table(spark, data_dir, "lake_files"))
 
 
-def _warehouse_with_raw(spark: SparkSession, data_dir: str, *endpoints: str) -> Warehouse:
-    """A new warehouse whose raw tables start as those of the dataset."""
-    warehouse = Warehouse.scratch(spark, "warehouse")
-    raw = {endpoint: read_table(spark, data_dir, f"{endpoint}_weather") for endpoint in endpoints}
-    concurrently(spark, *[partial(warehouse.append_raw, endpoint, rows) for endpoint, rows in raw.items()])
-    return warehouse
-
-
-def _run_manual(spark: SparkSession, data_dir: str, city: str | None, dry_run: bool) -> extract.ManualExtraction:
-    responses = read_table(spark, data_dir, "api_responses")
-    registry = read_table(spark, data_dir, "city_registry")
-    return extract.run_manual(responses, registry, _new_lake(spark), city, dry_run)
-
-
 def _load_endpoint(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, "load")
-    load.load_documents(_captured_lake(spark, data_dir).documents(), warehouse, [endpoint])
-    return warehouse.raw(endpoint).read().select(*RAW_COLUMNS[endpoint])
+    documents = _captured_lake(spark, data_dir).documents()
+    load.load_documents(documents.where(F.col("endpoint") == endpoint), warehouse)
+    return warehouse.raw(endpoint).read().drop(RAW_DATE)
 
 
 def _with_actions(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -1,24 +1,20 @@
-"""Closing holes in the warehouse: from the whole lake, from single dates of it, or from an archive."""
+"""Closing holes in the warehouse: from the whole lake, from some of its dates, or from an archive."""
 
 import logging
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import epoch_date
 from skyledger.models.published import DAILY, PUBLISHED
 from skyledger.models.staging import stage_current
 from skyledger.monitoring.quality import run_suite
-from skyledger.operators.frames import stack
-from skyledger.operators.latest import first_per_key
-from skyledger.plans.build import build_daily_mart, build_models
-from skyledger.plans.load import load_documents, load_lake
-from skyledger.schemas import CURRENT, ENDPOINTS, READING_KEY
+from skyledger.operators.latest import last_fetched
+from skyledger.plans.build import build_daily_mart, build_models, measure
+from skyledger.plans.load import load_and_count, load_documents
+from skyledger.schemas import CURRENT, ENDPOINTS
 from skyledger.session import materialize
 from skyledger.sources.lake import Lake
-from skyledger.sources.tables import LOAD_ID
 from skyledger.sources.warehouse import RAW_DATE, Warehouse, with_raw_date
 
 log = logging.getLogger(__name__)
@@ -32,9 +28,9 @@ def rebuild(lake: Lake, warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """
     raw_tables = [warehouse.raw(endpoint) for endpoint in ENDPOINTS]
     for table in raw_tables:
-        if table.exists() and not table.read().isEmpty():
+        if table.history or table.loads():
             raise FileExistsError(f"{table.location.uri} has rows; rebuild into a new warehouse")
-    load_lake(lake, warehouse)
+    load_documents(lake.documents(), warehouse)
     build_models(warehouse, as_of)
 
     models = {name: model.read(warehouse) for name, model in PUBLISHED.items()}
@@ -43,26 +39,17 @@ def rebuild(lake: Lake, warehouse: Warehouse, as_of: datetime) -> DataFrame:
         .groupBy(F.col("model").alias("dataset"))
         .agg(F.count_if(~F.col("passed")).alias("failed_tests"))
     )
-    datasets = {table.name: table.read() for table in raw_tables} | models
-    sizes = stack("dataset", {name: _measure(rows) for name, rows in datasets.items()})
+    sizes = measure("dataset", {table.name: table.read() for table in raw_tables} | models)
     return sizes.join(failed, "dataset", "left").fillna({"failed_tests": 0})
 
 
-def _measure(rows: DataFrame) -> DataFrame:
-    return rows.withColumnRenamed("last_ingested_at", "ingested_at").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("city_name").alias("city_count"),
-        F.max("ingested_at").alias("last_ingested_at"),
-    )
-
-
 def repair_unloaded_dates(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Load the lake dates that have no raw observations, and bring the daily mart up to date.
 
     Returns one row per lake date, with its counts before and after.
     """
     observations = warehouse.raw(CURRENT)
-    files = lake.discovered().where(F.col("write_date").isNotNull())
+    files = materialize(lake.discovered().where(F.col("write_date").isNotNull()))
     stored = observations.read().groupBy(F.to_date("dt_utc").alias("write_date"))
     dates = materialize(
         files.groupBy("write_date")
@@ -74,15 +61,14 @@ def repair_unloaded_dates(lake: Lake, warehouse: Warehouse) -> DataFrame:
     days = [row.write_date for row in dates.where("repaired").collect()]
     log.info("Lake dates without raw observations: %s", sorted(map(str, days)))
 
-    loaded = load_documents(lake.with_content(files.where(F.col("write_date").isin(days))), warehouse)
-    mart = DAILY.table(warehouse)
-    changed = loaded.dates_touched(CURRENT) if mart.exists() else None
-    build_daily_mart(warehouse, stage_current(observations.read()), changed)
+    unloaded = files.where(F.col("write_date").isin(days))
+    loaded = load_and_count(lake.with_content(unloaded), warehouse)
+    build_daily_mart(warehouse, stage_current(observations.read()), loaded.dates_touched(CURRENT))
 
-    added = loaded.per_date.groupBy("write_date").pivot("endpoint", list(ENDPOINTS)).sum("rows_loaded")
-    after = mart.read().groupBy(F.col("weather_date").alias("write_date"))
+    added = loaded.per_date.groupBy("write_date").pivot("endpoint", list(ENDPOINTS))
+    after = DAILY.table(warehouse).read().groupBy(F.col("weather_date").alias("write_date"))
     return (
-        dates.join(added, "write_date", "left")
+        dates.join(added.sum("rows_loaded"), "write_date", "left")
         .withColumnsRenamed({endpoint: f"{endpoint}_rows_added" for endpoint in ENDPOINTS})
         .join(after.agg(F.count("*").alias("daily_rows_after")), "write_date", "left")
         .fillna(0)
@@ -97,15 +83,12 @@ def backfill(archive: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     table = warehouse.raw(CURRENT)
     offered = with_raw_date(archive)
-    days = table.partitions_of(offered)
-    observed = table.read_partitions(days).select("city_name", RAW_DATE).distinct()
-    newest = first_per_key(offered, READING_KEY, [F.desc("ingested_at")])
-    load_id = f"backfill-{uuid.uuid4().hex}"
-    table.append(newest.join(observed, observed.columns, "left_anti").withColumn(LOAD_ID, F.lit(load_id)))
+    observed = table.read_days(table.partitions_of(offered)).select("city_name", RAW_DATE)
+    gap_rows = last_fetched(offered).join(observed.distinct(), observed.columns, "left_anti")
+    load_id = table.append(gap_rows)
     return (
-        table.read_partitions(days)
-        .where(F.col(LOAD_ID) == load_id)
-        .groupBy("city_name", epoch_date("dt").alias("weather_date"))
+        table.read_load(load_id)
+        .groupBy("city_name", F.col(RAW_DATE).alias("weather_date"))
         .agg(
             F.count("*").alias("rows_added"),
             F.min("temp").alias("min_temp"),

@@ -3,18 +3,19 @@
 import json
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import as_utc, instant
-from skyledger.ingest.extraction import RUN, SCHEDULED, check_completeness, documents_to_land
+from skyledger.ingest.extraction import RUN, SCHEDULED, assess, keys_to_land
 from skyledger.plans.build import build_models
-from skyledger.plans.extract import judge_and_stamp, land
-from skyledger.plans.load import load_lake
-from skyledger.session import cached
+from skyledger.plans.extract import land
+from skyledger.plans.load import load_documents
+from skyledger.schemas import ENDPOINTS
+from skyledger.session import concurrently
 from skyledger.sources.folders import Location
 from skyledger.sources.lake import FolderLake
 from skyledger.sources.warehouse import Warehouse
@@ -59,39 +60,53 @@ def run_scheduled(
 
     Calling this again for the same run skips the steps that finished, and repeats the others
     without doubling a row. A run that the gate stopped starts over, since late responses may have
-    completed it. A dry run gives the same result and writes nothing.
+    completed it. A dry run gives the same result and touches neither lake nor warehouse.
     """
     run_time = as_utc(run_time)
     run_id = f"scheduled-{run_time:%Y%m%dT%H%M%S%fZ}"
-    journal = Location(warehouse.spark, f"{warehouse.root}/runs/{run_id}")
+    journal = warehouse.root / "runs" / run_id
     own = responses.where((F.col("run_kind") == SCHEDULED) & (F.col(RUN) == instant(run_time)))
 
     extracted = journal / "extract.json"
     if extracted.exists():
         result = RunResult(**json.loads(extracted.read_text()))
     else:
-        with cached(judge_and_stamp(own, registry)) as stamped:
-            files = documents_to_land(stamped).count() if dry_run else land(stamped, lake, warehouse, run_id)
-            result = RunResult(files, _gate_failure(stamped, registry, run_time))
+        result = _extract(own, registry, lake, warehouse, dry_run)
         if result.gate_passed and not dry_run:
-            extracted.write_text(json.dumps(vars(result)))
+            extracted.write_text(json.dumps(asdict(result)))
     log.info("%s: %s", run_id, result)
 
     if result.gate_passed and not dry_run:
-        _once(journal / "load.done", lambda: load_lake(lake, warehouse, run_time.date(), load_id=run_id))
+        documents = lake.documents(run_time.date())
+        _once(journal / "load.done", lambda: load_documents(documents, warehouse, run_id))
         _once(journal / "build.done", lambda: build_models(warehouse, run_time))
     return result
 
 
-def _gate_failure(judged: DataFrame, registry: DataFrame, run_time: datetime) -> str | None:
-    run = judged.sparkSession.range(1, numPartitions=1).select(instant(run_time).alias(RUN))
-    checks = check_completeness(run, judged, registry)
-    for endpoint, missing in checks.where("reported").select("endpoint", "missing_count").collect():
-        return f"{missing} registered cities have no good {endpoint} response"
+def _extract(
+    responses: DataFrame, registry: DataFrame, lake: FolderLake, warehouse: Warehouse, dry_run: bool
+) -> RunResult:
+    assessed = assess(responses, registry)
+
+    def files() -> int:
+        if dry_run:
+            return keys_to_land(assessed).count()
+        return land(assessed, responses, lake, warehouse)
+
+    return RunResult(*concurrently(lake.spark, files, lambda: _gate_failure(assessed, registry)))
+
+
+def _gate_failure(assessed: DataFrame, registry: DataFrame) -> str | None:
+    landable = assessed.where(F.col("storage_key").isNotNull())
+    covered = dict(landable.groupBy("endpoint").agg(F.count_distinct("city")).collect())
+    expected = registry.count()
+    for endpoint in ENDPOINTS:
+        if missing := expected - covered.get(endpoint, 0):
+            return f"{missing} of {expected} registered cities have no good {endpoint} response"
     return None
 
 
-def _once(marker: Location, step: Callable[[], object]) -> None:
+def _once(marker: Location, step: Callable[[], None]) -> None:
     if marker.exists():
         log.info("Skipping a finished step: %s", marker.uri)
         return

@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,16 +24,23 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Unlike the default type, this one has the statistics that let a filter skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Jobs repeat their plans with every batch; these let them reuse the generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or fetch a session. Without `master`, that of `spark-submit` applies."""
     builder = SparkSession.builder.appName("skyledger")
     if master:
         builder = builder.master(master)
-    return prepare(builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate())
+    return prepare(builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate())
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -64,18 +72,12 @@ def workspace(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` now into the shared folder, where they outlive any executor.
 
-
-def snapshot(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet, so that Spark knows the true size of the result.
-
-    Loops need this: a checkpoint keeps the size estimate of its plan, and an estimate that is
-    multiplied by itself in every pass soon takes longer to compute than the pass.
+    They are written as Parquet, so that Spark knows their true size when it plans a join. A
+    checkpoint would keep the estimate of its plan, which every join multiplies.
     """
-    path = workspace(rows.sparkSession, "snapshot")
+    path = workspace(rows.sparkSession, "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -90,7 +92,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

@@ -1,7 +1,9 @@
 """Folders and small text files on any file system that Spark is set up to reach."""
 
+from functools import cached_property
 from typing import Self
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -9,33 +11,49 @@ class Location:
     """A path, with the few operations that Spark's readers and writers don't offer."""
 
     def __init__(self, spark: SparkSession, uri: str) -> None:
-        path = spark._jvm.org.apache.hadoop.fs.Path(uri)
-        self._spark = spark
-        self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._files.makeQualified(path)
-        self.uri = self._path.toString()
+        self.spark = spark
+        self.uri = uri
 
     def __truediv__(self, name: str) -> Self:
-        return type(self)(self._spark, f"{self.uri}/{name}")
+        return type(self)(self.spark, f"{self.uri.rstrip('/')}/{name}")
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.uri.rpartition("/")[2]
+
+    def absolute(self) -> Self:
+        """The same place with its scheme, and independent of the working folder."""
+        return type(self)(self.spark, self._files.makeQualified(self._path).toString())
 
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
 
+    def names(self, prefix: str = "") -> list[str]:
+        """What follows `prefix` in the names of the folder's entries that have it, sorted."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        names = [entry.getPath().getName() for entry in entries]
+        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+
     def make_folder(self) -> None:
         """Create the folder and its parents where they are absent."""
         self._files.mkdirs(self._path)
 
+    def rename(self, target: Self) -> None:
+        """Give a finished draft its name, which must still be free."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"Could not create {target.uri}")
+
     def write_text(self, text: str) -> None:
         """Create a file that appears whole or not at all."""
-        draft = self._path.suffix(".draft")
-        stream = self._files.create(draft)
+        draft = type(self)(self.spark, f"{self.uri}.draft")
+        stream = self._files.create(draft._path)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._path):
-            raise OSError(f"Could not create {self.uri}")
+        draft.rename(self)
 
     def read_text(self) -> str:
         """The content of a small file."""
@@ -44,3 +62,11 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+
+    @cached_property
+    def _files(self) -> JavaObject:
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())

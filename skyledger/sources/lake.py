@@ -3,45 +3,38 @@
 Spark's file writers choose their own file names, and its readers skip empty files and keep every
 path in one JVM. The lake needs exact names, must see empty files to quarantine them, and has too
 many files for that index. So paths are rows of a DataFrame here, and tasks list, read and write
-their share of them through Arrow's file systems.
+their share of them.
 """
 
-import posixpath
-import uuid
-from collections.abc import Iterator, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from itertools import batched
-from typing import Protocol
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import paths
-from skyledger.ingest.discovery import BUCKET, LOCAL, discover
+from skyledger.ingest.discovery import BUCKET, FILE_IDENTITY, LOCAL, documents_among, first_copies
+from skyledger.operators.skew import spread
 from skyledger.schemas import ENDPOINTS
+from skyledger.sources import file_tasks
 from skyledger.sources.folders import Location
 
-_ENTRIES = "location string, is_folder boolean, size_bytes bigint"
-_ENTRY_SCHEMA = pa.schema({"location": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64()})
-
 # How many folder levels each listing stage descends: to the cities, to their days, to the files.
 # Folders are dealt out anew in between, so that a busy city is listed by many tasks.
 _LISTING_STAGES = (1, 3, None)
 
-_ENTRIES_PER_BATCH = 10_000
-_FILES_PER_BATCH = 256
-
 
-class Lake(Protocol):
+class Lake(ABC):
     """Anything that the loaders can take documents from."""
 
+    @abstractmethod
     def discovered(self, day: date | None = None) -> DataFrame:
         """The files to load, without their content: those written on `day`, or else all."""
 
+    @abstractmethod
     def with_content(self, discovered: DataFrame) -> DataFrame:
         """Add `content` to a choice of discovered files."""
 
@@ -57,21 +50,27 @@ class CapturedLake(Lake):
     files: DataFrame
 
     def discovered(self, day: date | None = None) -> DataFrame:
-        return self.documents(day).drop("content")
+        return first_copies(documents_among(self.files.select("file_path").where(_written_on(day))))
 
     def with_content(self, discovered: DataFrame) -> DataFrame:
-        return discovered.join(self.files.select("file_path", "content"), "file_path")
+        contents = spread(self.files.select("file_path", "content"), "file_path")
+        return contents.join(discovered, "file_path")
 
     def documents(self, day: date | None = None) -> DataFrame:
-        return discover(self.files.select("file_path", "content").where(_written_on(day)))
+        files = self.files.select("file_path", "content").where(_written_on(day))
+        return first_copies(spread(documents_among(files), *FILE_IDENTITY))
 
 
 class FolderLake(Lake):
-    """A lake under a data root on a shared disk, HDFS, `s3a://` or `gs://`."""
+    """A lake under a data root on a shared disk, HDFS, `s3a://` or `gs://`.
+
+    Its files are listed and read by `tasks` tasks, by default one for each core.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, tasks: int | None = None) -> None:
         self.spark = spark
-        self.root = Location(spark, root).uri
+        self.root = Location(spark, root).absolute().uri
+        self.tasks = tasks or spark.sparkContext.defaultParallelism
 
     @property
     def backend(self) -> str:
@@ -84,12 +83,12 @@ class FolderLake(Lake):
         A file appears whole or not at all, and a repeated task writes the same bytes to the same
         name. Returns the number of files.
         """
-        location = paths.storage_key(F.col("endpoint"), _escaped(F.col("city")), F.col("fetched_at"))
-        files = self._dealt(documents.select(location.alias("location"), "document"))
-        written = files.mapInArrow(partial(_write_files, self.root), "files bigint")
+        key = paths.storage_key(F.col("endpoint"), _escaped(F.col("city")), F.col("fetched_at"))
+        files = documents.select(key.alias("location"), "document")
+        written = files.mapInArrow(partial(file_tasks.write_files, self.root), "files bigint")
         return written.agg(F.sum("files")).first()[0] or 0
 
-    def listing(self, days: Sequence[date] = ()) -> DataFrame:
+    def listing(self, days: Iterable[date] = ()) -> DataFrame:
         """`file_path`, `backend`, `size_bytes` and `location` of the files under all roots.
 
         With `days`, the year, month and day folders that none of them uses are not entered.
@@ -100,10 +99,10 @@ class FolderLake(Lake):
             F.lit(True).alias("is_folder"),
             F.lit(None).cast("bigint").alias("size_bytes"),
         )
-        wanted = frozenset(folder for day in days for folder in paths.date_folders(day).split("/"))
+        wanted = frozenset(name for day in days for name in paths.date_folders(day).split("/"))
         for stage, levels in enumerate(_LISTING_STAGES):
-            dealt = self._dealt(entries) if stage else entries
-            entries = dealt.mapInArrow(partial(_list_folders, self.root, levels, wanted), _ENTRIES)
+            descend = partial(file_tasks.list_folders, self.root, levels, wanted)
+            entries = (self._dealt(entries) if stage else entries).mapInArrow(descend, file_tasks.ENTRY)
         return entries.select(
             _unescaped(F.col("location")).alias("file_path"),
             F.lit(self.backend).alias("backend"),
@@ -113,28 +112,31 @@ class FolderLake(Lake):
 
     def discovered(self, day: date | None = None) -> DataFrame:
         """Copies are dropped by name before any file is opened, so no content is shuffled."""
-        return discover(self.listing([day] if day else []).where(_written_on(day)))
+        files = self.listing([day] if day else []).where(_written_on(day))
+        return first_copies(documents_among(files))
 
     def with_content(self, discovered: DataFrame) -> DataFrame:
-        found = self._dealt(discovered)
-        schema = f"{found.schema.toDDL()}, content string"
-        return found.mapInArrow(partial(_read_files, self.root), schema)
+        schema = f"{discovered.schema.toDDL()}, content string"
+        return self._dealt(discovered).mapInArrow(partial(file_tasks.read_files, self.root), schema)
 
     def arrivals(self, max_files_per_batch: int = 100_000) -> DataFrame:
         """A stream of `file_path` and `content` for each new file under the main root."""
-        main_root = Location(self.spark, f"{self.root}/{paths.MAIN_ROOT}")
+        main_root = Location(self.spark, self.root) / paths.MAIN_ROOT
         main_root.make_folder()
         files = self.spark.readStream.option("maxFilesPerTrigger", max_files_per_batch).text(
-            main_root.uri, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*{paths.SUFFIX}"
+            main_root.uri,
+            wholetext=True,
+            recursiveFileLookup=True,
+            pathGlobFilter=f"*{paths.SUFFIX}",
         )
         decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
         below_root = F.substring_index(decoded, f"/{paths.MAIN_ROOT}/", -1)
-        location = F.concat(F.lit(f"{paths.MAIN_ROOT}/"), below_root)
-        return files.select(_unescaped(location).alias("file_path"), F.col("value").alias("content"))
+        file_path = _unescaped(F.concat(F.lit(f"{paths.MAIN_ROOT}/"), below_root))
+        return files.select(file_path.alias("file_path"), F.col("value").alias("content"))
 
     def _dealt(self, rows: DataFrame) -> DataFrame:
-        """Spread rows over all cores. They are small, but each stands for a slow request."""
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, "location")
+        """Spread rows over all tasks. They are small, but each stands for a slow request."""
+        return rows.repartition(self.tasks, "location")
 
 
 def _written_on(day: date | None) -> Column:
@@ -148,63 +150,3 @@ def _escaped(city: Column) -> Column:
 
 def _unescaped(location: Column) -> Column:
     return F.replace(F.replace(location, F.lit("%2f"), F.lit("/")), F.lit("%25"), F.lit("%"))
-
-
-def _open_root(root: str) -> fs.SubTreeFileSystem:
-    if root.startswith("file:"):
-        return fs.SubTreeFileSystem(root.removeprefix("file:"), fs.LocalFileSystem())
-    files, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
-    return fs.SubTreeFileSystem(base, files)
-
-
-def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files = _open_root(root)
-    has_folders = files.base_fs.type_name in ("local", "hdfs")
-    for batch in batches:
-        for location, document in zip(batch["location"].to_pylist(), batch["document"]):
-            # An object appears only once it is complete; a file needs a draft and a rename.
-            draft = f"{location}.{uuid.uuid4().hex[:8]}.tmp" if has_folders else location
-            if has_folders:
-                files.create_dir(posixpath.dirname(location))
-            with files.open_output_stream(draft, compression=None) as stream:
-                stream.write(document.as_buffer())
-            if has_folders:
-                files.move(draft, location)
-        yield pa.record_batch({"files": [batch.num_rows]})
-
-
-def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files = _open_root(root)
-
-    def read(location: str) -> str:
-        with files.open_input_stream(location, compression=None) as stream:
-            return stream.read().decode(errors="replace")
-
-    for batch in batches:
-        for start in range(0, batch.num_rows, _FILES_PER_BATCH):
-            part = batch.slice(start, _FILES_PER_BATCH)
-            contents = [read(location) for location in part["location"].to_pylist()]
-            yield part.append_column("content", pa.array(contents, pa.string()))
-
-
-def _list_folders(
-    root: str, levels: int | None, date_folders: frozenset[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Replace each folder by what lies `levels` below it, entering only the given date folders."""
-    files = _open_root(root)
-
-    def is_wanted(name: str) -> bool:
-        return not date_folders or name in date_folders or not name.startswith(("year=", "month=", "day="))
-
-    def descend(entry: dict, depth: int) -> Iterator[dict]:
-        if not entry["is_folder"] or depth == levels:
-            yield entry
-            return
-        for info in files.get_file_info(fs.FileSelector(entry["location"], allow_not_found=True)):
-            if info.is_file or is_wanted(info.base_name):
-                child = {"location": info.path, "is_folder": not info.is_file, "size_bytes": info.size}
-                yield from descend(child, depth + 1)
-
-    found = (below for batch in batches for entry in batch.to_pylist() for below in descend(entry, 0))
-    for entries in batched(found, _ENTRIES_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(entries), _ENTRY_SCHEMA)

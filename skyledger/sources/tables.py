@@ -1,38 +1,74 @@
-"""Stored Parquet tables, and the few ways in which jobs change them."""
+"""Stored Parquet tables: those that only grow, and those whose rows are replaced.
+
+Every write goes into a new folder, which gets its name only when Spark has finished it. So a
+reader never sees half a write, a job that stopped can simply run again, and no file is ever
+overwritten or deleted. A table takes one writer at a time.
+"""
 
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import empty
+from skyledger.operators.frames import empty, stack
+from skyledger.operators.latest import first_per_key
 from skyledger.schemas import Columns, ddl
 from skyledger.sources.folders import Location
 
 LOAD_ID = "load_id"
 
+_VERSION = "version"
+_WHOLE, _PARTS = "whole", "parts"
+
 
 @dataclass(frozen=True)
 class Table:
-    """The table `name`, kept in a folder of that name inside `folder`.
+    """A folder of Parquet files.
 
     `columns` includes those of `partition_by`. Files are sorted by `sort_by`, so that a filter on
     it skips row groups.
     """
 
-    spark: SparkSession
-    folder: str
-    name: str
+    location: Location
     columns: Columns
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
 
     @property
-    def location(self) -> Location:
-        """The table's own folder."""
-        return Location(self.spark, f"{self.folder}/{self.name}")
+    def name(self) -> str:
+        """The table's name, which is that of its folder."""
+        return self.location.name
+
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The dates, or other values of the first partition column, that `rows` fall on."""
+        return [value for (value,) in rows.select(self.partition_by[0]).distinct().collect()]
+
+    def _partitions_in(self, folder: Location) -> list[str]:
+        return folder.names(f"{self.partition_by[0]}=")
+
+    def _read(self, folders: Sequence[Location]) -> DataFrame:
+        spark = self.location.spark
+        if not folders:
+            return empty(spark, self.columns)
+        reader = spark.read.schema(ddl(self.columns)).option("basePath", self.location.uri)
+        return reader.parquet(*[folder.uri for folder in folders]).selectExpr(*self.columns)
+
+    def _write(self, rows: DataFrame, folder: Location) -> None:
+        arranged = rows.selectExpr(*self.columns)
+        if self.partition_by:
+            # This gathers each partition into few files, but splits one that is too large.
+            arranged = arranged.hint("rebalance", *self.partition_by)
+        if self.sort_by:
+            arranged = arranged.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        draft = self.location / f"_draft-{uuid.uuid4().hex}"
+        arranged.write.partitionBy(*self.partition_by).parquet(draft.uri)
+        draft.rename(folder)
+
+
+class AppendOnlyTable(Table):
+    """A table with a folder `load_id=…` for each load, which any Parquet reader can take whole."""
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -44,79 +80,88 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows; none if the table doesn't exist."""
-        return self._read([self.location])
+        return self._read([self.location] if self.location.exists() else [])
 
-    def read_partitions(self, values: Iterable[object]) -> DataFrame:
-        """The rows with the given values of the first partition column. No other folder is listed."""
-        location = self.location
-        return self._read([location / f"{self.partition_by[0]}={value}" for value in values])
+    def append(self, rows: DataFrame, load_id: str | None = None) -> str:
+        """Add rows, unless a load of that id is there already. Returns the id."""
+        load_id = load_id or f"load-{uuid.uuid4().hex}"
+        if not self._load(load_id).exists():
+            self._write(rows, self._load(load_id))
+        return load_id
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The values of the first partition column in `rows`: one per folder that they belong in."""
-        return [value for (value,) in rows.select(self.partition_by[0]).distinct().collect()]
+    def loads(self) -> list[str]:
+        """The ids of all loads."""
+        return self.location.names(f"{LOAD_ID}=")
+
+    def read_load(self, load_id: str) -> DataFrame:
+        """The rows that one load added."""
+        return self._read([self._load(load_id)])
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows and leave those stored as they are."""
-        self._write(rows, "append")
+    def partitions_of_load(self, load_id: str) -> list[str]:
+        """The values of the first partition column that one load added rows to, as text."""
+        return self._partitions_in(self._load(load_id))
 
-    def append_load(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add rows to a table that is partitioned by `load_id` last.
+    def _load(self, load_id: str) -> Location:
+        return self.location / f"{LOAD_ID}={load_id}"
 
-        A load that is repeated under its id takes the place of its first attempt, so a job that
-        stopped halfway can simply run again. Without an id the rows are always added.
-        """
-        labelled = rows.withColumn(LOAD_ID, F.lit(load_id or uuid.uuid4().hex))
-        if load_id:
-            self.replace_partitions(labelled)
-        else:
-            self.append(labelled)
+
+class VersionedTable(Table):
+    """A table with a numbered folder `version=…` for each write, and at most one partition column.
+
+    The rows of a partition are those of the newest version that has it.
+    """
+
+    def exists(self) -> bool:
+        """Whether the table has been written."""
+        return bool(self._versions())
+
+    def read(self) -> DataFrame:
+        """All rows; none if the table doesn't exist. Later writes don't change the result."""
+        return self._read(self.current_folders())
+
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """The rows with the given values of the partition column."""
+        wanted = {f"{self.partition_by[0]}={value}" for value in values}
+        return self._read([folder for folder in self.current_folders() if folder.name in wanted])
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
+        self._add_version(rows, _WHOLE)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions in which `rows` fall, once all are written, and leave the others."""
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+    def replace_partitions(self, rows: DataFrame, load_id: str | None = None) -> None:
+        """Replace the partitions in which `rows` fall, unless a load of that id has done so."""
+        label = f"{load_id}-{_PARTS}" if load_id else _PARTS
+        if not (load_id and any(name.endswith(f"-{label}") for name in self._versions())):
+            self._add_version(rows, label)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store `rows` in place of those with the same keys, rewriting only their partitions.
-
-        A key must always fall in the same partition, and `rows` is read more than once. Swapping
-        partitions isn't atomic, and their other rows exist nowhere else, so the merged rows are
-        first written beside the table.
-        """
-        self.finish_upsert()
-        touched = self.partitions_of(rows)
-        if touched:
-            untouched = self.read_partitions(touched).join(rows, list(keys), "left_anti")
-            merged = untouched.unionByName(rows.select(*self.columns))
-            merged.write.mode("overwrite").parquet(self._merged.uri)
-            (self._merged / "_MERGED").write_text("")
-            self.finish_upsert()
-
-    def finish_upsert(self) -> None:
-        """Swap in the rows of an upsert that has merged them but may have stopped after that."""
-        merged = self._merged
-        if (merged / "_MERGED").exists() and not (merged / "_SWAPPED").exists():
-            self.replace_partitions(self.spark.read.schema(ddl(self.columns)).parquet(merged.uri))
-            (merged / "_SWAPPED").write_text("")
-
-    @property
-    def _merged(self) -> Location:
-        return Location(self.spark, f"{self.folder}/{self.name}.merged")
-
-    def _read(self, locations: list[Location]) -> DataFrame:
-        found = [location.uri for location in locations if location.exists()]
-        if not found:
-            return empty(self.spark, self.columns)
-        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.location.uri)
-        return reader.parquet(*found).select(*self.columns)
-
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        # Rebalancing gathers each partition into few files, but splits one that is too large.
-        arranged = rows.select(*self.columns).hint("rebalance", *self.partition_by)
-        if self.sort_by:
-            arranged = arranged.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = arranged.write.mode(mode).options(**options).partitionBy(*self.partition_by)
-        writer.parquet(self.location.uri)
+        """Store `rows` in place of those with the same keys. It rewrites the whole table."""
+        both = stack("age", {"new": rows.select(*self.columns), "old": self.read()})
+        self.replace(first_per_key(both, keys, ["age"]))
+
+    def current_folders(self) -> list[Location]:
+        """The folders that hold the table's rows: one per partition, or a single one."""
+        current: dict[str, Location] = {}
+        for version in reversed(self._versions()):
+            current = {folder.name: folder for folder in self._folders_of(version)} | current
+            if version.endswith(_WHOLE):
+                break
+        return list(current.values())
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that newer versions have replaced, for a retention policy to expire."""
+        written = [folder.uri for name in self._versions() for folder in self._folders_of(name)]
+        return sorted(set(written) - {folder.uri for folder in self.current_folders()})
+
+    def _versions(self) -> list[str]:
+        return self.location.names(f"{_VERSION}=")
+
+    def _folders_of(self, version: str) -> list[Location]:
+        folder = self.location / f"{_VERSION}={version}"
+        if not self.partition_by:
+            return [folder]
+        return [folder / f"{self.partition_by[0]}={value}" for value in self._partitions_in(folder)]
+
+    def _add_version(self, rows: DataFrame, label: str) -> None:
+        number = 1 + max((int(name.partition("-")[0]) for name in self._versions()), default=0)
+        self._write(rows, self.location / f"{_VERSION}={number:09d}-{label}")

@@ -1,18 +1,20 @@
 """The warehouse: every stored table under one root, and their names in Spark's catalog."""
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import datetime
-from functools import cached_property
+from datetime import date, datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
-from skyledger.functions.times import as_utc, epoch_date
+from skyledger.functions.times import ISO_FORMAT, as_utc, epoch_date
+from skyledger.operators.calendar import on_days
 from skyledger.session import prepare, workspace
+from skyledger.sources.dataset import table_path
 from skyledger.sources.folders import Location
-from skyledger.sources.tables import LOAD_ID, Table
+from skyledger.sources.tables import AppendOnlyTable, VersionedTable
 
 RAW_DATE = "dt_date"
 
@@ -26,7 +28,7 @@ class Namespaces:
     mart: str = "mart_weather"
 
     def __post_init__(self) -> None:
-        self.raw, self.staging, self.mart = self.raw.strip(), self.staging.strip(), self.mart.strip()
+        self.raw, self.staging, self.mart = map(str.strip, (self.raw, self.staging, self.mart))
         for name in (self.raw, self.staging, self.mart):
             if not (name.isascii() and name.isidentifier()):
                 raise ValueError(f"{name!r} can't be the name of a namespace")
@@ -42,89 +44,101 @@ def with_raw_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn(RAW_DATE, epoch_date("dt"))
 
 
+@dataclass(frozen=True)
+class RawTable(AppendOnlyTable):
+    """Raw rows, laid out by the day of `dt_utc`.
+
+    The Parquet data at `history` holds the rows from before the first load. It is read where it
+    lies, so that taking over a large table costs no copy.
+    """
+
+    history: Location | None = None
+
+    @property
+    def raw_columns(self) -> schemas.Columns:
+        """The columns without that of the partitions."""
+        return {name: kind for name, kind in self.columns.items() if name != RAW_DATE}
+
+    def exists(self) -> bool:
+        return self.history is not None or super().exists()
+
+    def read(self) -> DataFrame:
+        if self.history is None:
+            return super().read()
+        reader = self.location.spark.read.schema(schemas.ddl(self.raw_columns))
+        return with_raw_date(reader.parquet(self.history.uri)).unionByName(super().read())
+
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        """The rows of the given days. The scan skips the others."""
+        return self.read().where(on_days(days, RAW_DATE, "dt"))
+
+    def append(self, rows: DataFrame, load_id: str | None = None) -> str:
+        return super().append(with_raw_date(rows), load_id)
+
+
 class Warehouse:
-    """The tables under `root`, each in the folder `namespace/name`."""
+    """The tables under `root`, each in the folder `namespace/name`.
+
+    With `history`, the folder of a dataset, the raw tables start as those of that dataset.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, namespaces: Namespaces | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        namespaces: Namespaces | None = None,
+        history: str | None = None,
+    ) -> None:
         self.spark = prepare(spark)
-        self.root = Location(spark, root).uri
+        self.root = Location(spark, root).absolute()
         self.namespaces = namespaces or Namespaces()
+        self._history = Location(spark, history).absolute().uri if history else None
 
     @classmethod
-    def scratch(cls, spark: SparkSession, label: str) -> Self:
-        """An empty warehouse in the shared folder, with namespaces that no other one uses."""
+    def scratch(cls, spark: SparkSession, label: str, history: str | None = None) -> Self:
+        """A new warehouse in the shared folder, with namespaces that no other one uses."""
         token = uuid.uuid4().hex[:12]
         namespaces = Namespaces(*(f"{layer}_{token}" for layer in ("raw", "stg", "mart")))
-        return cls(spark, workspace(spark, label), namespaces)
-
-    def table(
-        self,
-        namespace: str,
-        name: str,
-        columns: schemas.Columns,
-        partition_by: tuple[str, ...] = (),
-        sort_by: tuple[str, ...] = (),
-    ) -> Table:
-        """A table of this warehouse, whether or not it exists yet."""
-        return Table(self.spark, f"{self.root}/{namespace}", name, columns, partition_by, sort_by)
-
-    def mart_table(self, name: str, columns: schemas.Columns, *partition_by: str) -> Table:
-        """A table beside the marts."""
-        return self.table(self.namespaces.mart, name, columns, partition_by)
-
-    def raw(self, endpoint: str) -> Table:
-        """An endpoint's raw table: by day of `dt_utc` and load, ordered by city."""
-        columns = schemas.RAW_COLUMNS[endpoint] | {RAW_DATE: "date", LOAD_ID: "string"}
-        return self.table(
-            self.namespaces.raw, f"{endpoint}_weather", columns, (RAW_DATE, LOAD_ID), ("city_name",)
+        return cls(spark, workspace(spark, label), namespaces, history)
+
+    def raw_location(self, name: str) -> Location:
+        """The folder of a table in the raw layer."""
+        return self.root / self.namespaces.raw / name
+
+    def raw(self, endpoint: str) -> RawTable:
+        """An endpoint's raw table, ordered by city within each day."""
+        name = f"{endpoint}_weather"
+        return RawTable(
+            self.raw_location(name),
+            schemas.RAW_COLUMNS[endpoint] | {RAW_DATE: "date"},
+            partition_by=(RAW_DATE,),
+            sort_by=("city_name",),
+            history=Location(self.spark, table_path(self._history, name)) if self._history else None,
         )
 
-    def append_raw(self, endpoint: str, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add rows to a raw table, as `Table.append_load` does. Unknown columns are ignored."""
-        self.raw(endpoint).append_load(with_raw_date(rows), load_id)
-
-    @cached_property
-    def quarantine(self) -> Table:
+    @property
+    def quarantine(self) -> AppendOnlyTable:
         """The lake files that loads have set aside."""
-        columns = dict.fromkeys(("file_path", "endpoint", "reason", "content", LOAD_ID), "string")
-        return self.table(self.namespaces.raw, "quarantined_files", columns, (LOAD_ID,))
+        columns = dict.fromkeys(("file_path", "endpoint", "reason", "content"), "string")
+        return AppendOnlyTable(self.raw_location("quarantined_files"), columns)
 
-    @cached_property
-    def refusals(self) -> Table:
+    @property
+    def refusals(self) -> AppendOnlyTable:
         """The responses that runs have not landed."""
         request = {name: kind for name, kind in schemas.API_RESPONSES.items() if name != "body"}
-        columns = request | dict.fromkeys(("city", "verdict", "absent_keys", LOAD_ID), "string")
-        return self.table(self.namespaces.raw, "refused_responses", columns, (LOAD_ID,))
+        columns = request | dict.fromkeys(("city", "verdict", "absent_keys"), "string")
+        return AppendOnlyTable(self.raw_location("refused_responses"), columns)
+
+    def mart_table(self, name: str, schema: str, *partition_by: str) -> VersionedTable:
+        """A table beside the marts."""
+        location = self.root / self.namespaces.mart / name
+        return VersionedTable(location, schemas.parse_columns(schema), partition_by)
 
-    def write_report(self, name: str, as_of: datetime, records: DataFrame) -> str:
+    def write_report(
+        self, name: str, as_of: datetime, records: DataFrame, keep_nulls: bool = True
+    ) -> str:
         """Write records as JSON lines into a new folder, and return it."""
-        folder = f"{self.root}/reports/{name}/{as_utc(as_of):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
-        records.write.json(
-            folder, ignoreNullFields=False, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
-        )
+        edition = f"{as_utc(as_of):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+        folder = (self.root / "reports" / name / edition).uri
+        records.write.json(folder, ignoreNullFields=not keep_nulls, timestampFormat=ISO_FORMAT)
         return folder
-
-    def create_namespace(self, namespace: str) -> None:
-        """Create a namespace and its folder unless they exist."""
-        location = Location(self.spark, f"{self.root}/{namespace}")
-        location.make_folder()
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION ?", [location.uri])
-
-    def publish(self, namespace: str, table: Table) -> str:
-        """Make the table's present content readable in SQL, and return its name there."""
-        self.create_namespace(namespace)
-        table.create()
-        name = f"{namespace}.{table.name}"
-        catalog = self.spark.catalog
-        if catalog.tableExists(name):
-            if catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists and is not an external table, so it is left alone")
-            self.spark.sql(f"DROP TABLE {name}")
-        partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {name} ({schemas.ddl(table.columns)}) USING parquet {partitioning} LOCATION ?",
-            [table.location.uri],
-        )
-        if table.partition_by:
-            catalog.recoverPartitions(name)
-        return name

@@ -7,49 +7,36 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.paths import MAIN_ROOT
 from skyledger.ingest.discovery import documents_among
-from skyledger.ingest.documents import parse_documents
-from skyledger.models.published import DAILY
-from skyledger.plans.build import build_models
-from skyledger.plans.load import load_documents, store_documents
-from skyledger.schemas import CURRENT, CURRENT_WEATHER, FETCH_KEY
-from skyledger.session import cached
-from skyledger.sources.tables import LOAD_ID, Table
-from skyledger.sources.warehouse import RAW_DATE, Warehouse, with_raw_date
+from skyledger.operators.skew import spread
+from skyledger.plans.build import update_models
+from skyledger.plans.load import load_documents
+from skyledger.schemas import CURRENT_WEATHER, FETCH_KEY
+from skyledger.sources.warehouse import RAW_DATE, RawTable, Warehouse, with_raw_date
 from skyledger.streaming.runner import drain
 
-# Both ways of loading the lake share their progress, so that a file is loaded by only one.
-_LAKE_STREAM = "lake_files"
 
+def ingest_files(files: DataFrame, warehouse: Warehouse, as_of: datetime | None = None) -> None:
+    """Load each new file under the lake's main root exactly once, or quarantine it.
 
-def ingest_files(files: DataFrame, warehouse: Warehouse) -> None:
-    """Load each new file under the lake's main root exactly once, or quarantine it."""
-
-    def store(batch: DataFrame, load_id: str) -> None:
-        with cached(parse_documents(batch)) as parsed:
-            store_documents(parsed, warehouse, load_id=load_id)
-
-    drain(_watched(files), warehouse, _LAKE_STREAM, store)
-
-
-def ingest_and_build(files: DataFrame, warehouse: Warehouse, as_of: datetime) -> None:
-    """Load as `ingest_files` does, and bring every model up to date after each batch.
-
-    Of the daily mart, only the dates that the batch touches are rebuilt.
+    With a clock `as_of`, every model is brought up to date after each batch.
     """
 
     def store(batch: DataFrame, load_id: str) -> None:
-        loaded = load_documents(batch, warehouse, load_id=load_id)
-        changed = loaded.dates_touched(CURRENT) if DAILY.table(warehouse).exists() else None
-        build_models(warehouse, as_of, changed_days=changed)
+        load_documents(spread(batch, "file_path"), warehouse, load_id)
+        if as_of:
+            update_models(warehouse, as_of)
 
-    drain(_watched(files), warehouse, _LAKE_STREAM, store)
+    documents = documents_among(files.select("file_path", "content"))
+    drain(documents.where(F.col("root") == MAIN_ROOT), warehouse, "lake_files", store)
 
 
-def distinct_table(warehouse: Warehouse) -> Table:
+def distinct_table(warehouse: Warehouse) -> RawTable:
     """The raw observations with every fetch once."""
-    columns = CURRENT_WEATHER | {RAW_DATE: "date", LOAD_ID: "string"}
-    return warehouse.table(
-        warehouse.namespaces.raw, "distinct_current_weather", columns, (RAW_DATE, LOAD_ID), FETCH_KEY
+    return RawTable(
+        warehouse.raw_location("distinct_current_weather"),
+        CURRENT_WEATHER | {RAW_DATE: "date"},
+        partition_by=(RAW_DATE,),
+        sort_by=FETCH_KEY,
     )
 
 
@@ -61,12 +48,7 @@ def deduplicate(observations: DataFrame, warehouse: Warehouse) -> None:
     table = distinct_table(warehouse)
 
     def store(batch: DataFrame, load_id: str) -> None:
-        stored = table.read_partitions(table.partitions_of(batch))
-        seen_before = stored.where(F.col(LOAD_ID) != load_id).select(*FETCH_KEY)
-        table.append_load(batch.distinct().join(seen_before, list(FETCH_KEY), "left_anti"), load_id)
+        seen = table.read_days(table.partitions_of(batch))
+        table.append(batch.distinct().join(seen, list(FETCH_KEY), "left_anti"), load_id)
 
     drain(with_raw_date(observations), warehouse, table.name, store)
-
-
-def _watched(files: DataFrame) -> DataFrame:
-    return documents_among(files.select("file_path", "content")).where(F.col("root") == MAIN_ROOT)

@@ -7,35 +7,33 @@ safe to repeat, so a restart neither loses nor doubles anything.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import elapsed_minutes, instant
 from skyledger.ingest.validation import HTTP_ERROR, NO_RESPONSE, OK, judge
 from skyledger.monitoring.health import FRESH_MINUTES, freshness_status
-from skyledger.schemas import ENDPOINTS, parse_columns
-from skyledger.session import materialize
-from skyledger.sources.tables import Table
+from skyledger.schemas import ENDPOINTS
+from skyledger.sources.tables import VersionedTable
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import drain
 
-# Tables by city are split by a hash of the name, so that a small batch rewrites only a part.
-CITY_SHARDS = 8
+CONDITIONS = ("country", "temp", "humidity", "wind_speed", "weather_main")
 
 _RESPONSE_COUNTS = """
     endpoint string, window_start timestamp, responses bigint, ok_responses bigint,
-    http_errors bigint, unanswered bigint, invalid_responses bigint, fetch_date date
+    http_errors bigint, unanswered bigint, invalid_responses bigint
 """
 _LATEST_CONDITIONS = """
     city_name string, observed_at_utc timestamp, ingested_at timestamp, country string,
-    temp double, humidity bigint, wind_speed double, weather_main string, shard int
+    temp double, humidity bigint, wind_speed double, weather_main string
 """
-_LATEST_TIMES = "city string, latest_ingestion timestamp, latest_observation timestamp, shard int"
+_LATEST_TIMES = "city string, latest_ingestion timestamp, latest_observation timestamp"
 
 
-def response_counts_table(warehouse: Warehouse) -> Table:
+def response_counts_table(warehouse: Warehouse) -> VersionedTable:
     """Responses by verdict, per endpoint and quarter hour."""
-    return warehouse.mart_table("response_counts", parse_columns(_RESPONSE_COUNTS), "fetch_date")
+    return warehouse.mart_table("response_counts", _RESPONSE_COUNTS)
 
 
 def count_responses(responses: DataFrame, warehouse: Warehouse) -> None:
@@ -51,28 +49,27 @@ def count_responses(responses: DataFrame, warehouse: Warehouse) -> None:
             F.count_if(verdict == NO_RESPONSE).alias("unanswered"),
             F.count_if(~verdict.isin(OK, HTTP_ERROR, NO_RESPONSE)).alias("invalid_responses"),
         )
-        .withColumns({"window_start": F.col("window.start"), "fetch_date": F.to_date("window.start")})
+        .withColumn("window_start", F.col("window.start"))
     )
     _keep_current(counts, response_counts_table(warehouse), ["endpoint", "window_start"], warehouse)
 
 
-def latest_conditions_table(warehouse: Warehouse) -> Table:
+def latest_conditions_table(warehouse: Warehouse) -> VersionedTable:
     """Each city's latest observation."""
-    return warehouse.mart_table("latest_conditions", parse_columns(_LATEST_CONDITIONS), "shard")
+    return warehouse.mart_table("latest_conditions", _LATEST_CONDITIONS)
 
 
 def track_conditions(observations: DataFrame, warehouse: Warehouse) -> None:
     """Update `latest_conditions_table`. A late row never displaces a newer observation."""
-    observed_at = F.timestamp_seconds("dt").alias("observed_at_utc")
-    row = F.struct(observed_at, "ingested_at", "country", "temp", "humidity", "wind_speed", "weather_main")
+    row = F.struct(F.timestamp_seconds("dt").alias("observed_at_utc"), "ingested_at", *CONDITIONS)
     latest = observations.groupBy("city_name").agg(F.max(row).alias("latest"))
-    rows = latest.select("city_name", "latest.*", _shard("city_name"))
+    rows = latest.select("city_name", "latest.*")
     _keep_current(rows, latest_conditions_table(warehouse), ["city_name"], warehouse)
 
 
-def latest_times_table(warehouse: Warehouse) -> Table:
+def latest_times_table(warehouse: Warehouse) -> VersionedTable:
     """When each city was last fetched and last observed, by its registry name."""
-    return warehouse.mart_table("latest_city_times", parse_columns(_LATEST_TIMES), "shard")
+    return warehouse.mart_table("latest_city_times", _LATEST_TIMES)
 
 
 def track_times(observations: DataFrame, warehouse: Warehouse) -> None:
@@ -81,7 +78,7 @@ def track_times(observations: DataFrame, warehouse: Warehouse) -> None:
         F.max("ingested_at").alias("latest_ingestion"),
         F.timestamp_seconds(F.max("dt")).alias("latest_observation"),
     )
-    _keep_current(times.select("*", _shard("city")), latest_times_table(warehouse), ["city"], warehouse)
+    _keep_current(times, latest_times_table(warehouse), ["city"], warehouse)
 
 
 def city_freshness(
@@ -91,14 +88,12 @@ def city_freshness(
     age = elapsed_minutes("latest_ingestion", instant(as_of))
     return (
         registry.select(F.col("name").alias("city"))
-        .join(latest_times_table(warehouse).read().drop("shard"), "city", "left")
+        .join(latest_times_table(warehouse).read(), "city", "left")
         .withColumns({"minutes_ago": age, "status": freshness_status(age, fresh_minutes)})
     )
 
 
-def _shard(city: str) -> Column:
-    return F.pmod(F.xxhash64(city), F.lit(CITY_SHARDS)).cast("int").alias("shard")
-
-
-def _keep_current(aggregates: DataFrame, table: Table, keys: Sequence[str], warehouse: Warehouse) -> None:
-    drain(aggregates, warehouse, table.name, lambda changed, _: table.upsert(materialize(changed), keys), "update")
+def _keep_current(
+    aggregates: DataFrame, table: VersionedTable, keys: Sequence[str], warehouse: Warehouse
+) -> None:
+    drain(aggregates, warehouse, table.name, lambda rows, _: table.upsert(rows, keys), "update")

@@ -14,77 +14,89 @@ from pyspark.sql import functions as F
 from skyledger.defaults import CLOCK
 from skyledger.models.published import DAILY
 from skyledger.operators.frames import stack
-from skyledger.schemas import CURRENT_WEATHER, ENDPOINTS
+from skyledger.operators.skew import spread
+from skyledger.schemas import ENDPOINTS, FETCH_KEY
 from skyledger.sources.dataset import read_table
 from skyledger.sources.warehouse import RAW_DATE, Warehouse
 from skyledger.streaming import loading, monitors, summaries
 from skyledger.streaming.runner import replay
 
-_ARRIVAL_COLUMNS = {
-    "api_responses": "fetched_at",
-    "lake_files": "modified_at",
-    "current_weather": "ingested_at",
-    "forecast_weather": "ingested_at",
-}
-
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream lake files into both raw tables, each once; their rows per city and date."""
-    warehouse = _replayed(spark, data_dir, loading.ingest_files, "lake_files")
+    files = read_table(spark, data_dir, "lake_files")
+    warehouse = _replayed(loading.ingest_files, files, arrived_at="modified_at")
     shown = ("city_name", RAW_DATE, "temp", "ingested_at")
-    stored = stack("endpoint", {name: warehouse.raw(name).read().select(*shown) for name in ENDPOINTS})
-    return stored.groupBy("endpoint", "city_name", RAW_DATE).agg(
-        F.count("*").alias("row_count"),
-        F.min("temp").alias("min_temp"),
-        F.max("temp").alias("max_temp"),
-        F.max("ingested_at").alias("last_ingested_at"),
+    stored = {name: warehouse.raw(name).read().select(*shown) for name in ENDPOINTS}
+    return (
+        stack("endpoint", stored)
+        .groupBy("endpoint", "city_name", RAW_DATE)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("temp").alias("min_temp"),
+            F.max("temp").alias("max_temp"),
+            F.max("ingested_at").alias("last_ingested_at"),
+        )
     )
 
 
 def stream_lake_to_marts(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
     """Stream lake files all the way into the models; the daily mart after the last delivery."""
-    warehouse = _replayed(spark, data_dir, partial(loading.ingest_and_build, as_of=as_of), "lake_files")
-    return DAILY.table(warehouse).read()
+    files = read_table(spark, data_dir, "lake_files")
+    job = partial(loading.ingest_files, as_of=as_of)
+    return DAILY.table(_replayed(job, files, arrived_at="modified_at")).read()
 
 
 def stream_observation_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of raw observations with every fetch stored once, however late its repeats."""
-    warehouse = _replayed(spark, data_dir, loading.deduplicate, "current_weather")
-    return loading.distinct_table(warehouse).read().select(*CURRENT_WEATHER)
+    warehouse = _replayed(loading.deduplicate, read_table(spark, data_dir, "current_weather"))
+    return loading.distinct_table(warehouse).read().drop(RAW_DATE)
 
 
 def stream_response_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good and failed responses per endpoint and quarter hour, counted as they arrive."""
-    warehouse = _replayed(spark, data_dir, monitors.count_responses, "api_responses")
-    return monitors.response_counts_table(warehouse).read().drop("fetch_date")
+    responses = spread(read_table(spark, data_dir, "api_responses"), "response_id")
+    warehouse = _replayed(monitors.count_responses, responses, arrived_at="fetched_at")
+    return monitors.response_counts_table(warehouse).read()
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's latest conditions, kept current from the stream of observations."""
-    warehouse = _replayed(spark, data_dir, monitors.track_conditions, "current_weather")
-    return monitors.latest_conditions_table(warehouse).read().drop("shard")
+    observations = _readings(spark, data_dir, "current_weather", *monitors.CONDITIONS)
+    warehouse = _replayed(monitors.track_conditions, observations)
+    return monitors.latest_conditions_table(warehouse).read()
 
 
 def stream_city_freshness(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
     """Whether each registered city is reporting, has gone quiet or was never heard from."""
-    warehouse = _replayed(spark, data_dir, monitors.track_times, "current_weather")
+    observations = _readings(spark, data_dir, "current_weather", "pipeline_city_query")
+    warehouse = _replayed(monitors.track_times, observations)
     return monitors.city_freshness(read_table(spark, data_dir, "city_registry"), warehouse, as_of)
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary per city and date, kept current as observations arrive, late ones included."""
-    warehouse = _replayed(spark, data_dir, summaries.summarise_days, "current_weather")
-    return summaries.city_days_table(warehouse).read()
+    observations = _readings(spark, data_dir, "current_weather", *summaries.DAY_READINGS)
+    return summaries.city_days(_replayed(summaries.summarise_days, observations))
 
 
 def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of the last forecast for each time, scored as soon as it has been observed."""
-    warehouse = _replayed(spark, data_dir, summaries.score_forecasts, "forecast_weather", "current_weather")
+    warehouse = _replayed(
+        summaries.score_forecasts,
+        _readings(spark, data_dir, "forecast_weather", "temp"),
+        _readings(spark, data_dir, "current_weather", "temp"),
+    )
     return summaries.forecast_errors_table(warehouse).read().drop("forecast_date")
 
 
-def _replayed(spark: SparkSession, data_dir: str, job: Callable[..., None], *tables: str) -> Warehouse:
-    warehouse = Warehouse.scratch(spark, "stream")
-    history = [read_table(spark, data_dir, table) for table in tables]
-    replay(history, _ARRIVAL_COLUMNS[tables[0]], partial(job, warehouse=warehouse))
+def _readings(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
+    return read_table(spark, data_dir, table).select(*FETCH_KEY, *columns)
+
+
+def _replayed(
+    job: Callable[..., None], *history: DataFrame, arrived_at: str = "ingested_at"
+) -> Warehouse:
+    warehouse = Warehouse.scratch(history[0].sparkSession, "stream")
+    replay(history, arrived_at, partial(job, warehouse=warehouse))
     return warehouse

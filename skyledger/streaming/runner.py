@@ -3,8 +3,9 @@
 import json
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.session import concurrently, workspace
@@ -24,9 +25,9 @@ def drain(
     """Pass what has arrived since the stream `name` last ran to `store`, then stop.
 
     `store` gets each batch with a load id. A batch that was cut short comes again under the same
-    id, so a store that replaces its own load takes every row exactly once.
+    id, and a table takes a load only once, so every row counts exactly once.
     """
-    progress = Location(warehouse.spark, f"{warehouse.root}/streams/{name}")
+    progress = warehouse.root / "streams" / name
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id = json.loads((progress / "metadata").read_text())["id"]
@@ -37,7 +38,10 @@ def drain(
 
 
 def replay(
-    tables: Sequence[DataFrame], arrived_at: str, consume: Callable[..., object], deliveries: int = DELIVERIES
+    tables: Sequence[DataFrame],
+    arrived_at: str,
+    consume: Callable[..., object],
+    deliveries: int = DELIVERIES,
 ) -> None:
     """Send stored history through a streaming job, in the order in which it once arrived.
 
@@ -45,15 +49,29 @@ def replay(
     `consume` is started anew with one stream per table.
     """
     spark = tables[0].sparkSession
-    arrival = F.unix_seconds(arrived_at)
-    shares = [part / deliveries for part in range(1, deliveries)]
-    cuts = tables[0].select(arrival.alias("second")).approxQuantile("second", shares, 0.01)
-    bounds = [None, *(F.timestamp_seconds(F.lit(int(cut))) for cut in cuts), None]
-    inboxes = [workspace(spark, "inbox") for _ in tables]
-
-    for start, end in zip(bounds, bounds[1:]):
-        due = F.lit(True) if start is None else F.col(arrived_at) >= start
-        due = due if end is None else due & (F.col(arrived_at) < end)
-        writers = [rows.where(due).write.mode("append") for rows in tables]
-        concurrently(spark, *[partial(writer.parquet, inbox) for writer, inbox in zip(writers, inboxes)])
-        consume(*[spark.readStream.schema(rows.schema).parquet(inbox) for rows, inbox in zip(tables, inboxes)])
+    periods = _periods(tables[0], arrived_at, deliveries)
+    folders = [Location(spark, workspace(spark, "replay")) for _ in tables]
+    packings = [
+        partial(rows.where(period).write.parquet, (folder / f"delivery-{number}").uri)
+        for rows, folder in zip(tables, folders)
+        for number, period in enumerate(periods)
+    ]
+    concurrently(spark, *packings)
+
+    for number in range(len(periods)):
+        streams = []
+        for rows, folder in zip(tables, folders):
+            inbox = folder / "inbox"
+            inbox.make_folder()
+            (folder / f"delivery-{number}").rename(inbox / f"delivery-{number}")
+            reader = spark.readStream.schema(rows.schema)
+            streams.append(reader.parquet(inbox.uri, recursiveFileLookup=True))
+        consume(*streams)
+
+
+def _periods(rows: DataFrame, time_column: str, count: int) -> list[Column]:
+    """Tests that cut all time into consecutive periods with similar numbers of `rows`."""
+    seconds = rows.select(F.unix_seconds(time_column).alias("second"))
+    cuts = seconds.approxQuantile("second", [part / count for part in range(1, count)], 0.01)
+    is_before = [F.col(time_column) < F.timestamp_seconds(F.lit(int(cut))) for cut in cuts]
+    return [~start & end for start, end in pairwise([F.lit(False), *is_before, F.lit(True)])]

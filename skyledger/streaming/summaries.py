@@ -1,10 +1,9 @@
 """Streams that keep a table by date current, however late a row arrives.
 
-Each batch is reduced and stored under its load id in a log. The dates that it touches are then
-derived anew from their part of the log. Both steps are safe to repeat after a failure.
+A batch reads and rewrites only the dates that it touches.
 """
 
-from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,75 +15,107 @@ from skyledger.operators.frames import stack
 from skyledger.operators.joins import nearest_in_time
 from skyledger.operators.latest import latest_readings
 from skyledger.schemas import CURRENT, FETCH_KEY, FORECAST, READING_KEY, parse_columns
-from skyledger.sources.tables import LOAD_ID, Table
+from skyledger.sources.tables import AppendOnlyTable, VersionedTable
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import drain
 
-Transform = Callable[[DataFrame], DataFrame]
+DAY_READINGS = ("temp", "humidity", "temp_min", "temp_max", "wind_speed")
 
-_CITY_DAYS = """
-    city_name string, weather_date date, snapshot_count bigint, avg_temp double, avg_humidity double,
+_DAY_TOTALS = """
+    city_name string, weather_date date, snapshot_count bigint,
+    temp_sum double, temp_count bigint, humidity_sum bigint, humidity_count bigint,
     min_temp double, max_temp double, max_wind_speed double, last_ingested_at timestamp
 """
+_TEMPERATURES = """
+    side string, city_name string, dt bigint, ingested_at timestamp, temp double, forecast_date date
+"""
 _FORECAST_ERRORS = """
     city_name string, forecast_at_utc timestamp, issued_at timestamp, observed_at_utc timestamp,
     forecast_temp double, observed_temp double, temp_error double, forecast_date date
 """
 
 
-def city_days_table(warehouse: Warehouse) -> Table:
-    """An unrounded summary per city and date."""
-    return warehouse.mart_table("live_city_days", parse_columns(_CITY_DAYS), "weather_date")
+def day_totals_table(warehouse: Warehouse) -> VersionedTable:
+    """Sums, counts and extremes per city and date, to which further rows can be added."""
+    return warehouse.mart_table("city_day_totals", _DAY_TOTALS, "weather_date")
 
 
 def summarise_days(observations: DataFrame, warehouse: Warehouse) -> None:
-    """Update `city_days_table` with arriving raw observations."""
-    _keep_by_date(with_weather_date(observations), _day_parts, _whole_days, city_days_table(warehouse), warehouse)
-
-
-def _day_parts(observations: DataFrame) -> DataFrame:
-    return observations.groupBy(*CITY_DAY).agg(
-        F.count("*").alias("rows"),
-        F.sum("temp").alias("temp_sum"),
-        F.count("temp").alias("temp_count"),
-        F.sum("humidity").alias("humidity_sum"),
-        F.count("humidity").alias("humidity_count"),
-        F.min("temp_min").alias("temp_min"),
-        *[F.max(name).alias(name) for name in ("temp_max", "wind_speed", "ingested_at")],
-    )
-
+    """Add arriving raw observations to `day_totals_table`."""
+    table = day_totals_table(warehouse)
+    # For each total: what one observation gives, and how two parts combine.
+    totals = {
+        "snapshot_count": (F.lit(1), F.sum),
+        "temp_sum": (F.col("temp"), F.sum),
+        "temp_count": (F.isnotnull("temp").cast("int"), F.sum),
+        "humidity_sum": (F.col("humidity"), F.sum),
+        "humidity_count": (F.isnotnull("humidity").cast("int"), F.sum),
+        "min_temp": (F.col("temp_min"), F.min),
+        "max_temp": (F.col("temp_max"), F.max),
+        "max_wind_speed": (F.col("wind_speed"), F.max),
+        "last_ingested_at": (F.col("ingested_at"), F.max),
+    }
+    parts = [part.alias(name) for name, (part, _) in totals.items()]
+    combined = [combine(name).alias(name) for name, (_, combine) in totals.items()]
 
-def _whole_days(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*CITY_DAY).agg(
-        F.sum("rows").alias("snapshot_count"),
-        F.try_divide(F.sum("temp_sum"), F.sum("temp_count")).alias("avg_temp"),
-        F.try_divide(F.sum("humidity_sum"), F.sum("humidity_count")).alias("avg_humidity"),
-        F.min("temp_min").alias("min_temp"),
-        F.max("temp_max").alias("max_temp"),
-        F.max("wind_speed").alias("max_wind_speed"),
-        F.max("ingested_at").alias("last_ingested_at"),
+    def store(batch: DataFrame, load_id: str) -> None:
+        both = batch.unionByName(table.read_partitions(table.partitions_of(batch)))
+        table.replace_partitions(both.groupBy(*CITY_DAY).agg(*combined), load_id)
+
+    drain(with_weather_date(observations).select(*CITY_DAY, *parts), warehouse, table.name, store)
+
+
+def city_days(warehouse: Warehouse) -> DataFrame:
+    """The unrounded summary per city and date that `day_totals_table` stands for."""
+    totals = day_totals_table(warehouse).read()
+    return totals.select(
+        *CITY_DAY,
+        "snapshot_count",
+        F.try_divide("temp_sum", "temp_count").alias("avg_temp"),
+        F.try_divide("humidity_sum", "humidity_count").alias("avg_humidity"),
+        "min_temp",
+        "max_temp",
+        "max_wind_speed",
+        "last_ingested_at",
     )
 
 
-def forecast_errors_table(warehouse: Warehouse) -> Table:
+def forecast_errors_table(warehouse: Warehouse) -> VersionedTable:
     """The last forecast for each city and time, beside the observation nearest to it."""
-    return warehouse.mart_table("forecast_errors", parse_columns(_FORECAST_ERRORS), "forecast_date")
+    return warehouse.mart_table("forecast_errors", _FORECAST_ERRORS, "forecast_date")
 
 
 def score_forecasts(forecasts: DataFrame, observations: DataFrame, warehouse: Warehouse) -> None:
     """Update `forecast_errors_table` from two streams, either of which may run ahead.
 
     A pair is revised when a newer forecast or a nearer observation arrives, which a join of two
-    streams could not do.
+    streams could not do. So the temperatures of both are stored, and their dates paired anew.
     """
+    table = forecast_errors_table(warehouse)
+    seen = AppendOnlyTable(
+        warehouse.raw_location("streamed_temperatures"),
+        parse_columns(_TEMPERATURES),
+        table.partition_by,
+    )
+
+    def store(batch: DataFrame, load_id: str) -> None:
+        seen.append(_last_fetches(batch), load_id)
+        days = [date.fromisoformat(day) for day in seen.partitions_of_load(load_id)]
+        touched = seen.read().where(F.col("forecast_date").isin(days))
+        table.replace_partitions(_pairs(touched), load_id)
+
+    sides = {
+        FORECAST: _filed(forecasts.where(lead_seconds() > 0), reach=0),
+        CURRENT: _filed(observations, reach=MATCH_TOLERANCE),
+    }
+    drain(stack("side", sides), warehouse, table.name, store)
 
-    def filed(rows: DataFrame, tolerance: int) -> DataFrame:
-        dates = F.sequence(epoch_date(F.col("dt") - tolerance), epoch_date(F.col("dt") + tolerance))
-        return rows.dropna(subset="temp").select(*FETCH_KEY, "temp", F.explode(dates).alias("forecast_date"))
 
-    # An observation near midnight is filed under both dates that it may serve.
-    sides = {FORECAST: filed(forecasts.where(lead_seconds() > 0), 0), CURRENT: filed(observations, MATCH_TOLERANCE)}
-    _keep_by_date(stack("side", sides), _last_fetches, _pairs, forecast_errors_table(warehouse), warehouse)
+def _filed(rows: DataFrame, reach: int) -> DataFrame:
+    """Each temperature under every date within `reach`: near midnight, that makes two."""
+    dates = F.sequence(epoch_date(F.col("dt") - reach), epoch_date(F.col("dt") + reach))
+    measured = rows.dropna(subset="temp")
+    return measured.select(*FETCH_KEY, "temp", F.explode(dates).alias("forecast_date"))
 
 
 def _last_fetches(readings: DataFrame) -> DataFrame:
@@ -97,30 +128,13 @@ def _pairs(readings: DataFrame) -> DataFrame:
     issued = readings.where(F.col("side") == FORECAST).withColumn("issued_at", F.col("ingested_at"))
     forecasts = latest_readings(issued, "issued_at", "temp", "forecast_date")
     observed = latest_readings(readings.where(F.col("side") == CURRENT), "temp")
-    return (
-        nearest_in_time(forecasts, observed, *READING_KEY, MATCH_TOLERANCE)
-        .where(F.col("nearest").isNotNull())
-        .select(
-            "city_name",
-            F.timestamp_seconds("dt").alias("forecast_at_utc"),
-            "issued_at",
-            F.timestamp_seconds("nearest.dt").alias("observed_at_utc"),
-            F.col("temp").alias("forecast_temp"),
-            F.col("nearest.temp").alias("observed_temp"),
-            (F.col("temp") - F.col("nearest.temp")).alias("temp_error"),
-            "forecast_date",
-        )
+    return nearest_in_time(forecasts, observed, *READING_KEY, MATCH_TOLERANCE).select(
+        "city_name",
+        F.timestamp_seconds("dt").alias("forecast_at_utc"),
+        "issued_at",
+        F.timestamp_seconds("nearest.dt").alias("observed_at_utc"),
+        F.col("temp").alias("forecast_temp"),
+        F.col("nearest.temp").alias("observed_temp"),
+        (F.col("temp") - F.col("nearest.temp")).alias("temp_error"),
+        "forecast_date",
     )
-
-
-def _keep_by_date(
-    stream: DataFrame, reduce_batch: Transform, derive: Transform, table: Table, warehouse: Warehouse
-) -> None:
-    def store(batch: DataFrame, load_id: str) -> None:
-        parts = reduce_batch(batch)
-        columns = dict(parts.dtypes) | {LOAD_ID: "string"}
-        log = warehouse.mart_table(f"{table.name}_log", columns, *table.partition_by, LOAD_ID)
-        log.append_load(parts, load_id)
-        table.replace_partitions(derive(log.read_partitions(table.partitions_of(batch))))
-
-    drain(stream, warehouse, table.name, store)
