@@ -17,6 +17,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.text import sorted_list
 from skyledger.operators.frames import union_all
 from skyledger.operators.skew import skew_join
 from skyledger.session import materialize
@@ -46,8 +47,8 @@ class Neighbourhoods:
 
     def circles(self) -> DataFrame:
         """Each city's `circle`, which it shares with the cities that have the same neighbours."""
-        fingerprint = F.concat_ws(":", "cell", F.count("*"), F.bit_xor(F.xxhash64("group")))
-        return self.links.groupBy("city_name", "cell").agg(fingerprint.alias("circle")).drop("cell")
+        digest = F.sha2(F.concat_ws(" ", sorted_list("group")), 256)
+        return self.links.groupBy("city_name").agg(F.unhex(digest).alias("circle"))
 
 
 def find_neighbourhoods(
