@@ -32,10 +32,14 @@ def rollup(observations: DataFrame) -> DataFrame:
             F.max("temp").alias("peak"),
         )
     )
-    level = F.when(F.grouping("country") == 1, "all").when(F.grouping("weather_date") == 1, "country")
+    level = (
+        F.when(F.grouping("country") == 1, "all")
+        .when(F.grouping("weather_date") == 1, "country")
+        .otherwise("country_day")
+    )
     hottest_first = F.when(F.col("peak").isNotNull(), F.struct(-F.col("peak"), "city_name"))
     totals = city_days.rollup(*COUNTRY_DAY).agg(
-        level.otherwise("country_day").alias("rollup_level"),
+        level.alias("rollup_level"),
         F.sum("rows").alias("observations"),
         F.count_distinct("city_name").alias("city_count"),
         F.try_divide(F.sum("total"), F.sum("temps")).alias("avg_temp"),
@@ -47,8 +51,7 @@ def rollup(observations: DataFrame) -> DataFrame:
 
 def sketched_dominant_weather(observations: DataFrame) -> DataFrame:
     """Per country and date, the commonest category by a frequent-items sketch of fixed size."""
-    top = F.call_function("approx_top_k", F.col("weather_main"), F.lit(1), F.lit(CATEGORIES_TRACKED))
-    leader = F.get(top, 0)
+    leader = F.get(F.expr(f"approx_top_k(weather_main, 1, {CATEGORIES_TRACKED})"), 0)
     # A sketch is left empty only if every category is rarer than its error; then any will do.
     return (
         with_weather_date(observations.dropna(subset="weather_main"))
@@ -64,8 +67,9 @@ def sketched_dominant_weather(observations: DataFrame) -> DataFrame:
 def sketched_percentiles(observations: DataFrame) -> DataFrame:
     """Per country and date, the `PERCENTILES` of temperature from one quantile sketch."""
     values = F.percentile_approx("temp", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
+    estimates = [values[index].alias(name) for index, name in enumerate(PERCENTILES)]
     return (
         with_weather_date(observations.dropna(subset="temp"))
         .groupBy(*COUNTRY_DAY)
-        .agg(F.count("*").alias("row_count"), *[values[index].alias(name) for index, name in enumerate(PERCENTILES)])
+        .agg(F.count("*").alias("row_count"), *estimates)
     )

@@ -57,7 +57,8 @@ def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_accuracy_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bias and error of temperature forecasts, by country and days of lead."""
     verified = forecasts.verified_temperatures(
-        read_table(spark, data_dir, "forecast_weather"), read_table(spark, data_dir, "current_weather")
+        read_table(spark, data_dir, "forecast_weather"),
+        read_table(spark, data_dir, "current_weather"),
     )
     return forecasts.accuracy_by_lead(verified)
 
@@ -65,7 +66,8 @@ def forecast_accuracy_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
 def rain_probability_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether forecast probabilities of precipitation match how often it was wet."""
     verified = forecasts.verified_rain(
-        read_table(spark, data_dir, "forecast_weather"), read_table(spark, data_dir, "current_weather")
+        read_table(spark, data_dir, "forecast_weather"),
+        read_table(spark, data_dir, "current_weather"),
     )
     return forecasts.reliability(verified)
 
@@ -77,7 +79,7 @@ def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def heat_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's hot cities grouped into connected regions, to show how far a heat event reaches."""
+    """Each day's hot cities in connected regions, to show how far a heat event reaches."""
     observations = read_table(spark, data_dir, "current_weather")
     return regions.hot_regions(observations, regions.city_neighbourhoods(observations))
 

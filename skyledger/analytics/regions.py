@@ -42,14 +42,12 @@ def compare_with_neighbours(
     all of them. Each city then takes its own mean out of that.
     """
     circles = near.circles()
-    placed = daily_hundredths(observations).join(near.cities.join(circles, "city_name"), "city_name")
-    means = materialize(placed)
+    cities = near.cities.join(circles, "city_name")
+    means = materialize(daily_hundredths(observations).join(cities, "city_name"))
     histograms = _in_groups(means).groupBy(*_GROUP_DAY, "mean").count()
+    circle_links = near.links.join(circles, "city_name").select("circle", "group").distinct()
     pooled = (
-        near.links.join(circles, "city_name")
-        .select("circle", "group")
-        .distinct()
-        .join(histograms, "group")
+        skew_join(circle_links, histograms, ["group"], ["circle"], counted=near.links)
         .groupBy(*_CIRCLE_DAY, "mean")
         .agg(F.sum("count").alias("count"))
     )

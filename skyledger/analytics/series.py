@@ -37,7 +37,9 @@ def local_days(observations: DataFrame) -> DataFrame:
 
     The day is shifted from UTC by the whole hours of the longitude, so it holds one sunrise.
     """
-    readings = latest_readings(observations, "lon", "temp", "temp_min", "temp_max", "humidity", "sunrise", "sunset")
+    readings = latest_readings(
+        observations, "lon", "temp", "temp_min", "temp_max", "humidity", "sunrise", "sunset"
+    )
     offset = F.coalesce(F.floor(F.col("lon") / 15 + 0.5), F.lit(0)) * HOUR
     daylight = F.col("sunset") - F.col("sunrise")
     return readings.groupBy("city_name", epoch_date(F.col("dt") + offset).alias("local_date")).agg(
@@ -98,6 +100,7 @@ def spells(hot: DataFrame, min_days: int = 3) -> DataFrame:
     """The runs of at least `min_days` consecutive dates among `hot_days`."""
     # Consecutive dates keep the same distance from their place in the city's order.
     place = F.row_number().over(Window.partitionBy("city_name").orderBy("weather_date"))
+    hottest_first = F.struct(-F.col("peak_temp"), "weather_date")
     return (
         hot.withColumn("spell", F.unix_date("weather_date") - place)
         .groupBy("city_name", "spell")
@@ -106,7 +109,7 @@ def spells(hot: DataFrame, min_days: int = 3) -> DataFrame:
             F.max("weather_date").alias("end_date"),
             F.count("*").alias("spell_days"),
             F.max("peak_temp").alias("peak_temp"),
-            F.min_by("weather_date", F.struct(-F.col("peak_temp"), "weather_date")).alias("peak_date"),
+            F.min_by("weather_date", hottest_first).alias("peak_date"),
         )
         .where(F.col("spell_days") >= min_days)
         .drop("spell")

@@ -16,7 +16,9 @@ SELECT
     coalesce(sum(snow_3h), 0) AS snow_mm,
     first(weather_main ORDER BY votes DESC, weather_main) AS dominant_weather
 FROM (
-    SELECT *, count(weather_main) OVER (PARTITION BY city_name, forecast_date, weather_main) AS votes
+    SELECT
+        *,
+        count(weather_main) OVER (PARTITION BY city_name, forecast_date, weather_main) AS votes
     FROM newest
     WHERE forecast_at_utc >= TIMESTAMP '2025-07-03 12:00:00'
 )

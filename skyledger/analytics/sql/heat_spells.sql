@@ -10,7 +10,8 @@ SELECT
 FROM (
     SELECT
         *,
-        weather_date - (row_number() OVER (PARTITION BY city_name ORDER BY weather_date))::INT AS spell
+        weather_date - (row_number() OVER (PARTITION BY city_name ORDER BY weather_date))::INT
+            AS spell
     FROM hot_days
 )
 GROUP BY city_name, spell

@@ -1,7 +1,10 @@
 -- Temperatures at whole hours, observed or interpolated over at most seven hours.
 -- uses: latest_readings
 WITH steps AS (
-    SELECT city_name, dt, "temp", lead(dt) OVER later AS next_dt, lead("temp") OVER later AS next_temp
+    SELECT
+        city_name, dt, "temp",
+        lead(dt) OVER later AS next_dt,
+        lead("temp") OVER later AS next_temp
     FROM latest_readings
     WHERE "temp" IS NOT NULL
     WINDOW later AS (PARTITION BY city_name ORDER BY dt)

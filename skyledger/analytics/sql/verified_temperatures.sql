@@ -2,7 +2,9 @@
 -- uses: forecasts, observations
 SELECT forecast.*, seen."temp" AS observed_temp
 FROM (
-    SELECT DISTINCT * FROM forecasts WHERE "temp" BETWEEN -20 AND 55 AND forecast_at_utc > ingested_at
+    SELECT DISTINCT *
+    FROM forecasts
+    WHERE "temp" BETWEEN -20 AND 55 AND forecast_at_utc > ingested_at
 ) AS forecast
 LEFT JOIN observations AS seen
     ON seen.city_name = forecast.city_name

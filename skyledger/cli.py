@@ -12,7 +12,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
+from skyledger.functions.times import instant
 from skyledger.ingest.discovery import BUCKET
+from skyledger.ingest.extraction import RUN
 from skyledger.ingest.registry import UnknownCityError, default_registry
 from skyledger.models.published import PUBLISHED
 from skyledger.monitoring import health, quality, status
@@ -47,6 +49,7 @@ _OPTIONS = {
     "responses": {"required": True, "help": "Parquet table of the service's responses"},
     "archive": {"required": True, "help": "Parquet table of hourly history"},
     "run-time": {"required": True, "type": datetime.fromisoformat, "help": "start of the run"},
+    "only-run": {"type": datetime.fromisoformat, "help": "only the run that started then"},
     "city": {"help": "only this registered city"},
     "date": {"type": date.fromisoformat, "help": "only this date"},
     "days": {"type": int, "help": "how many dates, up to that of the clock"},
@@ -105,10 +108,13 @@ def run_command(call: Call) -> None:
 
 def extract_command(call: Call) -> None:
     """Land the responses of hand-started runs."""
+    responses = call.responses
+    if call.args.only_run:
+        responses = responses.where(responses[RUN] == instant(call.args.only_run))
     runs = extract.run_manual(
-        call.responses, call.registry, call.lake, call.args.city, call.args.dry_run
+        responses, call.registry, call.lake, call.args.city, call.args.dry_run
     )
-    _show(runs.summaries(), "run_started_at")
+    _show(runs.summaries(), RUN)
     if not call.args.dry_run:
         log.info("Results per city: %s", runs.write_report(call.warehouse, call.as_of))
     elif call.args.city:
@@ -196,7 +202,7 @@ def compact_command(call: Call) -> None:
 # Each command with the options that it takes besides `warehouse`, `history` and `as-of`.
 COMMANDS: dict[str, tuple[Callable[[Call], bool | None], tuple[str, ...]]] = {
     "run": (run_command, ("lake", "registry", "responses", "run-time", "dry-run")),
-    "extract": (extract_command, ("lake", "registry", "responses", "city", "dry-run")),
+    "extract": (extract_command, ("lake", "registry", "responses", "only-run", "city", "dry-run")),
     "load": (load_command, ("lake", "date", "dry-run")),
     "stream": (stream_command, ("lake", "models")),
     "build": (build_command, ("layer",)),

@@ -38,7 +38,8 @@ class ParsedJson:
     def of(cls, text: Column, schema: str) -> Self:
         """Read the text as the first of two list entries, so that nothing may trail it."""
         enclosed = F.concat(F.lit('{"entries":['), text, F.lit(",null]}"))
-        return cls(F.from_json(enclosed, f"entries array<struct<{schema}>>, misfit string", _STRICT))
+        enclosure = f"entries array<struct<{schema}>>, misfit string"
+        return cls(F.from_json(enclosed, enclosure, _STRICT))
 
     def document(self) -> Column:
         """The declared members as a struct. One of the wrong kind is null."""

@@ -155,15 +155,14 @@ def parse_documents(files: DataFrame) -> DataFrame:
     There is still one row per file. `reason` is null for a loadable one, whose rows `raw_rows`
     takes out. Only rejected files keep their `content`.
     """
-    rows = files
-    for step in _parsing_steps():
-        rows = evaluate_once(rows, **step)
+    parse, flatten, judge = _parsing_steps()
+    rows = evaluate_once(evaluate_once(evaluate_once(files, **parse), **flatten), **judge)
     loadable = F.col("reason").isNull()
     return rows.select(
         *files.drop("content").columns,
         "reason",
         F.when(~loadable, F.col("content")).alias("content"),
-        *[F.when(loadable, F.col(name)).alias(name) for name in ("observation", "head", "intervals")],
+        *[F.when(loadable, F.col(name)).alias(name) for name in flatten],
     )
 
 

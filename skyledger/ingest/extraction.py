@@ -29,13 +29,14 @@ RUN = "run_started_at"
 RUN_ID_PREFIX = "weather_run_"
 
 
-def assess(responses: DataFrame, registry: DataFrame) -> DataFrame:
+def assess(responses: DataFrame, registry: DataFrame, store: bool = True) -> DataFrame:
     """Each response without its body, with its verdict, once per registry `city` that it is for.
 
-    One for no city comes once, with a null. The verdicts are materialized, so reading the result
-    many times parses nothing again.
+    One for no city comes once, with a null. With `store`, the verdicts are materialized, so that
+    reading the result many times parses nothing again.
     """
-    return with_cities(materialize(judge(responses).drop("body")), registry, "left")
+    judged = judge(responses).drop("body")
+    return with_cities(materialize(judged) if store else judged, registry, "left")
 
 
 def with_cities(judged: DataFrame, registry: DataFrame, how: str = "inner") -> DataFrame:

@@ -32,7 +32,7 @@ def refused_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses that aren't landed, each with its city, if registered, and its verdict."""
     responses = read_table(spark, data_dir, "api_responses")
     known = responses.where(F.col("endpoint").isin(*ENDPOINTS))
-    assessed = extraction.assess(known, read_table(spark, data_dir, "city_registry"))
+    assessed = extraction.assess(known, read_table(spark, data_dir, "city_registry"), store=False)
     return extraction.refusals(assessed).select(
         "response_id", extraction.RUN, "endpoint", "lookup_key", "city", "verdict", "http_status"
     )

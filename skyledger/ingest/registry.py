@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import slug
+from skyledger.operators.frames import literal_rows
 from skyledger.operators.skew import skew_join
-from skyledger.schemas import CITY_REGISTRY, ddl
+from skyledger.schemas import CITY_REGISTRY
 
-# The cities covered unless a registry is given, their country, and the service's older name for one.
+# The cities covered unless a registry is given, their country, and the service's name for one.
 DEFAULT_CITIES = (
     "Delhi",
     "Mumbai",
@@ -35,7 +36,7 @@ class UnknownCityError(LookupError):
 def default_registry(spark: SparkSession) -> DataFrame:
     """The registry of the `DEFAULT_CITIES`."""
     rows = [(name, DEFAULT_COUNTRY, DEFAULT_ALIASES.get(name)) for name in DEFAULT_CITIES]
-    return spark.createDataFrame(rows, ddl(CITY_REGISTRY))
+    return literal_rows(spark, rows, CITY_REGISTRY)
 
 
 def query_name() -> Column:

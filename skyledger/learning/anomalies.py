@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.weather import is_plausible
 from skyledger.ingest.validation import HUMIDITY_LIMITS
-from skyledger.operators.skew import skew_join
 from skyledger.operators.latest import latest_readings
+from skyledger.operators.skew import skew_join
 from skyledger.session import materialize
 
 # How far each reading usually strays from its normal, in its own unit. This is assumed of a city
 # with the weight of one observation, which keeps a short or constant history from alarming.
-USUAL_DEVIATIONS = {"temp": 3.0, "feels_like": 3.0, "humidity": 10.0, "pressure": 5.0, "wind_speed": 2.0}
+USUAL_DEVIATIONS = {"temp": 3, "feels_like": 3, "humidity": 10, "pressure": 5, "wind_speed": 2}
 READINGS = tuple(USUAL_DEVIATIONS)
 
 ANOMALY_THRESHOLD = 3.0
@@ -31,23 +31,24 @@ def score_observations(observations: DataFrame, threshold: float = ANOMALY_THRES
     observation. `odd_reading` is the one that the others explain least.
     """
     in_range = is_plausible("temp") & ~F.col("humidity").between(*HUMIDITY_LIMITS).eqNullSafe(False)
-    readings = materialize(
-        latest_readings(observations, *READINGS).where(in_range).withColumn("hour", F.hour(F.timestamp_seconds("dt")))
-    )
-    compared = skew_join(readings, materialize(_hourly_normals(readings)), ["city_name", "hour"], ["dt"])
-    scatter = [F.sum(F.zeroifnull(_residual(one) * _residual(other))) for one in READINGS for other in READINGS]
-    cities = compared.groupBy("city_name").agg(F.count("*").alias("size"), F.array(*scatter).alias("scatter"))
+    readings = latest_readings(observations, *READINGS).where(in_range)
+    readings = materialize(readings.withColumn("hour", F.hour(F.timestamp_seconds("dt"))))
+    normals = materialize(_hourly_normals(readings))
+    compared = skew_join(readings, normals, ["city_name", "hour"], ["dt"])
+
+    residuals = [_residual(name) for name in READINGS]
+    scatter = F.array(*[F.sum(F.zeroifnull(one * two)) for one in residuals for two in residuals])
+    cities = compared.groupBy("city_name").agg(F.count("*").alias("size"), scatter.alias("scatter"))
 
     score = F.arrow_udf(_score, "score double, oddest bigint")
-    residuals = F.array(*map(_residual, READINGS))
     return (
         skew_join(compared, materialize(cities), ["city_name"], ["dt"])
-        .withColumn("result", score(residuals, "scatter", "size"))
+        .withColumn("result", score(F.array(*residuals), "scatter", "size"))
         .select(
             "city_name",
             F.timestamp_seconds("dt").alias("observed_at_utc"),
             *READINGS,
-            F.col("normal_temp"),
+            "normal_temp",
             F.col("result.score").alias("anomaly_score"),
             F.get(F.lit(list(READINGS)), F.col("result.oddest").cast("int")).alias("odd_reading"),
             (F.col("result.score") > threshold).alias("is_anomaly"),
@@ -57,9 +58,11 @@ def score_observations(observations: DataFrame, threshold: float = ANOMALY_THRES
 
 def _hourly_normals(readings: DataFrame) -> DataFrame:
     """Each city's mean readings per hour, with its overall mean added as one more observation."""
-    totals = readings.groupBy("city_name", "hour").agg(
-        *[F.struct(F.sum(name).alias("sum"), F.count(name).alias("count")).alias(name) for name in READINGS]
-    )
+    sums = [
+        F.struct(F.sum(name).alias("sum"), F.count(name).alias("count")).alias(name)
+        for name in READINGS
+    ]
+    totals = readings.groupBy("city_name", "hour").agg(*sums)
     all_hours = Window.partitionBy("city_name")
 
     def normal(name: str) -> Column:

@@ -2,12 +2,13 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.latest import distinct_fetches
-from skyledger.operators.ranking import with_position
+from skyledger.operators.ranking import positions
 from skyledger.session import materialize
 
 log = logging.getLogger(__name__)
@@ -43,7 +44,8 @@ def cluster_climates(
     points = climates.withColumn("features", features)
     warmth = ["avg_temp", "city_name"]
     band = _band(F.col("position") - 1, cities, clusters)
-    centres, _ = _centres(with_position(points, warmth, list(map(F.asc, warmth))), band, band)
+    places = positions(points, warmth, [F.asc(column) for column in warmth])
+    centres, _ = _centres(points.join(places, warmth), band, band)
 
     assignment = _nearest(centres)
     centres, _ = _centres(points, assignment, assignment)
@@ -71,11 +73,11 @@ def _band(index: Column, rows: int, bands: int) -> Column:
 
 
 def _nearest(centres: Centres) -> Column:
-    def distance(centre: Sequence[float]) -> str:
-        return " + ".join(f"pow(features[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre))
+    def candidate(cluster: int, centre: Sequence[float]) -> str:
+        squares = [f"pow(features[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre)]
+        return f"struct({' + '.join(squares)} AS distance, {cluster} AS id)"
 
-    candidates = [f"struct({distance(centre)} AS distance, {cluster} AS id)" for cluster, centre in centres.items()]
-    return F.expr(f"array_min(array({', '.join(candidates)})).id")
+    return F.expr(f"array_min(array({', '.join(starmap(candidate, centres.items()))})).id")
 
 
 def _centres(points: DataFrame, assignment: Column, previous: Column) -> tuple[Centres, int]:

@@ -10,7 +10,9 @@ from skyledger.functions.weather import is_plausible
 from skyledger.operators.latest import latest_readings
 
 
-def fit_daily_cycles(observations: DataFrame, min_observations: int = 12, min_hours: int = 4) -> DataFrame:
+def fit_daily_cycles(
+    observations: DataFrame, min_observations: int = 12, min_hours: int = 4
+) -> DataFrame:
     """Fit `temp = mean_level + cos_weight * cos(x) + sin_weight * sin(x)` per city.
 
     `x` is the time of day as an angle. Two regressors have a closed solution in their

@@ -9,6 +9,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.session import materialize
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -19,14 +21,17 @@ class LinearModel:
 
     def value(self) -> Column:
         """The weighted sum."""
-        return sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
+        terms = [F.col(name) * weight for name, weight in self.weights.items()]
+        return sum(terms, F.lit(self.intercept))
 
     def probability(self) -> Column:
         """The weighted sum read as log-odds."""
         return 1 / (1 + F.exp(-self.value()))
 
 
-def fit_least_squares(examples: DataFrame, features: Sequence[str], label: str) -> LinearModel | None:
+def fit_least_squares(
+    examples: DataFrame, features: Sequence[str], label: str
+) -> LinearModel | None:
     """Ordinary least squares by the normal equations; `None` without examples."""
     return _fit(LinearRegression(labelCol=label), examples, features)
 
@@ -38,7 +43,8 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> Li
     the distinct values of discrete features and not the table.
     """
     weighted = examples.groupBy(*features, F.col(label).cast("double").alias(label)).count()
-    return _fit(LogisticRegression(labelCol=label, weightCol="count", family="binomial"), weighted, features)
+    estimator = LogisticRegression(labelCol=label, weightCol="count", family="binomial")
+    return _fit(estimator, materialize(weighted), features)
 
 
 def _fit(
@@ -48,4 +54,4 @@ def _fit(
         return None
     assembler = VectorAssembler(inputCols=list(features), outputCol=estimator.getFeaturesCol())
     fitted = estimator.fit(assembler.transform(examples))
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    return LinearModel(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))))

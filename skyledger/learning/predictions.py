@@ -76,7 +76,8 @@ def predict_daily_means(observations: DataFrame, training_end: datetime) -> Pred
     )
     examples = materialize(lagged.where(F.col("span") == 2))
     is_past = F.col("weather_date") < as_utc(training_end).date()
-    model = fit_least_squares(examples.where(is_past), ["previous_temp", "earlier_temp"], "actual_temp")
+    features = ["previous_temp", "earlier_temp"]
+    model = fit_least_squares(examples.where(is_past), features, "actual_temp")
     predicted = model.value() if model else F.col("previous_temp")
     rows = examples.where(~is_past).select(
         *CITY_DAY, "previous_temp", "actual_temp", predicted.alias("predicted_temp")
@@ -92,4 +93,5 @@ def _split_forecasts(verified: DataFrame, training_end: datetime) -> tuple[DataF
 
 
 def _forecast_key() -> tuple[Column, ...]:
-    return F.col("city_name"), F.timestamp_seconds("dt").alias("forecast_at_utc"), F.col("ingested_at")
+    forecast_at = F.timestamp_seconds("dt").alias("forecast_at_utc")
+    return F.col("city_name"), forecast_at, F.col("ingested_at")

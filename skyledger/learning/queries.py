@@ -24,7 +24,8 @@ def forecast_bias_correction(
 ) -> DataFrame:
     """The newer temperature forecasts, corrected by the error that the older ones showed."""
     verified = verified_temperatures(
-        read_table(spark, data_dir, "forecast_weather"), read_table(spark, data_dir, "current_weather")
+        read_table(spark, data_dir, "forecast_weather"),
+        read_table(spark, data_dir, "current_weather"),
     )
     return _reported(predictions.correct_temperatures(verified, training_end))
 
@@ -34,7 +35,8 @@ def rain_classifier(
 ) -> DataFrame:
     """For the newer forecasts, a probability of wet weather calibrated on the older ones."""
     verified = verified_rain(
-        read_table(spark, data_dir, "forecast_weather"), read_table(spark, data_dir, "current_weather")
+        read_table(spark, data_dir, "forecast_weather"),
+        read_table(spark, data_dir, "current_weather"),
     )
     return _reported(predictions.calibrate_rain(verified, training_end))
 

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.ranking import with_position
+from skyledger.operators.ranking import positions
+from skyledger.operators.skew import skew_join
+
+_KEY = ["city_name", "row_time"]
 
 
 def daily_order(daily: DataFrame) -> DataFrame:
     """Newest date first, then by city."""
     rows = daily.select("city_name", F.col("weather_date").cast("timestamp").alias("row_time"))
-    return with_position(rows, rows.columns, [F.desc("row_time"), F.asc("city_name")])
+    return rows.join(positions(rows, _KEY, [F.desc("row_time"), F.asc("city_name")]), _KEY)
 
 
 def comparison_order(comparison: DataFrame) -> DataFrame:
@@ -23,5 +26,6 @@ def comparison_order(comparison: DataFrame) -> DataFrame:
 
 def outlook_order(outlook: DataFrame) -> DataFrame:
     """By city, then forward in time."""
-    rows = outlook.select("city_name", F.col("forecast_at_utc").alias("row_time"))
-    return with_position(rows, rows.columns, [F.asc("city_name"), F.asc("row_time")])
+    rows = outlook.select("city_name", F.col("forecast_at_utc").alias("row_time"), "ingested_at")
+    places = positions(rows, _KEY, [F.asc("city_name"), F.asc("row_time")])
+    return skew_join(rows, places, _KEY, ["ingested_at"]).drop("ingested_at")

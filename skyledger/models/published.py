@@ -74,7 +74,8 @@ COMBINED = StoredModel(
         current_wind_speed_mps double, current_wind_direction_deg bigint,
         current_weather_category string, current_weather_description string,
         current_visibility_m bigint, current_cloudiness_pct bigint,
-        sunrise_utc timestamp, sunset_utc timestamp, forecast_at_utc timestamp, forecast_hour bigint,
+        sunrise_utc timestamp, sunset_utc timestamp,
+        forecast_at_utc timestamp, forecast_hour bigint,
         forecast_temp_c double, forecast_temp_min_c double, forecast_temp_max_c double,
         forecast_humidity_pct bigint, forecast_wind_speed_mps double,
         forecast_weather_category string, forecast_precip_prob double, forecast_rain_3h_mm double,

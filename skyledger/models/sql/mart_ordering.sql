@@ -10,5 +10,9 @@ UNION ALL
 SELECT 'city_comparison', rank() OVER (ORDER BY temp_rank_hottest), city_name, observed_at_utc
 FROM city_comparison
 UNION ALL
-SELECT 'forecast_next24h', rank() OVER (ORDER BY city_name, forecast_at_utc), city_name, forecast_at_utc
+SELECT
+    'forecast_next24h',
+    rank() OVER (ORDER BY city_name, forecast_at_utc),
+    city_name,
+    forecast_at_utc
 FROM forecast_next24h

@@ -25,7 +25,10 @@ _PLACE = {
 }
 
 _AIR = {
-    **{f"{name}_c": rounded_sql(name, 2) for name in ("temp", "feels_like", "temp_min", "temp_max")},
+    "temp_c": rounded_sql("temp", 2),
+    "feels_like_c": rounded_sql("feels_like", 2),
+    "temp_min_c": rounded_sql("temp_min", 2),
+    "temp_max_c": rounded_sql("temp_max", 2),
     "pressure_hpa": "pressure",
     "humidity_pct": "humidity",
 }
@@ -87,7 +90,8 @@ def view_text(endpoint: str, relation: str, date_column: str | None = None) -> s
     Naming the relation's partition column as `date_column` lets a date filter on the view skip
     whole partitions.
     """
-    return f"SELECT {', '.join(_select_list(endpoint, date_column))} FROM {relation} WHERE {_USABLE}"
+    columns = ", ".join(_select_list(endpoint, date_column))
+    return f"SELECT {columns} FROM {relation} WHERE {_USABLE}"
 
 
 def _select_list(endpoint: str, date_column: str | None = None) -> list[str]:

@@ -54,27 +54,30 @@ def volume_drift(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Dates without rows count as zeros. The windows see one row per table and date.
     """
-    fetches = stack("source_table", {name: raw.select(*FETCH_KEY) for name, raw in raw_tables.items()})
-    per_date = fetches.groupBy("source_table", F.to_date("ingested_at").alias("date")).agg(
-        F.count("*").alias("row_count"), F.count_distinct(*FETCH_KEY).alias("distinct_rows")
+    per_date = (
+        _stacked(raw_tables, *FETCH_KEY)
+        .groupBy("source_table", F.to_date("ingested_at").alias("date"))
+        .agg(F.count("*").alias("row_count"), F.count_distinct(*FETCH_KEY).alias("distinct_rows"))
     )
     by_table = Window.partitionBy("source_table")
     last_empty = F.coalesce(F.lead("date").over(by_table.orderBy("date")) - 1, "date")
-    has_rows = F.col("ingest_date") == F.col("date")
-    every_date = (
-        per_date.withColumn("until", last_empty)
-        .withColumn("ingest_date", F.explode(F.sequence("date", "until")))
-        .select(
-            "source_table",
-            "ingest_date",
-            *[F.when(has_rows, F.col(name)).otherwise(0).alias(name) for name in ("row_count", "distinct_rows")],
-        )
-    )
+    counts = [
+        F.when(F.col("ingest_date") == F.col("date"), F.col(name)).otherwise(0).alias(name)
+        for name in ("row_count", "distinct_rows")
+    ]
     week_before = by_table.orderBy("ingest_date").rowsBetween(-BASELINE_DAYS, -1)
     rows, baseline = F.col("row_count"), F.col("baseline")
-    drift = F.when(rows < baseline / DRIFT_FACTOR, "low").when(rows > baseline * DRIFT_FACTOR, "high")
-    return every_date.withColumn("baseline", F.avg(rows).over(week_before)).withColumn(
-        "drift", drift.otherwise("none")
+    drift = (
+        F.when(rows < baseline / DRIFT_FACTOR, "low")
+        .when(rows > baseline * DRIFT_FACTOR, "high")
+        .otherwise("none")
+    )
+    return (
+        per_date.withColumn("until", last_empty)
+        .withColumn("ingest_date", F.explode(F.sequence("date", "until")))
+        .select("source_table", "ingest_date", *counts)
+        .withColumn("baseline", F.avg(rows).over(week_before))
+        .withColumn("drift", drift)
     )
 
 
@@ -121,7 +124,7 @@ def sketched_coverage(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Only fixed-size HyperLogLog sketches are shuffled, and a week is the union of its days.
     """
-    rows = stack("source_table", {name: raw.select(*READING_KEY, "dt_utc") for name, raw in raw_tables.items()})
+    rows = _stacked(raw_tables, *READING_KEY, "dt_utc")
     # Hashes are sketched, since a sketch would ignore an empty name.
     per_date = rows.groupBy("source_table", F.to_date("dt_utc").alias("data_date")).agg(
         F.count("*").alias("row_count"),
@@ -137,3 +140,7 @@ def sketched_coverage(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
         F.hll_sketch_estimate("readings").alias("approx_readings"),
         F.hll_sketch_estimate(F.hll_union_agg("cities").over(week)).alias("approx_week_cities"),
     )
+
+
+def _stacked(raw_tables: Mapping[str, DataFrame], *columns: str) -> DataFrame:
+    return stack("source_table", {name: raw.select(*columns) for name, raw in raw_tables.items()})

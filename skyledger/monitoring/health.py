@@ -38,37 +38,39 @@ def checked_dates(as_of: datetime, days: int = DEFAULT_DAYS, day: date | None =
 
 def check_lake(layers: Layers, backend: str = LOCAL) -> DataFrame:
     """Per date: files and missing cities for each endpoint under the lake's main root."""
-    listed_here = listed_documents(layers.listing().where(F.col("backend") == backend))
-    files = materialize(
-        listed_here.where((F.col("root") == MAIN_ROOT) & F.col("write_date").isin(*layers.dates))
-        .groupBy(
-            F.col("endpoint").alias("layer"),
-            F.col("write_date").alias(DATE),
-            city_slug_of(F.col("file_path")).alias("city_slug"),
-        )
-        .count()
+    files = (
+        listed_documents(layers.listing().where(F.col("backend") == backend))
+        .where((F.col("root") == MAIN_ROOT) & F.col("write_date").isin(*layers.dates))
+        .withColumn("city_slug", city_slug_of(F.col("file_path")))
+        .groupBy(F.col("write_date").alias(DATE), "city_slug")
+        .agg(*[F.count_if(F.col("endpoint") == name).alias(name) for name in ENDPOINTS])
     )
-    absent = layers.missing_cities(files, ENDPOINTS, DATE, by_alias=False)
-
-    def per_endpoint(rows: DataFrame, amount: Column, label: str) -> DataFrame:
-        return rows.groupBy(DATE).agg(
-            *[F.sum(F.when(F.col("layer") == name, amount)).alias(label.format(name)) for name in ENDPOINTS]
+    registered = layers.registry.groupBy(slug("name").alias("city_slug")).count()
+    counts = (
+        files.join(registered, "city_slug", "left")
+        .groupBy(DATE)
+        .agg(
+            *[F.sum(name).alias(f"{name}_files") for name in ENDPOINTS],
+            *[F.sum(F.when(F.col(name) > 0, F.col("count"))).alias(name) for name in ENDPOINTS],
         )
-
-    counts = per_endpoint(files, F.col("count"), "{}_files")
-    missing = per_endpoint(absent, F.lit(1), "missing_{}")
+    )
+    expected = row_count(layers.registry)
     current, forecast = F.col("current_files"), F.col("forecast_files")
     incomplete = F.col("missing_current") + F.col("missing_forecast") > 0
-    return layers.dates.fill(DATE, counts, missing).withColumns(
-        {"has_both": (current > 0) & (forecast > 0), "status": _status(current + forecast == 0, incomplete)}
+    return (
+        layers.dates.fill(DATE, counts)
+        .withColumns({f"missing_{name}": expected - F.col(name) for name in ENDPOINTS})
+        .withColumn("has_both", (current > 0) & (forecast > 0))
+        .withColumn("status", _status(current + forecast == 0, incomplete))
+        .drop(*ENDPOINTS)
     )
 
 
 def check_raw(layers: Layers) -> DataFrame:
     """Per date: rows and cities of both raw tables. Only observed cities can cause a warning."""
     counts = [
-        daily_counts(layers.raw(endpoint), "dt_utc").toDF(DATE, f"{endpoint}_rows", f"{endpoint}_cities")
-        for endpoint in ENDPOINTS
+        daily_counts(layers.raw(name), "dt_utc").toDF(DATE, f"{name}_rows", f"{name}_cities")
+        for name in ENDPOINTS
     ]
     is_empty = (F.least("current_rows", "forecast_rows") == 0) | layers.lacks_tables("raw")
     too_few = F.col("current_cities") < row_count(layers.registry)
@@ -88,10 +90,10 @@ def check_staging(layers: Layers) -> DataFrame:
 def check_marts(layers: Layers) -> DataFrame:
     """Per date: the rows of the three marts. The daily mart decides the status."""
     daily = daily_counts(layers.daily(), "weather_date").toDF(DATE, "daily_rows", "daily_cities")
-    outlook = layers.outlook().groupBy(F.col("forecast_date").alias(DATE))
+    outlook = layers.outlook().groupBy("forecast_date").count().toDF(DATE, "forecast_rows")
     is_empty = (F.col("daily_rows") == 0) | layers.lacks_tables("mart")
     too_few = F.col("daily_cities") < row_count(layers.registry)
-    return layers.dates.fill(DATE, daily, outlook.agg(F.count("*").alias("forecast_rows"))).withColumns(
+    return layers.dates.fill(DATE, daily, outlook).withColumns(
         {"comparison_rows": row_count(layers.comparison()), "status": _status(is_empty, too_few)}
     )
 
@@ -179,24 +181,19 @@ def daily_counts(rows: DataFrame, time_column: str) -> DataFrame:
     )
 
 
-def summarise(stages: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per checked stage. A stage passes only if every date is `OK`."""
-    statuses = stack("stage", {stage: stages[stage].select("status") for stage in REPAIRS})
-
-    def verdict(order: int, stage: str) -> Column:
-        status = F.when(F.col("stage") == stage, F.col("status"))
-        passed = F.bool_and(status == OK)
-        return F.struct(
-            F.lit(stage).alias("stage"),
-            F.lit(order).cast("bigint").alias("stage_order"),
-            *[F.count_if(status == name).alias(f"{name.lower()}_dates") for name in (OK, WARN, FAIL)],
-            passed.alias("passed"),
-            F.when(~passed, REPAIRS[stage]).alias("repair"),
-        )
-
-    verdicts = F.array(*[verdict(order, stage) for order, stage in enumerate(REPAIRS, start=1)])
-    totals = statuses.agg(verdicts.alias("stages"), F.bool_and(F.col("status") == OK).alias("healthy"))
-    return totals.select(F.inline("stages"), "healthy")
+def summarise(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per stage, from their reports. A stage passes only if every date is `OK`."""
+    statuses = stack("stage", {stage: reports[stage].select("status") for stage in REPAIRS})
+    status, order = F.col("status"), F.array_position(F.lit(list(REPAIRS)), F.col("stage"))
+    passed = F.bool_and(status == OK)
+    repair = F.element_at(F.lit(list(REPAIRS.values())), order.cast("int"))
+    stages = statuses.groupBy("stage").agg(
+        order.alias("stage_order"),
+        *[F.count_if(status == name).alias(f"{name.lower()}_dates") for name in (OK, WARN, FAIL)],
+        passed.alias("passed"),
+        F.when(~passed, repair).alias("repair"),
+    )
+    return stages.withColumn("healthy", statuses.agg(passed).scalar())
 
 
 def check_health(

@@ -49,7 +49,7 @@ def stray_files(listing: DataFrame) -> DataFrame:
 
 
 def mirror_gaps(listing: DataFrame) -> DataFrame:
-    """Per endpoint and date, the documents that are only on disk, only in the bucket, or in both."""
+    """Per endpoint and date, the documents only on disk, only in the bucket, and in both."""
     on_disk, in_bucket = F.col("on_disk"), F.col("in_bucket")
     return (
         filed_documents(listing)

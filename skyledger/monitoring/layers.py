@@ -138,7 +138,11 @@ class WarehouseLayers(Layers):
     """The layers of a running installation: its lakes and its stored tables."""
 
     def __init__(
-        self, warehouse: Warehouse, lakes: Sequence[FolderLake], registry: DataFrame, dates: DateRange
+        self,
+        warehouse: Warehouse,
+        lakes: Sequence[FolderLake],
+        registry: DataFrame,
+        dates: DateRange,
     ) -> None:
         super().__init__(registry, dates)
         self._warehouse = warehouse
@@ -156,7 +160,8 @@ class WarehouseLayers(Layers):
     def staged(self) -> DataFrame:
         if self.lacks_tables("staging"):
             return stage_current(empty(self.spark, CURRENT_WEATHER))
-        return STAGING_VIEWS[CURRENT].read(self._warehouse).where(self.dates.holds_date("observed_date"))
+        view = STAGING_VIEWS[CURRENT].read(self._warehouse)
+        return view.where(self.dates.holds_date("observed_date"))
 
     def daily(self, or_legacy: bool = False) -> DataFrame:
         table = DAILY.table(self._warehouse)
@@ -175,4 +180,5 @@ class WarehouseLayers(Layers):
             return not STAGING_VIEWS[CURRENT].is_published(self._warehouse)
         if stage == "raw":
             return not all(self._warehouse.raw(endpoint).exists() for endpoint in ENDPOINTS)
-        return not all(mart.table(self._warehouse).exists() for mart in (DAILY, COMPARISON, OUTLOOK))
+        tables = [mart.table(self._warehouse) for mart in (DAILY, COMPARISON, OUTLOOK)]
+        return not all(table.exists() for table in tables)

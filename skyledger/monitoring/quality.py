@@ -46,6 +46,9 @@ class Unique:
         return row_count(repeated_keys(rows, [self.column]))
 
 
+DataTest = RowTest | Unique
+
+
 def not_null(*columns: str) -> list[RowTest]:
     """One test for each column that must be filled."""
     return [RowTest("not_null", column, F.isnull) for column in columns]
@@ -56,18 +59,21 @@ def accepted_values(column: str, values: Sequence[str]) -> RowTest:
     return RowTest("accepted_values", column, lambda value: ~value.isin(*values))
 
 
-def in_range(column: str, low: float = MIN_PLAUSIBLE_TEMP, high: float = MAX_PLAUSIBLE_TEMP) -> RowTest:
+def in_range(
+    column: str, low: float = MIN_PLAUSIBLE_TEMP, high: float = MAX_PLAUSIBLE_TEMP
+) -> RowTest:
     """The column must lie between two inclusive bounds, by default those of a temperature."""
     return RowTest("in_range", column, lambda value: ~value.between(low, high))
 
 
 KNOWN_CATEGORY = accepted_values("dominant_weather", CATEGORIES)
 
-SUITE: Mapping[str, Sequence[RowTest | Unique]] = {
+SUITE: Mapping[str, Sequence[DataTest]] = {
     "stg_current_weather": not_null("city_name", "observed_at_utc", "temp_c", "humidity_pct"),
     "stg_forecast_weather": not_null("city_name", "forecast_at_utc", "precip_probability"),
     "city_weather_daily": [
-        *not_null("city_name", "weather_date", "avg_temp_c", "avg_humidity_pct", "dominant_weather"),
+        *not_null("city_name", "weather_date", "avg_temp_c", "avg_humidity_pct"),
+        *not_null("dominant_weather"),
         KNOWN_CATEGORY,
     ],
     "city_comparison": [*not_null("city_name", "temp_c", "temp_rank_hottest"), Unique("city_name")],
@@ -76,16 +82,19 @@ SUITE: Mapping[str, Sequence[RowTest | Unique]] = {
 
 
 def run_suite(
-    models: Models | Mapping[str, DataFrame], suite: Mapping[str, Sequence[RowTest | Unique]] = SUITE
+    models: Models | Mapping[str, DataFrame], suite: Mapping[str, Sequence[DataTest]] = SUITE
 ) -> DataFrame:
     """One row per test. All row tests of a model share one pass over it."""
 
-    def results(rows: DataFrame, tests: Sequence[RowTest | Unique]) -> DataFrame:
-        outcomes = [F.struct(*_labels(test), test.failures(rows).alias("failures")) for test in tests]
+    def results(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
+        outcomes = [
+            F.struct(*_labels(test), test.failures(rows).alias("failures")) for test in tests
+        ]
         totals = rows.agg(F.count("*").alias("rows_tested"), F.array(*outcomes).alias("outcomes"))
         return totals.select("rows_tested", F.inline("outcomes"))
 
-    return stack("model", {name: results(models[name], tests) for name, tests in suite.items()}).select(
+    per_model = {name: results(models[name], tests) for name, tests in suite.items()}
+    return stack("model", per_model).select(
         "model",
         "column_name",
         "test_name",
@@ -119,5 +128,5 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return counts.where(F.col("occurrences") > 1)
 
 
-def _labels(test: RowTest | Unique) -> tuple[Column, Column]:
+def _labels(test: DataTest) -> tuple[Column, Column]:
     return F.lit(test.column).alias("column_name"), F.lit(test.name).alias("test_name")

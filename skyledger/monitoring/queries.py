@@ -44,7 +44,7 @@ _GRAINS = {
 def quality_suite(
     spark: SparkSession, data_dir: str, as_of: datetime = CLOCK, strict: bool = False
 ) -> DataFrame:
-    """The result of each declared data test. With `strict`, a failed one raises after all have run."""
+    """The result of each declared data test. With `strict`, a failure raises once all have run."""
     results = quality.run_suite(Models.of_dataset(spark, data_dir, as_of))
     if strict:
         results = materialize(results)
@@ -57,7 +57,8 @@ def null_failures(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -
     models = Models.of_dataset(spark, data_dir, as_of)
     failures = {}
     for model, tests in quality.SUITE.items():
-        rows = quality.failing_rows(models[model], [test for test in tests if test.name == "not_null"])
+        null_tests = [test for test in tests if test.name == "not_null"]
+        rows = quality.failing_rows(models[model], null_tests)
         failures[model] = rows.select("column_name", "city_name", _row_time(model))
     return stack("model", failures)
 
@@ -72,7 +73,8 @@ def grain_failures(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK)
             (F.col(column) if column in grain else F.lit(None)).cast("timestamp").alias(name)
             for name, column in times.items()
         ]
-        return quality.repeated_keys(models[model], grain).select("city_name", *shown, "occurrences")
+        repeated = quality.repeated_keys(models[model], grain)
+        return repeated.select("city_name", *shown, "occurrences")
 
     return stack("model", {model: repeats(model, grain) for model, grain in _GRAINS.items()})
 
@@ -80,7 +82,8 @@ def grain_failures(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK)
 def category_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summaries whose dominant condition isn't one of the service's categories."""
     daily = Models.of_dataset(spark, data_dir, CLOCK).city_weather_daily
-    return daily.where(quality.KNOWN_CATEGORY.fails()).select(*DAILY_KEY, "dominant_weather", "snapshot_count")
+    unknown = daily.where(quality.KNOWN_CATEGORY.fails())
+    return unknown.select(*DAILY_KEY, "dominant_weather", "snapshot_count")
 
 
 def temperature_failures(
@@ -95,10 +98,10 @@ def temperature_failures(
     models = Models.of_dataset(spark, data_dir, CLOCK)
     outside = quality.in_range(column, low, high).fails()
     side = F.when(F.col(column) < low, "low").otherwise("high").alias("side")
-    failures = {
-        model: models[model].where(outside).select("city_name", _row_time(model), _ingested(model), column, side)
-        for model in model_names
-    }
+    failures = {}
+    for model in model_names:
+        rows = models[model].withColumnRenamed("last_ingested_at", "ingested_at").where(outside)
+        failures[model] = rows.select("city_name", _row_time(model), "ingested_at", column, side)
     return stack("model", failures)
 
 
@@ -185,7 +188,8 @@ def status_matrix(
     layers = _layers(spark, data_dir, as_of, days)
     cities = materialize(status.city_status(layers))
     dated = materialize(status.matrix(cities, layers))
-    Warehouse.scratch(spark, "status").write_report("status", as_of, status.json_records(cities, dated))
+    records = status.json_records(cities, dated)
+    Warehouse.scratch(spark, "status").write_report("status", as_of, records)
     return dated
 
 
@@ -290,12 +294,9 @@ def _layers(spark: SparkSession, data_dir: str, as_of: datetime, days: int) -> D
 
 
 def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {table: read_table(spark, data_dir, table) for table in ("current_weather", "forecast_weather")}
+    names = ("current_weather", "forecast_weather")
+    return {name: read_table(spark, data_dir, name) for name in names}
 
 
 def _row_time(model: str) -> Column:
     return F.col(_TIME_COLUMNS[model]).cast("timestamp").alias("row_time")
-
-
-def _ingested(model: str) -> Column:
-    return F.col("last_ingested_at" if model == "city_weather_daily" else "ingested_at").alias("ingested_at")

@@ -4,7 +4,8 @@ WITH declared (model, test_name, columns) AS (
     VALUES
         ('stg_current_weather', 'not_null', ['city_name', 'observed_at_utc']),
         ('stg_current_weather', 'not_null', ['temp_c', 'humidity_pct']),
-        ('stg_forecast_weather', 'not_null', ['city_name', 'forecast_at_utc', 'precip_probability']),
+        ('stg_forecast_weather', 'not_null', ['city_name', 'forecast_at_utc']),
+        ('stg_forecast_weather', 'not_null', ['precip_probability']),
         ('city_weather_daily', 'not_null', ['city_name', 'weather_date', 'avg_temp_c']),
         ('city_weather_daily', 'not_null', ['avg_humidity_pct', 'dominant_weather']),
         ('city_weather_daily', 'accepted_values', ['dominant_weather']),

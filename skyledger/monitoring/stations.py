@@ -39,7 +39,9 @@ def silences(observations: DataFrame, as_of: datetime, max_silence: int = MAX_SI
     )
 
 
-def stuck_temperatures(observations: DataFrame, min_observations: int = 4, min_seconds: int = DAY) -> DataFrame:
+def stuck_temperatures(
+    observations: DataFrame, min_observations: int = 4, min_seconds: int = DAY
+) -> DataFrame:
     """The long runs in which a city reported exactly the same temperature. Nulls break no run."""
     readings = latest_readings(observations, "temp").dropna(subset="temp")
     weeks = time_block("dt", WEEK)
@@ -64,7 +66,9 @@ def name_variants(observations: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("row_count"), F.max("ingested_at").alias("last_ingested_at"))
     )
     commonest = F.min(F.struct(-F.col("row_count"), "city_name"))["city_name"]
-    cities = names.groupBy("city_id").agg(commonest.alias("usual_name"), F.count("*").alias("names"))
+    cities = names.groupBy("city_id").agg(
+        commonest.alias("usual_name"), F.count("*").alias("names")
+    )
     return skew_join(names, cities.where("names > 1").drop("names"), ["city_id"], ["city_name"])
 
 

@@ -13,7 +13,7 @@ from skyledger.schemas import CURRENT, ENDPOINTS
 DATE = "status_date"
 DEFAULT_DAYS = 7
 
-LAKE_LAYERS = tuple(f"{backend}_{endpoint}" for backend in (LOCAL, BUCKET) for endpoint in ENDPOINTS)
+LAKE_LAYERS = tuple(f"{store}_{endpoint}" for store in (LOCAL, BUCKET) for endpoint in ENDPOINTS)
 
 
 def city_status(layers: Layers) -> DataFrame:
@@ -70,11 +70,11 @@ def json_records(cities: DataFrame, dated: DataFrame, page_size: int = PAGE_SIZE
 
     A date with more than `page_size` cities takes several records.
     """
-    sets = _city_sets()
+    sets, city = _city_sets(), F.col("city_slug")
     lists = (
         with_pages(cities, [DATE], "city_slug", page_size)
         .groupBy(DATE, "page", "pages")
-        .agg(*[sorted_list(F.when(holds, F.col("city_slug"))).alias(name) for name, holds in sets.items()])
+        .agg(*[sorted_list(F.when(holds, city)).alias(name) for name, holds in sets.items()])
     )
     return (
         dated.drop(*sets)
@@ -98,13 +98,14 @@ def report(cities: DataFrame, layers: Layers, backend: str) -> DataFrame:
     def has_files(store: str) -> Column:
         return F.greatest(*[f"{store}_{endpoint}_cities" for endpoint in ENDPOINTS]) > 0
 
+    bucket = verdict(has_files(BUCKET)) if backend == BUCKET else F.lit("n/a")
     return (
         matrix(cities, layers)
         .join(missing.agg(sorted_list("city_slug").alias("missing")), DATE, "left")
         .select(
             DATE,
             verdict(has_files(LOCAL)).alias("local_status"),
-            (verdict(has_files(BUCKET)) if backend == BUCKET else F.lit("n/a")).alias("bucket_status"),
+            bucket.alias("bucket_status"),
             verdict(F.col("raw_ok")).alias("raw_status"),
             verdict(F.col("mart_ok")).alias("mart_status"),
             "mart_cities",

@@ -43,7 +43,7 @@ def _to_roots(rows: DataFrame, column: str, roots: DataFrame, graph: str) -> Dat
 
 
 def _join_nodes(edges: pa.Table) -> pa.Table:
-    """Hook the greater root of each edge onto the smaller and shorten the paths, until all agree."""
+    """Hook each edge's greater root onto the smaller and shorten the paths, until all agree."""
     nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
     ends = ends.reshape(2, -1)
     root = np.arange(len(nodes))
@@ -52,4 +52,5 @@ def _join_nodes(edges: pa.Table) -> pa.Table:
         while (root[root] != root).any():
             root = root[root]
     graph = edges.column_names[0]
-    return pa.table({graph: pa.repeat(edges[graph][0], len(nodes)), "_node": nodes, "_root": nodes[root]})
+    graphs = pa.repeat(edges[graph][0], len(nodes))
+    return pa.table({graph: graphs, "_node": nodes, "_root": nodes[root]})

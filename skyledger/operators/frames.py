@@ -1,12 +1,15 @@
 """Small helpers for putting DataFrames together."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from skyledger.schemas import Columns
+from skyledger.schemas import Columns, ddl
 
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
@@ -20,6 +23,13 @@ def stack(label: str, frames: Mapping[str, DataFrame], fill_missing: bool = Fals
     return union_all(labelled, fill_missing)
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], columns: Columns) -> DataFrame:
+    """A few rows as a part of the plan, so that no Python worker is needed to read them."""
+    schema = StructType.fromDDL(ddl(columns))
+    records = [dict(zip(columns, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def labels(spark: SparkSession, label: str, keys: Iterable[str]) -> DataFrame:
     """One row per key, so that a report can list a frame of `stack` that had no rows."""
     return spark.tvf.explode(F.lit(list(keys))).toDF(label)

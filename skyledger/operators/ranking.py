@@ -41,8 +41,8 @@ def with_descending_ranks(rows: DataFrame, ranks: Mapping[str, str], identity: s
     return ranked.selectExpr(*rows.columns, *ranks)
 
 
-def with_position(rows: DataFrame, columns: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Add `position`, the rank in any `order` over the non-null `columns`.
+def positions(rows: DataFrame, columns: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The distinct values of `columns`, each with the `position`, or rank, of its rows in `order`.
 
     Spark's range partitioner cuts the distinct values into blocks. It picks its bounds from a
     sample, so the blocks are materialized before they are counted.
@@ -50,5 +50,4 @@ def with_position(rows: DataFrame, columns: Sequence[str], order: Sequence[Colum
     counts = rows.groupBy(*columns).count().repartitionByRange(*order)
     blocks = materialize(counts.withColumn("_range", F.spark_partition_id()))
     ahead = sum_before(blocks, [], order, F.col("_range"), F.col("count"), "_ahead")
-    positions = ahead.select(*columns, (F.col("_ahead") + 1).alias("position"))
-    return rows.join(positions, list(columns))
+    return ahead.select(*columns, (F.col("_ahead") + 1).alias("position"))

@@ -7,21 +7,28 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import MINUTE, WEEK
 
-# A key with more than this share of the rows is hot, so there are at most 500 such keys.
-HOT_SHARE = 0.002
+# A key with more than one row in this many is hot, so there are fewer hot keys than that.
+MAX_HOT_KEYS = 1000
+
+# Salts are hashed onto partitions, so it takes several per partition to fill them evenly.
+_SALTS_PER_PARTITION = 16
 
 # Spark gives a task no less of a file than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024**2
 
 
-def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A test that holds for every hot key of `rows`, and may for a few others.
+def hot_share(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """An expression for the estimated share of `rows` that a hot key holds; null for other keys.
 
-    One pass over the keys fills a frequent-items sketch of fixed size; nothing is shuffled.
+    One pass over the keys fills a frequent-items sketch of fixed size.
     """
-    key_hash = f"xxhash64({', '.join(keys)})"
-    (hashes,) = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_SHARE).first()
-    return F.expr(f"{key_hash} IN ({', '.join(map(str, hashes))})") if hashes else F.lit(False)
+    key = f"xxhash64({', '.join(keys)})"
+    total, commonest = rows.selectExpr("count(*)", f"approx_top_k({key}, {MAX_HOT_KEYS})").first()
+    shares = {f"{item}L": size / total for item, size in commonest if size * MAX_HOT_KEYS > total}
+    if not shares:
+        return F.lit(None).cast("double")
+    entries = ", ".join(f"{item}, {share!r}D" for item, share in shares.items())
+    return F.expr(f"if({key} IN ({', '.join(shares)}), map({entries})[{key}], NULL)")
 
 
 def skew_join(
@@ -35,26 +42,28 @@ def skew_join(
     """An inner or left join in which a key may hold any share of `rows`.
 
     A lookup within the session's broadcast limit is broadcast, and `rows` isn't shuffled. Beyond
-    it, the rows of hot keys are dealt over all shuffle partitions by a hash of `spread_by`, which
-    a retried task repeats exactly, and only their lookup rows are copied. If `rows` is costly to
-    compute, the hot keys can be `counted` in the table that it is derived from.
+    it, each hot key gets salts in proportion to its share, and only its lookup rows are copied.
+    Rows are dealt by `spread_by` and by the partition that they come from, which parts exact
+    copies too and is the same when a task is retried. If `rows` is costly to compute, the hot
+    keys can be `counted` in the table that it is derived from.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Only inner and left joins can be salted, not {how!r}")
     if _estimated_bytes(lookup) <= _broadcast_limit(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
-    shuffle_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = is_hot(rows if counted is None else counted, keys)
-    ways = F.when(hot, shuffle_partitions).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), ways))
+    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = hot_share(rows if counted is None else counted, keys)
+    ways = F.coalesce(F.ceil(share * salts), F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by, F.spark_partition_id()), ways))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def balanced_blocks(rows: DataFrame, keys: Sequence[str], seconds: Column) -> Column:
-    """Blocks of time for a window by `keys`: weeks, but ten minutes for a hot key of `rows`."""
-    return F.floor(seconds / F.when(is_hot(rows, keys), 10 * MINUTE).otherwise(WEEK))
+    """Blocks of time for a window by `keys`: weeks, but the shorter the hotter a key of `rows`."""
+    shortened = F.ceil(WEEK / MINUTE / MAX_HOT_KEYS / hot_share(rows, keys)) * MINUTE
+    return F.floor(seconds / F.coalesce(shortened, F.lit(WEEK)))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -19,8 +19,8 @@ from skyledger.models.published import (
 )
 from skyledger.models.staging import view_text
 from skyledger.operators.calendar import on_days
-from skyledger.operators.frames import labels, stack
-from skyledger.schemas import CURRENT, FORECAST
+from skyledger.operators.frames import labels, literal_rows, stack
+from skyledger.schemas import CURRENT, FORECAST, parse_columns
 from skyledger.session import concurrently
 from skyledger.sources import catalog
 from skyledger.sources.tables import VersionedTable
@@ -28,6 +28,8 @@ from skyledger.sources.warehouse import RAW_DATE, Warehouse
 
 LAYERS = (STAGING, MART)
 
+_CATALOG_ENTRY = "model string, schema_name string, materialized string, column_count bigint"
+
 
 def build_models(warehouse: Warehouse, as_of: datetime, layer: str | None = None) -> None:
     """Publish the staging views, then replace the combined table and the three marts in full.
@@ -138,20 +140,14 @@ def restore_catalog(warehouse: Warehouse) -> None:
 
 def describe_models(warehouse: Warehouse) -> DataFrame:
     """Kind and size of each model, measured on what the catalog serves."""
-    spark = warehouse.spark
-    served = {model.name: model.read(warehouse) for model in PUBLISHED.values()}
-    entries = [spark.catalog.getTable(model.full_name(warehouse)) for model in PUBLISHED.values()]
-    described = [
-        F.struct(
-            F.lit(entry.name).alias("model"),
-            F.lit(entry.database).alias("schema_name"),
-            F.lit("view" if entry.tableType == "VIEW" else "table").alias("materialized"),
-            F.lit(len(served[entry.name].columns)).cast("bigint").alias("column_count"),
-        )
-        for entry in entries
-    ]
+    served, entries = {}, []
+    for model in PUBLISHED.values():
+        entry = warehouse.spark.catalog.getTable(model.full_name(warehouse))
+        rows = served[entry.name] = model.read(warehouse)
+        kind = "view" if entry.tableType == "VIEW" else "table"
+        entries.append((entry.name, entry.database, kind, len(rows.columns)))
     return (
-        spark.tvf.inline(F.array(*described))
+        literal_rows(warehouse.spark, entries, parse_columns(_CATALOG_ENTRY))
         .join(measure("model", served), "model")
         .select("model", "schema_name", "materialized", "row_count", "city_count", "column_count")
     )

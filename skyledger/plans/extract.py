@@ -10,7 +10,7 @@ from skyledger.ingest import extraction
 from skyledger.ingest.registry import lookup_keys, select_city
 from skyledger.ingest.validation import judge
 from skyledger.schemas import ENDPOINTS
-from skyledger.session import concurrently, materialize
+from skyledger.session import concurrently
 from skyledger.sources.lake import FolderLake
 from skyledger.sources.warehouse import Warehouse
 
@@ -82,11 +82,11 @@ def run_manual(
     if city is not None:
         registry = select_city(registry, city)
         requests = _asked_for(manual, registry)
-    deciding = extraction.deciding_responses(extraction.assess(requests, registry))
-    steps = [lambda: materialize(extraction.city_outcomes(deciding))]
+    assessed = extraction.assess(requests, registry, store=not dry_run)
+    deciding = extraction.deciding_responses(assessed)
     if not dry_run:
-        steps.append(lambda: lake.land(extraction.documents_to_land(deciding, requests)))
-    return ManualExtraction(concurrently(lake.spark, *steps)[0], manual)
+        lake.land(extraction.documents_to_land(deciding, requests))
+    return ManualExtraction(extraction.city_outcomes(deciding), manual)
 
 
 def _asked_for(responses: DataFrame, selected: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import paths
 from skyledger.functions.times import epoch_date
 from skyledger.ingest.documents import parse_documents, raw_rows, rejected_files, row_times
-from skyledger.operators.frames import labels, stack
+from skyledger.operators.frames import labels
 from skyledger.schemas import ENDPOINTS
 from skyledger.session import cached, concurrently, materialize
 from skyledger.sources.lake import Lake
@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 
 COUNTS = ("files_found", "files_skipped", "rows_loaded")
 
+_PREVIEW_SHARDS = 4096
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -103,21 +105,36 @@ def count_by_date(parsed: DataFrame) -> DataFrame:
 
 
 def preview_load(lake: Lake, day: date | None = None, sample_size: int = 2) -> DataFrame:
-    """Per endpoint, the first rows that a load would append and how many there are in all."""
-    parsed = parse_documents(lake.documents(day)).withColumn("rows", F.size(row_times()))
-    shortened = parsed.withColumn("intervals", F.slice("intervals", 1, sample_size))
-    files = materialize(shortened.where(F.col("rows") > 0))
-    totals = files.groupBy("endpoint").agg(F.sum("rows").alias("total_rows"))
-
-    shown = ("file_path", "city_name", "dt", "temp", "ingested_at")
-    rows = {name: raw_rows(files, name).select("place", *shown) for name in ENDPOINTS}
-    root = paths.root_precedence(paths.root_of(F.col("file_path")))
-    load_order = Window.partitionBy("endpoint").orderBy(root, "file_path", "place")
-    # Spark applies the filter on the position within each partition, before the shuffle.
-    return (
-        stack("endpoint", rows)
-        .withColumn("position", F.row_number().over(load_order))
-        .where(F.col("position") <= sample_size)
-        .join(totals, "endpoint")
-        .select("endpoint", F.col("position").cast("bigint"), "total_rows", *shown)
+    """Per endpoint, the first rows that a load would append and how many there are in all.
+
+    Nothing is written and no file is parsed twice: the files are dealt into shards, each of which
+    hands on its count with its own first rows.
+    """
+    shortened = F.posexplode_outer(F.slice("intervals", 1, sample_size)).alias("place", "interval")
+    candidates = (
+        parse_documents(lake.documents(day))
+        .select("*", F.size(row_times()).alias("rows"), shortened)
+        .where(F.col("rows") > 0)
+        .select(
+            "endpoint",
+            F.pmod(F.hash("file_path"), F.lit(_PREVIEW_SHARDS)).alias("shard"),
+            F.struct(paths.root_precedence(F.col("root")), "file_path", "place").alias("order"),
+            F.when(F.zeroifnull("place") == 0, F.col("rows")).alias("rows"),
+            "file_path",
+            F.coalesce("observation.city_name", "head.city_name").alias("city_name"),
+            F.coalesce("observation.dt", "interval.dt").alias("dt"),
+            F.coalesce("observation.temp", "interval.temp").alias("temp"),
+            F.coalesce("observation.ingested_at", "head.ingested_at").alias("ingested_at"),
+        )
     )
+
+    def leading(rows: DataFrame, *keys: str) -> DataFrame:
+        group, position = Window.partitionBy(*keys), F.col("position")
+        placed = rows.withColumn("position", F.row_number().over(group.orderBy("order")))
+        counted = placed.withColumn("total_rows", F.sum("rows").over(group))
+        handed_on = F.when(position == 1, F.col("total_rows"))
+        return counted.where(position <= sample_size).withColumn("rows", handed_on)
+
+    shown = ("total_rows", "file_path", "city_name", "dt", "temp", "ingested_at")
+    first_rows = leading(leading(candidates, "endpoint", "shard"), "endpoint")
+    return first_rows.select("endpoint", F.col("position").cast("bigint"), *shown)

@@ -4,6 +4,7 @@ A dataset is never changed: each job works in a new lake or warehouse in the sha
 result is read back from what it stored there.
 """
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,11 @@ from skyledger.ingest.extraction import RUN, SCHEDULED, assess
 from skyledger.models.marts import DAILY_KEY
 from skyledger.models.published import COMBINED, COMPARISON, DAILY, OUTLOOK
 from skyledger.models.staging import stage_current
-from skyledger.operators.frames import stack
+from skyledger.operators.frames import literal_rows, stack
 from skyledger.plans import build, extract, load, maintenance, recovery
 from skyledger.plans.scheduled import run_scheduled
-from skyledger.schemas import CURRENT, ENDPOINTS, FORECAST, READING_KEY
-from skyledger.session import workspace
+from skyledger.schemas import CURRENT, ENDPOINTS, FORECAST, READING_KEY, parse_columns
+from skyledger.session import materialize, workspace
 from skyledger.sources.dataset import read_table
 from skyledger.sources.lake import CapturedLake, FolderLake
 from skyledger.sources.warehouse import RAW_DATE, Warehouse
@@ -50,7 +51,7 @@ def scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
             sizes = dict(rows.groupBy("table").count().collect())
         counts = [sizes.get(table.name, 0) for table in tables]
         history.append((run_time, result.files_landed, result.gate_passed, *counts))
-    return spark.createDataFrame(history, _RUN_HISTORY)
+    return literal_rows(spark, history, parse_columns(_RUN_HISTORY))
 
 
 def extract_to_lake(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -59,11 +60,12 @@ def extract_to_lake(spark: SparkSession, data_dir: str, lake_root: str | None =
     lake = FolderLake(spark, lake_root) if lake_root else _new_lake(spark)
     extract.land(assess(responses, registry), responses, lake, Warehouse.scratch(spark, "extract"))
     stamps = F.from_json("content", "pipeline_city_query string, ingested_at string")
+    keys = F.array_distinct(F.json_object_keys("content"))
     landed = lake.with_content(documents_among(lake.listing())).select(
         F.col("file_path").alias("storage_key"),
         "endpoint",
         F.inline(F.array(stamps)),
-        F.size(F.array_distinct(F.json_object_keys("content"))).cast("bigint").alias("top_level_keys"),
+        F.size(keys).cast("bigint").alias("top_level_keys"),
     )
     return landed.withColumn("ingested_at", parse_iso(F.col("ingested_at")))
 
@@ -80,6 +82,7 @@ def run_summary(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) ->
     """Summarise each hand-started run, and store the summaries with their cities as JSON."""
     responses, registry = _responses_and_registry(spark, data_dir)
     runs = extract.run_manual(responses, registry, _new_lake(spark), dry_run=True)
+    runs = replace(runs, outcomes=materialize(runs.outcomes))
     runs.write_report(Warehouse.scratch(spark, "summary"), as_of)
     return runs.summaries()
 

@@ -1,4 +1,4 @@
-"""Closing holes in the warehouse: from the whole lake, from some of its dates, or from an archive."""
+"""Closing holes in the warehouse: from the whole lake, some of its dates, or an archive."""
 
 import logging
 from datetime import datetime

@@ -60,7 +60,7 @@ def run_scheduled(
 
     Calling this again for the same run skips the steps that finished, and repeats the others
     without doubling a row. A run that the gate stopped starts over, since late responses may have
-    completed it. A dry run gives the same result and touches neither lake nor warehouse.
+    completed it. A dry run gives the same result and writes nothing.
     """
     run_time = as_utc(run_time)
     run_id = f"scheduled-{run_time:%Y%m%dT%H%M%S%fZ}"
@@ -86,7 +86,7 @@ def run_scheduled(
 def _extract(
     responses: DataFrame, registry: DataFrame, lake: FolderLake, warehouse: Warehouse, dry_run: bool
 ) -> RunResult:
-    assessed = assess(responses, registry)
+    assessed = assess(responses, registry, store=not dry_run)
 
     def files() -> int:
         if dry_run:

@@ -6,7 +6,8 @@ WITH runs AS (
 loads AS (
     SELECT run_started_at AS loaded_by, checked_documents.*
     FROM runs
-    JOIN checked_documents ON fetched_at::DATE = run_started_at::DATE AND landed_by <= run_started_at
+    JOIN checked_documents
+        ON fetched_at::DATE = run_started_at::DATE AND landed_by <= run_started_at
     WHERE gate_passed
     QUALIFY row_number() OVER (PARTITION BY loaded_by, storage_key ORDER BY landed_by DESC) = 1
 ),

@@ -23,7 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Weather rows compress so well that even a small shuffle is worth several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Unlike the default type, this one has the statistics that let a filter skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Jobs repeat their plans with every batch; these let them reuse the generated code.

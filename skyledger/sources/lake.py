@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import paths
+from skyledger.functions.text import slug
 from skyledger.ingest.discovery import BUCKET, FILE_IDENTITY, LOCAL, documents_among, first_copies
 from skyledger.operators.skew import spread
 from skyledger.schemas import ENDPOINTS
@@ -26,6 +27,10 @@ from skyledger.sources.folders import Location
 # Folders are dealt out anew in between, so that a busy city is listed by many tasks.
 _LISTING_STAGES = (1, 3, None)
 
+# A file name has at most 255 bytes, of which the time and the suffix take 22.
+_MAX_NAME_BYTES = 233
+_NAME_BREAK = "%-/-"
+
 
 class Lake(ABC):
     """Anything that the loaders can take documents from."""
@@ -102,7 +107,8 @@ class FolderLake(Lake):
         wanted = frozenset(name for day in days for name in paths.date_folders(day).split("/"))
         for stage, levels in enumerate(_LISTING_STAGES):
             descend = partial(file_tasks.list_folders, self.root, levels, wanted)
-            entries = (self._dealt(entries) if stage else entries).mapInArrow(descend, file_tasks.ENTRY)
+            folders = self._dealt(entries) if stage else entries
+            entries = folders.mapInArrow(descend, file_tasks.ENTRY)
         return entries.select(
             _unescaped(F.col("location")).alias("file_path"),
             F.lit(self.backend).alias("backend"),
@@ -144,9 +150,16 @@ def _written_on(day: date | None) -> Column:
 
 
 def _escaped(city: Column) -> Column:
-    """A name without slashes, so that none can lead a file out of its folder."""
-    return F.replace(F.replace(city, F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2f"))
+    """A slug that any file system takes, and that can't lead a file out of its folder.
+
+    One that is too long for a file name is broken into nested folders.
+    """
+    name = F.replace(F.replace(slug(city), F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2f"))
+    broken = F.regexp_replace(name, "(?s).{50}", f"$0{_NAME_BREAK}")
+    return F.when(F.octet_length(name) > _MAX_NAME_BYTES, broken).otherwise(name)
 
 
 def _unescaped(location: Column) -> Column:
-    return F.replace(F.replace(location, F.lit("%2f"), F.lit("/")), F.lit("%25"), F.lit("%"))
+    for escape, text in {_NAME_BREAK: "", "%2f": "/", "%25": "%"}.items():
+        location = F.replace(location, F.lit(escape), F.lit(text))
+    return location

@@ -10,7 +10,6 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.operators.frames import empty, stack
 from skyledger.operators.latest import first_per_key

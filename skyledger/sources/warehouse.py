@@ -113,7 +113,7 @@ class Warehouse:
             schemas.RAW_COLUMNS[endpoint] | {RAW_DATE: "date"},
             partition_by=(RAW_DATE,),
             sort_by=("city_name",),
-            history=Location(self.spark, table_path(self._history, name)) if self._history else None,
+            history=self._history and Location(self.spark, table_path(self._history, name)),
         )
 
     @property

@@ -55,8 +55,8 @@ _ASKED = sorted({row["name"] if row["owm_query"] is None else row["owm_query"] f
 _CATEGORIES = ("Clear", "Clouds", "Rain", "Rain", "Snow", "clear", "", "Ærø")
 _ODD_VALUES = (ABSENT, None, "12", 12.5, True, [], {}, [7], 70)
 _ODD_PATHS = {
-    "current": ("name", "dt", "main", "main.temp", "main.humidity", "weather", "wind", "sys.country"),
-    "forecast": ("city", "city.name", "list", "list.0", "list.0.dt_txt", "list.1.dt", "list.2.rain"),
+    "current": "name dt main main.temp main.humidity weather wind sys.country".split(),
+    "forecast": "city city.name list list.0 list.0.dt_txt list.1.dt list.2.rain".split(),
 }
 
 

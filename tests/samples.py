@@ -57,7 +57,7 @@ def city(name, alias=None, country="XA"):
 def reading(name="Alder", time=NOON, fetched=None, **values):
     """A raw row of either table; unless stated, it was fetched a minute after its time."""
     ingested_at = fetched or time + timedelta(minutes=1)
-    return {"city_name": name, "dt": seconds(time), "dt_utc": time, "ingested_at": ingested_at} | values
+    return dict(city_name=name, dt=seconds(time), dt_utc=time, ingested_at=ingested_at, **values)
 
 
 def interval(time=NOON, temp=21.5):
@@ -147,7 +147,8 @@ def lake_path(endpoint="current", name="Alder", time=NOON, root="raw/owm"):
 
 def lake_file(endpoint="current", name="Alder", time=NOON, root="raw/owm", content=None):
     text = as_text(document(endpoint, name, time) if content is None else content, indent=2)
-    return {"file_path": lake_path(endpoint, name, time, root), "modified_at": time, "content": text}
+    path = lake_path(endpoint, name, time, root)
+    return {"file_path": path, "modified_at": time, "content": text}
 
 
 def put_files(root, files):

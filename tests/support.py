@@ -22,8 +22,8 @@ def run_sql(sql, data_dir):
 def assert_matches_statement(result, name, data_dir):
     """A DataFrame has the columns and rows of the library's statement `name`."""
     expected = run_sql(statement(name), data_dir)
-    assert sorted(result.columns) == sorted(expected.column_names)
-    assert_same_rows(_rows_of(result.toArrow()), _rows_of(expected.select(result.columns)))
+    assert result.columns == expected.column_names
+    assert_same_rows(_rows_of(result.toArrow()), _rows_of(expected))
 
 
 def assert_same_rows(actual, expected):

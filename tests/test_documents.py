@@ -61,7 +61,7 @@ CASES = {
     "null interval": (forecast({"list.2": None}), "bad_shape"),
     "number for interval": (forecast({"list.1": 3}), "bad_shape"),
     "null rain": (forecast({"list.2.rain": None, "list.0.dt": ABSENT}), "bad_shape"),
-    "interval without time": (forecast({"list.2.dt": ABSENT, "list.0.pop": ""}), "missing_required"),
+    "one without time": (forecast({"list.2.dt": ABSENT, "list.0.pop": ""}), "missing_required"),
     "no city": (forecast({"city": ABSENT}), "missing_required"),
     "one bad amount": (forecast({"list.1.rain.3h": "1"}), "bad_type"),
     "number for time text": (forecast({"list.1.dt_txt": 2025}), "bad_type"),
@@ -91,7 +91,8 @@ def test_rejected_files_keep_their_text_and_give_no_rows(parsed):
     rejected = {name: text for name, ((_, text), reason) in CASES.items() if reason}
     assert dict(tuples(rejected_files(parsed), "file_path", "content")) == rejected
     for endpoint in RAW_COLUMNS:
-        assert not {path for (path,) in tuples(raw_rows(parsed, endpoint), "file_path")} & {*rejected}
+        loaded = {row.file_path for row in raw_rows(parsed, endpoint).collect()}
+        assert loaded.isdisjoint(rejected)
 
 
 @pytest.mark.parametrize("endpoint", RAW_COLUMNS)
@@ -103,7 +104,8 @@ def test_rows_have_the_raw_columns(parsed, endpoint):
 def test_an_observation_is_taken_as_it_stands(parsed):
     row = raw_rows(parsed, "current").where("file_path = 'good'")
     shown = ("city_id", "lat", "dt_utc", "feels_like", "temp_max", "weather_id", "weather_desc")
-    assert tuples(row, *shown) == [(5_000_000_001, 48.12345, NOON, 20.0, 24.125, 500, "pluie légère")]
+    expected = (5_000_000_001, 48.12345, NOON, 20.0, 24.125, 500, "pluie légère")
+    assert tuples(row, *shown) == [expected]
 
 
 def test_a_forecast_gives_one_row_per_interval(parsed):

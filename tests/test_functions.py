@@ -84,7 +84,8 @@ def test_an_empty_list_is_shown_as_a_dash(apply):
 
 def test_storage_keys_name_endpoint_city_and_time(apply):
     written_at = times.instant(datetime(2026, 6, 4, 10, 30, 0, 999_999))
-    assert apply(lambda city: paths.storage_key(F.lit("current"), city, written_at), ["New Elm"]) == [
+    keys = apply(lambda city: paths.storage_key(F.lit("current"), city, written_at), ["New Elm"])
+    assert keys == [
         "raw/owm/current/city=new_elm/year=2026/month=06/day=04/hour=10/"
         "new_elm_20260604T103000Z.json"
     ]
@@ -105,7 +106,8 @@ def test_dates_come_only_from_padded_real_folders(apply):
 
 
 def test_heat_index(apply):
-    results = apply(lambda temp: weather.heat_index(temp, F.lit(22)), [38.5, -237.7, None], "double")
+    temps = [38.5, -237.7, None]
+    results = apply(lambda temp: weather.heat_index(temp, F.lit(22)), temps, "double")
     assert results == [39.42, None, None]
 
 

@@ -5,6 +5,7 @@ from unittest.mock import patch
 
 import pytest
 
+from skyledger import session
 from skyledger.models.graph import Models
 from skyledger.models.published import COMBINED, DAILY, PUBLISHED
 from skyledger.models.staging import stage_current, stage_forecast
@@ -40,8 +41,10 @@ def captured(spark):
     return CapturedLake(frame(spark, "lake_files", files))
 
 
-def test_a_dry_run_writes_nothing(run, lake_root, warehouse):
-    assert run(full_run("AB"), dry_run=True) == scheduled.RunResult(4, None)
+def test_dry_runs_write_nothing_not_even_scratch_files(run, captured, lake_root, warehouse):
+    with patch.object(session, "workspace", side_effect=AssertionError):
+        assert run(full_run("AB"), dry_run=True) == scheduled.RunResult(4, None)
+        assert tuples(load.preview_load(captured), "total_rows") == [(1,), (3,), (3,)]
     assert not lake_root.exists() and not warehouse.root.exists()
 
 
@@ -105,7 +108,7 @@ def test_a_layer_limits_the_build(warehouse, observe):
 
 
 def test_an_update_equals_a_full_build_but_rewrites_only_changed_days(warehouse, observe):
-    observe(reading("a", at(-48), temp=1.0), reading("b", at(-24), temp=2.0), reading("b", temp=3.0))
+    observe(reading("a", at(-48), temp=1.0), reading("b", at(-24), temp=2.0), reading("b"))
     build.update_models(warehouse, NOON)
     observe(reading("b", at(-25), NOON, temp=9.0))
     observe(reading("c", at(-26), NOON, temp=5.0))
@@ -139,7 +142,8 @@ def test_a_rebuild_refuses_a_warehouse_with_rows(captured, warehouse, observe):
 
 def test_a_repaired_date_is_not_loaded_again(lake, lake_root, warehouse, observe):
     observe(reading())
-    put_files(lake_root, [lake_file(), lake_file(time=at(-24)), lake_file("forecast", time=at(-24))])
+    unloaded = [lake_file(endpoint, time=at(-24)) for endpoint in ("current", "forecast")]
+    put_files(lake_root, [lake_file(), *unloaded])
     shown = ("repaired", "current_rows_added", "forecast_rows_added", "daily_rows_after")
     first = recovery.repair_unloaded_dates(lake, warehouse)
     assert tuples(first, *shown) == [(False, 0, 0, 1), (True, 1, 3, 1)]
@@ -157,7 +161,8 @@ def test_a_backfill_fills_only_empty_days_and_only_once(spark, warehouse, observ
 
 def test_only_a_later_fetch_replaces_a_row_and_a_repeated_merge_writes_nothing(spark, warehouse):
     def merge(*rows):
-        return tuples(maintenance.merge_newest(table, frame(spark, "current_weather", rows)), "action")
+        changes = maintenance.merge_newest(table, frame(spark, "current_weather", rows))
+        return tuples(changes, "action")
 
     table = maintenance.newest_table(warehouse, "current")
     merge(*[reading(name, fetched=at(1), temp=1.0) for name in "abc"])

@@ -51,7 +51,8 @@ def test_a_landed_document_is_the_whole_body_with_the_registry_name(land, lake_r
     ((path, content),) = files_below(lake_root).items()
     assert path == lake_path("current", 'New "Town"')
     assert "🌩" in content.decode() and "1.0]" in content.decode()
-    stamps = {"ingested_at": "2025-07-03T12:00:00.250000+00:00", "pipeline_city_query": 'New "Town"'}
+    fetched_at = "2025-07-03T12:00:00.250000+00:00"
+    stamps = {"ingested_at": fetched_at, "pipeline_city_query": 'New "Town"'}
     assert json.loads(content) == body | stamps
 
 
@@ -84,6 +85,12 @@ def test_no_name_leads_out_of_its_folder(land, lake, lake_root):
     assert tuples(lake.listing(), "file_path") == [(lake_path("current", name),)]
 
 
+def test_a_name_too_long_for_the_file_system_is_found_again(land, lake):
+    name = "Ünter-/Über 🌩 50% " * 20
+    land([response(name, after=0)], [city(name)])
+    assert tuples(lake.documents(NOON.date()), "file_path") == [(lake_path("current", name),)]
+
+
 def test_an_absent_root_has_no_files(lake):
     assert lake.documents().isEmpty()
 

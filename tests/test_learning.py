@@ -53,10 +53,12 @@ def split_forecasts(name, data_dir, truth):
 def test_corrected_temperatures_are_as_good_as_least_squares(spark, data_dir):
     past, later = split_forecasts("verified_temperatures", data_dir, "observed_temp")
     found = result(queries.forecast_bias_correction(spark, data_dir), *FORECAST_KEY)
-    np.testing.assert_array_equal(found[["forecast_temp", "observed_temp"]], later[["temp", "observed_temp"]])
+    truth = later.observed_temp
+    np.testing.assert_array_equal(found.forecast_temp, later.temp)
+    np.testing.assert_array_equal(found.observed_temp, truth)
     plain = least_squares(past, later, ["temp", "lead"], "observed_temp")
     assert found.corrected_temp.notna().all()
-    assert rmse(found.corrected_temp, later.observed_temp) <= 1.05 * rmse(plain, later.observed_temp)
+    assert rmse(found.corrected_temp, truth) <= 1.05 * rmse(plain, truth)
 
 
 def test_wet_probabilities_are_as_good_as_a_logistic_fit(spark, data_dir):
@@ -77,7 +79,8 @@ def test_daily_means_are_predicted_as_well_as_by_least_squares(spark, data_dir):
     sql = f"""
         WITH means AS (
             SELECT city_name, weather_date, avg(temp) AS mean
-            FROM (SELECT DISTINCT * FROM ({statement("observations")}) WHERE temp BETWEEN -20 AND 55)
+            FROM (SELECT DISTINCT * FROM ({statement("observations")}))
+            WHERE temp BETWEEN -20 AND 55
             GROUP BY ALL
         )
         SELECT *, lag(mean) OVER days AS one, lag(mean, 2) OVER days AS two
@@ -112,9 +115,10 @@ def test_later_observations_change_no_model(spark, messy_dir, verify, learn):
 def test_without_a_past_the_forecast_stands(spark):
     forecasts = frame(spark, "forecast_weather", [reading(time=at(3), fetched=at(0), temp=20.0)])
     observations = frame(spark, "current_weather", [reading(time=at(3), temp=18.0)])
-    corrected = predictions.correct_temperatures(verified_temperatures(forecasts, observations), at(0))
-    assert corrected.model is None
-    assert corrected.errors() == {"scored_rows": 1, "forecast_temp_rmse": 2, "corrected_temp_rmse": 2}
+    verified = verified_temperatures(forecasts, observations)
+    corrected = predictions.correct_temperatures(verified, at(0))
+    errors = {"scored_rows": 1, "forecast_temp_rmse": 2, "corrected_temp_rmse": 2}
+    assert corrected.model is None and corrected.errors() == errors
 
 
 def test_daily_cycles_equal_a_fit_per_city(spark, data_dir):

@@ -44,8 +44,9 @@ def test_the_daily_summary(models):
         reading(temp=20.25, temp_max=30.3, wind_speed=3.0, wind_gust=7.0, weather_main="Clear"),
         *[reading()] * 3,
     ]
-    shown = ("avg_temp_c", "temp_range_c", "avg_wind_gust_mps", "dominant_weather", "snapshot_count")
-    assert tuples(models(rows).city_weather_daily, *shown) == [(20.13, 12.2, 4.5, "Clear", 5)]
+    (day,) = models(rows).city_weather_daily.collect()
+    assert (day.avg_temp_c, day.temp_range_c, day.avg_wind_gust_mps) == (20.13, 12.2, 4.5)
+    assert (day.dominant_weather, day.snapshot_count) == ("Clear", 5)
 
 
 def test_a_city_that_moves_has_two_rows_that_day(models):
@@ -95,4 +96,5 @@ def test_stored_models_declare_the_columns_that_are_built(models):
 
 def test_the_daily_summary_is_the_same_for_any_partitioning(spark, messy_dir):
     staged = Models.of_dataset(spark, messy_dir, NOON).stg_current_weather
-    assert tuples(marts.daily_summary(staged)) == tuples(marts.daily_summary(staged.repartition(13)))
+    scattered = staged.repartition(13)
+    assert tuples(marts.daily_summary(staged)) == tuples(marts.daily_summary(scattered))

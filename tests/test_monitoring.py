@@ -4,8 +4,8 @@ from dataclasses import replace
 from datetime import timedelta
 
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from skyledger.models import marts
 from skyledger.models.published import DAILY
@@ -25,8 +25,8 @@ REGISTRY = [city("Alder"), city("New Birch", alias="Old Birch")]
 def layers(spark, lake, lake_root, warehouse):
     """A lake that is complete for one date, beside a warehouse that is still empty."""
     files = [
-        lake_file(endpoint, row["name"], content=document(endpoint, row["owm_query"] or row["name"]))
-        for row in REGISTRY
+        lake_file(endpoint, name, content=document(endpoint, reported_as))
+        for name, reported_as in [("Alder", "Alder"), ("New Birch", "Old Birch")]
         for endpoint in ("current", "forecast")
     ]
     put_files(lake_root, files)
@@ -124,7 +124,9 @@ def test_every_data_test_runs_and_only_one_kind_minds_a_null(spark):
 
 
 def test_the_range_test_takes_any_model_column_and_bounds(spark, messy_dir):
-    failures = queries.temperature_failures(spark, messy_dir, ["city_weather_daily"], "max_temp_c", 0, 38)
+    failures = queries.temperature_failures(
+        spark, messy_dir, ["city_weather_daily"], "max_temp_c", low=0, high=38
+    )
     found = tuples(failures, "max_temp_c", "side")
     assert found and all(side == ("low" if temp < 0 else "high") for temp, side in found)
     assert not any(0 <= temp <= 38 for temp, _ in found)

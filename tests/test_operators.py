@@ -33,6 +33,14 @@ def rows(spark, series):
     return spark.createDataFrame(series, "key string, time bigint, value bigint").checkpoint()
 
 
+@pytest.fixture
+def without_coalescing(spark):
+    """Keep the shuffle partitions apart, as they are on large data."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def in_order():
     return Window.partitionBy("key").orderBy("time")
 
@@ -57,8 +65,8 @@ def test_sums_are_carried_across_blocks(rows, length):
 
 @pytest.mark.parametrize("length", BLOCK_LENGTHS)
 def test_a_maximum_leaves_out_rows_of_the_same_time(rows, length):
-    tied = rows.select("key", F.floor(F.col("time") / 3).alias("time"), F.hash("time").alias("value"))
-    result = sequences.max_before(tied, ["key"], F.col("time"), blocks(length), F.col("value"), "max")
+    tied = rows.select("key", blocks(3).alias("time"), F.hash("time").alias("value"))
+    result = sequences.max_before(tied, ["key"], tied.time, blocks(length), tied.value, "max")
     earlier = in_order().rangeBetween(Window.unboundedPreceding, -1)
     assert tuples(result) == tuples(tied, "*", F.max("value").over(earlier))
 
@@ -88,7 +96,7 @@ def test_the_nearest_time_prefers_the_earlier_of_two(spark, series, tolerance):
 
 
 def test_ranks_share_ties_and_put_nulls_last(rows, without_broadcasts):
-    cities = rows.select(F.concat("key", "time").alias("name"), "value", (rows.time / 8).alias("temp"))
+    cities = rows.selectExpr("concat(key, time) AS name", "value", "time / 8 AS temp")
     result = ranking.with_descending_ranks(cities, {"by_value": "value", "by_temp": "temp"}, "name")
     whole = Window.partitionBy(F.lit(0))
     ranks = [F.rank().over(whole.orderBy(F.desc(column))) for column in ("value", "temp")]
@@ -96,26 +104,21 @@ def test_ranks_share_ties_and_put_nulls_last(rows, without_broadcasts):
     assert "SinglePartition" not in plan_of(result)
 
 
-def test_positions_follow_any_order_across_ranges(spark, rows):
+def test_positions_follow_any_order_across_ranges(rows, without_coalescing):
     pairs, order = rows.select("key", blocks(5).alias("day")), [F.desc("day"), F.asc("key")]
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        result = ranking.with_position(pairs, pairs.columns, order)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    result = pairs.join(ranking.positions(pairs, pairs.columns, order), pairs.columns)
     rank = F.rank().over(Window.partitionBy(F.lit(0)).orderBy(*order))
     assert tuples(result) == tuples(pairs, "*", rank)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_spreads_the_hot_key_and_changes_no_row(spark, rows, without_broadcasts, how):
+@pytest.mark.parametrize("spread_by", ["time", "key"])
+def test_a_salted_join_spreads_the_hot_key_and_changes_no_row(
+    spark, rows, without_broadcasts, without_coalescing, how, spread_by
+):
     lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("single", 3)], "key string, found int")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        result = skew.skew_join(rows, lookup, ["key"], ["time"], how)
-        loads = Counter(tuples(result, F.spark_partition_id()))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    result = skew.skew_join(rows.repartition(32, "time"), lookup, ["key"], [spread_by], how)
+    loads = Counter(tuples(result, F.spark_partition_id()))
     assert tuples(result) == tuples(rows.join(lookup, "key", how))
     assert "Broadcast" not in plan_of(result)
     assert max(loads.values()) < loads.total() / 2
@@ -135,7 +138,8 @@ def test_a_large_input_is_not_shuffled_to_be_spread(spark):
 
 
 def test_a_key_is_absent_unless_it_or_its_alias_is_found(spark):
-    expected = spark.createDataFrame([("a", "x"), ("b", "b"), ("c", None)], "key string, alias string")
+    names = [("a", "x"), ("b", "b"), ("c", None)]
+    expected = spark.createDataFrame(names, "key string, alias string")
     slots = spark.createDataFrame([(1,), (2,)], "day int")
     found = spark.createDataFrame([("a", 1), ("x", 2), ("b", 2), ("b", 3)], "key string, day int")
     missing = absences(expected, slots, found, "key", ["alias"])

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,7 +24,8 @@ def crowded_world():
 
     chain = [(-30.0, step * 0.45) for step in range(40)]
     places = around(48, 11, 0.5, 120) + around(0, 180, 0.4, 20) + around(89.8, 0, 0.3, 10)
-    return {f"city {number}": place for number, place in enumerate(places + chain + [(5.0, 5.0)] * 60)}
+    one_spot = [(5.0, 5.0)] * 60
+    return {f"city {number}": place for number, place in enumerate(places + chain + one_spot)}
 
 
 WORLD = crowded_world()
@@ -47,11 +48,10 @@ def near(spark):
 
 
 def test_linked_groups_hold_each_neighbour_exactly_once(near):
-    members = near.cities.select(F.col("city_name").alias("other"), F.explode("groups").alias("group"))
-    pairs = Counter(tuples(near.links.join(members, "group"), "city_name", "other"))
-    assert pairs == Counter(
-        (one, other) for one in WORLD for other in WORLD if distance_km(WORLD[one], WORLD[other]) <= 50
-    )
+    members = near.cities.selectExpr("city_name AS other", "explode(groups) AS group")
+    pairs = tuples(near.links.join(members, "group"), "city_name", "other")
+    close = [pair for pair in product(WORLD, WORLD) if distance_km(*map(WORLD.get, pair)) <= 50]
+    assert pairs == sorted(close)
 
 
 def test_a_crowd_needs_few_links_and_one_circle(spark):
@@ -72,13 +72,14 @@ def test_a_crowd_needs_few_links_and_one_circle(spark):
 )
 def test_crowded_results_equal_those_from_all_pairs(spark, near, tmp_path, job, name):
     rng = random.Random(6)
-    rows = [
-        reading(city, at(-24 * day), lat=lat, lon=lon, temp=temp)
-        for city, (lat, lon) in WORLD.items()
-        for day, temp in enumerate([36.0, rng.choice([None, 20.0, 35.0, rng.randint(0, 4000) / 100])])
-    ]
+    rows = []
+    for city, (lat, lon) in WORLD.items():
+        varied = rng.choice([None, 20.0, 35.0, rng.randint(0, 4000) / 100])
+        rows.append(reading(city, at(0), lat=lat, lon=lon, temp=36.0))
+        rows.append(reading(city, at(-24), lat=lat, lon=lon, temp=varied))
     data_dir = write_dataset(tmp_path, current_weather=rows)
-    assert_matches_statement(job(read_table(spark, data_dir, "current_weather"), near), name, data_dir)
+    observations = read_table(spark, data_dir, "current_weather")
+    assert_matches_statement(job(observations, near), name, data_dir)
 
 
 def test_components_follow_long_chains_through_many_tiles(spark):

@@ -43,7 +43,8 @@ def by_country_day(rows, column):
 
 def test_the_estimated_dominant_weather_is_within_one_percent(observations, rows):
     groups = by_country_day(rows, "weather_main")
-    for country, day, size, category, estimate in countries.sketched_dominant_weather(observations).collect():
+    result = countries.sketched_dominant_weather(observations)
+    for country, day, size, category, estimate in result.collect():
         counts = Counter(groups.pop((country, day)))
         assert size == counts.total() and category in counts
         assert max(counts.values()) - counts[category] <= size / 100

@@ -1,5 +1,6 @@
 """Streams take every row once, whatever the order of deliveries and wherever they are stopped."""
 
+import uuid
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -23,7 +24,7 @@ def deliver(spark, tmp_path):
         inbox = tmp_path / table
         inbox.mkdir(exist_ok=True)
         if rows:
-            pq.write_table(arrow_table(table, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+            pq.write_table(arrow_table(table, rows), inbox / f"{uuid.uuid4()}.parquet")
         return spark.readStream.schema(ddl(TABLES[table])).parquet(str(inbox))
 
     return put
@@ -59,7 +60,8 @@ def test_models_follow_each_delivery_and_a_late_file_updates_its_own_date(delive
     def send(hours, temp):
         file = lake_file(time=at(hours), content=document(time=at(hours), temp=temp))
         loading.ingest_files(deliver("lake_files", file), warehouse, as_of=NOON)
-        return tuples(DAILY.read(warehouse), "avg_temp_c"), tuples(COMPARISON.read(warehouse), "temp_c")
+        daily, comparison = DAILY.read(warehouse), COMPARISON.read(warehouse)
+        return tuples(daily, "avg_temp_c"), tuples(comparison, "temp_c")
 
     assert send(0, 20) == ([(20.0,)], [(20.0,)])
     assert send(-48, 10) == ([(10.0,), (20.0,)], [(20.0,)])
