@@ -20,12 +20,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": "misfit",
 }
 
-# The kinds of variant value that each column type takes.
-_ACCEPTED_KINDS = {
-    "double": ("BIGINT", "DECIMAL", "DOUBLE"),
-    "bigint": ("BIGINT",),
-    "string": ("STRING",),
-}
+# How Spark names the kinds of variant value that each column type takes.
+_EXACT_KINDS = {"bigint": "BIGINT", "string": "STRING"}
+_ANY_NUMBER = "^(BIGINT|DECIMAL|DOUBLE)"
 
 
 @dataclass(frozen=True, eq=False)
@@ -86,8 +83,10 @@ class JsonValue:
         """The value if its JSON kind suits the column type, else null."""
         if column_type == "timestamp":
             return parse_iso(self.strictly("string"))
-        kind = F.substring_index(F.schema_of_variant(self._value()), "(", 1)
-        return F.when(kind.isin(*_ACCEPTED_KINDS[column_type]), self._cast(column_type))
+        kind = F.schema_of_variant(self._value())
+        if column_type == "double":
+            return F.when(kind.rlike(_ANY_NUMBER), self._cast(column_type))
+        return F.when(kind == _EXACT_KINDS[column_type], self._cast(column_type))
 
     def is_present(self) -> Column:
         """Whether the key is there, even with a null value."""

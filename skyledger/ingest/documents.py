@@ -233,7 +233,7 @@ def _parsing_steps() -> tuple[dict[str, Column], ...]:
 def _text_fault(parsed: ParsedJson, endpoint: str) -> Column:
     """A fault of syntax or shape. A text that fits its schema and has no null isn't read again."""
     content, misfits = F.col("content"), ~parsed.fits()
-    is_misshapen = (misfits | content.contains("null")) & ~has_shape(content, _SHAPES[endpoint])
+    is_misshapen = (misfits | content.rlike("null")) & ~has_shape(content, _SHAPES[endpoint])
     return F.when(misfits & ~is_object(content), _BAD_JSON).when(is_misshapen, _BAD_SHAPE)
 
 

@@ -58,7 +58,7 @@ def stamped_document() -> Column:
     )
     members = F.parse_json(body).cast("map<string, variant>")
     without_stamps = F.to_json(F.map_filter(members, lambda key, _: ~key.isin(*STAMPS)))
-    has_stamps = body.contains('"ingested_at"') | body.contains('"pipeline_city_query"')
+    has_stamps = body.rlike('"ingested_at"') | body.rlike('"pipeline_city_query"')
     text = F.when(has_stamps, without_stamps).otherwise(body)
     opening = F.regexp_replace(F.to_json(stamps), r"\}\z", ",")
     return F.concat(opening, F.substr(text, F.instr(text, "{") + 1))

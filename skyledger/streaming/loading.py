@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.paths import MAIN_ROOT
 from skyledger.ingest.discovery import documents_among
+from skyledger.operators.latest import first_per_key
 from skyledger.operators.skew import spread
 from skyledger.plans.build import update_models
 from skyledger.plans.load import load_documents
@@ -49,6 +50,7 @@ def deduplicate(observations: DataFrame, warehouse: Warehouse) -> None:
 
     def store(batch: DataFrame, load_id: str) -> None:
         seen = table.read_days(table.partitions_of(batch))
-        table.append(batch.distinct().join(seen, list(FETCH_KEY), "left_anti"), load_id)
+        fetches = first_per_key(batch, FETCH_KEY, [RAW_DATE])
+        table.append(fetches.join(seen, list(FETCH_KEY), "left_anti"), load_id)
 
     drain(with_raw_date(observations), warehouse, table.name, store)
