@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from functools import cached_property
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +24,7 @@ from skyledger.operators.calendar import DateRange
 from skyledger.plans import build, extract, load, maintenance, recovery, scheduled
 from skyledger.session import build_session, materialize
 from skyledger.sources.lake import FolderLake
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.warehouse import Namespaces, Warehouse
 from skyledger.streaming.loading import ingest_files
 
 log = logging.getLogger(__name__)
@@ -39,9 +40,19 @@ _JOB_FAILURES = (
     FileExistsError,
 )
 
+
+def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    package, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"skyledger.{package}.queries"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"there is no query {name}") from None
+
+
 _OPTIONS = {
     "warehouse": {"required": True, "help": "root folder of the tables"},
     "history": {"help": "dataset whose raw tables hold the rows from before the first load"},
+    "namespaces": {"nargs": 3, "default": (), "help": "names of raw, staging and mart namespace"},
     "as-of": {"type": datetime.fromisoformat, "help": "the clock, in UTC; by default now"},
     "lake": {"required": True, "help": "data root of the JSON lake, a path or URI"},
     "bucket": {"help": "URI of a bucket that mirrors the lake"},
@@ -58,6 +69,9 @@ _OPTIONS = {
     "dry-run": {"action": "store_true", "help": "show what would happen and write nothing"},
     "json": {"action": "store_true", "help": "also write the lists of cities as JSON"},
     "models": {"action": "store_true", "help": "update the models after each batch"},
+    "name": {"required": True, "type": _find_query, "help": "such as models.city_weather_daily"},
+    "dataset": {"required": True, "help": "folder of the Parquet tables"},
+    "output": {"help": "new folder for the result as Parquet; without it, the first rows show"},
 }
 
 
@@ -67,8 +81,17 @@ class Call:
     def __init__(self, spark: SparkSession, args: argparse.Namespace) -> None:
         self.spark = spark
         self.args = args
-        self.as_of = args.as_of or datetime.now(UTC)
-        self.warehouse = Warehouse(spark, args.warehouse, history=args.history)
+
+    @cached_property
+    def as_of(self) -> datetime:
+        """The clock, which is read once."""
+        return self.args.as_of or datetime.now(UTC)
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        """The stored tables."""
+        namespaces = Namespaces(*self.args.namespaces)
+        return Warehouse(self.spark, self.args.warehouse, namespaces, self.args.history)
 
     @cached_property
     def lake(self) -> FolderLake:
@@ -199,20 +222,33 @@ def compact_command(call: Call) -> None:
     log.info("Packed into %s", maintenance.compact_lake(call.lake, call.warehouse).location.uri)
 
 
-# Each command with the options that it takes besides `warehouse`, `history` and `as-of`.
+def query_command(call: Call) -> None:
+    """Run one of the queries on a dataset."""
+    result = call.args.name(call.spark, call.args.dataset)
+    if call.args.output:
+        result.write.parquet(call.args.output)
+    else:
+        result.show(SHOWN_ROWS, SHOWN_CHARACTERS)
+
+
+_TABLES = ("warehouse", "namespaces", "history", "as-of")
+_RESPONSES = (*_TABLES, "lake", "registry", "responses")
+
+# Each command with the options that it takes.
 COMMANDS: dict[str, tuple[Callable[[Call], bool | None], tuple[str, ...]]] = {
-    "run": (run_command, ("lake", "registry", "responses", "run-time", "dry-run")),
-    "extract": (extract_command, ("lake", "registry", "responses", "only-run", "city", "dry-run")),
-    "load": (load_command, ("lake", "date", "dry-run")),
-    "stream": (stream_command, ("lake", "models")),
-    "build": (build_command, ("layer",)),
-    "test": (quality_command, ()),
-    "health": (health_command, ("lake", "registry", "date", "days", "stage")),
-    "status": (status_command, ("lake", "bucket", "registry", "days", "json")),
-    "backfill": (backfill_command, ("archive",)),
-    "repair": (repair_command, ("lake",)),
-    "rebuild": (rebuild_command, ("lake",)),
-    "compact": (compact_command, ("lake",)),
+    "run": (run_command, (*_RESPONSES, "run-time", "dry-run")),
+    "extract": (extract_command, (*_RESPONSES, "only-run", "city", "dry-run")),
+    "load": (load_command, (*_TABLES, "lake", "date", "dry-run")),
+    "stream": (stream_command, (*_TABLES, "lake", "models")),
+    "build": (build_command, (*_TABLES, "layer")),
+    "test": (quality_command, _TABLES),
+    "health": (health_command, (*_TABLES, "lake", "registry", "date", "days", "stage")),
+    "status": (status_command, (*_TABLES, "lake", "bucket", "registry", "days", "json")),
+    "backfill": (backfill_command, (*_TABLES, "archive")),
+    "repair": (repair_command, (*_TABLES, "lake")),
+    "rebuild": (rebuild_command, (*_TABLES, "lake")),
+    "compact": (compact_command, (*_TABLES, "lake")),
+    "query": (query_command, ("name", "dataset", "output")),
 }
 
 
@@ -223,7 +259,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     for name, (job, options) in COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        for option in ("warehouse", *options, "history", "as-of"):
+        for option in options:
             command.add_argument(f"--{option}", **_OPTIONS[option])
     args = parser.parse_args(argv)
 

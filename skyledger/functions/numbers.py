@@ -12,10 +12,11 @@ def rounded_sql(value: str, places: int) -> str:
     """SQL that rounds a double as its decimal text reads, so that 1.005 gives 1.01.
 
     Spark's `round` builds a BigDecimal for every value. Nearly all readings have no digits to
-    lose, and a plain floating-point test lets them pass untouched.
+    lose, and a plain floating-point test lets them pass. Adding zero turns -0.0 into 0.0.
     """
     scale = 10**places
-    return f"if(rint({value} * {scale}) / {scale} = {value}, {value}, round({value}, {places}))"
+    is_short = f"rint({value} * {scale}) / {scale} = {value}"
+    return f"if({is_short}, {value} + 0D, round({value}, {places}))"
 
 
 def whole(value: Column) -> Column:

@@ -2,10 +2,13 @@
 
 Left to itself, `from_json` ignores whatever follows a document, can't tell an absent key from a
 null one, and turns any value into text where text is declared. The ingest rules turn on just these
-differences. Members that are declared as `variant` keep them.
+differences, and Spark's variant type keeps them.
+
+Variants are only asked what kind a value is. Spark decodes their text in the JVM's default
+character set, so on a machine without a UTF-8 locale every accent would be lost.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import Self
 
@@ -21,25 +24,24 @@ _STRICT = {
 }
 
 # How Spark names the kinds of variant value that each column type takes.
-_EXACT_KINDS = {"bigint": "BIGINT", "string": "STRING"}
-_ANY_NUMBER = "^(BIGINT|DECIMAL|DOUBLE)"
+_KINDS = {"double": "^(BIGINT|DECIMAL|DOUBLE)", "bigint": "^BIGINT", "string": "^STRING"}
+
+_NOT_PLAINLY_TEXT = r"(?m)^([\[{]|true$|false$|[-+.\deE]+$)"
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, computing the value only once however often it is looked at."""
+    return F.transform(F.array(value), use)[0]
 
 
 @dataclass(frozen=True, eq=False)
 class ParsedJson:
-    """A text that has been read under a declared schema."""
+    """The result of `parse`: a text that has been read under a declared schema."""
 
     column: Column
 
-    @classmethod
-    def of(cls, text: Column, schema: str) -> Self:
-        """Read the text as the first of two list entries, so that nothing may trail it."""
-        enclosed = F.concat(F.lit('{"entries":['), text, F.lit(",null]}"))
-        enclosure = f"entries array<struct<{schema}>>, misfit string"
-        return cls(F.from_json(enclosed, enclosure, _STRICT))
-
     def document(self) -> Column:
-        """The declared members as a struct. One of the wrong kind is null."""
+        """The declared members as a struct."""
         return F.get(self.column["entries"], 0)
 
     def fits(self) -> Column:
@@ -47,24 +49,37 @@ class ParsedJson:
         is_alone = F.array_size(self.column["entries"]).eqNullSafe(2)
         return self.column["misfit"].isNull() & is_alone & self.document().isNotNull()
 
-    def ask(self, question: Callable[[Self], Column]) -> Column:
-        """The answer to `question`, parsing once however often it looks at the result."""
-        return F.transform(F.array(self.column), lambda parsed: question(type(self)(parsed)))[0]
+
+def parse(text: Column, schema: str) -> Column:
+    """Read a text for `ParsedJson`: as the first of two list entries, so that nothing may trail."""
+    enclosed = F.concat(F.lit('{"entries":['), text, F.lit(",null]}"))
+    return F.from_json(enclosed, f"entries array<struct<{schema}>>, misfit string", _STRICT)
 
 
 def is_object(text: Column) -> Column:
     """Whether a text is one JSON object and nothing more."""
-    return ParsedJson.of(text, "").ask(ParsedJson.fits)
+    return once(parse(text, ""), lambda parsed: ParsedJson(parsed).fits())
 
 
-def has_shape(text: Column, shape: str) -> Column:
-    """Whether each object and list that `shape` declares is absent or of that kind, and not null.
+def were_strings(texts: Iterable[Column]) -> Column:
+    """Whether parsed texts are plainly JSON strings: none reads like another kind of value."""
+    return ~F.concat_ws("\n", *texts).rlike(_NOT_PLAINLY_TEXT)
 
-    The parser takes null for any kind, so it is shown `true` in its place. That keeps a text
-    valid even where the letters stand inside a string or follow a backslash.
-    """
-    without_nulls = F.replace(text, F.lit("null"), F.lit("true"))
-    return ParsedJson.of(without_nulls, shape).ask(ParsedJson.fits)
+
+def without_members(text: Column, keys: Iterable[str]) -> Column:
+    """The text of a JSON object without the given top-level keys."""
+
+    def quoted(value: Column) -> Column:
+        return F.regexp_replace(F.to_json(F.array(value)), r"^\[|\]\z", "")
+
+    def written(entry: Column, kind: Column) -> Column:
+        key, value = entry["key"], F.coalesce(entry["value"], F.lit("null"))
+        value = F.when(F.schema_of_variant(kind) == "STRING", quoted(value)).otherwise(value)
+        return F.when(~key.isin(*keys), F.concat(quoted(key), F.lit(":"), value))
+
+    entries = F.map_entries(F.from_json(text, "map<string, string>"))
+    kinds = F.map_values(F.from_json(text, "map<string, variant>"))
+    return F.concat(F.lit("{"), F.concat_ws(",", F.zip_with(entries, kinds, written)), F.lit("}"))
 
 
 @dataclass(frozen=True, eq=False)
@@ -75,18 +90,19 @@ class JsonValue:
     path: str = "$"
 
     def __getitem__(self, step: str | int) -> Self:
-        """A list entry by index, or a member by key."""
+        """A list entry by index, or a member by key or by a path such as `weather[0].id`."""
         suffix = f"[{step}]" if isinstance(step, int) else f".{step}"
         return type(self)(self.variant, self.path + suffix)
 
-    def strictly(self, column_type: str) -> Column:
-        """The value if its JSON kind suits the column type, else null."""
+    def suits(self, column_type: str) -> Column:
+        """Whether the value is of the JSON kind that a column of this type takes."""
         if column_type == "timestamp":
-            return parse_iso(self.strictly("string"))
-        kind = F.schema_of_variant(self._value())
-        if column_type == "double":
-            return F.when(kind.rlike(_ANY_NUMBER), self._cast(column_type))
-        return F.when(kind == _EXACT_KINDS[column_type], self._cast(column_type))
+            return self.suits("string") & parse_iso(self._cast("string")).isNotNull()
+        return F.schema_of_variant(self._value()).rlike(_KINDS[column_type])
+
+    def number(self) -> Column:
+        """The value if it is a JSON number, else null."""
+        return F.when(self.suits("double"), self._cast("double"))
 
     def is_present(self) -> Column:
         """Whether the key is there, even with a null value."""
@@ -100,9 +116,9 @@ class JsonValue:
         """Whether the value is a JSON object."""
         return self._cast("struct<>").isNotNull()
 
-    def length(self) -> Column:
-        """The length of a list, or null for anything else."""
-        return F.array_size(self._cast("array<struct<>>"))
+    def entries(self) -> Column:
+        """The entries of a list, or null for anything else."""
+        return self._cast("array<variant>")
 
     def _value(self) -> Column:
         return self.variant if self.path == "$" else self._cast("variant")

@@ -1,168 +1,45 @@
 """Turning lake documents into raw rows, or into the reason why they can't be loaded.
 
-A document is checked and flattened within its own row, so nothing is shuffled, and one bad
-forecast interval rejects its file before any of the other intervals leave it.
+A document is checked within its own row, so nothing is shuffled, and one bad forecast interval
+rejects its file before any of the other intervals leave it. Nearly all documents plainly fit
+their schema; only the rest are read a second time, member by member.
 """
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
-from functools import cache, reduce
-from operator import getitem, or_
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.strict_json import JsonValue, ParsedJson, has_shape, is_object
-from skyledger.operators.frames import evaluate_once
-from skyledger.schemas import CURRENT, CURRENT_WEATHER, FORECAST, FORECAST_WEATHER, RAW_COLUMNS
-
-# Why a file is set aside. Where several apply, the first is given.
-REASONS = ("bad_json", "bad_shape", "missing_required", "bad_type")
-_BAD_JSON, _BAD_SHAPE, _MISSING_REQUIRED, _BAD_TYPE = range(len(REASONS))
-
-REQUIRED_COLUMNS = ("city_name", "dt", "ingested_at")
-
-# The epoch seconds of the years 1900 to 9999. Spark refuses to store a time before them.
-_DT_LIMITS = (-2_208_988_800, 253_402_300_799)
-
-_TYPES = CURRENT_WEATHER | FORECAST_WEATHER
-
-# The members that are read. The parser enforces the type of a number, but not that of a text, so
-# texts are variants. So are `dt`, where absent differs from mistyped, and `weather`, of which only
-# the first entry matters.
-_COORD = "coord struct<lat double, lon double>"
-_STAMPS = "ingested_at variant, pipeline_city_query variant"
-_READINGS = """
-    dt variant,
-    weather variant,
-    main struct<
-        temp double, feels_like double, temp_min double, temp_max double,
-        pressure bigint, humidity bigint
-    >,
-    wind struct<speed double, deg bigint, gust double>,
-    clouds struct<`all` bigint>
-"""
-SCHEMAS = {
-    CURRENT: f"""
-        name variant, id bigint, {_COORD}, {_READINGS}, visibility bigint,
-        sys struct<country variant, sunrise bigint, sunset bigint>,
-        {_STAMPS}
-    """,
-    FORECAST: f"""
-        city struct<name variant, id bigint, country variant, {_COORD}>,
-        list array<struct<
-            {_READINGS}, dt_txt variant,
-            pop double, rain struct<`3h` double>, snow struct<`3h` double>
-        >>,
-        {_STAMPS}
-    """,
-}
-
-# The objects and lists among them, which may be absent but not null.
-_READING_OBJECTS = "main struct<>, wind struct<>, clouds struct<>"
-_SHAPES = {
-    CURRENT: f"coord struct<>, sys struct<>, {_READING_OBJECTS}",
-    FORECAST: f"""
-        city struct<coord struct<>>,
-        list array<struct<{_READING_OBJECTS}, rain struct<>, snow struct<>>>
-    """,
-}
-
-
-@dataclass(frozen=True)
-class Layout:
-    """Where raw columns lie in a parsed object: among its typed `numbers`, or in its `variants`."""
-
-    numbers: Mapping[str, str]
-    variants: Mapping[str, str]
-
-    def values(self, source: Column) -> Column:
-        """The columns as a struct. Absent and mistyped members give nulls."""
-        numbers = [_member(source, path).alias(name) for name, path in self.numbers.items()]
-        others = [
-            _variant(source, path).strictly(_TYPES[name]).alias(name)
-            for name, path in self.variants.items()
-        ]
-        return F.struct(*numbers, *others)
-
-    def fault(self, source: Column, values: Column) -> Column:
-        """The index in `REASONS` of the first fault among the variants, or null."""
-        members = {name: _variant(source, path) for name, path in self.variants.items()}
-        unfilled = [
-            values[name].isNull() & ~members[name].is_filled()
-            for name in REQUIRED_COLUMNS
-            if name in members
-        ]
-        mistyped = [values[name].isNull() & member.is_filled() for name, member in members.items()]
-        return F.when(_any(unfilled), _MISSING_REQUIRED).when(_any(mistyped), _BAD_TYPE)
-
-
-_STAMP_VARIANTS = {"ingested_at": "ingested_at", "pipeline_city_query": "pipeline_city_query"}
-
-# What an observation and a forecast interval have in common.
-_READING_NUMBERS = {
-    "temp": "main.temp",
-    "feels_like": "main.feels_like",
-    "temp_min": "main.temp_min",
-    "temp_max": "main.temp_max",
-    "pressure": "main.pressure",
-    "humidity": "main.humidity",
-    "wind_speed": "wind.speed",
-    "wind_deg": "wind.deg",
-    "wind_gust": "wind.gust",
-    "cloudiness": "clouds.all",
-}
-_READING_VARIANTS = {
-    "dt": "dt",
-    "weather_main": "weather[0].main",
-    "weather_desc": "weather[0].description",
-}
-
-OBSERVATION = Layout(
-    numbers={
-        "city_id": "id",
-        "lat": "coord.lat",
-        "lon": "coord.lon",
-        **_READING_NUMBERS,
-        "visibility": "visibility",
-        "sunrise": "sys.sunrise",
-        "sunset": "sys.sunset",
-    },
-    variants={
-        "city_name": "name",
-        "country": "sys.country",
-        **_READING_VARIANTS,
-        "weather_id": "weather[0].id",
-        "weather_icon": "weather[0].icon",
-        **_STAMP_VARIANTS,
-    },
-)
-
-FORECAST_HEAD = Layout(
-    numbers={"city_id": "city.id", "lat": "city.coord.lat", "lon": "city.coord.lon"},
-    variants={"city_name": "city.name", "country": "city.country", **_STAMP_VARIANTS},
-)
-
-FORECAST_INTERVAL = Layout(
-    numbers={**_READING_NUMBERS, "pop": "pop", "rain_3h": "rain.3h", "snow_3h": "snow.3h"},
-    variants={**_READING_VARIANTS, "dt_txt": "dt_txt"},
+from skyledger.functions.strict_json import JsonValue, ParsedJson, is_object, once, parse
+from skyledger.ingest.layouts import (
+    BAD_JSON,
+    BAD_SHAPE,
+    CONDITION,
+    FORECAST_HEAD,
+    FORECAST_INTERVAL,
+    OBSERVATION,
+    REASONS,
+    SCHEMAS,
 )
+from skyledger.operators.frames import evaluate_once
+from skyledger.schemas import CURRENT, ENDPOINTS, FORECAST, RAW_COLUMNS
 
 
 def parse_documents(files: DataFrame) -> DataFrame:
-    """Check and flatten files given as `file_path`, `endpoint` and `content`.
+    """Check files given as `file_path`, `endpoint` and `content`.
 
-    There is still one row per file. `reason` is null for a loadable one, whose rows `raw_rows`
-    takes out. Only rejected files keep their `content`.
+    There is still one row per file. A loadable one has a null `reason`, and its parsed document in
+    the column that is named after its endpoint. Only rejected files keep their `content`.
     """
-    parse, flatten, judge = _parsing_steps()
-    rows = evaluate_once(evaluate_once(evaluate_once(files, **parse), **flatten), **judge)
+    endpoint, content = F.col("endpoint"), F.col("content")
+    typed = {name: F.when(endpoint == name, parse(content, SCHEMAS[name])) for name in ENDPOINTS}
+    judged = evaluate_once(evaluate_once(files, **typed), reason=_reason())
     loadable = F.col("reason").isNull()
-    return rows.select(
+    return judged.select(
         *files.drop("content").columns,
         "reason",
-        F.when(~loadable, F.col("content")).alias("content"),
-        *[F.when(loadable, F.col(name)).alias(name) for name in flatten],
+        F.when(~loadable, content).alias("content"),
+        *[F.when(loadable & (endpoint == name), _document(name)).alias(name) for name in ENDPOINTS],
     )
 
 
@@ -174,86 +51,89 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
 
 def raw_rows(parsed: DataFrame, endpoint: str) -> DataFrame:
     """An endpoint's raw rows, each with its `file_path` and its `place` in that file."""
-    loadable = parsed.where((F.col("endpoint") == endpoint) & F.col("reason").isNull())
+    files = parsed.where((F.col("endpoint") == endpoint) & F.col("reason").isNull())
     if endpoint == CURRENT:
-        rows = loadable.select("file_path", F.lit(0).alias("place"), "observation.*")
+        rows = files.withColumns({"place": F.lit(0), **OBSERVATION.columns(F.col(CURRENT))})
     else:
-        rows = loadable.select(
-            "file_path", "head", F.posexplode("intervals").alias("place", "interval")
-        ).select("file_path", "place", "head.*", "interval.*")
+        rows = (
+            files.withColumns(FORECAST_HEAD.columns(F.col(FORECAST)))
+            .select("*", F.posexplode(F.col(FORECAST)["list"]).alias("place", "interval"))
+            .withColumns(FORECAST_INTERVAL.columns(F.col("interval")))
+        )
     timed = rows.withColumn("dt_utc", F.timestamp_seconds("dt"))
     return timed.selectExpr(*RAW_COLUMNS[endpoint], "file_path", "place")
 
 
+def leading_rows(parsed: DataFrame, count: int) -> DataFrame:
+    """Each file beside its first `count` rows: their `place`, and the columns of both endpoints."""
+    observed = OBSERVATION.columns(F.col(CURRENT))
+    forecast = FORECAST_HEAD.columns(F.col(FORECAST)) | FORECAST_INTERVAL.columns(F.col("interval"))
+    shared = [name for name in observed if name in forecast]
+    intervals = F.slice(F.col(FORECAST)["list"], 1, count)
+    return (
+        parsed.where(F.size(row_times()) > 0)
+        .select("*", F.posexplode_outer(intervals).alias("place", "interval"))
+        .fillna({"place": 0})
+        .withColumns({name: F.coalesce(observed[name], forecast[name]) for name in shared})
+    )
+
+
 def row_times() -> Column:
     """The `dt` of every row that a file of `parse_documents` gives; none for a rejected one."""
-    return F.coalesce(F.col("intervals.dt"), F.array_compact(F.array("observation.dt")))
+    return F.coalesce(F.col(FORECAST)["list"]["dt"], F.array_compact(F.array(F.col(CURRENT)["dt"])))
 
 
 @cache
-def _parsing_steps() -> tuple[dict[str, Column], ...]:
-    """The columns that parse, flatten and judge a file. Streams need them for every batch."""
-    parsed = {endpoint: ParsedJson(F.col(f"_{endpoint}")) for endpoint in SCHEMAS}
-    current, forecast = parsed[CURRENT].document(), parsed[FORECAST].document()
-    parse = {
-        f"_{endpoint}": F.when(
-            F.col("endpoint") == endpoint, ParsedJson.of(F.col("content"), schema).column
-        )
-        for endpoint, schema in SCHEMAS.items()
-    }
-    flatten = {
-        "observation": F.when(current.isNotNull(), OBSERVATION.values(current)),
-        "head": F.when(forecast.isNotNull(), FORECAST_HEAD.values(forecast)),
-        "intervals": F.transform(forecast["list"], FORECAST_INTERVAL.values),
-    }
-
-    current_fault = F.least(
-        _reading_fault(OBSERVATION, current, F.col("observation")),
-        F.when(~parsed[CURRENT].fits(), _BAD_TYPE),
+def _reason() -> Column:
+    """Why a file can't be loaded. The expression is large, and streams need it for every batch."""
+    content, is_current = F.col("content"), F.col("endpoint") == CURRENT
+    current, forecast = ParsedJson(F.col(CURRENT)), ParsedJson(F.col(FORECAST))
+    is_usual = F.when(is_current, current.fits() & OBSERVATION.is_usual(current.document()))
+    is_usual = is_usual.otherwise(
+        forecast.fits()
+        & FORECAST_HEAD.is_usual(forecast.document())
+        & F.forall(forecast.document()["list"], FORECAST_INTERVAL.is_usual)
     )
-    interval_faults = F.zip_with(
-        forecast["list"],
-        "intervals",
-        lambda entry, values: _reading_fault(FORECAST_INTERVAL, entry, values),
-    )
-    forecast_fault = F.least(
-        FORECAST_HEAD.fault(forecast, F.col("head")),
-        F.array_min(interval_faults),
-        F.when(~parsed[FORECAST].fits(), _BAD_TYPE),
-    )
-    # A forecast without intervals has no rows that could be at fault.
-    row_faults = {CURRENT: current_fault, FORECAST: F.when(F.size("intervals") > 0, forecast_fault)}
-    faults = [
-        F.when(F.col("endpoint") == name, F.coalesce(_text_fault(parsed[name], name), row_fault))
-        for name, row_fault in row_faults.items()
-    ]
-    return parse, flatten, {"reason": F.get(F.lit(list(REASONS)), F.coalesce(*faults))}
 
+    def first_fault(variant: Column) -> Column:
+        document = JsonValue(variant)
+        return F.when(is_current, OBSERVATION.fault(document)).otherwise(_forecast_fault(document))
 
-def _text_fault(parsed: ParsedJson, endpoint: str) -> Column:
-    """A fault of syntax or shape. A text that fits its schema and has no null isn't read again."""
-    content, misfits = F.col("content"), ~parsed.fits()
-    is_misshapen = (misfits | content.rlike("null")) & ~has_shape(content, _SHAPES[endpoint])
-    return F.when(misfits & ~is_object(content), _BAD_JSON).when(is_misshapen, _BAD_SHAPE)
+    # The parser takes a null object for an absent one, so any null calls for the closer look.
+    fault = (
+        F.when(is_usual & ~content.rlike("null"), None)
+        .when(~is_object(content), BAD_JSON)
+        .otherwise(once(F.try_parse_json(content), first_fault))
+    )
+    return F.get(F.lit(list(REASONS)), fault)
 
 
-def _reading_fault(layout: Layout, source: Column, values: Column) -> Column:
-    weather = JsonValue(source["weather"])
-    return F.coalesce(
-        F.when(weather.is_present() & ~weather[0].is_object(), _BAD_SHAPE),
-        layout.fault(source, values),
-        F.when(~values["dt"].between(*_DT_LIMITS), _BAD_TYPE),
+def _forecast_fault(document: JsonValue) -> Column:
+    intervals = document["list"]
+    faults = F.transform(intervals.entries(), lambda one: FORECAST_INTERVAL.fault(JsonValue(one)))
+    return F.least(
+        FORECAST_HEAD.fault(document, gives_rows=intervals[0].is_present()),
+        F.when(intervals.is_present() & intervals.entries().isNull(), BAD_SHAPE),
+        F.array_min(faults),
     )
 
 
-def _member(source: Column, path: str) -> Column:
-    return reduce(getitem, path.split("."), source)
+def _document(endpoint: str) -> Column:
+    """A loadable document under its schema.
 
+    Only the first entry of `weather` matters, but an odd later one upsets the parser. Such a
+    document is read again with those entries left as text.
+    """
 
-def _variant(source: Column, path: str) -> JsonValue:
-    member, bracket, inside = path.partition("[")
-    return JsonValue(_member(source, member), f"${bracket}{inside}")
+    def with_condition(reading: Column) -> Column:
+        first = F.from_json(F.get(reading["weather"], 0), CONDITION)
+        return reading.withField("weather", F.array(first))
 
+    def mended(document: Column) -> Column:
+        if endpoint == CURRENT:
+            return with_condition(document)
+        return document.withField("list", F.transform(document["list"], with_condition))
 
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, conditions)
+    parsed = ParsedJson(F.col(endpoint))
+    lenient = F.from_json("content", SCHEMAS[endpoint].replace(CONDITION, "string"))
+    return F.when(parsed.fits(), parsed.document()).otherwise(once(lenient, mended))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.paths import storage_key
+from skyledger.functions.strict_json import without_members
 from skyledger.functions.text import listed, sorted_list
 from skyledger.functions.times import compact_text, iso_text
 from skyledger.ingest.registry import lookup_keys
@@ -56,10 +57,8 @@ def stamped_document() -> Column:
     stamps = F.struct(
         F.col("city").alias("pipeline_city_query"), iso_text("fetched_at").alias("ingested_at")
     )
-    members = F.parse_json(body).cast("map<string, variant>")
-    without_stamps = F.to_json(F.map_filter(members, lambda key, _: ~key.isin(*STAMPS)))
     has_stamps = body.rlike('"ingested_at"') | body.rlike('"pipeline_city_query"')
-    text = F.when(has_stamps, without_stamps).otherwise(body)
+    text = F.when(has_stamps, without_members(body, STAMPS)).otherwise(body)
     opening = F.regexp_replace(F.to_json(stamps), r"\}\z", ",")
     return F.concat(opening, F.substr(text, F.instr(text, "{") + 1))
 

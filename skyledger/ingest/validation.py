@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.strict_json import JsonValue, ParsedJson
+from skyledger.functions.strict_json import JsonValue, ParsedJson, once, parse
 from skyledger.functions.text import SEPARATOR
 from skyledger.operators.frames import evaluate_once
 from skyledger.operators.skew import spread
@@ -52,10 +52,11 @@ def judge(responses: DataFrame) -> DataFrame:
         .when(is_forecast, _forecast_verdict(document))
         .otherwise(_current_verdict(document))
     )
-    intervals = F.coalesce(usual_intervals, JsonValue(document["list"]).length()).cast("bigint")
+    counted = F.array_size(JsonValue(document["list"]).entries())
+    intervals = F.coalesce(usual_intervals, counted).cast("bigint")
 
-    skimmed = ParsedJson.of(body, _USUAL_FORECAST).ask(_intervals_if_usual)
-    read_closely = ParsedJson.of(body, _ANY_BODY).column
+    skimmed = once(parse(body, _USUAL_FORECAST), _intervals_if_usual)
+    read_closely = parse(body, _ANY_BODY)
     rows = spread(responses, "response_id")
     rows = evaluate_once(rows, _usual_intervals=F.when(is_answered & is_forecast, skimmed))
     rows = evaluate_once(rows, _parsed=F.when(is_answered & usual_intervals.isNull(), read_closely))
@@ -67,7 +68,8 @@ def judge(responses: DataFrame) -> DataFrame:
     )
 
 
-def _intervals_if_usual(parsed: ParsedJson) -> Column:
+def _intervals_if_usual(skimmed: Column) -> Column:
+    parsed = ParsedJson(skimmed)
     document = parsed.document()
     first = F.get(document["list"], 0)
     is_whole = first["main"].isNotNull() & first["dt_txt"].isNotNull()
@@ -81,7 +83,7 @@ def _absent_keys(document: Column, endpoint: str) -> Column:
 
 def _current_verdict(document: Column) -> Column:
     def outside(reading: str, limits: tuple[int, int]) -> Column:
-        value = JsonValue(document["main"])[reading].strictly("double")
+        value = JsonValue(document["main"])[reading].number()
         return ~value.between(*limits).eqNullSafe(True)
 
     return (

@@ -57,8 +57,7 @@ class StoredModel(Model):
 
     def publish(self, warehouse: Warehouse) -> None:
         """Point the catalog at the model's present rows."""
-        catalog.create_namespace(warehouse.root / self.namespace(warehouse))
-        catalog.publish_version(self.namespace(warehouse), self.table(warehouse))
+        catalog.publish_version(self.table(warehouse))
 
 
 STAGING_VIEWS = {CURRENT: Model("stg_current_weather"), FORECAST: Model("stg_forecast_weather")}

@@ -51,7 +51,7 @@ def update_models(warehouse: Warehouse, as_of: datetime) -> None:
     """
     raw, ticks = warehouse.raw(CURRENT), warehouse.root / "modelled_loads"
     pending = set(raw.loads()) - set(ticks.names())
-    days = {date.fromisoformat(day) for load in pending for day in raw.partitions_of_load(load)}
+    days = {day for load in pending for day in raw.dates_of_load(load)}
     publish_staging(warehouse)
     _build_tables(warehouse, as_of, days=days if ticks.exists() else None)
     for load in pending:
@@ -60,15 +60,15 @@ def update_models(warehouse: Warehouse, as_of: datetime) -> None:
 
 def publish_staging(warehouse: Warehouse) -> None:
     """Create the namespaces, register the raw tables and put the staging views over them."""
-    namespaces = warehouse.namespaces
-    for namespace in (namespaces.raw, namespaces.staging, namespaces.mart):
+    for namespace in (warehouse.namespaces.staging, warehouse.namespaces.mart):
         catalog.create_namespace(warehouse.root / namespace)
     for endpoint, view in STAGING_VIEWS.items():
         raw = warehouse.raw(endpoint)
-        loaded = catalog.publish_loads(namespaces.raw, raw)
+        loaded = catalog.publish_loads(raw)
         query = view_text(endpoint, loaded, RAW_DATE)
         if raw.history:
-            history = catalog.register(f"{loaded}_history", raw.history, raw.raw_columns)
+            history = f"{loaded}_history"
+            catalog.register(history, raw.history, raw.raw_columns)
             query += f" UNION ALL {view_text(endpoint, history)}"
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view.full_name(warehouse)} AS {query}")
 

@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import paths
 from skyledger.functions.times import epoch_date
-from skyledger.ingest.documents import parse_documents, raw_rows, rejected_files, row_times
+from skyledger.ingest.documents import (
+    leading_rows,
+    parse_documents,
+    raw_rows,
+    rejected_files,
+    row_times,
+)
 from skyledger.operators.frames import labels
 from skyledger.schemas import ENDPOINTS
 from skyledger.session import cached, concurrently, materialize
+from skyledger.sources import catalog
 from skyledger.sources.lake import Lake
 from skyledger.sources.warehouse import Warehouse
 
@@ -76,21 +83,24 @@ def _store(parsed: DataFrame, warehouse: Warehouse, load_id: str | None = None)
     counts = parsed.groupBy("endpoint").agg(
         F.sum(F.size(row_times())).alias("rows"), F.count("reason").alias("skipped")
     )
-    found = counts.collect()
+    found, _ = concurrently(warehouse.spark, counts.collect, partial(_create_raw_tables, warehouse))
     writes = [
-        partial(warehouse.raw(endpoint).append, raw_rows(parsed, endpoint), load_id)
+        partial(warehouse.append_raw, endpoint, raw_rows(parsed, endpoint), load_id)
         for endpoint, rows, _ in found
         if rows
     ]
     if any(row.skipped for row in found):
         writes.append(partial(warehouse.quarantine.append, rejected_files(parsed), load_id))
-    for endpoint in ENDPOINTS:
-        warehouse.raw(endpoint).create()
     concurrently(warehouse.spark, *writes)
     for row in found:
         log.info("Loaded %s: %d rows, %d files set aside", *row)
 
 
+def _create_raw_tables(warehouse: Warehouse) -> None:
+    for endpoint in ENDPOINTS:
+        catalog.publish_loads(warehouse.raw(endpoint), load_ids=[])
+
+
 def count_by_date(parsed: DataFrame) -> DataFrame:
     """Per endpoint and write date of parsed documents: the `COUNTS`, and the rows' `dates`."""
     rows = parsed.select(
@@ -110,22 +120,13 @@ def preview_load(lake: Lake, day: date | None = None, sample_size: int = 2) -> D
     Nothing is written and no file is parsed twice: the files are dealt into shards, each of which
     hands on its count with its own first rows.
     """
-    shortened = F.posexplode_outer(F.slice("intervals", 1, sample_size)).alias("place", "interval")
-    candidates = (
-        parse_documents(lake.documents(day))
-        .select("*", F.size(row_times()).alias("rows"), shortened)
-        .where(F.col("rows") > 0)
-        .select(
-            "endpoint",
-            F.pmod(F.hash("file_path"), F.lit(_PREVIEW_SHARDS)).alias("shard"),
-            F.struct(paths.root_precedence(F.col("root")), "file_path", "place").alias("order"),
-            F.when(F.zeroifnull("place") == 0, F.col("rows")).alias("rows"),
-            "file_path",
-            F.coalesce("observation.city_name", "head.city_name").alias("city_name"),
-            F.coalesce("observation.dt", "interval.dt").alias("dt"),
-            F.coalesce("observation.temp", "interval.temp").alias("temp"),
-            F.coalesce("observation.ingested_at", "head.ingested_at").alias("ingested_at"),
-        )
+    shown = ("file_path", "city_name", "dt", "temp", "ingested_at")
+    candidates = leading_rows(parse_documents(lake.documents(day)), sample_size).select(
+        "endpoint",
+        F.pmod(F.hash("file_path"), F.lit(_PREVIEW_SHARDS)).alias("shard"),
+        F.struct(paths.root_precedence(F.col("root")), "file_path", "place").alias("order"),
+        F.when(F.col("place") == 0, F.size(row_times())).alias("rows"),
+        *shown,
     )
 
     def leading(rows: DataFrame, *keys: str) -> DataFrame:
@@ -135,6 +136,5 @@ def preview_load(lake: Lake, day: date | None = None, sample_size: int = 2) -> D
         handed_on = F.when(position == 1, F.col("total_rows"))
         return counted.where(position <= sample_size).withColumn("rows", handed_on)
 
-    shown = ("total_rows", "file_path", "city_name", "dt", "temp", "ingested_at")
     first_rows = leading(leading(candidates, "endpoint", "shard"), "endpoint")
-    return first_rows.select("endpoint", F.col("position").cast("bigint"), *shown)
+    return first_rows.select("endpoint", F.col("position").cast("bigint"), "total_rows", *shown)

@@ -85,7 +85,7 @@ def backfill(archive: DataFrame, warehouse: Warehouse) -> DataFrame:
     offered = with_raw_date(archive)
     observed = table.read_days(table.partitions_of(offered)).select("city_name", RAW_DATE)
     gap_rows = last_fetched(offered).join(observed.distinct(), observed.columns, "left_anti")
-    load_id = table.append(gap_rows)
+    load_id = warehouse.append_raw(CURRENT, gap_rows)
     return (
         table.read_load(load_id)
         .groupBy("city_name", F.col(RAW_DATE).alias("weather_date"))

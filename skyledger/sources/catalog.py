@@ -1,10 +1,15 @@
-"""Making stored tables readable in SQL. They are external, so the catalog never owns a file."""
+"""Making stored tables readable in SQL. They are external, so the catalog never owns a file.
+
+A table's name is that of its folder, and its namespace that of the folder above.
+"""
 
 from collections.abc import Sequence
 
 from skyledger.schemas import Columns, ddl
 from skyledger.sources.folders import Location
-from skyledger.sources.tables import LOAD_ID, AppendOnlyTable, VersionedTable
+from skyledger.sources.tables import LOAD_ID, AppendOnlyTable, Table, VersionedTable
+
+_COMMENT = "Skyledger table at "
 
 
 def create_namespace(folder: Location) -> None:
@@ -15,43 +20,62 @@ def create_namespace(folder: Location) -> None:
 
 def register(
     name: str, location: Location, columns: Columns, partition_by: Sequence[str] = ()
-) -> str:
-    """Let `name` stand for the Parquet data at `location`, and return the name."""
+) -> None:
+    """Let `name` stand for the Parquet data at `location`, unless it is someone else's table."""
     spark = location.spark
     if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table, so it is left alone")
+        if not (spark.catalog.getTable(name).description or "").startswith(_COMMENT):
+            raise ValueError(f"{name} was not registered by this library, so it is left alone")
         spark.sql(f"DROP TABLE {name}")
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    definition = f"CREATE TABLE {name} ({ddl(columns)}) USING parquet {partitioning} LOCATION ?"
-    spark.sql(definition, [location.uri])
-    return name
+    spark.sql(
+        f"CREATE TABLE {name} ({ddl(columns)}) USING parquet {partitioning} "
+        "COMMENT :comment LOCATION :folder",
+        {"comment": _COMMENT + location.uri, "folder": location.uri},
+    )
 
 
-def publish_loads(namespace: str, table: AppendOnlyTable) -> str:
-    """Register a table with all its loads so far, and return its name."""
+def publish_loads(table: AppendOnlyTable, load_ids: Sequence[str] | None = None) -> str:
+    """Create a partitioned table if it is absent, add the given loads or else all, and name it."""
     table.create()
-    name = register(
-        f"{namespace}.{table.name}",
-        table.location,
-        table.columns | {LOAD_ID: "string"},
-        (LOAD_ID, *table.partition_by),
-    )
-    table.location.spark.catalog.recoverPartitions(name)
+    name, known = _name_of(table), table.location.spark.catalog
+    partition_by = (LOAD_ID, *table.partition_by)
+    comment = known.getTable(name).description if known.tableExists(name) else None
+    is_new = comment != _COMMENT + table.location.uri
+    if is_new:
+        register(name, table.location, table.columns | {LOAD_ID: "string"}, partition_by)
+    if is_new or load_ids is None:
+        known.recoverPartitions(name)
+    else:
+        folders = [folder for load_id in load_ids for folder in table.folders_of_load(load_id)]
+        _add_partitions(name, partition_by, folders)
     return name
 
 
-def publish_version(namespace: str, table: VersionedTable) -> str:
+def publish_version(table: VersionedTable) -> str:
     """Register the present rows of a table that has been written, and return its name."""
-    name, folders = f"{namespace}.{table.name}", table.current_folders()
-    if not table.partition_by:
-        return register(name, folders[0], table.columns)
-    register(name, table.location, table.columns, table.partition_by)
+    name, folders = _name_of(table), table.current_folders()
+    if table.partition_by:
+        register(name, table.location, table.columns, table.partition_by)
+        _add_partitions(name, table.partition_by, folders)
+    else:
+        register(name, folders[0], table.columns)
+    return name
+
+
+def _name_of(table: Table) -> str:
+    create_namespace(table.location.parent)
+    return f"{table.location.parent.name}.{table.name}"
+
+
+def _add_partitions(name: str, columns: Sequence[str], folders: Sequence[Location]) -> None:
+    """Add folders whose paths end in one `column=value` for each of the partition columns."""
     clauses, values = [], {}
     for number, folder in enumerate(folders):
-        column, _, value = folder.name.partition("=")
-        clauses.append(f"PARTITION ({column} = :value{number}) LOCATION :folder{number}")
-        values |= {f"value{number}": value, f"folder{number}": folder.uri}
-    if clauses:
-        table.location.spark.sql(f"ALTER TABLE {name} ADD {' '.join(clauses)}", values)
-    return name
+        partition = dict(part.split("=") for part in folder.uri.split("/")[-len(columns) :])
+        markers = ", ".join(f"{column} = :{column}{number}" for column in partition)
+        clauses.append(f"PARTITION ({markers}) LOCATION :folder{number}")
+        values |= {f"{column}{number}": value for column, value in partition.items()}
+        values[f"folder{number}"] = folder.uri
+    if folders:
+        folders[0].spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}", values)

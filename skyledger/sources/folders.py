@@ -22,6 +22,11 @@ class Location:
         """The last part of the path."""
         return self.uri.rpartition("/")[2]
 
+    @property
+    def parent(self) -> Self:
+        """The folder above."""
+        return type(self)(self.spark, self.uri.rpartition("/")[0])
+
     def absolute(self) -> Self:
         """The same place with its scheme, and independent of the working folder."""
         return type(self)(self.spark, self._files.makeQualified(self._path).toString())

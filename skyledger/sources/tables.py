@@ -8,6 +8,7 @@ overwritten or deleted. A table takes one writer at a time.
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -44,8 +45,11 @@ class Table:
         """The dates, or other values of the first partition column, that `rows` fall on."""
         return [value for (value,) in rows.select(self.partition_by[0]).distinct().collect()]
 
-    def _partitions_in(self, folder: Location) -> list[str]:
-        return folder.names(f"{self.partition_by[0]}=")
+    def _partitions_in(self, folder: Location) -> list[Location]:
+        if not self.partition_by:
+            return [folder]
+        prefix = f"{self.partition_by[0]}="
+        return [folder / f"{prefix}{value}" for value in folder.names(prefix)]
 
     def _read(self, folders: Sequence[Location]) -> DataFrame:
         spark = self.location.spark
@@ -96,10 +100,15 @@ class AppendOnlyTable(Table):
         """The rows that one load added."""
         return self._read([self._load(load_id)])
 
-    def partitions_of_load(self, load_id: str) -> list[str]:
-        """The values of the first partition column that one load added rows to, as text."""
+    def folders_of_load(self, load_id: str) -> list[Location]:
+        """The partition folders of one load."""
         return self._partitions_in(self._load(load_id))
 
+    def dates_of_load(self, load_id: str) -> list[date]:
+        """The dates that one load added rows to, if the table is partitioned by date."""
+        values = [folder.name.partition("=")[2] for folder in self.folders_of_load(load_id)]
+        return [date.fromisoformat(value) for value in values]
+
     def _load(self, load_id: str) -> Location:
         return self.location / f"{LOAD_ID}={load_id}"
 
@@ -156,10 +165,7 @@ class VersionedTable(Table):
         return self.location.names(f"{_VERSION}=")
 
     def _folders_of(self, version: str) -> list[Location]:
-        folder = self.location / f"{_VERSION}={version}"
-        if not self.partition_by:
-            return [folder]
-        return [folder / f"{self.partition_by[0]}={value}" for value in self._partitions_in(folder)]
+        return self._partitions_in(self.location / f"{_VERSION}={version}")
 
     def _add_version(self, rows: DataFrame, label: str) -> None:
         number = 1 + max((int(name.partition("-")[0]) for name in self._versions()), default=0)

@@ -12,6 +12,7 @@ from skyledger import schemas
 from skyledger.functions.times import ISO_FORMAT, as_utc, epoch_date
 from skyledger.operators.calendar import on_days
 from skyledger.session import prepare, workspace
+from skyledger.sources import catalog
 from skyledger.sources.dataset import table_path
 from skyledger.sources.folders import Location
 from skyledger.sources.tables import AppendOnlyTable, VersionedTable
@@ -116,6 +117,13 @@ class Warehouse:
             history=self._history and Location(self.spark, table_path(self._history, name)),
         )
 
+    def append_raw(self, endpoint: str, rows: DataFrame, load_id: str | None = None) -> str:
+        """Append to a raw table, make the rows visible in SQL, and return the id of the load."""
+        table = self.raw(endpoint)
+        load_id = table.append(rows, load_id)
+        catalog.publish_loads(table, [load_id])
+        return load_id
+
     @property
     def quarantine(self) -> AppendOnlyTable:
         """The lake files that loads have set aside."""

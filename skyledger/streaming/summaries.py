@@ -3,8 +3,6 @@
 A batch reads and rewrites only the dates that it touches.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,8 +98,7 @@ def score_forecasts(forecasts: DataFrame, observations: DataFrame, warehouse: Wa
 
     def store(batch: DataFrame, load_id: str) -> None:
         seen.append(_last_fetches(batch), load_id)
-        days = [date.fromisoformat(day) for day in seen.partitions_of_load(load_id)]
-        touched = seen.read().where(F.col("forecast_date").isin(days))
+        touched = seen.read().where(F.col("forecast_date").isin(seen.dates_of_load(load_id)))
         table.replace_partitions(_pairs(touched), load_id)
 
     sides = {

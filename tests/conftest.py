@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Many machines have no UTF-8 locale, and no result may depend on one.
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = build_session("local[*]", settings)

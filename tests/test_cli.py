@@ -4,6 +4,7 @@ import pytest
 
 from skyledger.cli import main
 from skyledger.sources.dataset import table_path
+from tests.messy import REGISTRY
 from tests.samples import at, full_run, lake_file, put_files, reading, response, write_dataset
 
 
@@ -53,6 +54,14 @@ def test_the_steps_can_be_run_by_hand(command, lake_root):
     assert "|mart_city_weather_daily|mart_weather|table|2|1|24|" in command("build")[1]
 
 
+def test_a_query_is_run_by_its_name(spark, messy_dir, tmp_path):
+    arguments = ["query", "--dataset", messy_dir, "--output", str(tmp_path / "keys"), "--name"]
+    assert main([*arguments, "ingest.city_lookup_keys"]) == 0
+    assert spark.read.parquet(str(tmp_path / "keys")).count() == len(REGISTRY)
+    with pytest.raises(SystemExit):
+        main([*arguments, "ingest.nothing"])
+
+
 def test_a_warehouse_can_be_recovered_from_the_lake(command, lake_root):
     put_files(lake_root, [lake_file(root="owm")])
     assert "|city_comparison|1|1|" in command("rebuild --lake")[1]

@@ -35,7 +35,8 @@ CASES = {
     "no conditions": (current({"weather": []}), "bad_shape"),
     "null conditions": (current({"weather": None}), "bad_shape"),
     "condition as text": (current({"weather": ["{}"]}), "bad_shape"),
-    "odd second condition": (current({"weather": [{}, 5, {"id": "x"}]}), None),
+    "odd second condition": (current({"weather": [{"main": "Grêle"}, 5, {"id": "x"}]}), None),
+    "texts like other values": (current({"name": "1e5", "sys.country": "[true]"}), None),
     "unread member": (current({"rain": None, "pop": "high"}), None),
     "shape goes first": (current({"name": ABSENT, "sys": 1, "id": "x"}), "bad_shape"),
     "no name": (current({"name": ABSENT}), "missing_required"),
@@ -50,9 +51,11 @@ CASES = {
     "integer beyond 64 bits": (current({"id": 2**63}), "bad_type"),
     "number for text": (current({"name": 5}), "bad_type"),
     "object for text": (current({"weather.0.icon": {}}), "bad_type"),
+    "boolean for text": (current({"sys.country": False}), "bad_type"),
     "boolean": (current({"visibility": True}), "bad_type"),
     "no ISO time": (current({"ingested_at": "yesterday"}), "bad_type"),
     "good forecast": (forecast({}), None),
+    "odd conditions": (forecast({"list.0.weather": [{"id": "x", "main": "Ö"}, [], 5]}), None),
     "no rows to fail": (forecast({"list": [], "city.id": "x", "ingested_at": ABSENT}), None),
     "bare": (("forecast", "{}"), None),
     "null city without rows": (forecast({"list": [], "city": None}), "bad_shape"),
@@ -110,11 +113,18 @@ def test_an_observation_is_taken_as_it_stands(parsed):
 
 def test_a_forecast_gives_one_row_per_interval(parsed):
     shown = ("place", "city_name", "dt_utc", "rain_3h", "snow_3h", "ingested_at")
-    assert tuples(raw_rows(parsed, "forecast"), *shown) == [
+    assert tuples(raw_rows(parsed, "forecast").where("file_path = 'good forecast'"), *shown) == [
         (place, "Alder", at(3 * place + 3), 1.5, None, NOON) for place in range(3)
     ]
 
 
+def test_odd_entries_after_the_first_condition_spoil_no_value(parsed):
+    rows = {name: raw_rows(parsed, name).where("file_path LIKE 'odd%'") for name in RAW_COLUMNS}
+    shown = ("weather_main", "wind_speed", "ingested_at")
+    assert tuples(rows["current"], *shown) == [("Grêle", 3.5, NOON)]
+    assert tuples(rows["forecast"], *shown) == [(kind, 3.5, NOON) for kind in ("Rain", "Rain", "Ö")]
+
+
 def test_the_field_profile_counts_values_and_responses_at_any_depth(spark):
     bodies = ['{"a": [[1, 2.5], {"b": null}], "a[]": true, "": {"": "x"}}', '{"a": []}', "[1]", "{"]
     responses = frame(spark, "api_responses", [response(body=body) for body in bodies])

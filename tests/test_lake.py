@@ -57,9 +57,11 @@ def test_a_landed_document_is_the_whole_body_with_the_registry_name(land, lake_r
 
 
 def test_old_stamps_give_way(land, lake_root):
-    land([response(body=current_body() | {"pipeline_city_query": "Elsewhere"})], [city("Alder")])
+    body = current_body() | {"pipeline_city_query": "Elsewhere", "ü": None, "text": '[1, "é"]'}
+    land([response(body=body)], [city("Alder")])
     (content,) = files_below(lake_root).values()
-    assert b"Elsewhere" not in content and json.loads(content)["pipeline_city_query"] == "Alder"
+    stamps = {"ingested_at": "2025-07-03T12:00:01.000000+00:00", "pipeline_city_query": "Alder"}
+    assert b"Elsewhere" not in content and json.loads(content) == body | stamps
 
 
 def test_landing_twice_changes_nothing_and_the_last_of_a_second_wins(land, lake_root, warehouse):

@@ -1,10 +1,13 @@
 """Where jobs keep what has to outlive an executor."""
 
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 
 from skyledger import session
+from skyledger.plans.queries import load_one_date
+from skyledger.sources.warehouse import RawTable
+from tests.support import assert_matches_statement
 
 
 def fake_session(master, setting):
@@ -37,6 +40,19 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert all(session.shared_folder(spark).removeprefix("file:") in f for f in rows.inputFiles())
 
 
+def test_a_load_survives_the_loss_of_its_shuffle_files_and_its_cache(spark, messy_dir):
+    executor, append = spark._jvm.org.apache.spark.SparkEnv.get(), RawTable.append
+
+    def lose_everything_first(table, *arguments):
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+        for cached_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
+            executor.blockManager().removeRdd(cached_id)
+        return append(table, *arguments)
+
+    with patch.object(RawTable, "append", lose_everything_first):
+        assert_matches_statement(load_one_date(spark, messy_dir), "load_one_date", messy_dir)
+
+
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert session.concurrently(spark, spark.range(2).count, spark.range(1).count) == [2, 1]
     with pytest.raises(ZeroDivisionError):

@@ -23,8 +23,9 @@ def rows(spark):
 
 
 @pytest.fixture
-def location(spark, tmp_path):
-    return Location(spark, str(tmp_path / "it's a folder" / "things")).absolute()
+def location(spark, tmp_path, warehouse):
+    folder = tmp_path / "it's a folder" / warehouse.namespaces.mart / "things"
+    return Location(spark, str(folder)).absolute()
 
 
 def test_a_load_is_taken_once_under_its_id(location, rows):
@@ -33,7 +34,7 @@ def test_a_load_is_taken_once_under_its_id(location, rows):
     for load_id in ("first", "first", None):
         table.append(rows(("a", MONDAY)), load_id)
     assert tuples(table.read()) == [("a", MONDAY)] * 2
-    assert table.partitions_of_load("first") == ["2025-06-30"]
+    assert table.dates_of_load("first") == [MONDAY]
 
 
 def test_a_failed_write_leaves_no_rows_and_can_be_repeated(location, rows):
@@ -74,16 +75,24 @@ def test_an_upsert_replaces_rows_by_key(location, rows):
     assert tuples(table.read()) == [("a", MONDAY), ("b", None), ("c", TUESDAY)]
 
 
-def test_the_catalog_serves_the_newest_version_of_each_partition(spark, warehouse, location, rows):
-    namespace, table = warehouse.namespaces.mart, VersionedTable(location, COLUMNS, ("day",))
-    catalog.create_namespace(warehouse.root / namespace)
+def test_the_catalog_serves_the_newest_version_of_each_partition(spark, location, rows):
+    table = VersionedTable(location, COLUMNS, ("day",))
     table.replace(rows(*[("old", date(2025, 6, day)) for day in range(19, 31)]))
-    catalog.publish_version(namespace, table)
+    catalog.publish_version(table)
     table.replace_partitions(rows(("new", MONDAY)))
-    assert tuples(spark.table(catalog.publish_version(namespace, table))) == tuples(table.read())
+    assert tuples(spark.table(catalog.publish_version(table))) == tuples(table.read())
+
+
+def test_the_catalog_takes_in_earlier_loads_and_then_each_new_one(spark, location, rows):
+    table = AppendOnlyTable(location, COLUMNS, ("day",))
+    table.append(rows(("a", MONDAY)))
+    name = catalog.publish_loads(table, [])
+    assert spark.table(name).count() == 1
+    catalog.publish_loads(table, [table.append(rows(("b", MONDAY), ("c", TUESDAY)))])
+    assert tuples(spark.table(name), *COLUMNS) == tuples(table.read())
 
 
-def test_a_table_that_owns_its_files_is_not_replaced(spark, warehouse, location, rows):
+def test_a_table_of_someone_else_is_not_replaced(spark, warehouse, location, rows):
     name = f"{warehouse.namespaces.mart}.things"
     catalog.create_namespace(warehouse.root / warehouse.namespaces.mart)
     rows(("mine", MONDAY)).write.saveAsTable(name)
