@@ -130,14 +130,16 @@ def freshness_status(age_minutes: Column, fresh_minutes: int = FRESH_MINUTES) ->
     return _status(age_minutes.isNull(), age_minutes >= fresh_minutes)
 
 
+def absent_cities(layers: Layers) -> DataFrame:
+    """One row per date, warehouse layer and registered city that is absent there."""
+    sources = _warehouse_layers(layers)
+    absent = layers.missing_cities(_sightings(sources), sources, DATE, by_alias=True)
+    return absent.select(DATE, "layer", "city")
+
+
 def check_city_coverage(layers: Layers) -> DataFrame:
     """Per date and warehouse layer: the registered cities that are absent."""
-    sources = {
-        "raw_current": (layers.raw(CURRENT), "dt_utc"),
-        "raw_forecast": (layers.raw(FORECAST), "dt_utc"),
-        "staging": (layers.staged(), "observed_date"),
-        "mart": (layers.daily(), "weather_date"),
-    }
+    sources = _warehouse_layers(layers)
     names = materialize(_sightings(sources))
     slot = [DATE, "layer"]
     counts = names.groupBy(*slot).agg(F.count("*").alias("city_count"))
@@ -202,7 +204,8 @@ def check_health(
     """Run the whole check and return its reports by name, the `summary` last.
 
     With a `stage` of `STAGE_FILTERS` only that part is checked, and there is no summary.
-    Freshness and city coverage are reported but don't count towards it.
+    Freshness and city coverage are reported but don't count towards it. The absent cities come as
+    rows, since after an outage their list is as long as the registry.
     """
     checks: dict[str, Callable[[Layers], DataFrame]] = {
         "lake": partial(check_lake, backend=backend),
@@ -210,7 +213,8 @@ def check_health(
         "staging": check_staging,
         "mart": check_marts,
         "freshness": lambda layers: check_freshness(layers.all_observations(), [as_of]),
-        "city_coverage": check_city_coverage,
+        "city_coverage": lambda layers: check_city_coverage(layers).drop("missing_cities"),
+        "absent_cities": absent_cities,
     }
     if stage is not None and stage not in STAGE_FILTERS:
         raise ValueError(f"The stage must be one of {tuple(STAGE_FILTERS)}, not {stage!r}")
@@ -229,6 +233,15 @@ def is_healthy(reports: Mapping[str, DataFrame]) -> bool:
     return statuses.where(F.col("status") != OK).isEmpty()
 
 
+def _warehouse_layers(layers: Layers) -> dict[str, tuple[DataFrame, str]]:
+    return {
+        "raw_current": (layers.raw(CURRENT), "dt_utc"),
+        "raw_forecast": (layers.raw(FORECAST), "dt_utc"),
+        "staging": (layers.staged(), "observed_date"),
+        "mart": (layers.daily(), "weather_date"),
+    }
+
+
 def _sightings(layers: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """The distinct `layer`, date and `city_name` of tables, each given with its time column."""
     dated = {

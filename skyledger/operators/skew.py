@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import MINUTE, WEEK
+from skyledger.session import SHUFFLE_SETTING
 
 # A key with more than one row in this many is hot, so there are fewer hot keys than that.
 MAX_HOT_KEYS = 1000
@@ -52,7 +53,7 @@ def skew_join(
     if _estimated_bytes(lookup) <= _broadcast_limit(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get(SHUFFLE_SETTING))
     share = hot_share(rows if counted is None else counted, keys)
     ways = F.coalesce(F.ceil(share * salts), F.lit(1))
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by, F.spark_partition_id()), ways))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import as_utc, instant
 from skyledger.ingest.extraction import RUN, SCHEDULED, assess, keys_to_land
-from skyledger.plans.build import build_models
+from skyledger.plans.build import update_models
 from skyledger.plans.extract import land
 from skyledger.plans.load import load_documents
 from skyledger.schemas import ENDPOINTS
@@ -57,6 +57,7 @@ def run_scheduled(
 
     Good responses are landed whatever the gate says; only a run that passes changes a table. It
     loads all documents of its date, so a date's second run appends those of the first again.
+    The models then equal a full rebuild, but only the days with new rows are read for that.
 
     Calling this again for the same run skips the steps that finished, and repeats the others
     without doubling a row. A run that the gate stopped starts over, since late responses may have
@@ -79,7 +80,7 @@ def run_scheduled(
     if result.gate_passed and not dry_run:
         documents = lake.documents(run_time.date())
         _once(journal / "load.done", lambda: load_documents(documents, warehouse, run_id))
-        _once(journal / "build.done", lambda: build_models(warehouse, run_time))
+        _once(journal / "build.done", lambda: update_models(warehouse, run_time))
     return result
 
 

@@ -11,6 +11,7 @@ from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 # Results depend on these: every date is a UTC date, and of two equal JSON keys the last counts.
 REQUIRED_SETTINGS = {
@@ -93,6 +94,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def shuffle_partitions_up_to(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Hold the session's number of shuffle partitions to `limit` for the length of a block."""
+    usual = spark.conf.get(SHUFFLE_SETTING)
+    if int(usual) <= limit:
+        yield
+        return
+    spark.conf.set(SHUFFLE_SETTING, limit)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_SETTING, usual)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

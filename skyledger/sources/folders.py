@@ -70,7 +70,7 @@ class Location:
 
     @cached_property
     def _path(self) -> JavaObject:
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
 
     @cached_property
     def _files(self) -> JavaObject:

@@ -4,7 +4,6 @@ Spark's state store holds the aggregates and hands over those that changed. Stor
 safe to repeat, so a restart neither loses nor doubles anything.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -16,7 +15,7 @@ from skyledger.monitoring.health import FRESH_MINUTES, freshness_status
 from skyledger.schemas import ENDPOINTS
 from skyledger.sources.tables import VersionedTable
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming.runner import drain
+from skyledger.streaming.runner import drain_aggregates
 
 CONDITIONS = ("country", "temp", "humidity", "wind_speed", "weather_main")
 
@@ -51,7 +50,8 @@ def count_responses(responses: DataFrame, warehouse: Warehouse) -> None:
         )
         .withColumn("window_start", F.col("window.start"))
     )
-    _keep_current(counts, response_counts_table(warehouse), ["endpoint", "window_start"], warehouse)
+    table = response_counts_table(warehouse)
+    drain_aggregates(counts, warehouse, table, ["endpoint", "window_start"])
 
 
 def latest_conditions_table(warehouse: Warehouse) -> VersionedTable:
@@ -64,7 +64,7 @@ def track_conditions(observations: DataFrame, warehouse: Warehouse) -> None:
     row = F.struct(F.timestamp_seconds("dt").alias("observed_at_utc"), "ingested_at", *CONDITIONS)
     latest = observations.groupBy("city_name").agg(F.max(row).alias("latest"))
     rows = latest.select("city_name", "latest.*")
-    _keep_current(rows, latest_conditions_table(warehouse), ["city_name"], warehouse)
+    drain_aggregates(rows, warehouse, latest_conditions_table(warehouse), ["city_name"])
 
 
 def latest_times_table(warehouse: Warehouse) -> VersionedTable:
@@ -78,7 +78,7 @@ def track_times(observations: DataFrame, warehouse: Warehouse) -> None:
         F.max("ingested_at").alias("latest_ingestion"),
         F.timestamp_seconds(F.max("dt")).alias("latest_observation"),
     )
-    _keep_current(times, latest_times_table(warehouse), ["city"], warehouse)
+    drain_aggregates(times, warehouse, latest_times_table(warehouse), ["city"])
 
 
 def city_freshness(
@@ -91,9 +91,3 @@ def city_freshness(
         .join(latest_times_table(warehouse).read(), "city", "left")
         .withColumns({"minutes_ago": age, "status": freshness_status(age, fresh_minutes)})
     )
-
-
-def _keep_current(
-    aggregates: DataFrame, table: VersionedTable, keys: Sequence[str], warehouse: Warehouse
-) -> None:
-    drain(aggregates, warehouse, table.name, lambda rows, _: table.upsert(rows, keys), "update")

@@ -8,19 +8,16 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.session import concurrently, workspace
+from skyledger.session import concurrently, shuffle_partitions_up_to, workspace
 from skyledger.sources.folders import Location
+from skyledger.sources.tables import VersionedTable
 from skyledger.sources.warehouse import Warehouse
 
 DELIVERIES = 3
 
 
 def drain(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    store: Callable[[DataFrame, str], None],
-    output_mode: str = "append",
+    stream: DataFrame, warehouse: Warehouse, name: str, store: Callable[[DataFrame, str], None]
 ) -> None:
     """Pass what has arrived since the stream `name` last ran to `store`, then stop.
 
@@ -33,8 +30,27 @@ def drain(
         stream_id = json.loads((progress / "metadata").read_text())["id"]
         store(batch, f"stream-{stream_id}-{batch_id}")
 
-    query = stream.writeStream.foreachBatch(store_batch).trigger(availableNow=True)
-    query.start(outputMode=output_mode, checkpointLocation=progress.uri).awaitTermination()
+    writer = stream.writeStream.foreachBatch(store_batch).trigger(availableNow=True)
+    writer.start(checkpointLocation=progress.uri).awaitTermination()
+
+
+def drain_aggregates(
+    aggregates: DataFrame, warehouse: Warehouse, table: VersionedTable, keys: Sequence[str]
+) -> None:
+    """Upsert into `table` the groups of a streaming aggregation that have changed, then stop.
+
+    Every batch commits each partition of the state, and a stream keeps for life the number that
+    it first started with. So it gets no more than there are cores.
+    """
+    spark = aggregates.sparkSession
+    writer = (
+        aggregates.writeStream.outputMode("update")
+        .foreachBatch(lambda changed, _: table.upsert(changed, keys))
+        .trigger(availableNow=True)
+    )
+    with shuffle_partitions_up_to(spark, spark.sparkContext.defaultParallelism):
+        query = writer.start(checkpointLocation=(warehouse.root / "streams" / table.name).uri)
+    query.awaitTermination()
 
 
 def replay(

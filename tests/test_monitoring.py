@@ -43,12 +43,15 @@ def test_missing_tables_fail_their_stages_until_they_are_built(layers, lake, war
         (4, "build_marts", False),
     ]
     assert tuples(reports["freshness"], "status") == [("FAIL",)]
+    assert tuples(reports["absent_cities"], "city") == [("Alder",)] * 4 + [("New Birch",)] * 4
 
     load_documents(lake.documents(), warehouse)
     build_models(warehouse, NOON)
     reports = health.check_health(layers, at(5))
     assert health.is_healthy(reports) and tuples(reports["freshness"], "status") == [("WARN",)]
-    assert tuples(reports["city_coverage"], "missing_cities", "status") == [("-", "OK")] * 4
+    assert tuples(reports["city_coverage"], "missing_count", "status") == [(0, "OK")] * 4
+    assert reports["absent_cities"].isEmpty()
+    assert tuples(health.check_city_coverage(layers), "missing_cities") == [("-",)] * 4
 
 
 def test_a_stage_filter_gives_no_summary(layers):

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from skyledger.models.published import COMPARISON, DAILY
 from skyledger.schemas import ddl
+from skyledger.session import SHUFFLE_SETTING
 from skyledger.sources.dataset import TABLES
 from skyledger.sources.tables import AppendOnlyTable, VersionedTable
 from skyledger.streaming import loading, monitors, summaries
@@ -94,6 +95,18 @@ def test_response_counts_survive_a_crash(deliver, warehouse):
     ]
 
 
+def test_state_has_no_more_partitions_than_there_are_cores(spark, deliver, warehouse):
+    usual = spark.conf.get(SHUFFLE_SETTING)
+    spark.conf.set(SHUFFLE_SETTING, "5000")
+    try:
+        monitors.track_times(deliver("current_weather", reading()), warehouse)
+        assert spark.conf.get(SHUFFLE_SETTING) == "5000"
+    finally:
+        spark.conf.set(SHUFFLE_SETTING, usual)
+    state = warehouse.root / "streams" / "latest_city_times" / "state" / "0"
+    assert sum(map(str.isdigit, state.names())) == spark.sparkContext.defaultParallelism
+
+
 def test_a_late_row_never_displaces_a_newer_observation(deliver, warehouse):
     monitors.track_conditions(deliver("current_weather", reading("a"), reading("b")), warehouse)
     late, revised = reading("a", at(-1), at(5), temp=1.0), reading("b", fetched=at(5), temp=2.0)
