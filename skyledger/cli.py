@@ -55,6 +55,7 @@ _OPTIONS = {
     "namespaces": {"nargs": 3, "default": (), "help": "names of raw, staging and mart namespace"},
     "as-of": {"type": datetime.fromisoformat, "help": "the clock, in UTC; by default now"},
     "lake": {"required": True, "help": "data root of the JSON lake, a path or URI"},
+    "tasks": {"type": int, "help": "tasks that list and read the lake; by default one per core"},
     "bucket": {"help": "URI of a bucket that mirrors the lake"},
     "registry": {"help": "CSV or Parquet with name, country and owm_query; by default ten cities"},
     "responses": {"required": True, "help": "Parquet table of the service's responses"},
@@ -96,7 +97,7 @@ class Call:
     @cached_property
     def lake(self) -> FolderLake:
         """The JSON lake."""
-        return FolderLake(self.spark, self.args.lake)
+        return FolderLake(self.spark, self.args.lake, self.args.tasks)
 
     @cached_property
     def registry(self) -> DataFrame:
@@ -232,22 +233,23 @@ def query_command(call: Call) -> None:
 
 
 _TABLES = ("warehouse", "namespaces", "history", "as-of")
-_RESPONSES = (*_TABLES, "lake", "registry", "responses")
+_LAKE = (*_TABLES, "lake", "tasks")
+_RESPONSES = (*_LAKE, "registry", "responses")
 
 # Each command with the options that it takes.
 COMMANDS: dict[str, tuple[Callable[[Call], bool | None], tuple[str, ...]]] = {
     "run": (run_command, (*_RESPONSES, "run-time", "dry-run")),
     "extract": (extract_command, (*_RESPONSES, "only-run", "city", "dry-run")),
-    "load": (load_command, (*_TABLES, "lake", "date", "dry-run")),
-    "stream": (stream_command, (*_TABLES, "lake", "models")),
+    "load": (load_command, (*_LAKE, "date", "dry-run")),
+    "stream": (stream_command, (*_LAKE, "models")),
     "build": (build_command, (*_TABLES, "layer")),
     "test": (quality_command, _TABLES),
-    "health": (health_command, (*_TABLES, "lake", "registry", "date", "days", "stage")),
-    "status": (status_command, (*_TABLES, "lake", "bucket", "registry", "days", "json")),
+    "health": (health_command, (*_LAKE, "registry", "date", "days", "stage")),
+    "status": (status_command, (*_LAKE, "bucket", "registry", "days", "json")),
     "backfill": (backfill_command, (*_TABLES, "archive")),
-    "repair": (repair_command, (*_TABLES, "lake")),
-    "rebuild": (rebuild_command, (*_TABLES, "lake")),
-    "compact": (compact_command, (*_TABLES, "lake")),
+    "repair": (repair_command, _LAKE),
+    "rebuild": (rebuild_command, _LAKE),
+    "compact": (compact_command, _LAKE),
     "query": (query_command, ("name", "dataset", "output")),
 }
 

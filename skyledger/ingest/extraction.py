@@ -152,6 +152,34 @@ def run_records(summaries: DataFrame, outcomes: DataFrame, page_size: int = PAGE
     return results.join(summaries.drop("failed_cities"), RUN)
 
 
+def run_verdicts(assessed: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per run of either kind: its cities, those that failed, and whether that fails the run.
+
+    A scheduled run answers for the whole registry and fails if any city did. A hand-started one
+    answers for the cities that it asked for and fails only if all did.
+    """
+    run, is_manual = ["run_kind", RUN], F.col("run_kind") == MANUAL
+    passed = [
+        F.bool_or((F.col("endpoint") == endpoint) & F.col("storage_key").isNotNull())
+        for endpoint in ENDPOINTS
+    ]
+    counted = assessed.where(F.col("run_kind") == SCHEDULED).unionByName(
+        deciding_responses(assessed.where(is_manual))
+    )
+    runs = (
+        counted.groupBy(*run, "city")
+        .agg(F.least(*passed).alias("succeeded"))
+        .groupBy(*run)
+        .agg(F.count("city").alias("asked"), F.count_if("succeeded").alias("succeeded"))
+    )
+    cities = F.when(is_manual, F.col("asked")).otherwise(row_count(registry))
+    failed = F.col("cities") - F.col("succeeded")
+    run_failed = F.when(is_manual, F.col("succeeded") == 0).otherwise(failed > 0)
+    return runs.withColumn("cities", cities).select(
+        *run, "cities", failed.alias("failed_cities"), run_failed.alias("run_failed")
+    )
+
+
 def usage(responses: DataFrame) -> DataFrame:
     """Per date, kind of run and endpoint: the requests made, which count against the quota.
 

@@ -51,6 +51,13 @@ def completeness_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.check_completeness(scheduled, judge(scheduled), registry)
 
 
+def failure_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run counts as failed: a scheduled one by any city, a hand-started one by all."""
+    registry = read_table(spark, data_dir, "city_registry")
+    responses = read_table(spark, data_dir, "api_responses")
+    return extraction.run_verdicts(extraction.assess(responses, registry), registry)
+
+
 def lake_file_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that a load would take from the three lake roots, each name once."""
     return discovery.discovery_report(read_table(spark, data_dir, "lake_files"))

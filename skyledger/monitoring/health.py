@@ -14,6 +14,9 @@ from skyledger.ingest.discovery import LOCAL, listed_documents
 from skyledger.monitoring.layers import Layers
 from skyledger.operators.calendar import DateRange
 from skyledger.operators.frames import row_count, stack, union_all
+from skyledger.operators.paging import PAGE_SIZE
+from skyledger.operators.ranking import positions
+from skyledger.operators.skew import skew_join
 from skyledger.schemas import CURRENT, ENDPOINTS, FORECAST
 from skyledger.session import concurrently, materialize
 
@@ -183,6 +186,19 @@ def daily_counts(rows: DataFrame, time_column: str) -> DataFrame:
     )
 
 
+def daily_city_lists(rows: DataFrame, time_column: str, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The distinct `cities` of each date in alphabetical order, in pages of `page_size`."""
+    names = rows.select(F.to_date(time_column).alias(DATE), "city_name").distinct()
+    places = materialize(positions(names, names.columns, [F.asc(DATE), F.asc("city_name")]))
+    starts = places.groupBy(DATE).agg(F.min("position").alias("start"))
+    page = F.floor((F.col("position") - F.col("start")) / page_size) + 1
+    return (
+        skew_join(places, starts, [DATE], ["city_name"])
+        .groupBy(DATE, page.alias("page"))
+        .agg(F.count("*").alias("city_count"), listed(sorted_list("city_name")).alias("cities"))
+    )
+
+
 def summarise(reports: Mapping[str, DataFrame]) -> DataFrame:
     """One row per stage, from their reports. A stage passes only if every date is `OK`."""
     statuses = stack("stage", {stage: reports[stage].select("status") for stage in REPAIRS})

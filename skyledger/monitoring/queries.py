@@ -249,6 +249,12 @@ def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("layer", layers)
 
 
+def daily_city_list(spark: SparkSession, data_dir: str, page_size: int = 50) -> DataFrame:
+    """The cities observed on each date, as alphabetical pages for a person to read."""
+    observations = read_table(spark, data_dir, "current_weather")
+    return health.daily_city_lists(observations, "dt_utc", page_size)
+
+
 def row_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a raw table got far more or fewer rows than in the week before."""
     return audits.volume_drift(_raw_tables(spark, data_dir))

@@ -2,7 +2,8 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from itertools import batched
 
 import pyarrow as pa
@@ -15,24 +16,29 @@ _ENTRY = pa.schema({"location": pa.string(), "is_folder": pa.bool_(), "size_byte
 
 _ENTRIES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 256
+_REMOTE_REQUESTS = 16
 
 
 def write_files(root: str, batches: Batches) -> Batches:
     """Write each `document` to its `location` below `root`, and count the `files`."""
     files = _open_root(root)
-    has_folders = files.base_fs.type_name in ("local", "hdfs")
-    for batch in batches:
-        for location, document in zip(batch["location"].to_pylist(), batch["document"]):
-            # An object appears only once it is complete; a file needs a draft and a rename.
-            draft = location
-            if has_folders:
-                files.create_dir(posixpath.dirname(location))
-                draft = f"{posixpath.dirname(location)}/{uuid.uuid4().hex}.tmp"
-            with files.open_output_stream(draft, compression=None) as stream:
-                stream.write(document.as_buffer())
-            if has_folders:
-                files.move(draft, location)
-        yield pa.record_batch({"files": [batch.num_rows]})
+
+    def write(location: str, document: str) -> None:
+        with files.open_output_stream(location, compression=None) as stream:
+            stream.write(document.encode())
+
+    def write_and_rename(location: str, document: str) -> None:
+        folder = posixpath.dirname(location)
+        draft = f"{folder}/{uuid.uuid4().hex}.tmp"
+        files.create_dir(folder)
+        write(draft, document)
+        files.move(draft, location)
+
+    # An object appears only once it is complete; a file needs a draft and a rename.
+    store = write_and_rename if files.base_fs.type_name in ("local", "hdfs") else write
+    for batch in _in_portions(batches):
+        written = _for_each(files, store, batch["location"], batch["document"])
+        yield pa.record_batch({"files": [len(written)]})
 
 
 def read_files(root: str, batches: Batches) -> Batches:
@@ -43,10 +49,9 @@ def read_files(root: str, batches: Batches) -> Batches:
         with files.open_input_file(location) as stream:
             return stream.read().decode(errors="replace")
 
-    for whole in batches:
-        for batch in pa.table(whole).to_batches(_FILES_PER_BATCH):
-            contents = [read(location) for location in batch["location"].to_pylist()]
-            yield batch.append_column("content", pa.array(contents, pa.string()))
+    for batch in _in_portions(batches):
+        contents = _for_each(files, read, batch["location"])
+        yield batch.append_column("content", pa.array(contents, pa.string()))
 
 
 def list_folders(
@@ -74,6 +79,19 @@ def list_folders(
         yield pa.RecordBatch.from_pylist(list(part), _ENTRY)
 
 
+def _in_portions(batches: Batches) -> Batches:
+    return (part for batch in batches for part in pa.table(batch).to_batches(_FILES_PER_BATCH))
+
+
+def _for_each(files: fs.SubTreeFileSystem, request: Callable, *columns: pa.Array) -> list:
+    """The result of a request per row. Those to a remote store mostly wait, so they overlap."""
+    arguments = [column.to_pylist() for column in columns]
+    if files.base_fs.type_name == "local":
+        return list(map(request, *arguments))
+    with ThreadPoolExecutor(_REMOTE_REQUESTS) as pool:
+        return list(pool.map(request, *arguments))
+
+
 def _open_root(root: str) -> fs.SubTreeFileSystem:
     if root.startswith("file:"):
         return fs.SubTreeFileSystem(root.removeprefix("file:"), fs.LocalFileSystem())

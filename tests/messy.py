@@ -60,8 +60,8 @@ _ODD_PATHS = {
 }
 
 
-def messy_tables():
-    rng = random.Random(7)
+def messy_tables(seed=7):
+    rng = random.Random(seed)
     return {
         "city_registry": REGISTRY,
         "api_responses": _responses(rng),

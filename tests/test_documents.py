@@ -2,11 +2,24 @@
 
 import pytest
 
+from skyledger.ingest import queries as ingest
 from skyledger.ingest.documents import parse_documents, raw_rows, rejected_files
 from skyledger.ingest.profile import field_profile
+from skyledger.plans import queries as plans
 from skyledger.schemas import RAW_COLUMNS
-from tests.samples import ABSENT, NOON, as_text, at, document, edited, frame, response
-from tests.support import tuples
+from tests.samples import (
+    ABSENT,
+    NOON,
+    as_text,
+    at,
+    document,
+    edited,
+    frame,
+    lake_file,
+    response,
+    write_dataset,
+)
+from tests.support import assert_matches_statement, tuples
 
 GOOD_TEXT = as_text(document(), indent=2)
 
@@ -125,6 +138,37 @@ def test_odd_entries_after_the_first_condition_spoil_no_value(parsed):
     assert tuples(rows["forecast"], *shown) == [(kind, 3.5, NOON) for kind in ("Rain", "Rain", "Ö")]
 
 
+def member_paths(value, path=""):
+    members = dict(enumerate(value)) if isinstance(value, list) else value
+    for step, member in members.items():
+        yield f"{path}{step}"
+        if isinstance(member, dict | list):
+            yield from member_paths(member, f"{path}{step}.")
+
+
+def test_every_single_change_to_a_document_is_judged_as_in_sql(spark, tmp_path):
+    values = [ABSENT, None, "", "7", "{}", 7, 1.5, True, [], [None], [7], [{}], [{}, 7], {}]
+    spoiled = [
+        (endpoint, edited(document(endpoint), {path: value}))
+        for endpoint in RAW_COLUMNS
+        for path in member_paths(document(endpoint))
+        for value in values
+    ]
+    data_dir = write_dataset(
+        tmp_path,
+        lake_files=[lake_file(kind, str(n), content=doc) for n, (kind, doc) in enumerate(spoiled)],
+        api_responses=[response(endpoint=kind, body=doc) for kind, doc in spoiled],
+    )
+    for query in (
+        plans.load_quarantine,
+        plans.load_current_weather,
+        plans.load_forecast_weather,
+        ingest.validate_current,
+        ingest.validate_forecast,
+    ):
+        assert_matches_statement(query(spark, data_dir), query.__name__, data_dir)
+
+
 def test_the_field_profile_counts_values_and_responses_at_any_depth(spark):
     bodies = ['{"a": [[1, 2.5], {"b": null}], "a[]": true, "": {"": "x"}}', '{"a": []}', "[1]", "{"]
     responses = frame(spark, "api_responses", [response(body=body) for body in bodies])

@@ -1,12 +1,16 @@
 """The lake on disk: landing documents, and finding and reading them again."""
 
 import json
+from unittest.mock import Mock, patch
 
+import pyarrow as pa
 import pytest
+from pyarrow import fs
 
 from skyledger.ingest.extraction import assess
 from skyledger.ingest.registry import UnknownCityError, default_registry, describe_cities
 from skyledger.plans import extract, queries
+from skyledger.sources import file_tasks
 from skyledger.sources.dataset import read_table
 from skyledger.sources.lake import CapturedLake
 from skyledger.statements import statement
@@ -93,6 +97,18 @@ def test_a_name_too_long_for_the_file_system_is_found_again(land, lake):
     assert tuples(lake.documents(NOON.date()), "file_path") == [(lake_path("current", name),)]
 
 
+def test_objects_in_a_bucket_are_written_and_read_in_order(tmp_path):
+    folder = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    bucket = Mock(wraps=folder, base_fs=Mock(type_name="s3"))
+    names = [f"{number}.json" for number in range(300)]
+    batch = pa.record_batch({"location": names, "document": [f"é {name}" for name in names]})
+    with patch.object(file_tasks, "_open_root", return_value=bucket):
+        written = pa.Table.from_batches(file_tasks.write_files("s3a://made-up", [batch]))
+        read = pa.Table.from_batches(file_tasks.read_files("s3a://made-up", [batch]))
+    assert sum(written["files"].to_pylist()) == 300 and read["content"] == read["document"]
+    bucket.move.assert_not_called()
+
+
 def test_an_absent_root_has_no_files(lake):
     assert lake.documents().isEmpty()
 
