@@ -49,7 +49,7 @@ def _with_observed(forecasts: DataFrame, observations: DataFrame, reading: str)
         F.col("nearest.dt").alias("observed_dt"),
         F.col("nearest")[reading].alias("observed"),
     )
-    return skew_join(ahead.distinct(), observed, READING_KEY, ["ingested_at"], "left", ahead)
+    return skew_join(ahead, observed, READING_KEY, ["ingested_at"], "left").distinct()
 
 
 def accuracy_by_lead(verified: DataFrame) -> DataFrame:
@@ -113,13 +113,14 @@ def revisions(forecasts: DataFrame) -> DataFrame:
     fetches of one time of a busy city.
     """
     fetches = distinct_fetches(forecasts.dropna(subset="temp"), "temp", "weather_main")
-    forecast = F.struct("temp", "weather_main")
     singles = fetches.withColumns(
         {
             "day": F.to_date("ingested_at"),
-            "first": forecast,
-            "last": forecast,
             "fetch_count": F.lit(1),
+            "first_temp": F.col("temp"),
+            "last_temp": F.col("temp"),
+            "first_category": F.col("weather_main"),
+            "last_category": F.col("weather_main"),
             "largest_step": F.lit(0.0),
             "category_changes": F.lit(0),
         }
@@ -129,8 +130,8 @@ def revisions(forecasts: DataFrame) -> DataFrame:
         "city_name",
         F.timestamp_seconds("dt").alias("forecast_at_utc"),
         "fetch_count",
-        F.col("first.temp").alias("first_temp"),
-        F.col("last.temp").alias("last_temp"),
+        "first_temp",
+        "last_temp",
         "largest_step",
         "category_changes",
     )
@@ -138,18 +139,20 @@ def revisions(forecasts: DataFrame) -> DataFrame:
 
 def _chained(stretches: DataFrame, *keys: str) -> DataFrame:
     """Join each key's stretches of fetches, counting the move from one to the next."""
-    before = F.lag("last").over(Window.partitionBy(*keys).orderBy("ingested_at"))
-    step = F.abs(F.col("first.temp") - F.col("before.temp"))
-    changes = F.count_if(F.col("first.weather_main") != F.col("before.weather_main"))
+    in_order = Window.partitionBy(*keys).orderBy("ingested_at")
+    moves = {
+        "step": F.abs(F.col("first_temp") - F.lag("last_temp").over(in_order)),
+        "changed": F.col("first_category") != F.lag("last_category").over(in_order),
+    }
     return (
-        stretches.withColumn("before", before)
+        stretches.withColumns(moves)
         .groupBy(*keys)
         .agg(
             F.min("ingested_at").alias("ingested_at"),
-            F.min_by("first", "ingested_at").alias("first"),
-            F.max_by("last", "ingested_at").alias("last"),
             F.sum("fetch_count").alias("fetch_count"),
-            F.max(F.greatest("largest_step", step)).alias("largest_step"),
-            (F.sum("category_changes") + changes).alias("category_changes"),
+            *[F.min_by(end, "ingested_at").alias(end) for end in ("first_temp", "first_category")],
+            *[F.max_by(end, "ingested_at").alias(end) for end in ("last_temp", "last_category")],
+            F.max(F.greatest("largest_step", "step")).alias("largest_step"),
+            (F.sum("category_changes") + F.count_if("changed")).alias("category_changes"),
         )
     )

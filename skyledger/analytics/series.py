@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.defaults import MAX_SILENCE
 from skyledger.functions.numbers import mean_hundredths, whole
 from skyledger.functions.times import HOUR, WEEK, epoch_date, time_block
 from skyledger.functions.weather import MAX_PLAUSIBLE_TEMP
-from skyledger.monitoring.stations import MAX_SILENCE
 from skyledger.operators.latest import latest_readings
 from skyledger.operators.sequences import with_next
 

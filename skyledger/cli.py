@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger import schemas
 from skyledger.functions.times import instant
 from skyledger.ingest.discovery import BUCKET
-from skyledger.ingest.extraction import RUN
 from skyledger.ingest.registry import UnknownCityError, default_registry
+from skyledger.ingest.runs import RUN
 from skyledger.models.published import PUBLISHED
 from skyledger.monitoring import health, quality, status
 from skyledger.monitoring.layers import WarehouseLayers

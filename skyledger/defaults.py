@@ -1,11 +1,13 @@
-"""Default times of the dataset queries.
+"""Default times and thresholds.
 
 A dataset is a capture of the service at one moment, so its queries are judged at that moment
-and not by the wall clock. Every query that uses one of these also takes it as an argument.
+and not by the wall clock. Every function that uses one of these takes it as an argument.
 """
 
 from datetime import UTC, datetime
 
+from skyledger.functions.times import HOUR
+
 CLOCK = datetime(2025, 7, 3, 12, 30, tzinfo=UTC)
 
 # Rows ingested from this time on are the new ones when a stored table is brought up to date.
@@ -14,3 +16,9 @@ NEW_ROWS_SINCE = datetime(2025, 7, 3, tzinfo=UTC)
 # Models learn from the time before these and are scored on the time after.
 FORECAST_TRAINING_END = datetime(2025, 6, 27, tzinfo=UTC)
 DAILY_TRAINING_END = datetime(2025, 6, 23, tzinfo=UTC)
+
+# Runs are six hours apart; one more allows for the time that a run and the service take.
+MAX_SILENCE = 7 * HOUR
+
+# From this age on, data is no longer fresh.
+FRESH_MINUTES = 90

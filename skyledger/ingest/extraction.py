@@ -1,50 +1,34 @@
-"""What a run makes of its responses: documents to land, an outcome per city, and the gate.
+"""From responses to the documents that are landed.
 
 Everything is decided on responses without their bodies, which are most of the bytes. A body is
 taken up again only if it is landed.
 """
 
-from http import HTTPStatus
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.paths import storage_key
 from skyledger.functions.strict_json import without_members
-from skyledger.functions.text import listed, sorted_list
-from skyledger.functions.times import compact_text, iso_text
+from skyledger.functions.times import iso_text
 from skyledger.ingest.registry import lookup_keys
-from skyledger.ingest.validation import HTTP_ERROR, NO_RESPONSE, OK, judge
-from skyledger.operators.coverage import absences
-from skyledger.operators.frames import row_count
+from skyledger.ingest.validation import OK, judge
 from skyledger.operators.latest import first_per_key
-from skyledger.operators.paging import PAGE_SIZE, with_pages
 from skyledger.operators.skew import skew_join, spread
-from skyledger.schemas import CURRENT, ENDPOINTS, FORECAST, STAMPS
+from skyledger.schemas import STAMPS
 from skyledger.session import materialize
 
-SCHEDULED = "scheduled"
-MANUAL = "manual"
-
-RUN = "run_started_at"
-RUN_ID_PREFIX = "weather_run_"
-
 
 def assess(responses: DataFrame, registry: DataFrame, store: bool = True) -> DataFrame:
-    """Each response without its body, with its verdict, once per registry `city` that it is for.
+    """Each response with its verdict, once per registry `city` that it is for, or once with a null.
 
-    One for no city comes once, with a null. With `store`, the verdicts are materialized, so that
-    reading the result many times parses nothing again.
+    Good ones of a city get a `storage_key`. With `store`, the bodies are dropped and the verdicts
+    materialized, so that reading the result many times parses nothing again.
     """
-    judged = judge(responses).drop("body")
-    return with_cities(materialize(judged) if store else judged, registry, "left")
-
-
-def with_cities(judged: DataFrame, registry: DataFrame, how: str = "inner") -> DataFrame:
-    """Join each `city` that has a response's lookup key, and give good ones a `storage_key`."""
+    judged = materialize(judge(responses).drop("body")) if store else judge(responses)
+    cities = lookup_keys(registry)
+    joined = skew_join(judged, cities, ["lookup_key"], ["response_id"], "left", counted=responses)
     landable = (F.col("verdict") == OK) & F.col("city").isNotNull()
     key = storage_key(F.col("endpoint"), F.col("city"), F.col("fetched_at"))
-    joined = skew_join(judged, lookup_keys(registry), ["lookup_key"], ["response_id"], how)
     return joined.withColumn("storage_key", F.when(landable, key))
 
 
@@ -85,148 +69,3 @@ def refusals(assessed: DataFrame) -> DataFrame:
     verdict = F.when(F.col("verdict") == OK, "unregistered_city").otherwise(F.col("verdict"))
     refused = assessed.where((F.col("verdict") != OK) | F.col("city").isNull())
     return refused.withColumn("verdict", verdict)
-
-
-def deciding_responses(assessed: DataFrame) -> DataFrame:
-    """The last assessed response per hand-started run, city and endpoint.
-
-    Such a run stops at a city's first failure, so a forecast keeps its storage key only if the
-    city's current weather passed.
-    """
-    last = first_per_key(
-        assessed.where(F.col("city").isNotNull()),
-        [RUN, "city", "endpoint"],
-        [F.desc("fetched_at"), F.desc("response_id")],
-    )
-    current_passed = F.bool_or((F.col("endpoint") == CURRENT) & (F.col("verdict") == OK))
-    kept_key = F.when(current_passed.over(Window.partitionBy(RUN, "city")), F.col("storage_key"))
-    return last.withColumn("storage_key", kept_key)
-
-
-def city_outcomes(deciding: DataFrame) -> DataFrame:
-    """Per run and city of `deciding_responses`: its status, the landed keys and the first error."""
-    verdict = F.col("verdict")
-    message = (
-        F.when(verdict.isin(OK, NO_RESPONSE), verdict)
-        .when(verdict == HTTP_ERROR, F.format_string("HTTP %d: %s", "http_status", verdict))
-        .otherwise(F.concat(F.lit("Validation failed: "), verdict))
-    )
-
-    def on(endpoint: str, value: Column) -> Column:
-        return F.max(F.when(F.col("endpoint") == endpoint, value))
-
-    def failure(endpoint: str) -> Column:
-        return F.nullif(F.coalesce(on(endpoint, message), F.lit(NO_RESPONSE)), F.lit(OK))
-
-    error = F.coalesce(failure(CURRENT), failure(FORECAST))
-    return deciding.groupBy(RUN, "city").agg(
-        F.when(error.isNull(), "success").otherwise("error").alias("status"),
-        on(CURRENT, F.col("storage_key")).alias("current_key"),
-        on(FORECAST, F.col("storage_key")).alias("forecast_key"),
-        error.alias("error"),
-    )
-
-
-def summarise_runs(outcomes: DataFrame, responses: DataFrame) -> DataFrame:
-    """One row per run of `city_outcomes`. A hand-started run fails only if every city did."""
-    failed = F.col("status") == "error"
-    ends = responses.groupBy(RUN).agg(F.max("fetched_at").alias("completed_at"))
-    counts = outcomes.groupBy(RUN).agg(
-        F.count("*").alias("total_cities"),
-        F.count_if(~failed).alias("succeeded"),
-        F.count_if(failed).alias("failed"),
-        listed(sorted_list(F.when(failed, F.col("city")))).alias("failed_cities"),
-        F.bool_and(failed).alias("run_failed"),
-    )
-    run_id = F.concat(F.lit(RUN_ID_PREFIX), compact_text(RUN))
-    return ends.select(RUN, run_id.alias("run_id"), "completed_at").join(counts, RUN)
-
-
-def run_records(summaries: DataFrame, outcomes: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Each run's counts with the nested `results` of its cities, in pages of bounded size."""
-    results = (
-        with_pages(outcomes, [RUN], "city", page_size)
-        .groupBy(RUN, "page", "pages")
-        .agg(sorted_list(F.struct(*outcomes.drop(RUN).columns)).alias("results"))
-    )
-    return results.join(summaries.drop("failed_cities"), RUN)
-
-
-def run_verdicts(assessed: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per run of either kind: its cities, those that failed, and whether that fails the run.
-
-    A scheduled run answers for the whole registry and fails if any city did. A hand-started one
-    answers for the cities that it asked for and fails only if all did.
-    """
-    run, is_manual = ["run_kind", RUN], F.col("run_kind") == MANUAL
-    passed = [
-        F.bool_or((F.col("endpoint") == endpoint) & F.col("storage_key").isNotNull())
-        for endpoint in ENDPOINTS
-    ]
-    counted = assessed.where(F.col("run_kind") == SCHEDULED).unionByName(
-        deciding_responses(assessed.where(is_manual))
-    )
-    runs = (
-        counted.groupBy(*run, "city")
-        .agg(F.least(*passed).alias("succeeded"))
-        .groupBy(*run)
-        .agg(F.count("city").alias("asked"), F.count_if("succeeded").alias("succeeded"))
-    )
-    cities = F.when(is_manual, F.col("asked")).otherwise(row_count(registry))
-    failed = F.col("cities") - F.col("succeeded")
-    run_failed = F.when(is_manual, F.col("succeeded") == 0).otherwise(failed > 0)
-    return runs.withColumn("cities", cities).select(
-        *run, "cities", failed.alias("failed_cities"), run_failed.alias("run_failed")
-    )
-
-
-def usage(responses: DataFrame) -> DataFrame:
-    """Per date, kind of run and endpoint: the requests made, which count against the quota.
-
-    A request is a repeat if its run had asked for the same thing on that date before.
-    """
-    report = ["fetch_date", "run_kind", "endpoint"]
-    status = F.col("http_status")
-    asked = (
-        responses.withColumn("fetch_date", F.to_date("fetched_at"))
-        .groupBy(*report, RUN, "lookup_key")
-        .agg(
-            F.count("*").alias("requests"),
-            (F.count("*") - 1).alias("repeats"),
-            F.count_if(status == HTTPStatus.TOO_MANY_REQUESTS.value).alias("rate_limited"),
-            F.count_if(status == HTTPStatus.UNAUTHORIZED.value).alias("unauthorised"),
-        )
-    )
-    counts = asked.drop(*report, RUN, "lookup_key").columns
-    return asked.groupBy(*report).agg(*[F.sum(name).alias(name) for name in counts])
-
-
-def check_completeness(runs: DataFrame, judged: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per run of `runs` and endpoint, whether every registry city had a good response.
-
-    The verdicts come from counts alone, so a caller that leaves `missing_cities` unread never
-    builds the list of names.
-    """
-    step = [RUN, "endpoint"]
-    steps = runs.select(RUN).distinct().withColumn("endpoint", F.explode(F.lit(list(ENDPOINTS))))
-    answered = judged.where(F.col("verdict") == OK)
-    missing = (
-        absences(lookup_keys(registry), steps, answered, "lookup_key")
-        .groupBy(*step)
-        .agg(F.count("*").alias("missing_count"), sorted_list("city").alias("names"))
-    )
-    failed = F.col("missing_count") > 0
-    failures = F.count_if(failed).over(Window.partitionBy(RUN))
-    return (
-        steps.join(missing, step, "left")
-        .fillna({"missing_count": 0})
-        .select(
-            *step,
-            (row_count(registry) - F.col("missing_count")).alias("succeeded"),
-            "missing_count",
-            listed(F.col("names")).alias("missing_cities"),
-            failed.alias("endpoint_failed"),
-            (failures == 0).alias("gate_passed"),
-            (failed & ((F.col("endpoint") == CURRENT) | (failures == 1))).alias("reported"),
-        )
-    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.ingest import discovery, extraction
+from skyledger.ingest import discovery, extraction, runs
 from skyledger.ingest.profile import field_profile
 from skyledger.ingest.registry import describe_cities
 from skyledger.ingest.validation import judge
@@ -34,28 +34,28 @@ def refused_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     known = responses.where(F.col("endpoint").isin(*ENDPOINTS))
     assessed = extraction.assess(known, read_table(spark, data_dir, "city_registry"), store=False)
     return extraction.refusals(assessed).select(
-        "response_id", extraction.RUN, "endpoint", "lookup_key", "city", "verdict", "http_status"
+        "response_id", runs.RUN, "endpoint", "lookup_key", "city", "verdict", "http_status"
     )
 
 
 def request_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the service's daily quota the runs used, and how often they were turned away."""
-    return extraction.usage(read_table(spark, data_dir, "api_responses"))
+    return runs.usage(read_table(spark, data_dir, "api_responses"))
 
 
 def completeness_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each scheduled run covered every registered city, and which ones it missed."""
     responses = read_table(spark, data_dir, "api_responses")
-    scheduled = responses.where(F.col("run_kind") == extraction.SCHEDULED)
+    scheduled = responses.where(F.col("run_kind") == runs.SCHEDULED)
     registry = read_table(spark, data_dir, "city_registry")
-    return extraction.check_completeness(scheduled, judge(scheduled), registry)
+    return runs.check_completeness(scheduled, registry)
 
 
 def failure_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run counts as failed: a scheduled one by any city, a hand-started one by all."""
     registry = read_table(spark, data_dir, "city_registry")
     responses = read_table(spark, data_dir, "api_responses")
-    return extraction.run_verdicts(extraction.assess(responses, registry), registry)
+    return runs.run_verdicts(extraction.assess(responses, registry), registry)
 
 
 def lake_file_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ class Predictions:
 
 def correct_temperatures(verified: DataFrame, training_end: datetime) -> Predictions:
     """Remove the bias of `verified_temperatures`, which grows with the temperature and the lead."""
-    examples = materialize(verified.drop("country")).withColumn("lead_hours", lead_seconds() / HOUR)
+    examples = verified.drop("country").withColumn("lead_hours", lead_seconds() / HOUR)
     past, later = _split_forecasts(examples, training_end)
     model = fit_least_squares(past, ["temp", "lead_hours"], "observed")
     rows = later.select(
@@ -55,7 +55,7 @@ def correct_temperatures(verified: DataFrame, training_end: datetime) -> Predict
 
 def calibrate_rain(verified: DataFrame, training_end: datetime) -> Predictions:
     """Turn the `pop` of `verified_rain` into the probability with which it does turn out wet."""
-    past, later = _split_forecasts(materialize(verified), training_end)
+    past, later = _split_forecasts(verified, training_end)
     model = fit_logistic(past, ["pop"], "was_wet")
     probability = model.probability() if model else F.col("pop")
     rows = later.select(*_forecast_key(), "pop", "was_wet", probability.alias("wet_probability"))
@@ -88,8 +88,10 @@ def predict_daily_means(observations: DataFrame, training_end: datetime) -> Pred
 def _split_forecasts(verified: DataFrame, training_end: datetime) -> tuple[DataFrame, DataFrame]:
     """The forecasts that were verified by the cut-off, and those fetched from then on."""
     end = epoch_seconds(training_end)
-    past = verified.where((F.col("dt") < end) & (F.col("observed_dt") <= end))
-    return past, verified.where(F.col("ingested_at") >= instant(training_end))
+    is_past = (F.col("dt") < end) & (F.col("observed_dt") <= end)
+    is_later = F.col("ingested_at") >= instant(training_end)
+    needed = materialize(verified.where(is_past | is_later))
+    return needed.where(is_past), needed.where(is_later)
 
 
 def _forecast_key() -> tuple[Column, ...]:

@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.defaults import FRESH_MINUTES
 from skyledger.functions.text import slug
 from skyledger.functions.times import epoch_date
 from skyledger.ingest.discovery import LOCAL, filed_documents
-from skyledger.monitoring.health import FRESH_MINUTES
 from skyledger.operators.calendar import DateRange
 from skyledger.operators.frames import stack
 from skyledger.operators.latest import distinct_fetches

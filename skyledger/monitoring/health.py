@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.defaults import FRESH_MINUTES
 from skyledger.functions.paths import MAIN_ROOT, city_slug_of
 from skyledger.functions.text import listed, slug, sorted_list
 from skyledger.functions.times import elapsed_minutes, instant
@@ -25,7 +26,6 @@ OK, WARN, FAIL = "OK", "WARN", "FAIL"
 DATE = "check_date"
 DEFAULT_DAYS = 3
 
-FRESH_MINUTES = 90
 MINUTES_PER_DAY = 1440
 
 # The stages in the order in which data passes them, each with the job that fills it.

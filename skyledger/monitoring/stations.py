@@ -1,21 +1,19 @@
-"""Checks on each city's series of observations: silence, stuck values and moves."""
+"""Checks on each city's observations: silence, stuck and revised values, names, moves."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.defaults import MAX_SILENCE
 from skyledger.functions.numbers import rounded_sql
-from skyledger.functions.times import DAY, HOUR, WEEK, epoch_date, epoch_seconds, time_block
+from skyledger.functions.times import DAY, WEEK, epoch_date, epoch_seconds, time_block
 from skyledger.operators.latest import distinct_fetches, latest_readings
 from skyledger.operators.sequences import runs, sum_before, with_next
 from skyledger.operators.skew import balanced_blocks, skew_join
 from skyledger.schemas import READING_KEY
 from skyledger.session import materialize
 
-# Runs are six hours apart; one more allows for the time that a run and the service take.
-MAX_SILENCE = 7 * HOUR
-
 
 def silences(observations: DataFrame, as_of: datetime, max_silence: int = MAX_SILENCE) -> DataFrame:
     """The stretches of more than `max_silence` seconds in which a city went unobserved.

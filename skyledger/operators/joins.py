@@ -1,6 +1,6 @@
 """A join on the nearest time, which Spark lacks."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import WEEK, time_block
@@ -27,18 +27,17 @@ def nearest_in_time(
         offers, allowMissingColumns=True
     )
     is_target = F.col("_offer").isNull()
-
-    def last_offer(direction: Column) -> Column:
-        so_far = Window.partitionBy(key, "_block").orderBy(direction, is_target)
-        frame = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.last("_offer", ignorenulls=True).over(frame)
-
+    along = Window.partitionBy(key, "_block").orderBy(time, is_target)
+    around = {
+        "_before": F.expr("lag(_offer) IGNORE NULLS").over(along),
+        "_after": F.expr("lead(_offer) IGNORE NULLS").over(along),
+    }
     out_of_reach = F.lit(tolerance + 1)
     back = F.coalesce(time - F.col("_before")[seconds], out_of_reach)
     ahead = F.coalesce(F.col("_after")[seconds] - time, out_of_reach)
     closer = F.when(back <= ahead, F.col("_before")).otherwise(F.col("_after"))
     return (
-        timeline.withColumns({"_before": last_offer(time.asc()), "_after": last_offer(time.desc())})
+        timeline.withColumns(around)
         .where(is_target & (F.least(back, ahead) <= tolerance))
         .select(*targets.columns, closer.alias("nearest"))
     )

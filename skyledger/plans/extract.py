@@ -6,9 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.ingest import extraction
+from skyledger.ingest import extraction, runs
 from skyledger.ingest.registry import lookup_keys, select_city
-from skyledger.ingest.validation import judge
 from skyledger.schemas import ENDPOINTS
 from skyledger.session import concurrently
 from skyledger.sources.lake import FolderLake
@@ -39,7 +38,7 @@ def preview_city(responses: DataFrame, registry: DataFrame, city: str) -> DataFr
     selected = select_city(registry, city)
     requests = _asked_for(responses, selected).where(F.col("endpoint").isin(*ENDPOINTS))
     document = F.when(F.col("storage_key").isNotNull(), extraction.stamped_document())
-    return extraction.with_cities(judge(requests), selected).select(
+    return extraction.assess(requests, selected, store=False).select(
         "response_id", "city", "endpoint", "verdict", "storage_key", document.alias("document")
     )
 
@@ -53,11 +52,11 @@ class ManualExtraction:
 
     def summaries(self) -> DataFrame:
         """One row per run, with its counts and failed cities."""
-        return extraction.summarise_runs(self.outcomes, self.responses)
+        return runs.summarise_runs(self.outcomes, self.responses)
 
     def write_report(self, warehouse: Warehouse, as_of: datetime) -> str:
         """Store each run's summary and per-city results as JSON, and return their folder."""
-        records = extraction.run_records(self.summaries(), self.outcomes)
+        records = runs.run_records(self.summaries(), self.outcomes)
         return warehouse.write_report("manual_runs", as_of, records)
 
     def raise_if_failed(self) -> None:
@@ -78,15 +77,15 @@ def run_manual(
 
     A city's current weather goes first and its forecast only after that. Cities fail one by one.
     """
-    manual = requests = responses.where(F.col("run_kind") == extraction.MANUAL)
+    manual = requests = responses.where(F.col("run_kind") == runs.MANUAL)
     if city is not None:
         registry = select_city(registry, city)
         requests = _asked_for(manual, registry)
     assessed = extraction.assess(requests, registry, store=not dry_run)
-    deciding = extraction.deciding_responses(assessed)
+    deciding = runs.deciding_responses(assessed)
     if not dry_run:
         lake.land(extraction.documents_to_land(deciding, requests))
-    return ManualExtraction(extraction.city_outcomes(deciding), manual)
+    return ManualExtraction(runs.city_outcomes(deciding), manual)
 
 
 def _asked_for(responses: DataFrame, selected: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from skyledger.defaults import CLOCK, NEW_ROWS_SINCE
 from skyledger.functions.times import EPOCH, instant, parse_iso
 from skyledger.ingest.discovery import documents_among
 from skyledger.ingest.documents import parse_documents, raw_rows, rejected_files
-from skyledger.ingest.extraction import RUN, SCHEDULED, assess
+from skyledger.ingest.extraction import assess
+from skyledger.ingest.runs import RUN, SCHEDULED
 from skyledger.models.marts import DAILY_KEY
 from skyledger.models.published import COMBINED, COMPARISON, DAILY, OUTLOOK
 from skyledger.models.staging import stage_current

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import as_utc, instant
-from skyledger.ingest.extraction import RUN, SCHEDULED, assess, keys_to_land
+from skyledger.ingest.extraction import assess, keys_to_land
+from skyledger.ingest.runs import RUN, SCHEDULED, gate_failure
 from skyledger.plans.build import update_models
 from skyledger.plans.extract import land
 from skyledger.plans.load import load_documents
-from skyledger.schemas import ENDPOINTS
 from skyledger.session import concurrently
 from skyledger.sources.folders import Location
 from skyledger.sources.lake import FolderLake
@@ -94,17 +94,7 @@ def _extract(
             return keys_to_land(assessed).count()
         return land(assessed, responses, lake, warehouse)
 
-    return RunResult(*concurrently(lake.spark, files, lambda: _gate_failure(assessed, registry)))
-
-
-def _gate_failure(assessed: DataFrame, registry: DataFrame) -> str | None:
-    landable = assessed.where(F.col("storage_key").isNotNull())
-    covered = dict(landable.groupBy("endpoint").agg(F.count_distinct("city")).collect())
-    expected = registry.count()
-    for endpoint in ENDPOINTS:
-        if missing := expected - covered.get(endpoint, 0):
-            return f"{missing} of {expected} registered cities have no good {endpoint} response"
-    return None
+    return RunResult(*concurrently(lake.spark, files, lambda: gate_failure(assessed, registry)))
 
 
 def _once(marker: Location, step: Callable[[], None]) -> None:

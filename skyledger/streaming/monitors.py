@@ -9,9 +9,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.defaults import FRESH_MINUTES
 from skyledger.functions.times import elapsed_minutes, instant
 from skyledger.ingest.validation import HTTP_ERROR, NO_RESPONSE, OK, judge
-from skyledger.monitoring.health import FRESH_MINUTES, freshness_status
+from skyledger.monitoring.health import freshness_status
 from skyledger.schemas import ENDPOINTS
 from skyledger.sources.tables import VersionedTable
 from skyledger.sources.warehouse import Warehouse
