@@ -11,7 +11,7 @@ from skyledger.operators.coverage import absences
 from skyledger.operators.frames import union_all
 from skyledger.operators.latest import first_per_key
 from skyledger.operators.neighbours import Neighbourhoods, find_neighbourhoods, tile_of
-from skyledger.operators.skew import skew_join
+from skyledger.operators.skew import skew_join, spread
 from skyledger.session import materialize
 
 NEIGHBOUR_RADIUS_KM = 50.0
@@ -44,13 +44,11 @@ def compare_with_neighbours(
     circles = near.circles()
     cities = near.cities.join(circles, "city_name")
     means = materialize(daily_hundredths(observations).join(cities, "city_name"))
-    histograms = _in_groups(means).groupBy(*_GROUP_DAY, "mean").count()
     circle_links = near.links.join(circles, "city_name").select("circle", "group").distinct()
-    pooled = (
-        skew_join(circle_links, histograms, ["group"], ["circle"], counted=near.links)
-        .groupBy(*_CIRCLE_DAY, "mean")
-        .agg(F.sum("count").alias("count"))
-    )
+    if near.is_dense:
+        pooled = _pooled_around_middle(materialize(circle_links), means)
+    else:
+        pooled = _pooled(circle_links, means, ["group"], counted=near.links)
 
     mean, neighbours = F.col("mean"), F.col("cities") - 1
 
@@ -71,18 +69,50 @@ def compare_with_neighbours(
     )
 
 
+def _pooled(links: DataFrame, means: DataFrame, keys: list[str], counted: DataFrame) -> DataFrame:
+    """Per circle and date, the `count` of each `mean` in the groups that `links` reach."""
+    histograms = _in_groups(means).groupBy(*dict.fromkeys([*keys, *_GROUP_DAY]), "mean").count()
+    return (
+        skew_join(links, histograms, keys, ["circle"], counted=counted)
+        .groupBy(*_CIRCLE_DAY, "mean")
+        .agg(F.sum("count").alias("count"))
+    )
+
+
+def _pooled_around_middle(links: DataFrame, means: DataFrame) -> DataFrame:
+    """Like `_pooled`, but away from the middle each degree is a single row.
+
+    Among thousands of neighbours nearly every mean differs, and so a full histogram would be as
+    long as their list.
+    """
+    links = spread(links, "circle")
+    degree = F.floor(F.col("mean") / 100) * 100
+    coarse = _pooled(links, means.withColumn("mean", degree), ["group"], counted=links)
+    is_middle = (_past_half() >= 0) & (_past_half() - F.col("count") < 2)
+    marked = materialize(coarse.withColumn("is_middle", is_middle))
+    middle = marked.where("is_middle").select(*_CIRCLE_DAY, F.col("mean").alias("degree"))
+    keys = [*_GROUP_DAY, "degree"]
+    asked, by_degree = links.join(middle, "circle"), means.withColumn("degree", degree)
+    fine = _pooled(asked, by_degree, keys, counted=_in_groups(by_degree))
+    return marked.where(~F.col("is_middle")).drop("is_middle").unionByName(fine)
+
+
 def _middles(pooled: DataFrame) -> DataFrame:
     """Per histogram of n `cities`: the three `middle` means, in order, from place n // 2 on."""
-    whole = Window.partitionBy(*_CIRCLE_DAY)
-    past_half = F.sum("count").over(whole.orderBy("mean")) - F.floor(F.sum("count").over(whole) / 2)
     middle = [F.min(F.when(F.col("past_half") >= step, F.col("mean"))) for step in range(3)]
     return (
-        pooled.withColumn("past_half", past_half)
+        pooled.withColumn("past_half", _past_half())
         .groupBy(*_CIRCLE_DAY)
         .agg(F.sum("count").alias("cities"), F.array(*middle).alias("middle"))
     )
 
 
+def _past_half() -> Column:
+    """How far beyond place n // 2 of its histogram a row ends."""
+    whole = Window.partitionBy(*_CIRCLE_DAY)
+    return F.sum("count").over(whole.orderBy("mean")) - F.floor(F.sum("count").over(whole) / 2)
+
+
 def hot_regions(observations: DataFrame, near: Neighbourhoods) -> DataFrame:
     """Each hot city day with the region that chains of hot neighbours put it in.
 

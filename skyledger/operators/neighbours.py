@@ -39,11 +39,12 @@ class Neighbourhoods:
 
     `cities` has `city_name`, the `groups` that it belongs to, and its `cell`: a cube so small that
     all cities in it are neighbours. `links` has `city_name`, `cell`, a linked `group` and the
-    `group_cell` in which that lies.
+    `group_cell` in which that lies. `is_dense` tells whether any circle cuts through a crowd.
     """
 
     cities: DataFrame
     links: DataFrame
+    is_dense: bool
 
     def circles(self) -> DataFrame:
         """Each city's `circle`, which it shares with the cities that have the same neighbours."""
@@ -80,7 +81,7 @@ def find_neighbourhoods(
         by_position = largest <= few_cities or depth == _MAX_DEPTH
 
     cities = points.select("city_name", "cell", F.array(*groupings[1:]).alias("groups"))
-    return Neighbourhoods(cities, union_all(links))
+    return Neighbourhoods(cities, union_all(links), is_dense=depth > 2)
 
 
 def tile_of(cell: Column, bits: int = 5) -> Column:

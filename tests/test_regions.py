@@ -51,7 +51,7 @@ def test_linked_groups_hold_each_neighbour_exactly_once(near):
     members = near.cities.selectExpr("city_name AS other", "explode(groups) AS group")
     pairs = tuples(near.links.join(members, "group"), "city_name", "other")
     close = [pair for pair in product(WORLD, WORLD) if distance_km(*map(WORLD.get, pair)) <= 50]
-    assert pairs == sorted(close)
+    assert pairs == sorted(close) and near.is_dense
 
 
 def test_a_crowd_needs_few_links_and_one_circle(spark):
