@@ -15,6 +15,7 @@ from skyledger.monitoring.layers import WarehouseLayers
 from skyledger.operators.calendar import DateRange
 from skyledger.plans.build import build_models
 from skyledger.plans.load import load_documents
+from skyledger.sources.dataset import table_path
 from tests.samples import NOON, at, city, document, frame, lake_file, put_files, reading
 from tests.support import json_lines, local_path, tuples
 
@@ -65,6 +66,13 @@ def test_one_stage_can_be_checked_for_one_date(spark, messy_dir):
     assert tuples(result) == [("raw", at(-120).date(), "FAIL")]
 
 
+def test_a_dataset_without_its_forecast_table_fails_the_marts(spark, tmp_path):
+    for table, rows in {"city_registry": REGISTRY[:1], "current_weather": [reading()]}.items():
+        frame(spark, table, rows).write.parquet(table_path(str(tmp_path), table))
+    assert tuples(queries.health_staging(spark, str(tmp_path), days=1), "status") == [("OK",)]
+    assert tuples(queries.health_mart(spark, str(tmp_path), days=1), "status") == [("FAIL",)]
+
+
 def test_an_unreadable_table_is_an_error_and_not_an_empty_one(layers, warehouse):
     folder = local_path(warehouse.raw("current").location.uri) / "load_id=1" / "dt_date=2025-07-03"
     folder.mkdir(parents=True)
@@ -126,6 +134,12 @@ def test_every_data_test_runs_and_only_one_kind_minds_a_null(spark):
         quality.raise_if_failed(results)
 
 
+def test_a_strict_suite_raises_only_if_a_test_fails(spark, messy_dir, empty_dir):
+    assert queries.quality_suite(spark, empty_dir, strict=True).count() == 20
+    with pytest.raises(quality.DataTestError, match="stg_current_weather.temp_c not_null"):
+        queries.quality_suite(spark, messy_dir, strict=True)
+
+
 def test_the_range_test_takes_any_model_column_and_bounds(spark, messy_dir):
     failures = queries.temperature_failures(
         spark, messy_dir, ["city_weather_daily"], "max_temp_c", low=0, high=38
