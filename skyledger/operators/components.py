@@ -1,6 +1,6 @@
-"""Connected components of graphs whose nodes are cells on a map."""
+"""Connected components: of any graph, and faster of graphs whose nodes are cells on a map."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,47 +10,74 @@ from pyspark.sql import functions as F
 from skyledger.session import materialize
 
 
+def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Each `node` of the edges (`a`, `b`) with its `root`, the smallest node connected with it.
+
+    The columns `within` tell separate graphs apart. Every pass points each node at its smallest
+    neighbour and moves the edges along those pointers, which halves all paths, until only stars
+    are left. A pass is one aggregate and two joins, so no task holds a component.
+    """
+    while True:
+        downward = [F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")]
+        edges = materialize(edges.where("a != b").select(*within, *downward).distinct())
+        ends = F.stack(F.lit(2), "a", "b", "b", F.lit(None)).alias("node", "below")
+        parents = materialize(
+            edges.select(*within, ends)
+            .groupBy(*within, "node")
+            .agg(
+                F.least(F.min("below"), F.col("node")).alias("root"),
+                ((F.count("below") > 0) & (F.count("*") > 1)).alias("is_inner"),
+            )
+        )
+        if parents.where("is_inner").isEmpty():
+            return parents.drop("is_inner")
+        for end in ("a", "b"):
+            pointers = parents.select(*within, "node", "root").toDF(*within, end, f"{end}_root")
+            edges = edges.join(pointers, [*within, end])
+        upper = F.when(F.col("b") == F.col("a_root"), F.col("a")).otherwise(F.col("a_root"))
+        edges = edges.select(*within, upper.alias("a"), F.col("b_root").alias("b"))
+
+
+def local_roots(nodes: int, ends: np.ndarray) -> np.ndarray:
+    """The root of each node below `nodes`, for the few edges (columns) that one task holds."""
+    root = np.arange(nodes)
+    while (ends := ends[:, root[ends[0]] != root[ends[1]]]).size:
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def with_components(
     nodes: DataFrame, edges: DataFrame, graph: str, node: str, tile_of: Callable[[Column], Column]
 ) -> DataFrame:
     """Add `component`, the smallest node that each is connected with in its `graph`.
 
     `edges` has the graph and two integer nodes, `a` and `b`. First each tile of the map joins its
-    own nodes, and then the parts that reach a tile's border are joined across. So a chain of any
-    length takes two passes, and the map, not the data, bounds what a task holds.
+    own nodes in one task. Only the parts that reach a tile's border need further passes.
     """
     ordered = edges.select(graph, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     edges = materialize(ordered.where(F.col("a") != F.col("b")).distinct())
     inside = tile_of(F.col("a")) == tile_of(F.col("b"))
-    in_tiles = materialize(_roots(edges.where(inside), graph, tile_of(F.col("a"))))
+    tiled = edges.where(inside).select(graph, tile_of(F.col("a")).alias("_tile"), "a", "b")
+    schema = f"{edges.select(graph).schema.toDDL()}, _node bigint, _root bigint"
+    in_tiles = materialize(tiled.groupBy(graph, "_tile").applyInArrow(_join_nodes, schema))
 
     borders = _to_roots(_to_roots(edges.where(~inside), "a", in_tiles, graph), "b", in_tiles, graph)
-    across = _roots(borders.distinct(), graph, F.lit(0))
+    across = connected_components(borders, [graph]).toDF(graph, "_node", "_root")
 
     labelled = nodes.withColumn("component", F.col(node))
     return _to_roots(_to_roots(labelled, "component", in_tiles, graph), "component", across, graph)
 
 
-def _roots(edges: DataFrame, graph: str, tile: Column) -> DataFrame:
-    schema = f"{edges.select(graph).schema.toDDL()}, _node bigint, _root bigint"
-    tiled = edges.select(graph, tile.alias("_tile"), "a", "b")
-    return tiled.groupBy(graph, "_tile").applyInArrow(_join_nodes, schema)
-
-
 def _to_roots(rows: DataFrame, column: str, roots: DataFrame, graph: str) -> DataFrame:
     joined = rows.join(roots.withColumnRenamed("_node", column), [graph, column], "left")
     return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")
 
 
 def _join_nodes(edges: pa.Table) -> pa.Table:
-    """Hook each edge's greater root onto the smaller and shorten the paths, until all agree."""
     nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
-    ends = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
+    root = local_roots(len(nodes), ends.reshape(2, -1))
     graph = edges.column_names[0]
     graphs = pa.repeat(edges[graph][0], len(nodes))
     return pa.table({graph: graphs, "_node": nodes, "_root": nodes[root]})

@@ -21,7 +21,7 @@ _REMOTE_REQUESTS = 16
 
 def write_files(root: str, batches: Batches) -> Batches:
     """Write each `document` to its `location` below `root`, and count the `files`."""
-    files = _open_root(root)
+    files = open_root(root)
 
     def write(location: str, document: str) -> None:
         with files.open_output_stream(location, compression=None) as stream:
@@ -43,7 +43,7 @@ def write_files(root: str, batches: Batches) -> Batches:
 
 def read_files(root: str, batches: Batches) -> Batches:
     """Add the `content` of the file at each `location` below `root`."""
-    files = _open_root(root)
+    files = open_root(root)
 
     def read(location: str) -> str:
         with files.open_input_file(location) as stream:
@@ -58,7 +58,7 @@ def list_folders(
     root: str, levels: int | None, date_folders: frozenset[str], batches: Batches
 ) -> Batches:
     """Replace each folder by what lies `levels` below it, entering only the given date folders."""
-    files = _open_root(root)
+    files = open_root(root)
 
     def is_wanted(name: str) -> bool:
         is_date = name.startswith(("year=", "month=", "day="))
@@ -92,7 +92,8 @@ def _for_each(files: fs.SubTreeFileSystem, request: Callable, *columns: pa.Array
         return list(pool.map(request, *arguments))
 
 
-def _open_root(root: str) -> fs.SubTreeFileSystem:
+def open_root(root: str) -> fs.SubTreeFileSystem:
+    """The files below an absolute path or a URI."""
     if root.startswith("file:"):
         return fs.SubTreeFileSystem(root.removeprefix("file:"), fs.LocalFileSystem())
     files, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
