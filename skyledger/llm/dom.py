@@ -29,6 +29,7 @@ _IMPLIED_ENDS = {
 # Python refuses to convert thousands of digits. No character has a number of eight digits.
 _PADDED_REFERENCE = re.compile(r"&#0+(?=[0-9])")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{8,};?")
+_CUT_OFF_MARKUP = re.compile(r"<[A-Za-z/!?]")
 
 
 @dataclass(slots=True)
@@ -45,8 +46,9 @@ class Node:
 def parse(html: str) -> list[Node]:
     """The nodes of a page. The first is the body, whether or not the page names one."""
     builder = _Builder()
-    builder.feed(_ENDLESS_REFERENCE.sub("�", _PADDED_REFERENCE.sub("&#", html)))
-    builder.close()
+    builder.feed(_ENDLESS_REFERENCE.sub("\ufffd", _PADDED_REFERENCE.sub("&#", html)))
+    if not _CUT_OFF_MARKUP.match(builder.rawdata):
+        builder.close()
     builder.end_from(0)
     return builder.nodes
 

@@ -87,9 +87,9 @@ def _build_filters(segments: int, bits: int, batches: Batches) -> Batches:
         segment = (fingerprints >> (64 - bits)) % segments
         order = np.argsort(segment)
         parts = [order[start:stop] for start, stop in pairwise(run_offsets(segment[order]))]
-        filters = {int(segment[part[0]]): QuotientFilter.build(fingerprints[part]) for part in parts}
+        filters = {segment[part[0]]: QuotientFilter.build(fingerprints[part]) for part in parts}
         yield pa.RecordBatch.from_pylist(
-            [{"segment": number, **built._asdict()} for number, built in filters.items()]
+            [{"segment": int(number), **built._asdict()} for number, built in filters.items()]
         )
 
 

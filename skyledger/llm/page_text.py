@@ -65,8 +65,8 @@ def main_text(html: str) -> str:
     measures = _count(nodes)
     _weigh(nodes, measures)
     threshold = min(measures[place].density for place in _path_to_body(nodes, measures[0].best))
-    parts = [_read(nodes, measures, root, threshold) for root in _select(nodes, measures, threshold)]
-    return " ".join(" ".join(parts).split())
+    roots = _select(nodes, measures, threshold)
+    return " ".join(" ".join(_read(nodes, measures, root, threshold) for root in roots).split())
 
 
 def _main_texts(pages: pa.Array) -> pa.Array:

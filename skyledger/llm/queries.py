@@ -3,14 +3,30 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import sharding
+from skyledger.llm import pieces, sharding
+from skyledger.llm.decontamination import find_leaks
 from skyledger.llm.exact_dedup import mark_copies
 from skyledger.llm.language_id import fit_languages, identify_languages
+from skyledger.llm.language_model import score_texts
+from skyledger.llm.near_dedup import mark_near_copies
 from skyledger.llm.page_text import extract_main_text
-from skyledger.llm.tables import read_table
+from skyledger.llm.tables import PIECE_MODEL, read_table, tokenizer_file
+from skyledger.llm.toxicity import fit_toxicity, score_toxicity
 from skyledger.session import materialize, workspace
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of near duplicates, named by the smallest id in it."""
+    return mark_near_copies(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document under a trigram model. A seventh of them are `held_out` from learning."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, of=7))
+    perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
+    return score_texts(docs).withColumn("perplexity", perplexity)
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its number of characters."""
     pages = extract_main_text(read_table(spark, data_dir, "pages"))
@@ -26,6 +42,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic. The labels of a fifth are `held_out` from learning."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(~_in_fold(0, of=5))
+    labelled = docs.join(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id")
+    scores = score_toxicity(docs.withColumn("held_out", _in_fold(0, of=5)), fit_toxicity(labelled))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select(
+        "document.doc_id", "document.held_out", "score", predicted, "evidence", "matched_clauses"
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays for its text, their number, and the text's digest."""
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
@@ -56,6 +84,26 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document quotes the benchmark: how many items, and the closest of them."""
+    docs = read_table(spark, data_dir, "documents")
+    found = find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    by_edits = F.transform("leaks", lambda leak: F.struct(leak["edits"], leak.alias("leak")))
+    closest = F.array_min(by_edits)["leak"]
+    return found.select(
+        "document.doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("bigint").alias("n_items"),
+        *[closest[name].alias(name) for name in ("item_id", "start", "end", "edits")],
+    )
+
+
+def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """The SentencePiece ids of every document, and whether they decode to its text."""
+    docs = read_table(spark, data_dir, "documents")
+    return pieces.encode(docs, model_file or tokenizer_file(PIECE_MODEL))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of the id leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)

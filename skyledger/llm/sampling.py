@@ -10,11 +10,11 @@ MAX_CLASSES = 10_000
 
 
 def bounded_sample(examples: DataFrame, label: str, sample_bytes: int) -> DataFrame:
-    """Distinct whole texts of each class of `label`, which must not be null.
+    """Distinct whole texts of each class of `label`, and the `weight` of text each stands for.
 
     Texts are taken in the order of their hash until the class has its equal share of
     `sample_bytes`, so it exceeds that share by one text at most, and no class is left out. A filter
-    on the hash lets only about twice the share reach the shuffle.
+    on the hash lets only about twice the share reach the shuffle. Neither column may be null.
     """
     size = F.octet_length("text") + 1
     drawn = examples.select(label, "text", (F.xxhash64("text") / 2.0**64 + 0.5).alias("draw"))
@@ -26,7 +26,8 @@ def bounded_sample(examples: DataFrame, label: str, sample_bytes: int) -> DataFr
         raise ValueError(f"{label} has {count} values; at most {MAX_CLASSES} can be learned")
     quota = sample_bytes / max(count, 1)
     likely = F.col("draw") <= F.greatest("first_draw", 2 * quota / F.col("bytes"))
-    candidates = drawn.join(F.broadcast(classes), label).where(likely).select(*drawn.columns)
+    candidates = drawn.join(F.broadcast(classes), label).where(likely).distinct()
     before = F.sum(size).over(Window.partitionBy(label).orderBy("draw", "text")) - size
-    taken = candidates.distinct().withColumn("before", before).where(F.col("before") < quota)
-    return taken.repartition("draw").select(label, "text")
+    taken = candidates.withColumn("before", before).where(F.col("before") < quota)
+    weight = F.greatest(F.col("bytes") / quota, F.lit(1.0)).alias("weight")
+    return taken.repartition("draw").select(label, "text", weight)

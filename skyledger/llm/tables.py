@@ -1,10 +1,22 @@
-"""The tables of a corpus folder."""
+"""Where the inputs lie: the tables of a corpus folder, and the files of tokenizers."""
+
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources.dataset import table_path
 
+PIECE_MODEL = "piece_bpe_32k.model"
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table with all its columns, since a corpus may carry any metadata."""
     return spark.read.parquet(table_path(data_dir, table))
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A file in `folder`, by default in that which the variable TOKENIZER_DIR names."""
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise RuntimeError(f"Set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(folder, name)

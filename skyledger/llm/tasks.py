@@ -17,18 +17,18 @@ Batches = Iterator[pa.RecordBatch]
 # Working arrays are some tens of times as large as the text that they stem from.
 PORTION_BYTES = 1024**2
 
-# What a row weighs besides its text, so that a portion of short texts is bounded too.
-_ROW_BYTES = 512
-
 
 def valid_text(column: str = "text") -> Column:
     """A text as Python can take it: empty for null, and with U+FFFD for bytes that aren't UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
-def portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
-    """Runs of whole texts with about `limit` bytes. A longer text is a portion by itself."""
-    return slices(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, limit)
+def portions(texts: pa.Array, limit: int = PORTION_BYTES, row_bytes: int = 512) -> Iterator[slice]:
+    """Runs of whole texts with at most `limit` bytes. A longer text is a portion by itself.
+
+    Each row weighs `row_bytes` besides its text, so that a portion of short texts is bounded too.
+    """
+    return slices(pc.binary_length(texts).fill_null(0).to_numpy() + row_bytes, limit)
 
 
 def in_portions(batches: Batches, limit: int = PORTION_BYTES) -> Batches:
