@@ -28,7 +28,7 @@ BLOCK_BYTES = 4 * 1024**2
 
 _BLOCKS_PER_SHARD = 4
 _QUESTIONS = "shard bigint, block bigint, length bigint, size bigint, gaps binary, counts binary"
-_ANSWERS = """shard bigint, block bigint, length bigint, size bigint, counts binary,
+_ANSWERS = """shard bigint, block bigint, length bigint, size bigint, replies binary,
     tokens bigint, kinds bigint"""
 _SCORES = """doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint,
     train_tokens bigint, base_score double, score double"""
@@ -77,7 +77,7 @@ def _ask(length: int, shards: int, rows: pa.Table, answers: pa.Table | None) ->
     """One row for each shard: the block's n-grams of this length there, and their own counts."""
     block = _block_of(rows, length)
     level = block.levels[-1]
-    asked = _worth_asking(level, _counts_elsewhere(block.levels[:-1], answers)[-1])
+    asked = _worth_asking(level, _replies(block.levels[:-1], answers)[-1])
     hashes = level.hashes[asked]
     shard = ((hashes >> 32) * shards >> 32).view(np.int64)
     runs = run_offsets(shard)
@@ -97,18 +97,22 @@ def _ask(length: int, shards: int, rows: pa.Table, answers: pa.Table | None) ->
 
 
 def _answer(questions: pa.Table) -> pa.Table:
-    """The counts in all other blocks. The first row also has the shard's `tokens` and `kinds`."""
+    """A reply is 0 if no other block has the n-gram, even held out, and else 1 + their count.
+
+    The first row also has the shard's number of `tokens` and of their `kinds`.
+    """
     hashes = np.concatenate([gaps.cumsum() for gaps in _unpack(questions, "gaps")])
     own = np.concatenate(_unpack(questions, "counts"))
     ngram, distinct = pd.factorize(hashes)
     totals = np.zeros(len(distinct), np.int64)
     np.add.at(totals, ngram, own)
-    elsewhere = np.split(totals[ngram] - own, offsets_of(questions["size"].to_numpy())[1:-1])
+    replies = (totals + (np.bincount(ngram) > 1))[ngram] - own
+    parts = np.split(replies, offsets_of(questions["size"].to_numpy())[1:-1])
     is_first = np.arange(len(questions)) == 0
     return pa.table(
         {
             **{name: questions[name] for name in ("shard", "block", "length", "size")},
-            "counts": pa.array(map(_pack, elsewhere), pa.binary()),
+            "replies": pa.array(map(_pack, parts), pa.binary()),
             "tokens": is_first * totals.sum(),
             "kinds": is_first * np.count_nonzero(totals),
         }
@@ -117,7 +121,7 @@ def _answer(questions: pa.Table) -> pa.Table:
 
 def _score(smoothing: Smoothing, rows: pa.Table, answers: pa.Table) -> pa.Table:
     block = _block_of(rows, smoothing.order)
-    elsewhere = _counts_elsewhere(block.levels, answers)[1:]
+    elsewhere = [np.maximum(replies - 1, 0) for replies in _replies(block.levels, answers)[1:]]
     counts = [level.own_counts + more for level, more in zip(block.levels, elsewhere)]
     tokens, kinds = answers["totals"][0].as_py()
     total = tokens + kinds + 1
@@ -140,22 +144,22 @@ def _block_of(rows: pa.Table, order: int) -> Block:
     return Block(rows["text"].combine_chunks(), ~rows["held_out"].to_numpy(), order)
 
 
-def _worth_asking(level: Ngrams, shorter_elsewhere: np.ndarray) -> np.ndarray:
+def _worth_asking(level: Ngrams, shorter_replies: np.ndarray) -> np.ndarray:
     """The n-grams that other blocks may have, by hash: an order that no order of rows changes."""
-    occurs = shorter_elsewhere > 0
+    occurs = shorter_replies > 0
     asked = np.flatnonzero(occurs[level.prefixes] & occurs[level.suffixes])
     return asked[np.argsort(level.hashes[asked])]
 
 
-def _counts_elsewhere(levels: list[Ngrams], answers: pa.Table | None) -> list[np.ndarray]:
-    """For the empty n-gram and then each level, how often the other blocks have each n-gram."""
+def _replies(levels: list[Ngrams], answers: pa.Table | None) -> list[np.ndarray]:
+    """The reply for the empty n-gram, which all blocks have, and then for those of each level."""
     found = [np.ones(1, np.int64)]
     for length, level in enumerate(levels, 1):
         own = answers.filter(answers["length"].to_numpy() == length).sort_by("shard")
-        counts = np.zeros(len(level.hashes), np.int64)
+        replies = np.zeros(len(level.hashes), np.int64)
         if len(own):
-            counts[_worth_asking(level, found[-1])] = np.concatenate(_unpack(own, "counts"))
-        found.append(counts)
+            replies[_worth_asking(level, found[-1])] = np.concatenate(_unpack(own, "replies"))
+        found.append(replies)
     return found
 
 
