@@ -11,7 +11,7 @@ from skyledger.llm.language_model import score_texts
 from skyledger.llm.near_dedup import mark_near_copies
 from skyledger.llm.page_text import extract_main_text
 from skyledger.llm.tables import PIECE_MODEL, read_table, tokenizer_file
-from skyledger.llm.toxicity import fit_toxicity, score_toxicity
+from skyledger.llm.toxicity import fit_toxicity, labelled_texts, score_toxicity
 from skyledger.session import materialize, workspace
 
 
@@ -44,10 +44,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is toxic. The labels of a fifth are `held_out` from learning."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(0, of=5))
     labels = read_table(spark, data_dir, "labels").where(~_in_fold(0, of=5))
-    labelled = docs.join(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id")
-    scores = score_toxicity(docs.withColumn("held_out", _in_fold(0, of=5)), fit_toxicity(labelled))
+    scores = score_toxicity(docs, fit_toxicity(labelled_texts(docs, labels)))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scores.select(
         "document.doc_id", "document.held_out", "score", predicted, "evidence", "matched_clauses"

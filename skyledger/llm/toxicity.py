@@ -89,6 +89,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return rows.select("document", "scored.*")
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_labels: int = 500_000) -> DataFrame:
+    """`text` and `toxic` for at most `max_labels` ids of `labels`, chosen by hash.
+
+    So few can be broadcast, and the corpus isn't shuffled. Of an id's labels, the greatest counts.
+    """
+    known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
+    chosen = known.agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
+    few = F.broadcast(materialize(chosen.limit(max_labels)))
+    return docs.select("doc_id", "text").join(few, "doc_id").select("text", "toxic")
+
+
 def fit_toxicity(
     labelled: DataFrame, sample_bytes: int = 48 * 1024**2, max_entries: int = 20_000
 ) -> ToxicityModel:
@@ -99,7 +110,7 @@ def fit_toxicity(
     so words that merely keep an insult company get next to no weight.
     """
     examples = labelled.select((F.col("toxic") != 0).alias("toxic"), valid_text().alias("text"))
-    sample = materialize(bounded_sample(materialize(examples.dropna()), "toxic", sample_bytes))
+    sample = materialize(bounded_sample(examples.dropna(), "toxic", sample_bytes))
     sizes = dict(sample.groupBy("toxic").agg(F.sum(F.octet_length("text") + 1)).collect())
     if len(sizes) < 2:
         return ToxicityModel()
