@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from skyledger.llm.arrays import offsets_of, owners, ranges, row_sums
+from skyledger.llm.arrays import offsets_of, ranges, row_sums
 from skyledger.llm.piece_model import NO_PIECE, PieceModel
 from skyledger.llm.texts import Flat, as_binary, utf8_bytes
 
