@@ -9,8 +9,9 @@ from skyledger.functions.times import DAY, HOUR, epoch_date, epoch_seconds, time
 from skyledger.functions.weather import WET_CATEGORIES, is_plausible
 from skyledger.operators.joins import nearest_in_time
 from skyledger.operators.latest import distinct_fetches, latest_readings
-from skyledger.operators.skew import skew_join
+from skyledger.operators.skew import KEY_ROWS, skew_join
 from skyledger.schemas import FETCH_KEY, READING_KEY
+from skyledger.session import materialize
 
 # An observation verifies a forecast if their times are at most this many seconds apart.
 MATCH_TOLERANCE = 1800
@@ -40,16 +41,18 @@ def verified_rain(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
 def _with_observed(forecasts: DataFrame, observations: DataFrame, reading: str) -> DataFrame:
     """Each fetch's rows for times ahead, with the `observed` reading nearest to each, or null.
 
-    A time is matched once, however many fetches forecast it.
+    A time is matched once, however many fetches forecast it. The forecasts themselves pass through
+    a single shuffle, which drops their repeats and serves the join.
     """
     ahead = forecasts.where(lead_seconds() > 0)
-    times, readings = ahead.select(*READING_KEY).distinct(), latest_readings(observations, reading)
+    counts = materialize(ahead.groupBy(*READING_KEY).agg(F.count("*").alias(KEY_ROWS)))
+    times, readings = counts.select(*READING_KEY), latest_readings(observations, reading)
     observed = nearest_in_time(times, readings, *READING_KEY, MATCH_TOLERANCE).select(
         *READING_KEY,
         F.col("nearest.dt").alias("observed_dt"),
         F.col("nearest")[reading].alias("observed"),
     )
-    return skew_join(ahead, observed, READING_KEY, ["ingested_at"], "left").distinct()
+    return skew_join(ahead, observed, READING_KEY, ["ingested_at"], "left", counts, distinct=True)
 
 
 def accuracy_by_lead(verified: DataFrame) -> DataFrame:

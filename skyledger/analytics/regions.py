@@ -12,12 +12,13 @@ from skyledger.operators.frames import union_all
 from skyledger.operators.latest import first_per_key
 from skyledger.operators.neighbours import Neighbourhoods, find_neighbourhoods, tile_of
 from skyledger.operators.skew import skew_join, spread
-from skyledger.session import materialize
+from skyledger.session import materialize, workspace
 
 NEIGHBOUR_RADIUS_KM = 50.0
 
 _GROUP_DAY = ["group", "weather_date"]
 _CIRCLE_DAY = ["circle", "weather_date"]
+_CITY_CELL = ["city_name", "cell"]
 _CELL_DAY = ["weather_date", "cell"]
 
 
@@ -130,13 +131,14 @@ def hot_regions(observations: DataFrame, near: Neighbourhoods) -> DataFrame:
         F.count("*").alias("cities"),
         F.max("peak_temp").alias("peak"),
     )
-    region = Window.partitionBy("weather_date", "component")
-    regions = with_components(cells, edges, *_CELL_DAY, tile_of).select(
-        *_CELL_DAY,
-        F.min("name").over(region).alias("region_name"),
-        F.sum("cities").over(region).alias("region_cities"),
-        F.max("peak").over(region).alias("region_peak_temp"),
+    cells = materialize(with_components(cells, edges, *_CELL_DAY, tile_of))
+    region = ["weather_date", "component"]
+    totals = cells.groupBy(*region).agg(
+        F.min("name").alias("region_name"),
+        F.sum("cities").alias("region_cities"),
+        F.max("peak").alias("region_peak_temp"),
     )
+    regions = skew_join(cells.select(*region, "cell"), totals, region, ["cell"]).drop("component")
     cities = hot.select(*_CELL_DAY, "city_name")
     return skew_join(cities, regions, _CELL_DAY, ["city_name"]).drop("cell")
 
@@ -145,35 +147,36 @@ def fill_from_neighbours(observations: DataFrame, near: Neighbourhoods) -> DataF
     """Estimate each city day without a temperature as the mean of its neighbours that have one.
 
     Estimates spread inward one ring of cities at a time, counted by `fill_round`, until none is
-    added. A city that still waits can only have neighbours in the last ring, so each pass reads
-    just that ring and those that wait.
+    added. After the first, each pass starts from the last ring alone. Its neighbours lie in the
+    ring before it, in itself or in the next, so nothing older is read again.
     """
     measured = with_weather_date(observations.dropna(subset="temp"))
     own = measured.groupBy(*CITY_DAY).agg(F.avg("temp").alias("estimated_temp"))
     ring = materialize(own.join(near.cities, "city_name"))
-    waiting = absences(near.cities, ring.select("weather_date"), ring, "city_name")
-    open_links = waiting.join(near.links, ["city_name", "cell"])
+    waiting = materialize(absences(near.cities, ring.select("weather_date"), ring, "city_name"))
+    links = materialize(waiting.drop("weather_date").distinct().join(near.links, _CITY_CELL))
+    reached = skew_join(waiting.join(near.links, _CITY_CELL), _offers(ring), _GROUP_DAY, CITY_DAY)
 
-    rings = []
+    folder = workspace(observations.sparkSession, "rings")
+    estimate = (F.sum("total") / F.sum("cities")).alias("estimated_temp")
     for number in count(1):
-        offers = (
-            _in_groups(ring)
-            .groupBy(*_GROUP_DAY)
-            .agg(F.sum("estimated_temp").alias("total"), F.count("*").alias("cities"))
-        )
-        estimate = (F.sum("total") / F.sum("cities")).alias("estimated_temp")
-        tried = materialize(
-            skew_join(open_links, offers, _GROUP_DAY, ["city_name"], "left")
-            .groupBy("weather_date", "city_name", "groups")
-            .agg(estimate, F.collect_list("group").alias("linked"))
-        )
-        is_filled = F.col("estimated_temp").isNotNull()
-        numbered = tried.withColumn("fill_round", F.when(is_filled, number).cast("bigint"))
-        ring = numbered.where(is_filled)
+        filled = reached.groupBy(*CITY_DAY, "groups").agg(estimate)
+        previous, ring = ring, materialize(filled, f"{folder}/fill_round={number}")
         if ring.isEmpty():
-            return union_all([*rings, numbered]).drop("groups", "linked")
-        rings.append(ring)
-        open_links = tried.where(~is_filled).withColumn("group", F.explode("linked"))
+            break
+        known = union_all(rows.select(*CITY_DAY) for rows in (previous, ring))
+        reached = links.join(_offers(ring), "group").join(known, list(CITY_DAY), "left_anti")
+
+    schema = f"{ring.drop('groups').schema.toDDL()}, fill_round bigint"
+    rings = observations.sparkSession.read.schema(schema).parquet(folder)
+    city_days = waiting.select("weather_date", "city_name")
+    return city_days.join(rings, city_days.columns, "left")
+
+
+def _offers(ring: DataFrame) -> DataFrame:
+    """What each group's cities in a ring contribute to the estimates of those linked to it."""
+    in_groups = _in_groups(ring).groupBy(*_GROUP_DAY)
+    return in_groups.agg(F.sum("estimated_temp").alias("total"), F.count("*").alias("cities"))
 
 
 def _in_groups(cities: DataFrame) -> DataFrame:

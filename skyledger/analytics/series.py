@@ -41,7 +41,7 @@ def local_days(observations: DataFrame) -> DataFrame:
         observations, "lon", "temp", "temp_min", "temp_max", "humidity", "sunrise", "sunset"
     )
     offset = F.coalesce(F.floor(F.col("lon") / 15 + 0.5), F.lit(0)) * HOUR
-    daylight = F.col("sunset") - F.col("sunrise")
+    daylight = F.try_subtract("sunset", "sunrise")
     return readings.groupBy("city_name", epoch_date(F.col("dt") + offset).alias("local_date")).agg(
         F.count("*").alias("observations"),
         F.avg("temp").alias("avg_temp"),

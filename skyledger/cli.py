@@ -1,6 +1,7 @@
 """The jobs as commands, for a scheduler or a shell: `python -m skyledger COMMAND --help`.
 
-A command ends with status 1 if its job failed, or if its check found something wrong.
+A command ends with status 1 if its job failed, or if its check found something wrong. Nothing is
+cut: a report is printed whole, or stored with its folder named if it grows with the cities.
 """
 
 import argparse
@@ -10,7 +11,8 @@ from datetime import UTC, date, datetime
 from functools import cached_property
 from importlib import import_module
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.times import instant
@@ -19,19 +21,18 @@ from skyledger.ingest.registry import UnknownCityError, default_registry
 from skyledger.ingest.runs import RUN
 from skyledger.models.published import PUBLISHED
 from skyledger.monitoring import health, quality, status
+from skyledger.monitoring.dictionary import document_models
 from skyledger.monitoring.layers import WarehouseLayers
 from skyledger.operators.calendar import DateRange
+from skyledger.operators.frames import union_all
 from skyledger.plans import build, extract, load, maintenance, recovery, scheduled
 from skyledger.session import build_session, materialize
 from skyledger.sources.lake import FolderLake
 from skyledger.sources.warehouse import Namespaces, Warehouse
-from skyledger.streaming.loading import ingest_files
+from skyledger.streaming.loading import ingest_lake
 
 log = logging.getLogger(__name__)
 
-SHOWN_ROWS = 200
-SHOWN_CHARACTERS = 120
-
 _JOB_FAILURES = (
     scheduled.IncompleteRunError,
     extract.ExtractionError,
@@ -72,7 +73,7 @@ _OPTIONS = {
     "models": {"action": "store_true", "help": "update the models after each batch"},
     "name": {"required": True, "type": _find_query, "help": "such as models.city_weather_daily"},
     "dataset": {"required": True, "help": "folder of the Parquet tables"},
-    "output": {"help": "new folder for the result as Parquet; without it, the first rows show"},
+    "output": {"help": "new folder for the result as Parquet; without it, all rows are printed"},
 }
 
 
@@ -138,14 +139,21 @@ def extract_command(call: Call) -> None:
     runs = extract.run_manual(
         responses, call.registry, call.lake, call.args.city, call.args.dry_run
     )
-    _show(runs.summaries(), RUN)
+    _show(runs.summaries().drop("failed_cities"), RUN)
     if not call.args.dry_run:
-        log.info("Results per city: %s", runs.write_report(call.warehouse, call.as_of))
+        print("Results per city:", runs.write_report(call.warehouse, call.as_of))
     elif call.args.city:
         _show(extract.preview_city(runs.responses, call.registry, call.args.city), "response_id")
+    else:
+        _show(runs.outcomes, RUN, "city")
     runs.raise_if_failed()
 
 
+def rehearse_command(call: Call) -> None:
+    """Show in full every document that the responses would land, and the rows it would load."""
+    _show(extract.rehearse(call.responses, call.registry), "storage_key", "position")
+
+
 def load_command(call: Call) -> None:
     """Append the lake's documents to the raw tables."""
     if call.args.dry_run:
@@ -156,7 +164,7 @@ def load_command(call: Call) -> None:
 
 def stream_command(call: Call) -> None:
     """Load each lake file that has arrived since the last call, exactly once."""
-    ingest_files(call.lake.arrivals(), call.warehouse, call.as_of if call.args.models else None)
+    ingest_lake(call.lake, call.warehouse, call.as_of if call.args.models else None)
 
 
 def build_command(call: Call) -> None:
@@ -166,6 +174,12 @@ def build_command(call: Call) -> None:
         _show(build.describe_models(call.warehouse), "schema_name", "model")
 
 
+def catalog_command(call: Call) -> None:
+    """Describe every column of the published models, and store that for dashboard authors."""
+    build.restore_catalog(call.warehouse)
+    _show(document_models(call.warehouse), "model", "column_name")
+
+
 def quality_command(call: Call) -> None:
     """Run the data tests on the published models."""
     build.restore_catalog(call.warehouse)
@@ -179,11 +193,13 @@ def health_command(call: Call) -> bool:
     """Find the stage at which recent data is missing."""
     build.restore_catalog(call.warehouse)
     dates = health.checked_dates(call.as_of, call.args.days or health.DEFAULT_DAYS, call.args.date)
-    layers = WarehouseLayers(call.warehouse, [call.lake], call.registry, dates)
+    layers = WarehouseLayers(call.warehouse, call.lake.listing(dates), call.registry, dates)
     reports = health.check_health(layers, call.as_of, call.args.stage, call.lake.backend)
     for name, report in reports.items():
-        print(name)
-        _show(report, *(["stage_order"] if name == "summary" else report.columns[:2]))
+        if name != "absent_cities":
+            print(name)
+            _show(report, *(["stage_order"] if name == "summary" else report.columns[:2]))
+    print("All reports:", health.write_reports(reports, call.warehouse, call.as_of))
     return health.is_healthy(reports)
 
 
@@ -191,21 +207,27 @@ def status_command(call: Call) -> None:
     """Show which layers hold each recent date, and what to run next."""
     lakes = [call.lake, *([FolderLake(call.spark, call.args.bucket)] if call.args.bucket else [])]
     dates = DateRange.last_days(call.as_of, call.args.days or status.DEFAULT_DAYS)
-    layers = WarehouseLayers(call.warehouse, lakes, call.registry, dates)
+    listing = union_all(lake.listing(dates) for lake in lakes)
+    layers = WarehouseLayers(call.warehouse, listing, call.registry, dates)
     cities = materialize(status.city_status(layers))
     dated = materialize(status.matrix(cities, layers))
     backend = BUCKET if call.args.bucket else call.lake.backend
-    _show(status.report(cities, layers, backend), status.DATE)
+    _show(status.report(cities, layers, backend).drop("missing_cities"), status.DATE)
     _show(status.next_actions(dated, layers).where("is_latest"), status.DATE)
+    absent = status.absent_from_mart(cities, layers)
+    print("Absent from the mart:", call.warehouse.write_report("absent_cities", call.as_of, absent))
     if call.args.json:
         records = status.json_records(cities, dated)
-        log.info("Cities per layer: %s", call.warehouse.write_report("status", call.as_of, records))
+        print("Cities per layer:", call.warehouse.write_report("status", call.as_of, records))
 
 
 def backfill_command(call: Call) -> None:
     """Fill the days on which a city wasn't observed from an archive."""
     archive = call.read(call.args.archive, schemas.CURRENT_WEATHER)
-    _show(recovery.backfill(archive, call.warehouse), "weather_date", "city_name")
+    filled = recovery.backfill(archive, call.warehouse)
+    totals = [F.count("*").alias("cities"), F.sum("rows_added").alias("rows_added")]
+    _show(filled.groupBy("weather_date").agg(*totals), "weather_date")
+    print("Filled days per city:", call.warehouse.write_report("backfill", call.as_of, filled))
 
 
 def repair_command(call: Call) -> None:
@@ -213,6 +235,12 @@ def repair_command(call: Call) -> None:
     _show(recovery.repair_unloaded_dates(call.lake, call.warehouse), "write_date")
 
 
+def catch_up_command(call: Call) -> None:
+    """Compare the stored marts with the raw rows, and rebuild them if a date lags."""
+    checks = recovery.repair_stale_marts(call.warehouse, call.registry, call.as_of)
+    _show(checks, health.DATE, F.desc("phase"))
+
+
 def rebuild_command(call: Call) -> None:
     """Fill a new warehouse from the whole lake."""
     _show(recovery.rebuild(call.lake, call.warehouse, call.as_of), "dataset")
@@ -229,7 +257,7 @@ def query_command(call: Call) -> None:
     if call.args.output:
         result.write.parquet(call.args.output)
     else:
-        result.show(SHOWN_ROWS, SHOWN_CHARACTERS)
+        _show(result)
 
 
 _TABLES = ("warehouse", "namespaces", "history", "as-of")
@@ -240,14 +268,17 @@ _RESPONSES = (*_LAKE, "registry", "responses")
 COMMANDS: dict[str, tuple[Callable[[Call], bool | None], tuple[str, ...]]] = {
     "run": (run_command, (*_RESPONSES, "run-time", "dry-run")),
     "extract": (extract_command, (*_RESPONSES, "only-run", "city", "dry-run")),
+    "rehearse": (rehearse_command, ("registry", "responses")),
     "load": (load_command, (*_LAKE, "date", "dry-run")),
     "stream": (stream_command, (*_LAKE, "models")),
     "build": (build_command, (*_TABLES, "layer")),
+    "catalog": (catalog_command, _TABLES),
     "test": (quality_command, _TABLES),
     "health": (health_command, (*_LAKE, "registry", "date", "days", "stage")),
     "status": (status_command, (*_LAKE, "bucket", "registry", "days", "json")),
     "backfill": (backfill_command, (*_TABLES, "archive")),
     "repair": (repair_command, _LAKE),
+    "catch-up": (catch_up_command, (*_TABLES, "registry")),
     "rebuild": (rebuild_command, _LAKE),
     "compact": (compact_command, _LAKE),
     "query": (query_command, ("name", "dataset", "output")),
@@ -275,5 +306,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0 if succeeded else 1
 
 
-def _show(report: DataFrame, *order: str) -> None:
-    report.orderBy(*order).show(SHOWN_ROWS, SHOWN_CHARACTERS)
+def _show(report: DataFrame, *order: Column | str) -> None:
+    """Print every row with every character, fetching one partition at a time."""
+    cells = [F.coalesce(report[name].cast("string"), F.lit("NULL")) for name in report.columns]
+    lines = (report.orderBy(*order) if order else report).select(F.concat_ws(" | ", *cells))
+    print(f"| {' | '.join(report.columns)} |")
+    for (line,) in lines.toLocalIterator():
+        print(f"| {line} |")

@@ -8,6 +8,7 @@ Variants are only asked what kind a value is. Spark decodes their text in the JV
 character set, so on a machine without a UTF-8 locale every accent would be lost.
 """
 
+import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import Self
@@ -21,8 +22,16 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
 
+# A member that isn't declared is skipped at any depth, but Spark can't copy one of more levels.
+MAX_DEPTH = 1000
+TOO_DEEP = "too_deep"
+
+# No text can hold this, since it is drawn after the text was written.
+_SEAL = uuid.uuid4().hex
+
 # How Spark names the kinds of variant value that each column type takes.
 _KINDS = {"double": "^(BIGINT|DECIMAL|DOUBLE)", "bigint": "^BIGINT", "string": "^STRING"}
 
@@ -42,23 +51,33 @@ class ParsedJson:
 
     def document(self) -> Column:
         """The declared members as a struct."""
-        return F.get(self.column["entries"], 0)
+        return F.get(self.column["entries"], 1)
 
     def fits(self) -> Column:
         """Whether the text is one JSON object whose members are null or of the declared kinds."""
-        is_alone = F.array_size(self.column["entries"]).eqNullSafe(2)
+        entries = self.column["entries"]
+        sealed = [F.get(entries, end)["_seal"].eqNullSafe(_SEAL) for end in (0, 2)]
+        is_alone = F.array_size(entries).eqNullSafe(3) & sealed[0] & sealed[1]
         return self.column["misfit"].isNull() & is_alone & self.document().isNotNull()
 
 
 def parse(text: Column, schema: str) -> Column:
-    """Read a text for `ParsedJson`: as the first of two list entries, so that nothing may trail."""
-    enclosed = F.concat(F.lit('{"entries":['), text, F.lit(",null]}"))
-    return F.from_json(enclosed, f"entries array<struct<{schema}>>, misfit string", _STRICT)
-
-
-def is_object(text: Column) -> Column:
-    """Whether a text is one JSON object and nothing more."""
-    return once(parse(text, ""), lambda parsed: ParsedJson(parsed).fits())
+    """Read a text for `ParsedJson`. Bytes that aren't UTF-8 never fit.
+
+    It is read as the entry between two seals in a list. A text that is anything more than one
+    value either lengthens that list or parts the seals.
+    """
+    seal = f'{{"_seal":"{_SEAL}"}}'
+    enclosed = F.concat(F.lit(f'{{"entries":[{seal},'), text, F.lit(f",{seal}]}}"))
+    members = ", ".join(filter(None, [schema, "_seal string"]))
+    wrapper = f"entries array<struct<{members}>>, misfit string"
+    return F.from_json(F.try_validate_utf8(enclosed), wrapper, _STRICT)
+
+
+def is_object(text: Column, copying: Iterable[str] = ()) -> Column:
+    """Whether a text is one JSON object and nothing more, and `copying` these members works."""
+    schema = ", ".join(f"{key} string" for key in copying)
+    return once(parse(text, schema), lambda parsed: ParsedJson(parsed).fits())
 
 
 def were_strings(texts: Iterable[Column]) -> Column:

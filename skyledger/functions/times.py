@@ -12,6 +12,9 @@ WEEK = 7 * DAY
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
+# A timestamp is 64 bits of microseconds, so it holds this many seconds before and after 1970.
+MAX_EPOCH_SECONDS = 2**63 // 10**6
+
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
 _ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"

@@ -1,6 +1,6 @@
 """What paths alone say about the lake: which files to load, and which cities have any."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import paths
@@ -30,8 +30,17 @@ def documents_among(files: DataFrame) -> DataFrame:
 
 def first_copies(documents: DataFrame) -> DataFrame:
     """Of the `documents_among` with one name and endpoint, that under the first root."""
-    precedence = [paths.root_precedence(F.col("root")), "file_path"]
-    return first_per_key(documents, FILE_IDENTITY, precedence)
+    return first_per_key(documents, FILE_IDENTITY, _precedence())
+
+
+def later_copies(documents: DataFrame) -> DataFrame:
+    """The `file_path` of each document that `first_copies` drops."""
+    place = F.row_number().over(Window.partitionBy(*FILE_IDENTITY).orderBy(*_precedence()))
+    return documents.withColumn("place", place).where(F.col("place") > 1).select("file_path")
+
+
+def _precedence() -> list[Column]:
+    return [paths.root_precedence(F.col("root")), F.col("file_path")]
 
 
 def discovery_report(files: DataFrame) -> DataFrame:

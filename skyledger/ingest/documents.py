@@ -20,17 +20,21 @@ from skyledger.ingest.layouts import (
     OBSERVATION,
     REASONS,
     SCHEMAS,
+    UNREADABLE,
 )
 from skyledger.operators.frames import evaluate_once
 from skyledger.schemas import CURRENT, ENDPOINTS, FORECAST, RAW_COLUMNS
 
+ANY_RAW_COLUMNS = tuple(RAW_COLUMNS[CURRENT] | RAW_COLUMNS[FORECAST])
+
 
 def parse_documents(files: DataFrame) -> DataFrame:
-    """Check files given as `file_path`, `endpoint` and `content`.
+    """Check files given as `file_path`, `endpoint` and `content`, as text or as bytes.
 
     There is still one row per file. A loadable one has a null `reason`, and its parsed document in
-    the column that is named after its endpoint. Only rejected files keep their `content`.
+    the column that is named after its endpoint. Only rejected files keep their `content` bytes.
     """
+    files = files.withColumn("content", F.col("content").cast("string"))
     endpoint, content = F.col("endpoint"), F.col("content")
     typed = {name: F.when(endpoint == name, parse(content, SCHEMAS[name])) for name in ENDPOINTS}
     judged = evaluate_once(evaluate_once(files, **typed), reason=_reason())
@@ -38,7 +42,7 @@ def parse_documents(files: DataFrame) -> DataFrame:
     return judged.select(
         *files.drop("content").columns,
         "reason",
-        F.when(~loadable, content).alias("content"),
+        F.when(~loadable, content.cast("binary")).alias("content"),
         *[F.when(loadable & (endpoint == name), _document(name)).alias(name) for name in ENDPOINTS],
     )
 
@@ -64,17 +68,23 @@ def raw_rows(parsed: DataFrame, endpoint: str) -> DataFrame:
     return timed.selectExpr(*RAW_COLUMNS[endpoint], "file_path", "place")
 
 
-def leading_rows(parsed: DataFrame, count: int) -> DataFrame:
-    """Each file beside its first `count` rows: their `place`, and the columns of both endpoints."""
+def rows_of_either(parsed: DataFrame, leading: int | None = None) -> DataFrame:
+    """Each file beside its rows, or its `leading` ones: their `place` and `ANY_RAW_COLUMNS`.
+
+    A rejected file has one row of nulls.
+    """
     observed = OBSERVATION.columns(F.col(CURRENT))
     forecast = FORECAST_HEAD.columns(F.col(FORECAST)) | FORECAST_INTERVAL.columns(F.col("interval"))
-    shared = [name for name in observed if name in forecast]
-    intervals = F.slice(F.col(FORECAST)["list"], 1, count)
+    in_both = [name for name in observed if name in forecast]
+    shared = {name: F.coalesce(observed[name], forecast[name]) for name in in_both}
+    intervals = F.col(FORECAST)["list"]
+    placed = F.posexplode_outer(F.slice(intervals, 1, leading) if leading else intervals)
     return (
-        parsed.where(F.size(row_times()) > 0)
-        .select("*", F.posexplode_outer(intervals).alias("place", "interval"))
+        parsed.where((F.size(row_times()) > 0) | F.col("reason").isNotNull())
+        .select("*", placed.alias("place", "interval"))
         .fillna({"place": 0})
-        .withColumns({name: F.coalesce(observed[name], forecast[name]) for name in shared})
+        .withColumns(observed | forecast | shared)
+        .withColumn("dt_utc", F.timestamp_seconds("dt"))
     )
 
 
@@ -97,7 +107,11 @@ def _reason() -> Column:
 
     def first_fault(variant: Column) -> Column:
         document = JsonValue(variant)
-        return F.when(is_current, OBSERVATION.fault(document)).otherwise(_forecast_fault(document))
+        return (
+            F.when(variant.isNull(), UNREADABLE)
+            .when(is_current, OBSERVATION.fault(document))
+            .otherwise(_forecast_fault(document))
+        )
 
     # The parser takes a null object for an absent one, so any null calls for the closer look.
     fault = (
@@ -136,4 +150,5 @@ def _document(endpoint: str) -> Column:
 
     parsed = ParsedJson(F.col(endpoint))
     lenient = F.from_json("content", SCHEMAS[endpoint].replace(CONDITION, "string"))
-    return F.when(parsed.fits(), parsed.document()).otherwise(once(lenient, mended))
+    usual = parsed.document().dropFields("_seal")
+    return F.when(parsed.fits(), usual).otherwise(once(lenient, mended))

@@ -13,7 +13,7 @@ from skyledger.functions.times import iso_text
 from skyledger.ingest.registry import lookup_keys
 from skyledger.ingest.validation import OK, judge
 from skyledger.operators.latest import first_per_key
-from skyledger.operators.skew import skew_join, spread
+from skyledger.operators.skew import skew_join, spread, without
 from skyledger.schemas import STAMPS
 from skyledger.session import materialize
 
@@ -56,10 +56,21 @@ def keys_to_land(assessed: DataFrame) -> DataFrame:
     ).select("response_id", "endpoint", "city", "fetched_at")
 
 
-def documents_to_land(assessed: DataFrame, responses: DataFrame) -> DataFrame:
-    """The `keys_to_land`, each with its stamped `document`."""
-    bodies = spread(responses.select("response_id", "body"), "response_id")
-    return bodies.join(keys_to_land(assessed), "response_id").select(
+def documents_to_land(assessed: DataFrame, responses: DataFrame, registry: DataFrame) -> DataFrame:
+    """The `keys_to_land`, each with its stamped `document`.
+
+    Nearly every answered response is landed. So the bodies stay where they are, and the few that
+    aren't wanted are dropped by their ids.
+    """
+    answered = responses.where(F.col("http_status") < 400)
+
+    def with_cities(rows: DataFrame) -> DataFrame:
+        cities = lookup_keys(registry)
+        return skew_join(rows, cities, ["lookup_key"], ["response_id"], counted=answered)
+
+    key = ["response_id", "city"]
+    unwanted = with_cities(answered).select(*key).join(keys_to_land(assessed), key, "left_anti")
+    return without(with_cities(spread(answered, "response_id")), unwanted).select(
         "endpoint", "city", "fetched_at", stamped_document().alias("document")
     )
 

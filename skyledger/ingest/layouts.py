@@ -9,18 +9,18 @@ from operator import and_, or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.functions.strict_json import JsonValue, were_strings
-from skyledger.functions.times import parse_iso
+from skyledger.functions.strict_json import TOO_DEEP, JsonValue, were_strings
+from skyledger.functions.times import MAX_EPOCH_SECONDS, parse_iso
 from skyledger.schemas import CURRENT, CURRENT_WEATHER, FORECAST, FORECAST_WEATHER
 
 # Why a file is set aside. Where several apply, the first is given.
-REASONS = ("bad_json", "bad_shape", "missing_required", "bad_type")
-BAD_JSON, BAD_SHAPE, MISSING_REQUIRED, BAD_TYPE = range(len(REASONS))
+REASONS = ("bad_json", "bad_shape", "missing_required", "bad_type", TOO_DEEP)
+BAD_JSON, BAD_SHAPE, MISSING_REQUIRED, BAD_TYPE, UNREADABLE = range(len(REASONS))
 
 REQUIRED_COLUMNS = ("city_name", "dt", "ingested_at")
 
-# The epoch seconds of the years 1900 to 9999. Spark refuses to store a time before them.
-_DT_LIMITS = (-2_208_988_800, 253_402_300_799)
+# Beyond these, `dt` fits no timestamp.
+_DT_LIMITS = (-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
 
 _TYPES = CURRENT_WEATHER | FORECAST_WEATHER
 

@@ -1,95 +1,90 @@
-"""A census of the fields and JSON types that the service sends, to reveal schema drift."""
+"""A census of the fields and JSON types that the service sends, to reveal schema drift.
 
-import json
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+A body is first reduced to its shape, by blanking its strings and numbers. Equal shapes are taken
+apart only once, and so are equal entries of a list, which leaves little work below the top.
+"""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.strict_json import TOO_DEEP, is_object
 from skyledger.operators.skew import spread
+from skyledger.session import materialize, workspace
+
+# Once blanked, a value shows its type in its first character.
+_TYPES = {"{": "object", "[": "array", "": "string", "0": "number", "t": "boolean", "f": "boolean"}
 
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
+_TEXT = r'(?:[^"\\]++|\\.)*+'
+_KEY_OR_STRING = rf'"(?:({_TEXT})"(?=\s*+:)|{_TEXT}")'
+_UP_TO_NUMBER = rf'\G((?:[^"\d-]++|"{_TEXT}")*+)[-+.\deE]++'
 
-_CENSUS = "endpoint string, fetched_at timestamp, field_path binary, json_type string, count bigint"
-_BODIES_PER_BATCH = 500
+_SHAPE = ("endpoint", "shape", "responses", "first_seen", "last_seen")
 
 
 def field_profile(responses: DataFrame) -> DataFrame:
     """Per endpoint, field path and JSON type: how often and when it was sent.
 
-    Bodies nest to any depth, which no fixed plan of built-in functions can follow. So tasks
-    reduce each body to its counts per path, and Spark adds these up.
+    Each pass opens one more level, until none is left. A body that nests deeper than the JSON
+    parser can copy is counted under an empty path, with the type `too_deep`.
     """
-    answered = responses.where((F.col("http_status") == 200) & F.col("body").isNotNull())
+    answered = spread(responses.where(F.col("http_status") == 200), "response_id")
+    shapes = answered.groupBy("endpoint", _shape_of(F.col("body")).alias("value")).agg(
+        F.count("*").alias("responses"),
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
+    )
+    level = shapes.withColumns({"shape": F.sha2("value", 256), "path": F.lit(""), "n": F.lit(1)})
+    folder = workspace(responses.sparkSession, "levels")
+    for depth in count():
+        members = materialize(_members(level), f"{folder}/depth={depth}")
+        level = members.where(F.col("json_type").isin("object", "array"))
+        if level.isEmpty():
+            break
+
+    field = ["field_path", "json_type"]
     return (
-        spread(answered, "response_id")
-        .select("endpoint", "fetched_at", "body")
-        .mapInArrow(_count_batches, _CENSUS)
-        .groupBy("endpoint", F.col("field_path").cast("string"), "json_type")
+        responses.sparkSession.read.schema(members.schema)
+        .parquet(folder)
+        .withColumn("field_path", F.substr("path", F.lit(2)))
+        .groupBy(*_SHAPE, *field)
+        .agg(F.sum("n").alias("n"))
+        .groupBy("endpoint", *field)
         .agg(
-            F.sum("count").alias("value_count"),
-            F.count("*").alias("response_count"),
-            F.min("fetched_at").alias("first_seen"),
-            F.max("fetched_at").alias("last_seen"),
+            F.sum(F.col("n") * F.col("responses")).alias("value_count"),
+            F.sum("responses").alias("response_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for batch in pa.table(whole).to_batches(_BODIES_PER_BATCH):
-            found = [
-                (row, path[1:].encode(errors="replace"), kind, count)
-                for row, body in enumerate(batch["body"].to_pylist())
-                for path, kind, count in _count_values("", _objects_in(body))
-                if path
-            ]
-            if found:
-                rows, *census = zip(*found)
-                origins = batch.drop_columns("body").take(list(rows))
-                names = [*origins.column_names, "field_path", "json_type", "count"]
-                yield pa.record_batch([*origins.columns, *map(pa.array, census)], names=names)
-
-
-def _count_values(path: str, values: list) -> Iterator[tuple[str, str, int]]:
-    """The number of values of each type at `path`, and at every path below it."""
-    level = {path: values}
-    counts: Counter[tuple[str, str]] = Counter()
-    while level:
-        below = defaultdict(list)
-        for place, found in level.items():
-            kinds = list(map(type, found))
-            for kind in set(kinds):
-                counts[place, _JSON_TYPES[kind]] += kinds.count(kind)
-            if dict in kinds:
-                objects = [value for value in found if isinstance(value, dict)]
-                for key in set().union(*objects):
-                    below[f"{place}.{key}"] += [value[key] for value in objects if key in value]
-            if list in kinds:
-                lists = [value for value in found if isinstance(value, list)]
-                below[f"{place}[]"] += [entry for entries in lists for entry in entries]
-        level = below
-    return ((*key, count) for key, count in counts.items())
-
-
-def _objects_in(body: str) -> list[dict]:
-    """The body as the only entry of a list if it is a JSON object, or else no entry."""
-    try:
-        document = json.loads(body, parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
-        return []
-    return [document] if isinstance(document, dict) else []
-
-
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
+def _shape_of(body: Column) -> Column:
+    """A JSON object with `""` for each string and 0 for each number; `{}` for any other text."""
+    without_strings = F.regexp_replace(body, _KEY_OR_STRING, '"$1"')
+    without_numbers = F.regexp_replace(without_strings, _UP_TO_NUMBER, r"$1\0")
+    return F.when(is_object(body), without_numbers).otherwise("{}")
+
+
+def _members(level: DataFrame) -> DataFrame:
+    """The distinct values directly inside objects and lists, and how often a shape has each."""
+
+    def member(step: Column, value: Column) -> Column:
+        kinds = F.create_map(*[F.lit(text) for entry in _TYPES.items() for text in entry])
+        kind = F.coalesce(kinds[F.left(value, F.lit(1))], F.lit("null"))
+        return F.struct(step.alias("step"), value.alias("value"), kind.alias("json_type"))
+
+    def of_object(entries: Column) -> Column:
+        return F.transform(entries, lambda one: member(F.concat(F.lit("."), one.key), one.value))
+
+    in_list = F.transform(F.from_json("value", "array<string>"), lambda v: member(F.lit("[]"), v))
+    in_object = of_object(F.map_entries(F.from_json("value", "map<string, string>")))
+    unread = F.array(member(F.lit(""), F.lit("")).withField("json_type", F.lit(TOO_DEEP)))
+    found = F.when(F.col("value").startswith("["), in_list).otherwise(in_object)
+    return (
+        level.select(*_SHAPE, "path", "n", F.inline(F.coalesce(found, unread)))
+        .withColumn("path", F.concat("path", "step"))
+        .groupBy(*_SHAPE, "path", "value", "json_type")
+        .agg(F.sum("n").alias("n"))
+    )

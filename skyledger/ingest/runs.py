@@ -1,12 +1,13 @@
 """How runs went: each city's outcome in a hand-started one, and the gate of a scheduled one."""
 
+from datetime import datetime
 from http import HTTPStatus
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import listed, sorted_list
-from skyledger.functions.times import compact_text
+from skyledger.functions.times import compact_text, instant
 from skyledger.ingest.registry import lookup_keys
 from skyledger.ingest.validation import HTTP_ERROR, NO_RESPONSE, OK, judge
 from skyledger.operators.coverage import absences
@@ -115,7 +116,33 @@ def check_completeness(responses: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def gate_failure(assessed: DataFrame, registry: DataFrame) -> str | None:
+def missing_responses(
+    assessed: DataFrame, registry: DataFrame, run_time: datetime | None = None
+) -> DataFrame:
+    """Per run and endpoint, each registry city without a good response, and how its last went.
+
+    A `run_time` names the only run, which is then reported even if it has no response at all.
+    """
+    runs = assessed.select(RUN).distinct()
+    if run_time:
+        runs = registry.sparkSession.range(1).select(instant(run_time).alias(RUN))
+    steps = runs.withColumn("endpoint", F.explode(F.lit(list(ENDPOINTS))))
+    is_good = F.col("verdict") == OK
+    cities = registry.select(F.col("name").alias("city"))
+    missing = absences(cities, steps, assessed.where(is_good).dropna(subset="city"), "city")
+    key = [*steps.columns, "city"]
+    last = F.max(F.struct("fetched_at", "response_id", "verdict", "http_status")).alias("last")
+    tried = assessed.where(~is_good).groupBy(*key).agg(F.count("*").alias("attempts"), last)
+    return missing.join(tried, key, "left").select(
+        *key,
+        F.zeroifnull("attempts").alias("attempts"),
+        F.coalesce("last.verdict", F.lit("not_requested")).alias("verdict"),
+        "last.http_status",
+        F.col("last.fetched_at").alias("last_attempt_at"),
+    )
+
+
+def shortfall(assessed: DataFrame, registry: DataFrame) -> str | None:
     """Why the assessed responses of one run fail `check_completeness`, from counts alone."""
     landable = assessed.where(F.col("storage_key").isNotNull())
     covered = dict(landable.groupBy("endpoint").agg(F.count_distinct("city")).collect())

@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.strict_json import JsonValue, ParsedJson, once, parse
+from skyledger.functions.strict_json import (
+    MAX_DEPTH,
+    TOO_DEEP,
+    JsonValue,
+    ParsedJson,
+    is_object,
+    once,
+    parse,
+)
 from skyledger.functions.text import SEPARATOR
 from skyledger.operators.frames import evaluate_once
 from skyledger.operators.skew import spread
@@ -23,7 +31,8 @@ REQUIRED_KEYS = {
 TEMPERATURE_LIMITS = (-90, 60)
 HUMIDITY_LIMITS = (0, 100)
 
-_ANY_BODY = ", ".join(f"{key} variant" for keys in REQUIRED_KEYS.values() for key in keys)
+_READ_KEYS = [key for keys in REQUIRED_KEYS.values() for key in keys]
+_ANY_BODY = ", ".join(f"{key} variant" for key in _READ_KEYS)
 _USUAL_FORECAST = "city struct<>, list array<struct<main struct<>, dt_txt string>>"
 
 
@@ -47,7 +56,7 @@ def judge(responses: DataFrame) -> DataFrame:
         .when(~endpoint.isin(*ENDPOINTS), "unknown_endpoint")
         .when(status.isNull(), NO_RESPONSE)
         .when(~is_answered, HTTP_ERROR)
-        .when(~parsed.fits(), "bad_json")
+        .when(~parsed.fits(), F.when(is_object(body), TOO_DEEP).otherwise("bad_json"))
         .when(absent != "", "missing_keys")
         .when(is_forecast, _forecast_verdict(document))
         .otherwise(_current_verdict(document))
@@ -56,7 +65,9 @@ def judge(responses: DataFrame) -> DataFrame:
     intervals = F.coalesce(usual_intervals, counted).cast("bigint")
 
     skimmed = once(parse(body, _USUAL_FORECAST), _intervals_if_usual)
-    read_closely = parse(body, _ANY_BODY)
+    # Building a variant recurses, so its depth must be known to be harmless.
+    is_shallow = (F.octet_length(body) < 2 * MAX_DEPTH) | is_object(body, copying=_READ_KEYS)
+    read_closely = F.when(is_shallow, parse(body, _ANY_BODY))
     rows = spread(responses, "response_id")
     rows = evaluate_once(rows, _usual_intervals=F.when(is_answered & is_forecast, skimmed))
     rows = evaluate_once(rows, _parsed=F.when(is_answered & usual_intervals.isNull(), read_closely))

@@ -1,6 +1,5 @@
 """Clusters of cities with similar weather."""
 
-import logging
 from collections.abc import Mapping, Sequence
 from itertools import starmap
 
@@ -11,8 +10,6 @@ from skyledger.operators.latest import distinct_fetches
 from skyledger.operators.ranking import positions
 from skyledger.session import materialize
 
-log = logging.getLogger(__name__)
-
 READINGS = ("temp", "humidity", "wind_speed")
 MEANS = tuple(f"avg_{reading}" for reading in READINGS)
 
@@ -26,13 +23,14 @@ def city_climates(observations: DataFrame) -> DataFrame:
 
 
 def cluster_climates(
-    climates: DataFrame, clusters: int = 5, settled_share: float = 0.995, max_iterations: int = 200
+    climates: DataFrame, clusters: int = 5, settled_share: float = 0.995
 ) -> DataFrame:
     """Add `cluster_id` to `city_climates`, by k-means over the standardised means.
 
     The clusters start as equal bands from the coldest city to the warmest, a start that MLlib's
     estimator can't be given. So the result is the same in every run and never fits worse than the
-    bands. It stops when `settled_share` of the cities lie nearest to their own cluster's centre.
+    bands. It runs until `settled_share` of the cities lie nearest to their own cluster's centre,
+    which comes to pass since every further step shortens the summed distance.
     """
     climates = materialize(climates)
     moments = [F.struct(F.avg(name), F.stddev_pop(name)) for name in MEANS]
@@ -49,14 +47,12 @@ def cluster_climates(
 
     assignment = _nearest(centres)
     centres, _ = _centres(points, assignment, assignment)
-    for _ in range(max_iterations):
+    while True:
         nearest = _nearest(centres)
         next_centres, moved = _centres(points, nearest, assignment)
         if moved <= (1 - settled_share) * cities:
             break
         assignment, centres = nearest, next_centres
-    else:
-        log.warning("The clusters had not settled after %d iterations", max_iterations)
     return points.select(*climates.columns, assignment.cast("bigint").alias("cluster_id"))
 
 

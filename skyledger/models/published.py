@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from skyledger.schemas import CURRENT, FORECAST, parse_columns
-from skyledger.sources import catalog
 from skyledger.sources.tables import VersionedTable
 from skyledger.sources.warehouse import Warehouse
 
@@ -50,15 +49,6 @@ class StoredModel(Model):
         columns = parse_columns(self.schema)
         return VersionedTable(location, columns, self.partition_by, sort_by=("city_name",))
 
-    def replace(self, warehouse: Warehouse, rows: DataFrame) -> None:
-        """Store `rows` as the whole model, and publish them."""
-        self.table(warehouse).replace(rows)
-        self.publish(warehouse)
-
-    def publish(self, warehouse: Warehouse) -> None:
-        """Point the catalog at the model's present rows."""
-        catalog.publish_version(self.table(warehouse))
-
 
 STAGING_VIEWS = {CURRENT: Model("stg_current_weather"), FORECAST: Model("stg_forecast_weather")}
 

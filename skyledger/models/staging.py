@@ -7,12 +7,14 @@ views published in the catalog. Repeated rows stay.
 from pyspark.sql import DataFrame
 
 from skyledger.functions.numbers import rounded_sql
+from skyledger.functions.times import MAX_EPOCH_SECONDS
 from skyledger.schemas import CURRENT, FORECAST
 
 _USABLE = "city_name IS NOT NULL AND dt IS NOT NULL"
 _TIME = "timestamp_seconds(dt)"
 _DATE = f"to_date({_TIME})"
 _HOUR = f"bigint(hour({_TIME}))"
+_TIME_OR_NULL = f"timestamp_seconds(if(abs(double({{0}})) <= {MAX_EPOCH_SECONDS}, {{0}}, NULL))"
 
 _PLACE = {
     "city_id": "city_id",
@@ -55,8 +57,7 @@ _PROJECTIONS = {
         "weather_code": "weather_id",
         **_CONDITION,
         "weather_icon": "weather_icon",
-        "sunrise_utc": "timestamp_seconds(sunrise)",
-        "sunset_utc": "timestamp_seconds(sunset)",
+        **{f"{name}_utc": _TIME_OR_NULL.format(name) for name in ("sunrise", "sunset")},
     },
     FORECAST: {
         **_PLACE,
@@ -75,7 +76,7 @@ _PROJECTIONS = {
 
 
 def stage_current(raw: DataFrame) -> DataFrame:
-    """The 28 staged columns of raw observations."""
+    """The 28 staged columns of raw observations. A sunrise that no timestamp holds is null."""
     return raw.where(_USABLE).selectExpr(*_select_list(CURRENT))
 
 

@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.defaults import FRESH_MINUTES
 from skyledger.functions.text import slug
-from skyledger.functions.times import epoch_date
+from skyledger.functions.times import HOUR, epoch_date
 from skyledger.ingest.discovery import LOCAL, filed_documents
+from skyledger.ingest.validation import HUMIDITY_LIMITS, TEMPERATURE_LIMITS
 from skyledger.operators.calendar import DateRange
 from skyledger.operators.frames import stack
 from skyledger.operators.latest import distinct_fetches
@@ -16,6 +17,10 @@ from skyledger.operators.sequences import max_before
 from skyledger.operators.skew import balanced_blocks
 from skyledger.schemas import CURRENT, FETCH_KEY, READING_KEY
 
+# A whole forecast covers five days in steps of three hours.
+FORECAST_INTERVALS = 40
+FORECAST_STEP = 3 * HOUR
+
 BASELINE_DAYS = 7
 DRIFT_FACTOR = 2
 
@@ -144,3 +149,32 @@ def sketched_coverage(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _stacked(raw_tables: Mapping[str, DataFrame], *columns: str) -> DataFrame:
     return stack("source_table", {name: raw.select(*columns) for name, raw in raw_tables.items()})
+
+
+def audit_forecasts(forecasts: DataFrame) -> DataFrame:
+    """Per loaded forecast: its intervals, and the faults among them that ingest doesn't look for.
+
+    Reloads are dropped before the only shuffle, so a group is no larger than one document.
+    """
+    time_text = F.date_format(F.timestamp_seconds("dt"), "yyyy-MM-dd HH:mm:ss")
+    temp_fits = F.col("temp").between(*TEMPERATURE_LIMITS)
+    plausible = temp_fits & F.col("humidity").between(*HUMIDITY_LIMITS)
+    times = F.sort_array(F.collect_set("dt"))
+    steps = F.zip_with(F.slice(times, 2, F.size(times)), times, lambda later, time: later - time)
+
+    def intervals_unless(holds: Column) -> Column:
+        return F.collect_set(F.when(~holds.eqNullSafe(True), F.col("dt")))
+
+    faults = {
+        "irregular_steps": F.filter(steps, lambda step: step != FORECAST_STEP),
+        "time_mismatches": intervals_unless(F.col("dt_txt") == time_text),
+        "bad_readings": intervals_unless(plausible),
+    }
+    is_faultless = sum(map(F.size, faults.values())) == 0
+    return forecasts.groupBy("city_name", "ingested_at").agg(
+        F.size(times).cast("bigint").alias("intervals"),
+        F.timestamp_seconds(F.min("dt")).alias("first_forecast_at"),
+        F.timestamp_seconds(F.max("dt")).alias("last_forecast_at"),
+        *[F.size(found).cast("bigint").alias(name) for name, found in faults.items()],
+        ((F.size(times) >= FORECAST_INTERVALS) & is_faultless).alias("passed"),
+    )

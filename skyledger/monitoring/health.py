@@ -1,6 +1,6 @@
 """The health check: at which stage is data missing, and which job would repair it?"""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -15,11 +15,10 @@ from skyledger.ingest.discovery import LOCAL, listed_documents
 from skyledger.monitoring.layers import Layers
 from skyledger.operators.calendar import DateRange
 from skyledger.operators.frames import row_count, stack, union_all
-from skyledger.operators.paging import PAGE_SIZE
-from skyledger.operators.ranking import positions
-from skyledger.operators.skew import skew_join
+from skyledger.operators.paging import PAGE_SIZE, with_pages
 from skyledger.schemas import CURRENT, ENDPOINTS, FORECAST
 from skyledger.session import concurrently, materialize
+from skyledger.sources.warehouse import Warehouse
 
 OK, WARN, FAIL = "OK", "WARN", "FAIL"
 
@@ -31,6 +30,8 @@ MINUTES_PER_DAY = 1440
 # The stages in the order in which data passes them, each with the job that fills it.
 REPAIRS = {"lake": "extract", "raw": "load", "staging": "build_staging", "mart": "build_marts"}
 
+WAREHOUSE_LAYERS = ("raw_current", "raw_forecast", "staging", "mart")
+
 STAGE_FILTERS = {"lake": ("lake",), "raw": ("raw",), "models": ("staging", "mart")}
 
 
@@ -64,40 +65,57 @@ def check_lake(layers: Layers, backend: str = LOCAL) -> DataFrame:
         layers.dates.fill(DATE, counts)
         .withColumns({f"missing_{name}": expected - F.col(name) for name in ENDPOINTS})
         .withColumn("has_both", (current > 0) & (forecast > 0))
-        .withColumn("status", _status(current + forecast == 0, incomplete))
+        .withColumn("status", status_of(current + forecast == 0, incomplete))
         .drop(*ENDPOINTS)
     )
 
 
-def check_raw(layers: Layers) -> DataFrame:
+def sightings(layers: Layers, names: Iterable[str] = WAREHOUSE_LAYERS) -> DataFrame:
+    """The `rows` of each warehouse `layer`, date and city: all that the dated checks need."""
+    sources = {
+        "raw_current": (partial(layers.raw, CURRENT), "dt_utc"),
+        "raw_forecast": (partial(layers.raw, FORECAST), "dt_utc"),
+        "staging": (layers.staged, "observed_date"),
+        "mart": (layers.daily, "weather_date"),
+    }
+
+    def counted(read: Callable[[], DataFrame], time: str) -> DataFrame:
+        city_days = read().groupBy(F.to_date(time).alias(DATE), "city_name")
+        return city_days.agg(F.count("*").alias("rows"))
+
+    seen = stack("layer", {name: counted(*sources[name]) for name in names})
+    return seen.withColumn("city_slug", slug("city_name"))
+
+
+def check_raw(layers: Layers, seen: DataFrame | None = None) -> DataFrame:
     """Per date: rows and cities of both raw tables. Only observed cities can cause a warning."""
     counts = [
-        daily_counts(layers.raw(name), "dt_utc").toDF(DATE, f"{name}_rows", f"{name}_cities")
+        _counts(layers, seen, f"raw_{name}").toDF(DATE, f"{name}_rows", f"{name}_cities")
         for name in ENDPOINTS
     ]
     is_empty = (F.least("current_rows", "forecast_rows") == 0) | layers.lacks_tables("raw")
     too_few = F.col("current_cities") < row_count(layers.registry)
-    return layers.dates.fill(DATE, *counts).withColumn("status", _status(is_empty, too_few))
+    return layers.dates.fill(DATE, *counts).withColumn("status", status_of(is_empty, too_few))
 
 
-def check_staging(layers: Layers) -> DataFrame:
+def check_staging(layers: Layers, seen: DataFrame | None = None) -> DataFrame:
     """Per date: staged observations and their cities, against the size of the registry."""
     too_few = F.col("city_count") < F.col("expected_cities")
     return (
-        layers.dates.fill(DATE, daily_counts(layers.staged(), "observed_date"))
+        layers.dates.fill(DATE, _counts(layers, seen, "staging"))
         .withColumn("expected_cities", row_count(layers.registry))
-        .withColumn("status", _status(F.col("row_count") == 0, too_few))
+        .withColumn("status", status_of(F.col("row_count") == 0, too_few))
     )
 
 
-def check_marts(layers: Layers) -> DataFrame:
+def check_marts(layers: Layers, seen: DataFrame | None = None) -> DataFrame:
     """Per date: the rows of the three marts. The daily mart decides the status."""
-    daily = daily_counts(layers.daily(), "weather_date").toDF(DATE, "daily_rows", "daily_cities")
+    daily = _counts(layers, seen, "mart").toDF(DATE, "daily_rows", "daily_cities")
     outlook = layers.outlook().groupBy("forecast_date").count().toDF(DATE, "forecast_rows")
     is_empty = (F.col("daily_rows") == 0) | layers.lacks_tables("mart")
     too_few = F.col("daily_cities") < row_count(layers.registry)
     return layers.dates.fill(DATE, daily, outlook).withColumns(
-        {"comparison_rows": row_count(layers.comparison()), "status": _status(is_empty, too_few)}
+        {"comparison_rows": row_count(layers.comparison()), "status": status_of(is_empty, too_few)}
     )
 
 
@@ -130,36 +148,35 @@ def check_freshness(
 
 def freshness_status(age_minutes: Column, fresh_minutes: int = FRESH_MINUTES) -> Column:
     """`FAIL` without data, `WARN` from `fresh_minutes` on, else `OK`."""
-    return _status(age_minutes.isNull(), age_minutes >= fresh_minutes)
+    return status_of(age_minutes.isNull(), age_minutes >= fresh_minutes)
 
 
-def absent_cities(layers: Layers) -> DataFrame:
-    """One row per date, warehouse layer and registered city that is absent there."""
-    sources = _warehouse_layers(layers)
-    absent = layers.missing_cities(_sightings(sources), sources, DATE, by_alias=True)
-    return absent.select(DATE, "layer", "city")
+def absent_cities(layers: Layers, seen: DataFrame) -> DataFrame:
+    """One row per date, warehouse layer and registered city that `sightings` lacks."""
+    return layers.missing_cities(seen, WAREHOUSE_LAYERS, DATE, by_alias=True)
 
 
 def check_city_coverage(layers: Layers) -> DataFrame:
     """Per date and warehouse layer: the registered cities that are absent."""
-    sources = _warehouse_layers(layers)
-    names = materialize(_sightings(sources))
+    seen = materialize(sightings(layers))
+    return _coverage(layers, seen, absent_cities(layers, seen))
+
+
+def _coverage(layers: Layers, seen: DataFrame, absent: DataFrame) -> DataFrame:
     slot = [DATE, "layer"]
-    counts = names.groupBy(*slot).agg(F.count("*").alias("city_count"))
-    missing = (
-        layers.missing_cities(names, sources, DATE, by_alias=True)
-        .groupBy(*slot)
-        .agg(F.count("*").alias("missing_count"), sorted_list("city_slug").alias("missing_cities"))
+    counts = seen.groupBy(*slot).agg(F.count("*").alias("city_count"))
+    missing = absent.groupBy(*slot).agg(
+        F.count("*").alias("missing_count"), sorted_list("city_slug").alias("missing_cities")
     )
     return (
-        layers.slots(sources, DATE)
+        layers.slots(WAREHOUSE_LAYERS, DATE)
         .join(counts, slot, "left")
         .join(missing, slot, "left")
         .fillna(0)
         .withColumns(
             {
                 "missing_cities": listed(F.col("missing_cities")),
-                "status": _status(F.col("city_count") == 0, F.col("missing_count") > 0),
+                "status": status_of(F.col("city_count") == 0, F.col("missing_count") > 0),
             }
         )
     )
@@ -171,9 +188,9 @@ def repair_list(layers: Layers, backend: str = LOCAL) -> DataFrame:
     layer = F.concat(F.lit("lake_"), "endpoint")
     in_lake = filed.select(layer.alias("layer"), F.col("write_date").alias(DATE), "city_slug")
     lake_layers = [f"lake_{endpoint}" for endpoint in ENDPOINTS]
-    raw_layers = {f"raw_{endpoint}": (layers.raw(endpoint), "dt_utc") for endpoint in ENDPOINTS}
+    raw_layers = [f"raw_{endpoint}" for endpoint in ENDPOINTS]
     missing = layers.missing_cities(in_lake, lake_layers, DATE, by_alias=False).unionByName(
-        layers.missing_cities(_sightings(raw_layers), raw_layers, DATE, by_alias=True)
+        layers.missing_cities(sightings(layers, raw_layers), raw_layers, DATE, by_alias=True)
     )
     missing_dates = F.count("*").over(Window.partitionBy("layer", "city"))
     return missing.select(DATE, "layer", "city", missing_dates.alias("missing_dates"))
@@ -189,12 +206,9 @@ def daily_counts(rows: DataFrame, time_column: str) -> DataFrame:
 def daily_city_lists(rows: DataFrame, time_column: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """The distinct `cities` of each date in alphabetical order, in pages of `page_size`."""
     names = rows.select(F.to_date(time_column).alias(DATE), "city_name").distinct()
-    places = materialize(positions(names, names.columns, [F.asc(DATE), F.asc("city_name")]))
-    starts = places.groupBy(DATE).agg(F.min("position").alias("start"))
-    page = F.floor((F.col("position") - F.col("start")) / page_size) + 1
     return (
-        skew_join(places, starts, [DATE], ["city_name"])
-        .groupBy(DATE, page.alias("page"))
+        with_pages(names, [DATE], "city_name", page_size)
+        .groupBy(DATE, "page")
         .agg(F.count("*").alias("city_count"), listed(sorted_list("city_name")).alias("cities"))
     )
 
@@ -221,26 +235,37 @@ def check_health(
 
     With a `stage` of `STAGE_FILTERS` only that part is checked, and there is no summary.
     Freshness and city coverage are reported but don't count towards it. The absent cities come as
-    rows, since after an outage their list is as long as the registry.
+    rows, since after an outage their list is as long as the registry. Each layer is counted once,
+    and all dated reports are derived from those counts.
     """
-    checks: dict[str, Callable[[Layers], DataFrame]] = {
-        "lake": partial(check_lake, backend=backend),
-        "raw": check_raw,
-        "staging": check_staging,
-        "mart": check_marts,
-        "freshness": lambda layers: check_freshness(layers.all_observations(), [as_of]),
-        "city_coverage": lambda layers: check_city_coverage(layers).drop("missing_cities"),
-        "absent_cities": absent_cities,
-    }
     if stage is not None and stage not in STAGE_FILTERS:
         raise ValueError(f"The stage must be one of {tuple(STAGE_FILTERS)}, not {stage!r}")
-    names = STAGE_FILTERS[stage] if stage else tuple(checks)
+    dated = {"raw": check_raw, "staging": check_staging, "mart": check_marts}
+    if stage:
+        checks = dated | {"lake": partial(check_lake, backend=backend)}
+        return _stored(**{name: checks[name](layers) for name in STAGE_FILTERS[stage]})
+
+    scanned = _stored(
+        lake=check_lake(layers, backend),
+        freshness=check_freshness(layers.all_observations(), [as_of]),
+        seen=sightings(layers),
+    )
+    seen = scanned["seen"]
+    derived = {name: check(layers, seen) for name, check in dated.items()}
+    reports = {"lake": scanned["lake"]} | _stored(**derived, absent=absent_cities(layers, seen))
+    absent = reports.pop("absent")
+    return reports | {
+        "freshness": scanned["freshness"],
+        "city_coverage": _coverage(layers, seen, absent).drop("missing_cities"),
+        "absent_cities": absent.select(DATE, "layer", "city"),
+        "summary": summarise(reports),
+    }
 
-    def run(name: str) -> DataFrame:
-        return materialize(checks[name](layers))
 
-    reports = dict(zip(names, concurrently(layers.spark, *[partial(run, name) for name in names])))
-    return reports if stage else reports | {"summary": summarise(reports)}
+def write_reports(reports: Mapping[str, DataFrame], warehouse: Warehouse, as_of: datetime) -> str:
+    """Store every row of `check_health` as JSON, with the name of its `check`; the folder."""
+    records = stack("check", reports, fill_missing=True)
+    return warehouse.write_report("health", as_of, records, keep_nulls=False)
 
 
 def is_healthy(reports: Mapping[str, DataFrame]) -> bool:
@@ -249,23 +274,20 @@ def is_healthy(reports: Mapping[str, DataFrame]) -> bool:
     return statuses.where(F.col("status") != OK).isEmpty()
 
 
-def _warehouse_layers(layers: Layers) -> dict[str, tuple[DataFrame, str]]:
-    return {
-        "raw_current": (layers.raw(CURRENT), "dt_utc"),
-        "raw_forecast": (layers.raw(FORECAST), "dt_utc"),
-        "staging": (layers.staged(), "observed_date"),
-        "mart": (layers.daily(), "weather_date"),
-    }
+def status_of(fails: Column, warns: Column) -> Column:
+    """`FAIL`, or else `WARN`, or else `OK`."""
+    return F.when(fails, FAIL).when(warns, WARN).otherwise(OK)
 
 
-def _sightings(layers: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
-    """The distinct `layer`, date and `city_name` of tables, each given with its time column."""
-    dated = {
-        layer: rows.select(F.to_date(time).alias(DATE), "city_name")
-        for layer, (rows, time) in layers.items()
-    }
-    return stack("layer", dated).distinct().withColumn("city_slug", slug("city_name"))
+def _counts(layers: Layers, seen: DataFrame | None, layer: str) -> DataFrame:
+    """`row_count` and `city_count` per date, from the `sightings` if they are at hand."""
+    own = sightings(layers, [layer]) if seen is None else seen.where(F.col("layer") == layer)
+    return own.groupBy(DATE).agg(
+        F.sum("rows").alias("row_count"), F.count("city_name").alias("city_count")
+    )
 
 
-def _status(fails: Column, warns: Column) -> Column:
-    return F.when(fails, FAIL).when(warns, WARN).otherwise(OK)
+def _stored(**reports: DataFrame) -> dict[str, DataFrame]:
+    spark = next(iter(reports.values())).sparkSession
+    writes = [partial(materialize, report) for report in reports.values()]
+    return dict(zip(reports, concurrently(spark, *writes)))

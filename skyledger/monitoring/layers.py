@@ -1,7 +1,7 @@
 """The layers that health checks and status reports look at, cut to the dates in question."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +15,20 @@ from skyledger.models.published import COMPARISON, DAILY, OUTLOOK, STAGING_VIEWS
 from skyledger.models.staging import stage_current, stage_forecast
 from skyledger.operators.calendar import DateRange
 from skyledger.operators.coverage import absences
-from skyledger.operators.frames import empty, union_all
+from skyledger.operators.frames import empty
 from skyledger.schemas import CURRENT, CURRENT_WEATHER, ENDPOINTS
 from skyledger.sources.dataset import TABLES, read_table, table_path
 from skyledger.sources.folders import Location
-from skyledger.sources.lake import FolderLake
+from skyledger.sources.tables import VersionedTable
 from skyledger.sources.warehouse import Warehouse
 
 
+def stored_daily_mart(warehouse: Warehouse) -> VersionedTable | None:
+    """The daily mart if it exists, even empty, or else that in the legacy namespace, if any."""
+    tables = [DAILY.table(warehouse), DAILY.table(warehouse, warehouse.namespaces.legacy_mart)]
+    return next(filter(VersionedTable.exists, tables), None)
+
+
 class Layers(ABC):
     """What each layer holds for `dates`. A table that doesn't exist reads as empty."""
 
@@ -91,7 +97,10 @@ class Layers(ABC):
 
 
 class DatasetLayers(Layers):
-    """The layers of a dataset. It stores no models, so they are derived from its raw tables."""
+    """The layers of a dataset, with the models derived from its raw tables.
+
+    If the folder also holds a stored daily mart, current or legacy, the status reads that.
+    """
 
     def __init__(
         self, spark: SparkSession, data_dir: str, as_of: datetime, dates: DateRange
@@ -113,7 +122,8 @@ class DatasetLayers(Layers):
         return stage_current(self.all_observations().where(self.dates.holds_epoch("dt")))
 
     def daily(self, or_legacy: bool = False) -> DataFrame:
-        return marts.daily_summary(self.staged())
+        stored = or_legacy and stored_daily_mart(Warehouse(self.spark, self._data_dir))
+        return stored.read_partitions(self.dates) if stored else marts.daily_summary(self.staged())
 
     def comparison(self) -> DataFrame:
         return stage_current(self.all_observations()).select("city_name").distinct()
@@ -135,21 +145,21 @@ class DatasetLayers(Layers):
 
 
 class WarehouseLayers(Layers):
-    """The layers of a running installation: its lakes and its stored tables."""
+    """The layers of a running installation: the listing of its lakes, and its stored tables."""
 
     def __init__(
         self,
         warehouse: Warehouse,
-        lakes: Sequence[FolderLake],
+        listing: DataFrame,
         registry: DataFrame,
         dates: DateRange,
     ) -> None:
         super().__init__(registry, dates)
         self._warehouse = warehouse
-        self._lakes = lakes
+        self._listing = listing
 
     def listing(self) -> DataFrame:
-        return union_all(lake.listing(list(self.dates)) for lake in self._lakes)
+        return self._listing
 
     def raw(self, endpoint: str) -> DataFrame:
         return self._warehouse.raw(endpoint).read_days(self.dates)
@@ -164,9 +174,7 @@ class WarehouseLayers(Layers):
         return view.where(self.dates.holds_date("observed_date"))
 
     def daily(self, or_legacy: bool = False) -> DataFrame:
-        table = DAILY.table(self._warehouse)
-        if or_legacy and not table.exists():
-            table = DAILY.table(self._warehouse, self._warehouse.namespaces.legacy_mart)
+        table = or_legacy and stored_daily_mart(self._warehouse) or DAILY.table(self._warehouse)
         return table.read_partitions(self.dates)
 
     def comparison(self) -> DataFrame:

@@ -120,9 +120,10 @@ def health_summary(
     """
     layers = DatasetLayers(spark, data_dir, as_of, health.checked_dates(as_of, days, day))
     reports = health.check_health(layers, as_of, stage)
-    records = stack("check", reports, fill_missing=True)
-    Warehouse.scratch(spark, "health").write_report("health", as_of, records, keep_nulls=False)
-    return records.select("check", health.DATE, "status") if stage else reports["summary"]
+    health.write_reports(reports, Warehouse.scratch(spark, "health"), as_of)
+    if stage is None:
+        return reports["summary"]
+    return stack("check", reports, fill_missing=True).select("check", health.DATE, "status")
 
 
 def health_lake(
@@ -270,6 +271,11 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.late_arrivals(read_table(spark, data_dir, "current_weather"))
 
 
+def forecast_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each loaded forecast has 40 even intervals with matching times and sane readings."""
+    return audits.audit_forecasts(read_table(spark, data_dir, "forecast_weather"))
+
+
 def observation_gaps(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
     """The stretches in which a city went unobserved for longer than the schedule allows."""
     return stations.silences(read_table(spark, data_dir, "current_weather"), as_of)

@@ -10,7 +10,7 @@ from skyledger.functions.numbers import rounded_sql
 from skyledger.functions.times import DAY, WEEK, epoch_date, epoch_seconds, time_block
 from skyledger.operators.latest import distinct_fetches, latest_readings
 from skyledger.operators.sequences import runs, sum_before, with_next
-from skyledger.operators.skew import balanced_blocks, skew_join
+from skyledger.operators.skew import fetch_blocks, skew_join
 from skyledger.schemas import READING_KEY
 from skyledger.session import materialize
 
@@ -93,9 +93,9 @@ def location_history(observations: DataFrame) -> DataFrame:
         {"latitude": F.expr(rounded_sql("lat", 4)), "longitude": F.expr(rounded_sql("lon", 4))}
     )
     order = F.struct("dt", "ingested_at", "city_name")
-    block = balanced_blocks(observations, ["city_id"], F.col("dt"))
+    block = fetch_blocks(observations, ["city_id"])
     versions = materialize(runs(fetches, ["city_id"], order, block, described))
-    versions = versions.withColumn("dt", F.col("first.dt"))
+    versions = versions.select("*", "first.dt", "first.ingested_at")
     numbered = sum_before(versions, ["city_id"], ["first"], block, F.lit(1), "earlier")
     return with_next(numbered, ["city_id"], ["first"], block, ["first"]).select(
         "city_id",

@@ -1,14 +1,19 @@
 """The status job: which cities each layer holds on each recent date, and what to run next."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import listed, slug, sorted_list
 from skyledger.ingest.discovery import BUCKET, LOCAL
-from skyledger.monitoring.layers import Layers
+from skyledger.models.published import DAILY
+from skyledger.monitoring.layers import Layers, WarehouseLayers, stored_daily_mart
+from skyledger.operators.calendar import DateRange
 from skyledger.operators.frames import row_count, union_all
 from skyledger.operators.paging import PAGE_SIZE, with_pages
 from skyledger.schemas import CURRENT, ENDPOINTS
+from skyledger.sources.warehouse import Warehouse
 
 DATE = "status_date"
 DEFAULT_DAYS = 7
@@ -68,7 +73,7 @@ def matrix(cities: DataFrame, layers: Layers) -> DataFrame:
 def json_records(cities: DataFrame, dated: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Per date of `matrix`: its flags, its raw rows and each layer's sorted list of cities.
 
-    A date with more than `page_size` cities takes several records.
+    A date with more than `page_size` cities takes several records, whose lists follow each other.
     """
     sets, city = _city_sets(), F.col("city_slug")
     lists = (
@@ -84,13 +89,18 @@ def json_records(cities: DataFrame, dated: DataFrame, page_size: int = PAGE_SIZE
     )
 
 
+def absent_from_mart(cities: DataFrame, layers: Layers) -> DataFrame:
+    """One row per date and registered city that the mart lacks, by `city_status`."""
+    in_mart = cities.where("in_mart").withColumn("layer", F.lit("mart"))
+    return layers.missing_cities(in_mart, ["mart"], DATE, by_alias=True)
+
+
 def report(cities: DataFrame, layers: Layers, backend: str) -> DataFrame:
     """The table for people: `OK` or `MISSING` per layer, and the cities that the mart lacks.
 
     Here a lake counts as `OK` with any file. The bucket is judged only if it is the `backend`.
     """
-    in_mart = cities.where("in_mart").withColumn("layer", F.lit("mart"))
-    missing = layers.missing_cities(in_mart, ["mart"], DATE, by_alias=True).groupBy(DATE)
+    missing = absent_from_mart(cities, layers).groupBy(DATE)
 
     def verdict(is_ok: Column) -> Column:
         return F.when(is_ok, "OK").otherwise("MISSING")
@@ -116,14 +126,32 @@ def report(cities: DataFrame, layers: Layers, backend: str) -> DataFrame:
 
 def next_actions(dated: DataFrame, layers: Layers) -> DataFrame:
     """Per date of `matrix`, the jobs that would complete it. A full mart needs none."""
+    return dated.select(DATE, (F.col(DATE) == layers.dates.last).alias("is_latest"), _actions())
+
+
+def warehouse_status(
+    warehouse: Warehouse,
+    listing: DataFrame,
+    registry: DataFrame,
+    as_of: datetime,
+    days: int = DEFAULT_DAYS,
+) -> DataFrame:
+    """Per recent date, the flags and next actions by the stored tables, and which mart was read."""
+    mart = stored_daily_mart(warehouse)
+    if mart is None:
+        raise FileNotFoundError(f"{warehouse.root.uri} has no daily mart, current or legacy")
+    layers = WarehouseLayers(warehouse, listing, registry, DateRange.last_days(as_of, days))
+    source = F.lit("current" if mart.full_name == DAILY.full_name(warehouse) else "legacy")
+    shown = ("raw_rows", "mart_cities", "local_ok", "raw_ok", "mart_ok")
+    dated = matrix(city_status(layers), layers)
+    return dated.select(DATE, source.alias("mart_source"), *shown, _actions())
+
+
+def _actions() -> Column:
     local_ok, raw_ok = F.col("local_ok"), F.col("raw_ok")
     needs = {"extract": ~local_ok, "load": local_ok & ~raw_ok, "transform": raw_ok}
     actions = [F.when(~F.col("mart_ok") & is_needed, action) for action, is_needed in needs.items()]
-    return dated.select(
-        DATE,
-        (F.col(DATE) == layers.dates.last).alias("is_latest"),
-        listed(F.array_compact(F.array(*actions))).alias("actions"),
-    )
+    return listed(F.array_compact(F.array(*actions))).alias("actions")
 
 
 def _city_sets() -> dict[str, Column]:

@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import as_utc, epoch_seconds, instant
+from skyledger.functions.times import DAY, as_utc, epoch_seconds, instant
 
 
 @dataclass(frozen=True)
@@ -59,13 +59,14 @@ class DateRange:
         return start, datetime.combine(self.last, time.max, UTC)
 
 
-def on_days(days: Iterable[date], date_column: str, seconds_column: str) -> Column:
-    """Whether a row falls on one of the days.
+def on_days(days: Iterable[date | str], date_column: str, seconds_column: str) -> Column:
+    """Whether a row falls on one of the days, which may be text for those beyond Python's years.
 
     The test on its date skips partitions, and that on its epoch seconds skips row groups.
     """
-    chosen = sorted(days)
+    chosen = [F.lit(str(day)).cast("date") for day in days]
     if not chosen:
         return F.lit(False)
-    span = DateRange(chosen[0], chosen[-1])
-    return F.col(date_column).isin(chosen) & span.holds_epoch(seconds_column)
+    numbers = F.array(*[F.unix_date(day).cast("bigint") for day in chosen])
+    first, last = F.array_min(numbers) * DAY, (F.array_max(numbers) + 1) * DAY - 1
+    return F.col(date_column).isin(chosen) & F.col(seconds_column).between(first, last)

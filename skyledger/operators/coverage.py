@@ -17,10 +17,8 @@ def absences(
     """
     slot = F.struct(*slots.columns)
     filled = found.groupBy(key).agg(F.collect_set(slot).alias("_filled"))
-    rows = expected.withColumn("_open", slots.agg(F.collect_set(slot)).scalar())
+    rows, still_open = expected, slots.agg(F.collect_set(slot)).scalar()
     for name in (key, *aliases):
-        still_open = F.coalesce(F.array_except("_open", "_filled"), "_open")
-        rows = rows.join(filled.withColumnRenamed(key, name), name, "left").select(
-            *expected.columns, still_open.alias("_open")
-        )
-    return rows.select(*expected.columns, F.inline("_open"))
+        rows = rows.join(filled.toDF(name, f"_by_{name}"), name, "left")
+        still_open = F.array_except(still_open, F.coalesce(f"_by_{name}", F.array()))
+    return rows.withColumn("_open", still_open).select(*expected.columns, F.inline("_open"))

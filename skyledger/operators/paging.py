@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.sequences import sum_before
 from skyledger.operators.skew import skew_join
+from skyledger.session import materialize
 
 PAGE_SIZE = 10_000
 
@@ -13,11 +15,15 @@ PAGE_SIZE = 10_000
 def with_pages(
     rows: DataFrame, keys: Sequence[str], item: str, page_size: int = PAGE_SIZE
 ) -> DataFrame:
-    """Add `page` and `pages`, dealing each key's items onto pages of about `page_size`.
+    """Add `page` and `pages`, filling pages of `page_size` with each key's distinct items in order.
 
-    Grouping by key and page then builds lists of bounded length. A key with no more than
-    `page_size` items has a single page.
+    Grouping by key and page then builds lists of bounded length, which read in a row are one
+    sorted list. The items are numbered range by range, so no task gets all those of a key.
     """
-    pages = rows.groupBy(*keys).agg(F.ceil(F.count("*") / page_size).alias("pages"))
-    page = F.pmod(F.xxhash64(item), F.col("pages")) + 1
-    return skew_join(rows, pages, keys, [item]).withColumn("page", page)
+    ranged = rows.repartitionByRange(*keys, item).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged)
+    numbered = sum_before(ranged, keys, [item], F.col("_range"), F.lit(1), "_before")
+    pages = ranged.groupBy(*keys).agg(F.ceil(F.count("*") / page_size).alias("pages"))
+    page = (F.floor(F.col("_before") / page_size) + 1).alias("page")
+    paged = skew_join(numbered, pages, keys, [item], counted=ranged)
+    return paged.select(*rows.columns, "pages", page)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.sequences import sum_before
-from skyledger.operators.skew import skew_join
+from skyledger.operators.skew import KEY_ROWS, skew_join
 from skyledger.session import materialize
 
 
@@ -18,27 +18,24 @@ def with_descending_ranks(rows: DataFrame, ranks: Mapping[str, str], identity: s
     """Add ranks by numeric columns, greatest first and nulls last.
 
     `ranks` maps each new column to the one it ranks, and `identity` tells rows apart. Values with
-    the same whole part are ranked in one task, which suits rounded readings. `rows` is read more
-    than once and should be materialized.
+    the same whole part are ranked in one task, which suits rounded readings. Only the values are
+    ranked, and joined back once. `rows` is read more than once and should be materialized.
     """
     sort_values = [
         F.coalesce(0.0 - F.col(column), F.lit(float("inf"))) for column in ranks.values()
     ]
-    counts = (
-        rows.select(F.posexplode(F.array(*sort_values)).alias("_measure", "_value"))
-        .groupBy("_measure", "_value")
-        .count()
-    )
+    reading = ["_measure", "_value"]
+    narrow = rows.select(identity, F.posexplode(F.array(*sort_values)).alias(*reading))
+    counts = narrow.groupBy(*reading).agg(F.count("*").alias(KEY_ROWS))
     ahead = materialize(
-        sum_before(counts, ["_measure"], ["_value"], F.rint("_value"), F.col("count"), "_ahead")
+        sum_before(counts, ["_measure"], ["_value"], F.rint("_value"), F.col(KEY_ROWS), "_ahead")
     )
-    ranked = rows
-    for measure, (rank, value) in enumerate(zip(ranks, sort_values)):
-        lookup = ahead.where(F.col("_measure") == measure).select(
-            "_value", (F.col("_ahead") + 1).alias(rank)
-        )
-        ranked = skew_join(ranked.withColumn("_value", value), lookup, ["_value"], [identity])
-    return ranked.selectExpr(*rows.columns, *ranks)
+    places = [
+        F.max(F.when(F.col("_measure") == measure, F.col("_ahead") + 1)).alias(rank)
+        for measure, rank in enumerate(ranks)
+    ]
+    ranked = skew_join(narrow, ahead, reading, [identity], counted=ahead).groupBy(identity)
+    return rows.join(ranked.agg(*places), identity).selectExpr(*rows.columns, *ranks)
 
 
 def positions(rows: DataFrame, columns: Sequence[str], order: Sequence[Column]) -> DataFrame:

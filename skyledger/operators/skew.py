@@ -11,6 +11,9 @@ from skyledger.session import SHUFFLE_SETTING
 # A key with more than one row in this many is hot, so there are fewer hot keys than that.
 MAX_HOT_KEYS = 1000
 
+# The column in which rows that were grouped by key tell `hot_share` how many they were.
+KEY_ROWS = "_key_rows"
+
 # Salts are hashed onto partitions, so it takes several per partition to fill them evenly.
 _SALTS_PER_PARTITION = 16
 
@@ -21,13 +24,19 @@ _SMALLEST_SPLIT_BYTES = 4 * 1024**2
 def hot_share(rows: DataFrame, keys: Sequence[str]) -> Column:
     """An expression for the estimated share of `rows` that a hot key holds; null for other keys.
 
-    One pass over the keys fills a frequent-items sketch of fixed size.
+    One pass over the keys fills a frequent-items sketch of fixed size. If the rows have been
+    counted by key already, into a column `KEY_ROWS`, those counts are used instead.
     """
     key = f"xxhash64({', '.join(keys)})"
-    total, commonest = rows.selectExpr("count(*)", f"approx_top_k({key}, {MAX_HOT_KEYS})").first()
-    shares = {f"{item}L": size / total for item, size in commonest if size * MAX_HOT_KEYS > total}
-    if not shares:
+    if KEY_ROWS in rows.columns:
+        share = F.col(KEY_ROWS) / rows.agg(F.sum(KEY_ROWS)).scalar()
+        found = rows.where(share * MAX_HOT_KEYS > 1).select(F.expr(key), share).collect()
+    else:
+        total, sketch = rows.selectExpr("count(*)", f"approx_top_k({key}, {MAX_HOT_KEYS})").first()
+        found = [(item, size / total) for item, size in sketch if size * MAX_HOT_KEYS > total]
+    if not found:
         return F.lit(None).cast("double")
+    shares = {f"{item}L": share for item, share in found}
     entries = ", ".join(f"{item}, {share!r}D" for item, share in shares.items())
     return F.expr(f"if({key} IN ({', '.join(shares)}), map({entries})[{key}], NULL)")
 
@@ -39,34 +48,65 @@ def skew_join(
     spread_by: Sequence[str],
     how: str = "inner",
     counted: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """An inner or left join in which a key may hold any share of `rows`.
 
     A lookup within the session's broadcast limit is broadcast, and `rows` isn't shuffled. Beyond
     it, each hot key gets salts in proportion to its share, and only its lookup rows are copied.
     Rows are dealt by `spread_by` and by the partition that they come from, which parts exact
-    copies too and is the same when a task is retried. If `rows` is costly to compute, the hot
-    keys can be `counted` in the table that it is derived from.
+    copies too and is the same when a task is retried. With `distinct`, copies are dropped instead,
+    in the join's own shuffle. If `rows` is costly to compute, the hot keys can be `counted` in
+    the table that it is derived from.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Only inner and left joins can be salted, not {how!r}")
     if _estimated_bytes(lookup) <= _broadcast_limit(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
+        return (rows.distinct() if distinct else rows).join(F.broadcast(lookup), list(keys), how)
 
     salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get(SHUFFLE_SETTING))
     share = hot_share(rows if counted is None else counted, keys)
     ways = F.coalesce(F.ceil(share * salts), F.lit(1))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by, F.spark_partition_id()), ways))
+    origin = F.lit(0) if distinct else F.spark_partition_id()
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by, origin), ways))
+    if distinct:
+        salted = salted.repartition(*keys, "_salt").distinct()
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows that match no row of `unwanted` in its columns, which are usually few and narrow.
+
+    They are measured first, since Spark can only guess their size. If they are within the
+    broadcast limit, `rows` isn't shuffled; otherwise this is an ordinary anti join.
+    """
+    width = F.octet_length(F.concat_ws(" ", *unwanted.columns)) + 16 * len(unwanted.columns)
+    size = unwanted.agg(F.sum(width)).first()[0]
+    if size is None:
+        return rows
+    lookup = F.broadcast(unwanted) if size <= _broadcast_limit(rows) else unwanted
+    return rows.join(lookup, unwanted.columns, "left_anti")
+
+
 def balanced_blocks(rows: DataFrame, keys: Sequence[str], seconds: Column) -> Column:
     """Blocks of time for a window by `keys`: weeks, but the shorter the hotter a key of `rows`."""
     shortened = F.ceil(WEEK / MINUTE / MAX_HOT_KEYS / hot_share(rows, keys)) * MINUTE
     return F.floor(seconds / F.coalesce(shortened, F.lit(WEEK)))
 
 
+def fetch_blocks(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Like `balanced_blocks`, for raw rows in order of `dt` and then of `ingested_at`.
+
+    A stuck observation may be fetched without end, and no block of `dt` could split that. So a week
+    that is hot by itself is cut by observation, and by the minute of the fetch.
+    """
+    week = f"floor(dt / {WEEK})"
+    is_hot = hot_share(rows, [*keys, week]).isNotNull()
+    fetch = F.struct("dt", F.date_trunc("minute", "ingested_at").alias("minute"))
+    return F.struct(F.expr(week).alias("week"), F.when(is_hot, fetch).alias("fetch"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a scan over all cores if it is too small to give each a split. Others stay as they are.
 

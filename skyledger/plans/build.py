@@ -1,7 +1,7 @@
 """Building the models from the raw tables and publishing them in the catalog."""
 
 from collections.abc import Collection, Mapping
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +16,12 @@ from skyledger.models.published import (
     PUBLISHED,
     STAGING,
     STAGING_VIEWS,
+    StoredModel,
 )
 from skyledger.models.staging import view_text
 from skyledger.operators.calendar import on_days
 from skyledger.operators.frames import labels, literal_rows, stack
-from skyledger.schemas import CURRENT, FORECAST, parse_columns
+from skyledger.schemas import CURRENT, ENDPOINTS, FORECAST, parse_columns
 from skyledger.session import concurrently
 from skyledger.sources import catalog
 from skyledger.sources.tables import VersionedTable
@@ -49,26 +50,30 @@ def update_models(warehouse: Warehouse, as_of: datetime) -> None:
     Each load that has been taken in is ticked off in the warehouse, so it doesn't matter which
     job made a load or whether an earlier update stopped halfway.
     """
-    raw, ticks = warehouse.raw(CURRENT), warehouse.root / "modelled_loads"
-    pending = set(raw.loads()) - set(ticks.names())
-    days = {day for load in pending for day in raw.dates_of_load(load)}
-    publish_staging(warehouse)
-    _build_tables(warehouse, as_of, days=days if ticks.exists() else None)
-    for load in pending:
-        (ticks / load).make_folder()
+    raw = {endpoint: warehouse.raw(endpoint) for endpoint in ENDPOINTS}
+    pending = {endpoint: table.pending_loads() for endpoint, table in raw.items()}
+    days = {day for load in pending[CURRENT] for day in raw[CURRENT].dates_of_load(load)}
+    publish_staging(warehouse, pending)
+    _build_tables(warehouse, as_of, days=days if raw[CURRENT].was_modelled() else None)
+    for endpoint, loads in pending.items():
+        raw[endpoint].tick_off(loads)
+
 
+def publish_staging(warehouse: Warehouse, loads: Mapping[str, list[str]] | None = None) -> None:
+    """Create the namespaces, register the raw tables and put the staging views over them.
 
-def publish_staging(warehouse: Warehouse) -> None:
-    """Create the namespaces, register the raw tables and put the staging views over them."""
+    A raw table that is registered already is searched only for its new `loads`, if they are named.
+    """
     for namespace in (warehouse.namespaces.staging, warehouse.namespaces.mart):
         catalog.create_namespace(warehouse.root / namespace)
     for endpoint, view in STAGING_VIEWS.items():
         raw = warehouse.raw(endpoint)
-        loaded = catalog.publish_loads(raw)
+        loaded = raw.publish(loads and loads[endpoint])
         query = view_text(endpoint, loaded, RAW_DATE)
         if raw.history:
             history = f"{loaded}_history"
-            catalog.register(history, raw.history, raw.raw_columns)
+            if not catalog.is_registered(history, raw.history):
+                catalog.register(history, raw.history, raw.raw_columns)
             query += f" UNION ALL {view_text(endpoint, history)}"
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view.full_name(warehouse)} AS {query}")
 
@@ -77,28 +82,31 @@ def _build_tables(
     warehouse: Warehouse,
     as_of: datetime,
     with_combined: bool = True,
-    days: Collection[date] | None = None,
+    days: Collection[str] | None = None,
 ) -> None:
     staged = STAGING_VIEWS[CURRENT].read(warehouse)
     horizon = marts.forecast_horizon(STAGING_VIEWS[FORECAST].read(warehouse), as_of)
 
+    def store(model: StoredModel, rows: DataFrame) -> None:
+        model.table(warehouse).replace(rows)
+
     def build_from_latest() -> None:
         latest = _store_latest(warehouse, staged, days)
-        builds = [lambda: COMPARISON.replace(warehouse, marts.comparison(latest))]
+        builds = [lambda: store(COMPARISON, marts.comparison(latest))]
         if with_combined:
-            builds.append(lambda: COMBINED.replace(warehouse, marts.combined(latest, horizon)))
+            builds.append(lambda: store(COMBINED, marts.combined(latest, horizon)))
         concurrently(warehouse.spark, *builds)
 
     concurrently(
         warehouse.spark,
         build_from_latest,
         lambda: build_daily_mart(warehouse, staged, days),
-        lambda: OUTLOOK.replace(warehouse, marts.outlook(horizon)),
+        lambda: store(OUTLOOK, marts.outlook(horizon)),
     )
 
 
 def _store_latest(
-    warehouse: Warehouse, staged: DataFrame, days: Collection[date] | None
+    warehouse: Warehouse, staged: DataFrame, days: Collection[str] | None
 ) -> DataFrame:
     """Each city's latest observation, kept for the two models and the next update that need it."""
     location = warehouse.root / warehouse.namespaces.staging / "latest_observations"
@@ -109,7 +117,7 @@ def _store_latest(
 
 
 def build_daily_mart(
-    warehouse: Warehouse, staged: DataFrame, days: Collection[date] | None = None
+    warehouse: Warehouse, staged: DataFrame, days: Collection[str] | None = None
 ) -> None:
     """Replace the daily mart, or just the given dates of it.
 
@@ -121,10 +129,9 @@ def build_daily_mart(
         table.replace(marts.daily_summary(staged))
     elif days:
         table.replace_partitions(marts.daily_summary(_observed_on(staged, days)))
-    DAILY.publish(warehouse)
 
 
-def _observed_on(staged: DataFrame, days: Collection[date]) -> DataFrame:
+def _observed_on(staged: DataFrame, days: Collection[str]) -> DataFrame:
     return staged.where(on_days(days, "observed_date", "epoch_ts"))
 
 
@@ -134,8 +141,7 @@ def restore_catalog(warehouse: Warehouse) -> None:
     if was_staged and not STAGING_VIEWS[CURRENT].is_published(warehouse):
         publish_staging(warehouse)
     for model in (COMBINED, DAILY, COMPARISON, OUTLOOK):
-        if model.table(warehouse).exists() and not model.is_published(warehouse):
-            model.publish(warehouse)
+        model.table(warehouse).publish()
 
 
 def describe_models(warehouse: Warehouse) -> DataFrame:

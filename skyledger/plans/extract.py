@@ -6,7 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.paths import storage_key
 from skyledger.ingest import extraction, runs
+from skyledger.ingest.documents import ANY_RAW_COLUMNS, parse_documents, rows_of_either
 from skyledger.ingest.registry import lookup_keys, select_city
 from skyledger.schemas import ENDPOINTS
 from skyledger.session import concurrently
@@ -18,7 +20,13 @@ class ExtractionError(RuntimeError):
     """Every city of a hand-started run failed."""
 
 
-def land(assessed: DataFrame, responses: DataFrame, lake: FolderLake, warehouse: Warehouse) -> int:
+def land(
+    assessed: DataFrame,
+    responses: DataFrame,
+    registry: DataFrame,
+    lake: FolderLake,
+    warehouse: Warehouse,
+) -> int:
     """Write the good ones among assessed responses to the lake, and record the refused ones.
 
     Returns the number of files.
@@ -27,7 +35,7 @@ def land(assessed: DataFrame, responses: DataFrame, lake: FolderLake, warehouse:
     new = refused.join(warehouse.refusals.read(), "response_id", "left_anti")
     files, _ = concurrently(
         warehouse.spark,
-        lambda: lake.land(extraction.documents_to_land(assessed, responses)),
+        lambda: lake.land(extraction.documents_to_land(assessed, responses, registry)),
         lambda: warehouse.refusals.append(new),
     )
     return files
@@ -43,6 +51,27 @@ def preview_city(responses: DataFrame, registry: DataFrame, city: str) -> DataFr
     )
 
 
+def rehearse(responses: DataFrame, registry: DataFrame) -> DataFrame:
+    """Every document that would be landed and every raw row that it would give, with nothing cut.
+
+    The `document` stands beside its first row. One that the load would set aside has a single row
+    with the `reject_reason`. Neither the lake nor a table is touched.
+    """
+    documents = extraction.documents_to_land(
+        extraction.assess(responses, registry), responses, registry
+    )
+    key = storage_key(F.col("endpoint"), F.col("city"), F.col("fetched_at")).alias("storage_key")
+    files = documents.select(key, "endpoint", "document", F.col("document").alias("content"))
+    return rows_of_either(parse_documents(files)).select(
+        "storage_key",
+        (F.col("place") + 1).cast("bigint").alias("position"),
+        "endpoint",
+        F.col("reason").alias("reject_reason"),
+        F.when(F.col("place") == 0, F.col("document")).alias("document"),
+        *ANY_RAW_COLUMNS,
+    )
+
+
 @dataclass(frozen=True)
 class ManualExtraction:
     """The result of `run_manual`: `outcomes` has a row per run and city."""
@@ -84,7 +113,7 @@ def run_manual(
     assessed = extraction.assess(requests, registry, store=not dry_run)
     deciding = runs.deciding_responses(assessed)
     if not dry_run:
-        lake.land(extraction.documents_to_land(deciding, requests))
+        lake.land(extraction.documents_to_land(deciding, requests, registry))
     return ManualExtraction(runs.city_outcomes(deciding), manual)
 
 

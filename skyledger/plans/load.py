@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 from skyledger.functions import paths
 from skyledger.functions.times import epoch_date
 from skyledger.ingest.documents import (
-    leading_rows,
+    ANY_RAW_COLUMNS,
     parse_documents,
     raw_rows,
     rejected_files,
     row_times,
+    rows_of_either,
 )
 from skyledger.operators.frames import labels
 from skyledger.schemas import ENDPOINTS
-from skyledger.session import cached, concurrently, materialize
-from skyledger.sources import catalog
+from skyledger.session import concurrently, materialize
 from skyledger.sources.lake import Lake
 from skyledger.sources.warehouse import Warehouse
 
@@ -47,10 +47,10 @@ class LoadResult:
         endpoints = labels(found.sparkSession, "endpoint", ENDPOINTS)
         return endpoints.join(found, "endpoint", "left").fillna(0)
 
-    def dates_touched(self, endpoint: str) -> list[date]:
+    def dates_touched(self, endpoint: str) -> list[str]:
         """The dates of an endpoint's raw table that got rows."""
         dates = self.per_date.where(F.col("endpoint") == endpoint).select(F.explode("dates"))
-        return [day for (day,) in dates.distinct().collect()]
+        return [day for (day,) in dates.select(dates[0].cast("string")).distinct().collect()]
 
 
 def load_lake(
@@ -58,7 +58,7 @@ def load_lake(
 ) -> LoadResult:
     """Load the documents written on `day`, or else all. A dry run only counts."""
     if dry_run:
-        return LoadResult(count_by_date(parse_documents(lake.documents(day))))
+        return LoadResult(count_by_date(parse_documents(lake.documents(day, dry_run=True))))
     return load_and_count(lake.documents(day), warehouse)
 
 
@@ -67,19 +67,18 @@ def load_documents(documents: DataFrame, warehouse: Warehouse, load_id: str | No
 
     Loading the same files again adds their rows again, unless both loads share a `load_id`.
     """
-    with cached(parse_documents(documents)) as parsed:
-        _store(parsed, warehouse, load_id)
+    _store(materialize(parse_documents(documents)), warehouse, load_id)
 
 
 def load_and_count(documents: DataFrame, warehouse: Warehouse) -> LoadResult:
     """Load as `load_documents` does, and tell what came from each write date."""
-    with cached(parse_documents(documents)) as parsed:
-        _store(parsed, warehouse)
-        return LoadResult(materialize(count_by_date(parsed)))
+    parsed = materialize(parse_documents(documents))
+    _store(parsed, warehouse)
+    return LoadResult(count_by_date(parsed))
 
 
 def _store(parsed: DataFrame, warehouse: Warehouse, load_id: str | None = None) -> None:
-    # Counting first fills the cache before the writers compete for it, and spares empty writes.
+    # Counting first spares empty writes.
     counts = parsed.groupBy("endpoint").agg(
         F.sum(F.size(row_times())).alias("rows"), F.count("reason").alias("skipped")
     )
@@ -98,7 +97,7 @@ def _store(parsed: DataFrame, warehouse: Warehouse, load_id: str | None = None)
 
 def _create_raw_tables(warehouse: Warehouse) -> None:
     for endpoint in ENDPOINTS:
-        catalog.publish_loads(warehouse.raw(endpoint), load_ids=[])
+        warehouse.raw(endpoint).publish(load_ids=[])
 
 
 def count_by_date(parsed: DataFrame) -> DataFrame:
@@ -115,13 +114,14 @@ def count_by_date(parsed: DataFrame) -> DataFrame:
 
 
 def preview_load(lake: Lake, day: date | None = None, sample_size: int = 2) -> DataFrame:
-    """Per endpoint, the first rows that a load would append and how many there are in all.
+    """Per endpoint, the first rows that a load would append, whole, and how many there are.
 
     Nothing is written and no file is parsed twice: the files are dealt into shards, each of which
     hands on its count with its own first rows.
     """
-    shown = ("file_path", "city_name", "dt", "temp", "ingested_at")
-    candidates = leading_rows(parse_documents(lake.documents(day)), sample_size).select(
+    shown = ("file_path", *ANY_RAW_COLUMNS)
+    parsed = parse_documents(lake.documents(day, dry_run=True))
+    candidates = rows_of_either(parsed.where("reason IS NULL"), sample_size).select(
         "endpoint",
         F.pmod(F.hash("file_path"), F.lit(_PREVIEW_SHARDS)).alias("shard"),
         F.struct(paths.root_precedence(F.col("root")), "file_path", "place").alias("order"),

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import paths
 from skyledger.functions.times import instant
+from skyledger.ingest.discovery import documents_among, first_copies, later_copies
 from skyledger.models.marts import DAILY_KEY
 from skyledger.models.published import DAILY
+from skyledger.operators.frames import stack
 from skyledger.operators.latest import last_fetched
+from skyledger.operators.skew import without
 from skyledger.plans.build import build_daily_mart
 from skyledger.schemas import RAW_COLUMNS, READING_KEY, parse_columns
 from skyledger.session import materialize
@@ -17,7 +20,7 @@ from skyledger.sources.lake import Lake
 from skyledger.sources.tables import AppendOnlyTable, VersionedTable
 from skyledger.sources.warehouse import RAW_DATE, Warehouse, with_raw_date
 
-_PACKED = "source_path string, storage_key string, endpoint string, write_date date, content string"
+_PACKED = "source_path string, storage_key string, endpoint string, write_date date, content binary"
 
 
 def newest_table(warehouse: Warehouse, endpoint: str) -> VersionedTable:
@@ -70,15 +73,27 @@ def refresh_daily_mart(warehouse: Warehouse, staged: DataFrame, since: datetime)
     # Joining on a struct lets null parts of the key match.
     group = F.struct(*DAILY_KEY).alias("group")
     previous = F.col("snapshot_count").alias("previous_snapshot_count")
-    before = mart.read_partitions(days).select(group, previous)
+    before = materialize(mart.read_partitions(days).select(group, previous))
     build_daily_mart(warehouse, staged, days)
     after = mart.read_partitions(days).select("*", group)
     return after.join(before, "group", "left").drop("group").fillna({"previous_snapshot_count": 0})
 
 
-def compact_table(warehouse: Warehouse) -> AppendOnlyTable:
+class PackedLake(AppendOnlyTable):
     """The packed copy of the lake: many documents per file, by endpoint and write date."""
-    return AppendOnlyTable(
+
+    def sources(self) -> DataFrame:
+        """The paths of all packed files, described like those of the lake."""
+        return documents_among(super().read().select(F.col("source_path").alias("file_path")))
+
+    def read(self) -> DataFrame:
+        """Each document once. A legacy copy gives way to one packed later from an earlier root."""
+        return without(super().read(), later_copies(self.sources()).toDF("source_path"))
+
+
+def compact_table(warehouse: Warehouse) -> PackedLake:
+    """The warehouse's packed copy of the lake."""
+    return PackedLake(
         warehouse.raw_location("lake_documents"),
         parse_columns(_PACKED),
         partition_by=("endpoint", "write_date"),
@@ -86,15 +101,18 @@ def compact_table(warehouse: Warehouse) -> AppendOnlyTable:
     )
 
 
-def compact_lake(lake: Lake, warehouse: Warehouse) -> AppendOnlyTable:
-    """Copy the discovered documents, loadable or not, that the packed table doesn't hold yet.
+def compact_lake(lake: Lake, warehouse: Warehouse) -> PackedLake:
+    """Copy the bytes of the discovered documents, loadable or not, that aren't packed yet.
 
-    The lake is only read.
+    As in a load, files with one endpoint and name are one document, and the first root wins. The
+    lake is only read.
     """
     table = compact_table(warehouse)
     if table.exists():
-        packed = table.read().select(F.col("source_path").alias("file_path"))
-        documents = lake.with_content(lake.discovered().join(packed, "file_path", "left_anti"))
+        packed = table.sources()
+        unpacked = lake.discovered().join(packed, "file_path", "left_anti")
+        both = stack("state", {"new": unpacked, "packed": packed}, fill_missing=True)
+        documents = lake.with_content(materialize(first_copies(both).where("state = 'new'")))
     else:
         documents = lake.documents()
     key = paths.under_main_root(F.col("file_path"), F.col("root"))

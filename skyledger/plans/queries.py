@@ -19,8 +19,9 @@ from skyledger.ingest.runs import RUN, SCHEDULED
 from skyledger.models.marts import DAILY_KEY
 from skyledger.models.published import COMBINED, COMPARISON, DAILY, OUTLOOK
 from skyledger.models.staging import stage_current
+from skyledger.monitoring.dictionary import document_models
 from skyledger.operators.frames import literal_rows, stack
-from skyledger.plans import build, extract, load, maintenance, recovery
+from skyledger.plans import build, extract, gate, load, maintenance, recovery
 from skyledger.plans.scheduled import run_scheduled
 from skyledger.schemas import CURRENT, ENDPOINTS, FORECAST, READING_KEY, parse_columns
 from skyledger.session import materialize, workspace
@@ -59,10 +60,12 @@ def extract_to_lake(spark: SparkSession, data_dir: str, lake_root: str | None =
     """Validate, stamp and land every response, and describe each document found in the lake."""
     responses, registry = _responses_and_registry(spark, data_dir)
     lake = FolderLake(spark, lake_root) if lake_root else _new_lake(spark)
-    extract.land(assess(responses, registry), responses, lake, Warehouse.scratch(spark, "extract"))
-    stamps = F.from_json("content", "pipeline_city_query string, ingested_at string")
-    keys = F.array_distinct(F.json_object_keys("content"))
-    landed = lake.with_content(documents_among(lake.listing())).select(
+    warehouse = Warehouse.scratch(spark, "extract")
+    extract.land(assess(responses, registry), responses, registry, lake, warehouse)
+    text = F.col("content").cast("string")
+    stamps = F.from_json(text, "pipeline_city_query string, ingested_at string")
+    keys = F.array_distinct(F.json_object_keys(text))
+    landed = lake.with_content(materialize(documents_among(lake.listing()))).select(
         F.col("file_path").alias("storage_key"),
         "endpoint",
         F.inline(F.array(stamps)),
@@ -71,6 +74,20 @@ def extract_to_lake(spark: SparkSession, data_dir: str, lake_root: str | None =
     return landed.withColumn("ingested_at", parse_iso(F.col("ingested_at")))
 
 
+def failed_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and list the registered cities that made each scheduled run fail, and why they did."""
+    responses, registry = _responses_and_registry(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, "gate")
+    assessed = assess(responses.where(F.col("run_kind") == SCHEDULED), registry)
+    gate.report_missed_cities(assessed, registry, warehouse)
+    return gate.missed_cities_table(warehouse).read().drop("run_id")
+
+
+def ingest_rehearsal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Without landing or loading: each document in full, and its raw rows or why it has none."""
+    return extract.rehearse(*_responses_and_registry(spark, data_dir))
+
+
 def manual_extract(
     spark: SparkSession, data_dir: str, city: str | None = None, dry_run: bool = False
 ) -> DataFrame:
@@ -118,7 +135,9 @@ def load_one_date(
 
 def load_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count and the first two rows that a full load would give each raw table."""
-    return load.preview_load(_captured_lake(spark, data_dir))
+    shown = ("file_path", "city_name", "dt", "temp", "ingested_at")
+    rows = load.preview_load(_captured_lake(spark, data_dir))
+    return rows.select("endpoint", "position", "total_rows", *shown)
 
 
 def load_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +160,13 @@ def build_models(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) ->
     return build.describe_models(warehouse)
 
 
+def model_catalog(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
+    """Publish the models, and store each column's type, nulls, distinct values and range."""
+    warehouse = Warehouse.scratch(spark, "catalog", history=data_dir)
+    build.build_models(warehouse, as_of)
+    return document_models(warehouse)
+
+
 def rebuild_from_lake(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
     """Recover every table and model from the lake alone; their sizes and failed data tests."""
     warehouse = Warehouse.scratch(spark, "rebuild")

@@ -1,4 +1,4 @@
-"""Closing holes in the warehouse: from the whole lake, some of its dates, or an archive."""
+"""Closing holes in the warehouse: from the lake, from its own raw rows, or from an archive."""
 
 import logging
 from datetime import datetime
@@ -6,9 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.models.published import DAILY, PUBLISHED
+from skyledger.models.published import DAILY, MART, PUBLISHED
 from skyledger.models.staging import stage_current
+from skyledger.monitoring.health import checked_dates
+from skyledger.monitoring.lag import check_lag
 from skyledger.monitoring.quality import run_suite
+from skyledger.operators.frames import stack
 from skyledger.operators.latest import last_fetched
 from skyledger.plans.build import build_daily_mart, build_models, measure
 from skyledger.plans.load import load_and_count, load_documents
@@ -75,6 +78,16 @@ def repair_unloaded_dates(lake: Lake, warehouse: Warehouse) -> DataFrame:
     )
 
 
+def repair_stale_marts(warehouse: Warehouse, registry: DataFrame, as_of: datetime) -> DataFrame:
+    """Rebuild the marts if any date is behind the raw rows. Returns the check before and after."""
+    recent = checked_dates(as_of)
+    before = materialize(check_lag(warehouse, registry, recent))
+    if not before.where(F.col("repair").isNotNull()).isEmpty():
+        build_models(warehouse, as_of, MART)
+    after = materialize(check_lag(warehouse, registry, recent))
+    return stack("phase", {"before": before, "after": after})
+
+
 def backfill(archive: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add archive rows for the days on which their city has no observation at all.
 

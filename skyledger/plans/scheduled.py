@@ -5,15 +5,17 @@ import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import as_utc, instant
 from skyledger.ingest.extraction import assess, keys_to_land
-from skyledger.ingest.runs import RUN, SCHEDULED, gate_failure
+from skyledger.ingest.runs import RUN, SCHEDULED
 from skyledger.plans.build import update_models
 from skyledger.plans.extract import land
+from skyledger.plans.gate import gate_failure, run_id_of
 from skyledger.plans.load import load_documents
 from skyledger.session import concurrently
 from skyledger.sources.folders import Location
@@ -29,7 +31,7 @@ class IncompleteRunError(RuntimeError):
 
 @dataclass(frozen=True)
 class RunResult:
-    """How a scheduled run ended. `gate_failure` says what was missing, if anything."""
+    """How a scheduled run ended. `gate_failure` says what was missing, and where it is listed."""
 
     files_landed: int
     gate_failure: str | None
@@ -55,8 +57,9 @@ def run_scheduled(
 ) -> RunResult:
     """Carry out the scheduled run that started at `run_time`.
 
-    Good responses are landed whatever the gate says; only a run that passes changes a table. It
-    loads all documents of its date, so a date's second run appends those of the first again.
+    Good responses are landed whatever the gate says, and a run that fails stores the cities that it
+    missed. Only a run that passes loads anything. It takes all documents of its date, so a date's
+    second run appends those of the first again.
     The models then equal a full rebuild, but only the days with new rows are read for that.
 
     Calling this again for the same run skips the steps that finished, and repeats the others
@@ -64,7 +67,7 @@ def run_scheduled(
     completed it. A dry run gives the same result and writes nothing.
     """
     run_time = as_utc(run_time)
-    run_id = f"scheduled-{run_time:%Y%m%dT%H%M%S%fZ}"
+    run_id = run_id_of(run_time)
     journal = warehouse.root / "runs" / run_id
     own = responses.where((F.col("run_kind") == SCHEDULED) & (F.col(RUN) == instant(run_time)))
 
@@ -72,7 +75,7 @@ def run_scheduled(
     if extracted.exists():
         result = RunResult(**json.loads(extracted.read_text()))
     else:
-        result = _extract(own, registry, lake, warehouse, dry_run)
+        result = _extract(own, registry, lake, None if dry_run else warehouse, run_time)
         if result.gate_passed and not dry_run:
             extracted.write_text(json.dumps(asdict(result)))
     log.info("%s: %s", run_id, result)
@@ -85,16 +88,22 @@ def run_scheduled(
 
 
 def _extract(
-    responses: DataFrame, registry: DataFrame, lake: FolderLake, warehouse: Warehouse, dry_run: bool
+    responses: DataFrame,
+    registry: DataFrame,
+    lake: FolderLake,
+    warehouse: Warehouse | None,
+    run_time: datetime,
 ) -> RunResult:
-    assessed = assess(responses, registry, store=not dry_run)
+    """Land and gate side by side. Without a warehouse this is a dry run."""
+    assessed = assess(responses, registry, store=warehouse is not None)
 
     def files() -> int:
-        if dry_run:
+        if warehouse is None:
             return keys_to_land(assessed).count()
-        return land(assessed, responses, lake, warehouse)
+        return land(assessed, responses, registry, lake, warehouse)
 
-    return RunResult(*concurrently(lake.spark, files, lambda: gate_failure(assessed, registry)))
+    gate = partial(gate_failure, assessed, registry, run_time, warehouse)
+    return RunResult(*concurrently(lake.spark, files, gate))
 
 
 def _once(marker: Location, step: Callable[[], None]) -> None:

@@ -2,12 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
-from pyspark import StorageLevel, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -73,41 +72,17 @@ def workspace(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/skyledger/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now into the shared folder, where they outlive any executor.
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute `rows` now into the shared folder, or a new `path`, where they outlive any executor.
 
     They are written as Parquet, so that Spark knows their true size when it plans a join. A
     checkpoint would keep the estimate of its plan, which every join multiplies.
     """
-    path = workspace(rows.sparkSession, "rows")
+    path = path or workspace(rows.sparkSession, "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the length of a block. Lost parts are recomputed."""
-    rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-@contextmanager
-def shuffle_partitions_up_to(spark: SparkSession, limit: int) -> Iterator[None]:
-    """Hold the session's number of shuffle partitions to `limit` for the length of a block."""
-    usual = spark.conf.get(SHUFFLE_SETTING)
-    if int(usual) <= limit:
-        yield
-        return
-    spark.conf.set(SHUFFLE_SETTING, limit)
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_SETTING, usual)
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

@@ -1,13 +1,14 @@
-"""Making stored tables readable in SQL. They are external, so the catalog never owns a file.
+"""Stored tables in Spark's catalog. They are external, so the catalog never owns a file.
 
 A table's name is that of its folder, and its namespace that of the folder above.
 """
 
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from skyledger.schemas import Columns, ddl
 from skyledger.sources.folders import Location
-from skyledger.sources.tables import LOAD_ID, AppendOnlyTable, Table, VersionedTable
 
 _COMMENT = "Skyledger table at "
 
@@ -18,10 +19,19 @@ def create_namespace(folder: Location) -> None:
     folder.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {folder.name} LOCATION ?", [folder.uri])
 
 
+def is_registered(name: str, location: Location) -> bool:
+    """Whether `name` stands for the table at `location`."""
+    known = location.spark.catalog
+    return known.tableExists(name) and known.getTable(name).description == _COMMENT + location.uri
+
+
 def register(
     name: str, location: Location, columns: Columns, partition_by: Sequence[str] = ()
 ) -> None:
-    """Let `name` stand for the Parquet data at `location`, unless it is someone else's table."""
+    """Let `name` stand for the Parquet data at `location`, unless it is someone else's table.
+
+    If it stood for the same table of another warehouse, that one gives way.
+    """
     spark = location.spark
     if spark.catalog.tableExists(name):
         if not (spark.catalog.getTable(name).description or "").startswith(_COMMENT):
@@ -35,47 +45,30 @@ def register(
     )
 
 
-def publish_loads(table: AppendOnlyTable, load_ids: Sequence[str] | None = None) -> str:
-    """Create a partitioned table if it is absent, add the given loads or else all, and name it."""
-    table.create()
-    name, known = _name_of(table), table.location.spark.catalog
-    partition_by = (LOAD_ID, *table.partition_by)
-    comment = known.getTable(name).description if known.tableExists(name) else None
-    is_new = comment != _COMMENT + table.location.uri
-    if is_new:
-        register(name, table.location, table.columns | {LOAD_ID: "string"}, partition_by)
-    if is_new or load_ids is None:
-        known.recoverPartitions(name)
-    else:
-        folders = [folder for load_id in load_ids for folder in table.folders_of_load(load_id)]
-        _add_partitions(name, partition_by, folders)
-    return name
-
-
-def publish_version(table: VersionedTable) -> str:
-    """Register the present rows of a table that has been written, and return its name."""
-    name, folders = _name_of(table), table.current_folders()
-    if table.partition_by:
-        register(name, table.location, table.columns, table.partition_by)
-        _add_partitions(name, table.partition_by, folders)
-    else:
-        register(name, folders[0], table.columns)
-    return name
-
-
-def _name_of(table: Table) -> str:
-    create_namespace(table.location.parent)
-    return f"{table.location.parent.name}.{table.name}"
-
-
-def _add_partitions(name: str, columns: Sequence[str], folders: Sequence[Location]) -> None:
+def add_partitions(name: str, columns: Sequence[str], folders: Sequence[Location]) -> None:
     """Add folders whose paths end in one `column=value` for each of the partition columns."""
-    clauses, values = [], {}
-    for number, folder in enumerate(folders):
-        partition = dict(part.split("=") for part in folder.uri.split("/")[-len(columns) :])
-        markers = ", ".join(f"{column} = :{column}{number}" for column in partition)
-        clauses.append(f"PARTITION ({markers}) LOCATION :folder{number}")
-        values |= {f"{column}{number}": value for column, value in partition.items()}
-        values[f"folder{number}"] = folder.uri
+    clauses = [
+        f"{_partition(*folder.uri.split('/')[-len(columns) :])} LOCATION :folder{number}"
+        for number, folder in enumerate(folders)
+    ]
+    values = {f"folder{number}": folder.uri for number, folder in enumerate(folders)}
     if folders:
         folders[0].spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}", values)
+
+
+def move_partitions(
+    spark: SparkSession, name: str, column: str, folders: Sequence[Location], drop_others: bool
+) -> None:
+    """Point partitions at new folders named `column=value`. None of them is ever absent."""
+    present = {partition for (partition,) in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    add_partitions(name, [column], [folder for folder in folders if folder.name not in present])
+    for folder in folders:
+        if folder.name in present:
+            spark.sql(f"ALTER TABLE {name} {_partition(folder.name)} SET LOCATION ?", [folder.uri])
+    if drop_others and (others := present - {folder.name for folder in folders}):
+        spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(_partition, others))}")
+
+
+def _partition(*folder_names: str) -> str:
+    values = [f"{column} = {value!r}" for column, value in (n.split("=") for n in folder_names)]
+    return f"PARTITION ({', '.join(values)})"

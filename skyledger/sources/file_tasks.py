@@ -42,16 +42,16 @@ def write_files(root: str, batches: Batches) -> Batches:
 
 
 def read_files(root: str, batches: Batches) -> Batches:
-    """Add the `content` of the file at each `location` below `root`."""
+    """Add the bytes of the file at each `location` below `root`, as `content`."""
     files = open_root(root)
 
-    def read(location: str) -> str:
+    def read(location: str) -> bytes:
         with files.open_input_file(location) as stream:
-            return stream.read().decode(errors="replace")
+            return stream.read()
 
     for batch in _in_portions(batches):
         contents = _for_each(files, read, batch["location"])
-        yield batch.append_column("content", pa.array(contents, pa.string()))
+        yield batch.append_column("content", pa.array(contents, pa.binary()))
 
 
 def list_folders(

@@ -6,6 +6,7 @@ many files for that index. So paths are rows of a DataFrame here, and tasks list
 their share of them.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -17,16 +18,27 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import paths
 from skyledger.functions.text import slug
-from skyledger.ingest.discovery import BUCKET, FILE_IDENTITY, LOCAL, documents_among, first_copies
-from skyledger.operators.skew import spread
-from skyledger.schemas import ENDPOINTS
+from skyledger.ingest.discovery import BUCKET, LOCAL, documents_among, first_copies, later_copies
+from skyledger.operators.skew import spread, without
+from skyledger.schemas import ENDPOINTS, ddl
+from skyledger.session import materialize
 from skyledger.sources import file_tasks
 from skyledger.sources.folders import Location
+from skyledger.sources.tables import AppendOnlyTable
 
 # How many folder levels each listing stage descends: to the cities, to their days, to the files.
 # Folders are dealt out anew in between, so that a busy city is listed by many tasks.
 _LISTING_STAGES = (1, 3, None)
 
+# A task reads no more files than this, so that repeating a lost one costs little.
+FILES_PER_TASK = 5_000
+
+# A stream takes about this many files in a batch, given the bytes that a path takes when stored.
+FILES_PER_BATCH = 1_000_000
+_STORED_PATH_BYTES = 16
+
+_ARRIVAL = {"file_path": "string", "location": "string"}
+
 # A file name has at most 255 bytes, of which the time and the suffix take 22.
 _MAX_NAME_BYTES = 233
 _NAME_BREAK = "%-/-"
@@ -41,11 +53,11 @@ class Lake(ABC):
 
     @abstractmethod
     def with_content(self, discovered: DataFrame) -> DataFrame:
-        """Add `content` to a choice of discovered files."""
+        """Add the bytes of `content` to a choice of discovered files."""
 
-    def documents(self, day: date | None = None) -> DataFrame:
-        """The discovered files with their `content`."""
-        return self.with_content(self.discovered(day))
+    @abstractmethod
+    def documents(self, day: date | None = None, dry_run: bool = False) -> DataFrame:
+        """The discovered files with their `content`. A dry run doesn't even store their list."""
 
 
 @dataclass(frozen=True)
@@ -58,18 +70,23 @@ class CapturedLake(Lake):
         return first_copies(documents_among(self.files.select("file_path").where(_written_on(day))))
 
     def with_content(self, discovered: DataFrame) -> DataFrame:
-        contents = spread(self.files.select("file_path", "content"), "file_path")
-        return contents.join(discovered, "file_path")
+        return self._contents().join(discovered, "file_path")
+
+    def documents(self, day: date | None = None, dry_run: bool = False) -> DataFrame:
+        """The few copies are found from the paths alone, so no content is shuffled to drop them."""
+        paths_only = documents_among(self.files.select("file_path").where(_written_on(day)))
+        return without(documents_among(self._contents(day)), later_copies(paths_only))
 
-    def documents(self, day: date | None = None) -> DataFrame:
-        files = self.files.select("file_path", "content").where(_written_on(day))
-        return first_copies(spread(documents_among(files), *FILE_IDENTITY))
+    def _contents(self, day: date | None = None) -> DataFrame:
+        files = self.files.where(_written_on(day))
+        return spread(files.select("file_path", files["content"].cast("binary")), "file_path")
 
 
 class FolderLake(Lake):
     """A lake under a data root on a shared disk, HDFS, `s3a://` or `gs://`.
 
-    Its files are listed and read by `tasks` tasks, by default one for each core.
+    It is listed by `tasks` tasks, by default one for each core. Its files are read by as many, or
+    by one for every `FILES_PER_TASK` if that is more.
     """
 
     def __init__(self, spark: SparkSession, root: str, tasks: int | None = None) -> None:
@@ -107,7 +124,7 @@ class FolderLake(Lake):
         wanted = frozenset(name for day in days for name in paths.date_folders(day).split("/"))
         for stage, levels in enumerate(_LISTING_STAGES):
             descend = partial(file_tasks.list_folders, self.root, levels, wanted)
-            folders = self._dealt(entries) if stage else entries
+            folders = entries.repartition(self.tasks, "location") if stage else entries
             entries = folders.mapInArrow(descend, file_tasks.ENTRY)
         return entries.select(
             _unescaped(F.col("location")).alias("file_path"),
@@ -122,27 +139,36 @@ class FolderLake(Lake):
         return first_copies(documents_among(files))
 
     def with_content(self, discovered: DataFrame) -> DataFrame:
-        schema = f"{discovered.schema.toDDL()}, content string"
-        return self._dealt(discovered).mapInArrow(partial(file_tasks.read_files, self.root), schema)
-
-    def arrivals(self, max_files_per_batch: int = 100_000) -> DataFrame:
-        """A stream of `file_path` and `content` for each new file under the main root."""
-        main_root = Location(self.spark, self.root) / paths.MAIN_ROOT
-        main_root.make_folder()
-        files = self.spark.readStream.option("maxFilesPerTrigger", max_files_per_batch).text(
-            main_root.uri,
-            wholetext=True,
-            recursiveFileLookup=True,
-            pathGlobFilter=f"*{paths.SUFFIX}",
+        return self._read(discovered, discovered.count())
+
+    def documents(self, day: date | None = None, dry_run: bool = False) -> DataFrame:
+        files = self.discovered(day)
+        return self.with_content(files if dry_run else materialize(files))
+
+    def arrivals(self, ledger: Location) -> DataFrame:
+        """A stream of `file_path` and `content` for each file under the main root, once each.
+
+        The paths that the table at `ledger` lacks are added to it, and that table is streamed.
+        So the stream sees every file that a batch load sees, whatever its name or size.
+        """
+        announced = AppendOnlyTable(ledger, _ARRIVAL)
+        present = documents_among(self.listing()).where(F.col("root") == paths.MAIN_ROOT)
+        new = materialize(present.select(*_ARRIVAL).join(announced.read(), "location", "left_anti"))
+        if files := new.count():
+            announced.append(self._dealt(new, files))
+        ledger.make_folder()
+        reader = self.spark.readStream.schema(ddl(_ARRIVAL)).options(
+            recursiveFileLookup=True, maxBytesPerTrigger=FILES_PER_BATCH * _STORED_PATH_BYTES
         )
-        decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        below_root = F.substring_index(decoded, f"/{paths.MAIN_ROOT}/", -1)
-        file_path = _unescaped(F.concat(F.lit(f"{paths.MAIN_ROOT}/"), below_root))
-        return files.select(file_path.alias("file_path"), F.col("value").alias("content"))
-
-    def _dealt(self, rows: DataFrame) -> DataFrame:
-        """Spread rows over all tasks. They are small, but each stands for a slow request."""
-        return rows.repartition(self.tasks, "location")
+        return self._read(reader.parquet(ledger.uri), min(files, FILES_PER_BATCH))
+
+    def _read(self, files: DataFrame, count: int) -> DataFrame:
+        read = partial(file_tasks.read_files, self.root)
+        return self._dealt(files, count).mapInArrow(read, f"{files.schema.toDDL()}, content binary")
+
+    def _dealt(self, files: DataFrame, count: int) -> DataFrame:
+        """Spread rows over tasks. They are small, but each stands for a slow request."""
+        return files.repartition(max(self.tasks, math.ceil(count / FILES_PER_TASK)), "location")
 
 
 def _written_on(day: date | None) -> Column:

@@ -3,24 +3,29 @@
 Every write goes into a new folder, which gets its name only when Spark has finished it. So a
 reader never sees half a write, a job that stopped can simply run again, and no file is ever
 overwritten or deleted. A table takes one writer at a time.
+
+Partition values are handled as the text that Spark gives them, since its dates reach far beyond
+Python's.
 """
 
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.operators.frames import empty, stack
-from skyledger.operators.latest import first_per_key
+from skyledger.operators.frames import empty
 from skyledger.schemas import Columns, ddl
+from skyledger.session import materialize
+from skyledger.sources import catalog
 from skyledger.sources.folders import Location
 
 LOAD_ID = "load_id"
 
-_VERSION = "version"
-_WHOLE, _PARTS = "whole", "parts"
+_WHOLE = "_whole"
+_VERSION_PROPERTY = "skyledger.version"
 
 
 @dataclass(frozen=True)
@@ -41,9 +46,23 @@ class Table:
         """The table's name, which is that of its folder."""
         return self.location.name
 
-    def partitions_of(self, rows: DataFrame) -> list:
+    @property
+    def full_name(self) -> str:
+        """The name by which SQL finds the table once it is published."""
+        return f"{self.location.parent.name}.{self.name}"
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
         """The dates, or other values of the first partition column, that `rows` fall on."""
-        return [value for (value,) in rows.select(self.partition_by[0]).distinct().collect()]
+        values = rows.select(self.partition_by[0]).distinct()
+        return [value for (value,) in values.select(values[0].cast("string")).collect()]
+
+    def _register(self, columns: Columns, partition_by: Sequence[str]) -> bool:
+        """Enter the table in the catalog unless it is there, and tell whether it was missing."""
+        is_new = not catalog.is_registered(self.full_name, self.location)
+        if is_new:
+            catalog.create_namespace(self.location.parent)
+            catalog.register(self.full_name, self.location, columns, partition_by)
+        return is_new
 
     def _partitions_in(self, folder: Location) -> list[Location]:
         if not self.partition_by:
@@ -51,14 +70,7 @@ class Table:
         prefix = f"{self.partition_by[0]}="
         return [folder / f"{prefix}{value}" for value in folder.names(prefix)]
 
-    def _read(self, folders: Sequence[Location]) -> DataFrame:
-        spark = self.location.spark
-        if not folders:
-            return empty(spark, self.columns)
-        reader = spark.read.schema(ddl(self.columns)).option("basePath", self.location.uri)
-        return reader.parquet(*[folder.uri for folder in folders]).selectExpr(*self.columns)
-
-    def _write(self, rows: DataFrame, folder: Location) -> None:
+    def _write(self, rows: DataFrame, folder: Location, subfolders: Iterable[str] = ()) -> None:
         arranged = rows.selectExpr(*self.columns)
         if self.partition_by:
             # This gathers each partition into few files, but splits one that is too large.
@@ -67,6 +79,8 @@ class Table:
             arranged = arranged.sortWithinPartitions(*self.partition_by, *self.sort_by)
         draft = self.location / f"_draft-{uuid.uuid4().hex}"
         arranged.write.partitionBy(*self.partition_by).parquet(draft.uri)
+        for name in subfolders:
+            (draft / name).make_folder()
         draft.rename(folder)
 
 
@@ -77,96 +91,149 @@ class AppendOnlyTable(Table):
         """Whether the table has been created."""
         return self.location.exists()
 
-    def create(self) -> None:
-        """Create the table, empty, unless it exists."""
-        self.location.make_folder()
-
     def read(self) -> DataFrame:
         """All rows; none if the table doesn't exist."""
-        return self._read([self.location] if self.location.exists() else [])
+        return self._read(self.location)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> str:
         """Add rows, unless a load of that id is there already. Returns the id."""
-        load_id = load_id or f"load-{uuid.uuid4().hex}"
-        if not self._load(load_id).exists():
+        load_id = load_id or new_load_id()
+        if not self.has_load(load_id):
             self._write(rows, self._load(load_id))
         return load_id
 
+    def publish(self, load_ids: Sequence[str] | None = None) -> str:
+        """Create a partitioned table if it is absent, add the given loads or else all; its name."""
+        self.location.make_folder()
+        partition_by = (LOAD_ID, *self.partition_by)
+        if self._register(self.columns | {LOAD_ID: "string"}, partition_by) or load_ids is None:
+            self.location.spark.catalog.recoverPartitions(self.full_name)
+        else:
+            folders = [part for load in load_ids for part in self._partitions_in(self._load(load))]
+            catalog.add_partitions(self.full_name, partition_by, folders)
+        return self.full_name
+
     def loads(self) -> list[str]:
         """The ids of all loads."""
         return self.location.names(f"{LOAD_ID}=")
 
+    def has_load(self, load_id: str) -> bool:
+        """Whether a load has been stored."""
+        return self._load(load_id).exists()
+
     def read_load(self, load_id: str) -> DataFrame:
         """The rows that one load added."""
-        return self._read([self._load(load_id)])
-
-    def folders_of_load(self, load_id: str) -> list[Location]:
-        """The partition folders of one load."""
-        return self._partitions_in(self._load(load_id))
+        return self._read(self._load(load_id))
 
-    def dates_of_load(self, load_id: str) -> list[date]:
+    def dates_of_load(self, load_id: str) -> list[str]:
         """The dates that one load added rows to, if the table is partitioned by date."""
-        values = [folder.name.partition("=")[2] for folder in self.folders_of_load(load_id)]
-        return [date.fromisoformat(value) for value in values]
+        return self._load(load_id).names(f"{self.partition_by[0]}=")
 
     def _load(self, load_id: str) -> Location:
         return self.location / f"{LOAD_ID}={load_id}"
 
+    def _read(self, folder: Location) -> DataFrame:
+        spark = self.location.spark
+        if not folder.exists():
+            return empty(spark, self.columns)
+        reader = spark.read.schema(ddl(self.columns)).option("basePath", self.location.uri)
+        return reader.parquet(folder.uri).selectExpr(*self.columns)
+
 
 class VersionedTable(Table):
-    """A table with a numbered folder `version=…` for each write, and at most one partition column.
+    """A catalog table, with at most one partition column, whose writes go to numbered folders.
 
-    The rows of a partition are those of the newest version that has it.
+    After a write the catalog is pointed at the new folder, for just the partitions in it, and all
+    reading goes through the catalog. So an update costs what it changes.
     """
 
     def exists(self) -> bool:
         """Whether the table has been written."""
-        return bool(self._versions())
+        return self._version(1).exists()
 
     def read(self) -> DataFrame:
-        """All rows; none if the table doesn't exist. Later writes don't change the result."""
-        return self._read(self.current_folders())
+        """All rows; none if the table doesn't exist. Materialize them to outlast a later write."""
+        spark = self.location.spark
+        if not self.exists():
+            return empty(spark, self.columns)
+        self.publish()
+        return spark.table(self.full_name).selectExpr(*self.columns)
 
     def read_partitions(self, values: Iterable[object]) -> DataFrame:
         """The rows with the given values of the partition column."""
-        wanted = {f"{self.partition_by[0]}={value}" for value in values}
-        return self._read([folder for folder in self.current_folders() if folder.name in wanted])
+        (column,) = self.partition_by
+        wanted = [F.lit(str(value)).cast(self.columns[column]) for value in values]
+        return self.read().where(F.col(column).isin(wanted))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        self._add_version(rows, _WHOLE)
-
-    def replace_partitions(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Replace the partitions in which `rows` fall, unless a load of that id has done so."""
-        label = f"{load_id}-{_PARTS}" if load_id else _PARTS
-        if not (load_id and any(name.endswith(f"-{label}") for name in self._versions())):
-            self._add_version(rows, label)
+        self._write(rows, self._version(self.publish() + 1), [_WHOLE])
+        self.publish()
+
+    def replace_partitions(
+        self, rows: DataFrame, load_id: str | None = None, emptied: Iterable[str] = ()
+    ) -> None:
+        """Replace the partitions in which `rows` fall, and the `emptied` ones even without rows.
+
+        A repeat of the latest write, known by its `load_id`, changes nothing.
+        """
+        newest, marker = self.publish(), f"_{load_id or new_load_id()}"
+        if not (self._version(newest) / marker).exists():
+            blanks = [f"{self.partition_by[0]}={value}" for value in emptied]
+            self._write(rows, self._version(newest + 1), [marker, *blanks])
+            self.publish()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store `rows` in place of those with the same keys. It rewrites the whole table."""
-        both = stack("age", {"new": rows.select(*self.columns), "old": self.read()})
-        self.replace(first_per_key(both, keys, ["age"]))
-
-    def current_folders(self) -> list[Location]:
-        """The folders that hold the table's rows: one per partition, or a single one."""
-        current: dict[str, Location] = {}
-        for version in reversed(self._versions()):
-            current = {folder.name: folder for folder in self._folders_of(version)} | current
-            if version.endswith(_WHOLE):
-                break
-        return list(current.values())
+        """Store `rows` in place of those with the same keys, which must decide the partition."""
+        rows = materialize(rows.selectExpr(*self.columns))
+        kept = self.read_partitions(self.partitions_of(rows)).join(rows, list(keys), "left_anti")
+        self.replace_partitions(kept.unionByName(rows))
+
+    def publish(self) -> int:
+        """Point the catalog at the versions that it hasn't seen, and return the newest number.
+
+        After a write that is one. A catalog without a metastore sees all anew in each session.
+        """
+        if not self.exists():
+            return 0
+        spark, name = self.location.spark, self.full_name
+        self._register(self.columns, self.partition_by)
+        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+        seen = int(properties.get(_VERSION_PROPERTY, 0))
+        versions = self._versions_after(seen)
+        if not versions:
+            return seen
+        folders, is_whole = self._newest_folders(versions)
+        if self.partition_by:
+            catalog.move_partitions(spark, name, *self.partition_by, folders, drop_others=is_whole)
+        else:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION ?", [folders[0].uri])
+        newest = seen + len(versions)
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = {newest})")
+        return newest
 
     def superseded_folders(self) -> list[str]:
         """The folders that newer versions have replaced, for a retention policy to expire."""
-        written = [folder.uri for name in self._versions() for folder in self._folders_of(name)]
-        return sorted(set(written) - {folder.uri for folder in self.current_folders()})
+        versions = self._versions_after(0)
+        written = {folder.uri for version in versions for folder in self._partitions_in(version)}
+        return sorted(written - {folder.uri for folder in self._newest_folders(versions)[0]})
+
+    def _version(self, number: int) -> Location:
+        return self.location / f"version-{number:09d}"
+
+    def _versions_after(self, number: int) -> list[Location]:
+        return list(takewhile(Location.exists, map(self._version, count(number + 1))))
 
-    def _versions(self) -> list[str]:
-        return self.location.names(f"{_VERSION}=")
+    def _newest_folders(self, versions: Sequence[Location]) -> tuple[list[Location], bool]:
+        """The newest folder of each partition, and whether these are the whole table."""
+        newest: dict[str, Location] = {}
+        for version in reversed(versions):
+            newest = {folder.name: folder for folder in self._partitions_in(version)} | newest
+            if (version / _WHOLE).exists():
+                return list(newest.values()), True
+        return list(newest.values()), False
 
-    def _folders_of(self, version: str) -> list[Location]:
-        return self._partitions_in(self.location / f"{_VERSION}={version}")
 
-    def _add_version(self, rows: DataFrame, label: str) -> None:
-        number = 1 + max((int(name.partition("-")[0]) for name in self._versions()), default=0)
-        self._write(rows, self.location / f"{_VERSION}={number:09d}-{label}")
+def new_load_id() -> str:
+    """An id that no load has."""
+    return f"load-{uuid.uuid4().hex}"

@@ -12,13 +12,14 @@ from skyledger import schemas
 from skyledger.functions.times import ISO_FORMAT, as_utc, epoch_date
 from skyledger.operators.calendar import on_days
 from skyledger.session import prepare, workspace
-from skyledger.sources import catalog
 from skyledger.sources.dataset import table_path
 from skyledger.sources.folders import Location
-from skyledger.sources.tables import AppendOnlyTable, VersionedTable
+from skyledger.sources.tables import AppendOnlyTable, VersionedTable, new_load_id
 
 RAW_DATE = "dt_date"
 
+_PENDING, _MODELLED = "_pending", "_modelled"
+
 
 @dataclass
 class Namespaces:
@@ -69,13 +70,30 @@ class RawTable(AppendOnlyTable):
         reader = self.location.spark.read.schema(schemas.ddl(self.raw_columns))
         return with_raw_date(reader.parquet(self.history.uri)).unionByName(super().read())
 
-    def read_days(self, days: Iterable[date]) -> DataFrame:
+    def read_days(self, days: Iterable[date | str]) -> DataFrame:
         """The rows of the given days. The scan skips the others."""
         return self.read().where(on_days(days, RAW_DATE, "dt"))
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> str:
+        load_id = load_id or new_load_id()
+        if not self.has_load(load_id):
+            (self.location / _PENDING / load_id).make_folder()
         return super().append(with_raw_date(rows), load_id)
 
+    def pending_loads(self) -> list[str]:
+        """The loads that the models haven't taken in, found without listing all the others."""
+        return list(filter(self.has_load, (self.location / _PENDING).names()))
+
+    def was_modelled(self) -> bool:
+        """Whether `tick_off` has ever been called."""
+        return (self.location / _MODELLED).exists()
+
+    def tick_off(self, load_ids: Iterable[str]) -> None:
+        """Note that the models have taken in these pending loads."""
+        (self.location / _MODELLED).make_folder()
+        for load_id in load_ids:
+            (self.location / _PENDING / load_id).rename(self.location / _MODELLED / load_id)
+
 
 class Warehouse:
     """The tables under `root`, each in the folder `namespace/name`.
@@ -121,13 +139,14 @@ class Warehouse:
         """Append to a raw table, make the rows visible in SQL, and return the id of the load."""
         table = self.raw(endpoint)
         load_id = table.append(rows, load_id)
-        catalog.publish_loads(table, [load_id])
+        table.publish([load_id])
         return load_id
 
     @property
     def quarantine(self) -> AppendOnlyTable:
-        """The lake files that loads have set aside."""
-        columns = dict.fromkeys(("file_path", "endpoint", "reason", "content"), "string")
+        """The lake files that loads have set aside, with their very bytes."""
+        described = dict.fromkeys(("file_path", "endpoint", "reason"), "string")
+        columns = described | {"content": "binary"}
         return AppendOnlyTable(self.raw_location("quarantined_files"), columns)
 
     @property

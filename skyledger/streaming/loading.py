@@ -12,10 +12,16 @@ from skyledger.operators.skew import spread
 from skyledger.plans.build import update_models
 from skyledger.plans.load import load_documents
 from skyledger.schemas import CURRENT_WEATHER, FETCH_KEY
+from skyledger.sources.lake import FolderLake
 from skyledger.sources.warehouse import RAW_DATE, RawTable, Warehouse, with_raw_date
 from skyledger.streaming.runner import drain
 
 
+def ingest_lake(lake: FolderLake, warehouse: Warehouse, as_of: datetime | None = None) -> None:
+    """Apply `ingest_files` to the files that have reached a lake since the last call."""
+    ingest_files(lake.arrivals(warehouse.raw_location("arrived_files")), warehouse, as_of)
+
+
 def ingest_files(files: DataFrame, warehouse: Warehouse, as_of: datetime | None = None) -> None:
     """Load each new file under the lake's main root exactly once, or quarantine it.
 

@@ -1,12 +1,13 @@
 """Streams that keep a small table current: a row per quarter hour, or per city.
 
 Spark's state store holds the aggregates and hands over those that changed. Storing them by key is
-safe to repeat, so a restart neither loses nor doubles anything.
+safe to repeat, so a restart neither loses nor doubles anything. A batch rewrites only the dates,
+or the buckets of cities, that it touches.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.defaults import FRESH_MINUTES
@@ -19,21 +20,22 @@ from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import drain_aggregates
 
 CONDITIONS = ("country", "temp", "humidity", "wind_speed", "weather_main")
+CITY_BUCKETS = 16
 
 _RESPONSE_COUNTS = """
     endpoint string, window_start timestamp, responses bigint, ok_responses bigint,
-    http_errors bigint, unanswered bigint, invalid_responses bigint
+    http_errors bigint, unanswered bigint, invalid_responses bigint, window_date date
 """
 _LATEST_CONDITIONS = """
     city_name string, observed_at_utc timestamp, ingested_at timestamp, country string,
-    temp double, humidity bigint, wind_speed double, weather_main string
+    temp double, humidity bigint, wind_speed double, weather_main string, bucket int
 """
-_LATEST_TIMES = "city string, latest_ingestion timestamp, latest_observation timestamp"
+_LATEST_TIMES = "city string, latest_ingestion timestamp, latest_observation timestamp, bucket int"
 
 
 def response_counts_table(warehouse: Warehouse) -> VersionedTable:
     """Responses by verdict, per endpoint and quarter hour."""
-    return warehouse.mart_table("response_counts", _RESPONSE_COUNTS)
+    return warehouse.mart_table("response_counts", _RESPONSE_COUNTS, "window_date")
 
 
 def count_responses(responses: DataFrame, warehouse: Warehouse) -> None:
@@ -50,6 +52,7 @@ def count_responses(responses: DataFrame, warehouse: Warehouse) -> None:
             F.count_if(~verdict.isin(OK, HTTP_ERROR, NO_RESPONSE)).alias("invalid_responses"),
         )
         .withColumn("window_start", F.col("window.start"))
+        .withColumn("window_date", F.to_date("window_start"))
     )
     table = response_counts_table(warehouse)
     drain_aggregates(counts, warehouse, table, ["endpoint", "window_start"])
@@ -57,20 +60,20 @@ def count_responses(responses: DataFrame, warehouse: Warehouse) -> None:
 
 def latest_conditions_table(warehouse: Warehouse) -> VersionedTable:
     """Each city's latest observation."""
-    return warehouse.mart_table("latest_conditions", _LATEST_CONDITIONS)
+    return warehouse.mart_table("latest_conditions", _LATEST_CONDITIONS, "bucket")
 
 
 def track_conditions(observations: DataFrame, warehouse: Warehouse) -> None:
     """Update `latest_conditions_table`. A late row never displaces a newer observation."""
     row = F.struct(F.timestamp_seconds("dt").alias("observed_at_utc"), "ingested_at", *CONDITIONS)
     latest = observations.groupBy("city_name").agg(F.max(row).alias("latest"))
-    rows = latest.select("city_name", "latest.*")
+    rows = latest.select("city_name", "latest.*", _bucket("city_name"))
     drain_aggregates(rows, warehouse, latest_conditions_table(warehouse), ["city_name"])
 
 
 def latest_times_table(warehouse: Warehouse) -> VersionedTable:
     """When each city was last fetched and last observed, by its registry name."""
-    return warehouse.mart_table("latest_city_times", _LATEST_TIMES)
+    return warehouse.mart_table("latest_city_times", _LATEST_TIMES, "bucket")
 
 
 def track_times(observations: DataFrame, warehouse: Warehouse) -> None:
@@ -79,7 +82,8 @@ def track_times(observations: DataFrame, warehouse: Warehouse) -> None:
         F.max("ingested_at").alias("latest_ingestion"),
         F.timestamp_seconds(F.max("dt")).alias("latest_observation"),
     )
-    drain_aggregates(times, warehouse, latest_times_table(warehouse), ["city"])
+    rows = times.select("*", _bucket("city"))
+    drain_aggregates(rows, warehouse, latest_times_table(warehouse), ["city"])
 
 
 def city_freshness(
@@ -89,6 +93,10 @@ def city_freshness(
     age = elapsed_minutes("latest_ingestion", instant(as_of))
     return (
         registry.select(F.col("name").alias("city"))
-        .join(latest_times_table(warehouse).read(), "city", "left")
+        .join(latest_times_table(warehouse).read().drop("bucket"), "city", "left")
         .withColumns({"minutes_ago": age, "status": freshness_status(age, fresh_minutes)})
     )
+
+
+def _bucket(city: str) -> Column:
+    return F.pmod(F.hash(city), F.lit(CITY_BUCKETS)).alias("bucket")

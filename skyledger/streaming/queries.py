@@ -57,14 +57,14 @@ def stream_response_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good and failed responses per endpoint and quarter hour, counted as they arrive."""
     responses = spread(read_table(spark, data_dir, "api_responses"), "response_id")
     warehouse = _replayed(monitors.count_responses, responses, arrived_at="fetched_at")
-    return monitors.response_counts_table(warehouse).read()
+    return monitors.response_counts_table(warehouse).read().drop("window_date")
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's latest conditions, kept current from the stream of observations."""
     observations = _readings(spark, data_dir, "current_weather", *monitors.CONDITIONS)
     warehouse = _replayed(monitors.track_conditions, observations)
-    return monitors.latest_conditions_table(warehouse).read()
+    return monitors.latest_conditions_table(warehouse).read().drop("bucket")
 
 
 def stream_city_freshness(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:

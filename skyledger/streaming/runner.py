@@ -3,17 +3,17 @@
 import json
 from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.session import concurrently, shuffle_partitions_up_to, workspace
+from skyledger.session import concurrently, workspace
 from skyledger.sources.folders import Location
 from skyledger.sources.tables import VersionedTable
 from skyledger.sources.warehouse import Warehouse
 
 DELIVERIES = 3
+BATCH_BYTES = 64 * 1024**3
 
 
 def drain(
@@ -37,20 +37,14 @@ def drain(
 def drain_aggregates(
     aggregates: DataFrame, warehouse: Warehouse, table: VersionedTable, keys: Sequence[str]
 ) -> None:
-    """Upsert into `table` the groups of a streaming aggregation that have changed, then stop.
-
-    Every batch commits each partition of the state, and a stream keeps for life the number that
-    it first started with. So it gets no more than there are cores.
-    """
-    spark = aggregates.sparkSession
+    """Upsert into `table` the groups of a streaming aggregation that have changed, then stop."""
     writer = (
         aggregates.writeStream.outputMode("update")
         .foreachBatch(lambda changed, _: table.upsert(changed, keys))
         .trigger(availableNow=True)
     )
-    with shuffle_partitions_up_to(spark, spark.sparkContext.defaultParallelism):
-        query = writer.start(checkpointLocation=(warehouse.root / "streams" / table.name).uri)
-    query.awaitTermination()
+    progress = warehouse.root / "streams" / table.name
+    writer.start(checkpointLocation=progress.uri).awaitTermination()
 
 
 def replay(
@@ -62,32 +56,31 @@ def replay(
     """Send stored history through a streaming job, in the order in which it once arrived.
 
     The rows reach an inbox per table, unchanged, in deliveries of similar size. After each,
-    `consume` is started anew with one stream per table.
+    `consume` is started anew with one stream per table, which takes `BATCH_BYTES` at a time.
     """
     spark = tables[0].sparkSession
-    periods = _periods(tables[0], arrived_at, deliveries)
+    delivery = _period(tables[0], arrived_at, deliveries).alias("delivery")
     folders = [Location(spark, workspace(spark, "replay")) for _ in tables]
     packings = [
-        partial(rows.where(period).write.parquet, (folder / f"delivery-{number}").uri)
+        partial(rows.select("*", delivery).write.parquet, folder.uri, partitionBy="delivery")
         for rows, folder in zip(tables, folders)
-        for number, period in enumerate(periods)
     ]
     concurrently(spark, *packings)
 
-    for number in range(len(periods)):
+    for number in range(deliveries):
         streams = []
         for rows, folder in zip(tables, folders):
-            inbox = folder / "inbox"
+            inbox, parcel = folder / "inbox", folder / f"delivery={number}"
             inbox.make_folder()
-            (folder / f"delivery-{number}").rename(inbox / f"delivery-{number}")
-            reader = spark.readStream.schema(rows.schema)
+            if parcel.exists():
+                parcel.rename(inbox / f"delivery-{number}")
+            reader = spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", BATCH_BYTES)
             streams.append(reader.parquet(inbox.uri, recursiveFileLookup=True))
         consume(*streams)
 
 
-def _periods(rows: DataFrame, time_column: str, count: int) -> list[Column]:
-    """Tests that cut all time into consecutive periods with similar numbers of `rows`."""
+def _period(rows: DataFrame, time_column: str, count: int) -> Column:
+    """The number of a row's period, among `count` consecutive ones with similarly many `rows`."""
     seconds = rows.select(F.unix_seconds(time_column).alias("second"))
     cuts = seconds.approxQuantile("second", [part / count for part in range(1, count)], 0.01)
-    is_before = [F.col(time_column) < F.timestamp_seconds(F.lit(int(cut))) for cut in cuts]
-    return [~start & end for start, end in pairwise([F.lit(False), *is_before, F.lit(True)])]
+    return sum(((F.unix_seconds(time_column) >= cut).cast("int") for cut in cuts), F.lit(0))

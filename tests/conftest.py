@@ -10,6 +10,7 @@ from skyledger.sources.lake import FolderLake
 from skyledger.sources.warehouse import Warehouse
 from tests.messy import messy_tables
 from tests.samples import write_dataset
+from tests.support import tuples
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -42,6 +45,17 @@ def empty_dir(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def ask(spark, tmp_path_factory):
+    """The sorted rows, or some columns of them, that a query gives on the tables named."""
+
+    def run(query, *columns, **tables):
+        data_dir = write_dataset(tmp_path_factory.mktemp("dataset"), **tables)
+        return tuples(query(spark, data_dir), *columns)
+
+    return run
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.scratch(spark, "test")

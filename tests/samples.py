@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from skyledger.sources.dataset import TABLES, table_path
 
 NOON = datetime(2025, 7, 3, 12, tzinfo=UTC)
+SECOND = timedelta(seconds=1)
 
 # As the new value of a member, this takes it out.
 ABSENT = object()
@@ -29,6 +30,11 @@ def at(hours=0.0):
     return NOON + timedelta(hours=hours)
 
 
+def day(days):
+    """The date so many days after that of `NOON`."""
+    return at(24 * days).date()
+
+
 def seconds(moment):
     return int(moment.timestamp())
 
@@ -156,4 +162,5 @@ def put_files(root, files):
     for file in files:
         path = root / file["file_path"]
         path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(file["content"].encode())
+        content = file["content"]
+        path.write_bytes(content if isinstance(content, bytes) else content.encode())

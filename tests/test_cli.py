@@ -2,10 +2,21 @@
 
 import pytest
 
-from skyledger.cli import main
+from skyledger.cli import COMMANDS, main
 from skyledger.sources.dataset import table_path
 from tests.messy import REGISTRY
-from tests.samples import at, full_run, lake_file, put_files, reading, response, write_dataset
+from tests.samples import (
+    as_text,
+    at,
+    forecast_body,
+    full_run,
+    lake_file,
+    put_files,
+    reading,
+    response,
+    write_dataset,
+)
+from tests.support import json_lines
 
 
 @pytest.fixture
@@ -25,7 +36,9 @@ def command(spark, tmp_path, lake_root, capsys):
     }
 
     def run(line):
-        words = [*line.split(), "--warehouse", "--as-of"]
+        words = line.split()
+        if "warehouse" in COMMANDS[words[0]][1]:
+            words += ["--warehouse", "--as-of"]
         status = main([f"{word}={inputs[word]}" if word in inputs else word for word in words])
         return status, capsys.readouterr().out.replace(" ", "")
 
@@ -39,6 +52,8 @@ def test_a_scheduled_run_makes_its_date_healthy(command):
     assert command(f"{run} 2025-07-03T12:00")[0] == 0
     assert command("health --lake --registry --date 2025-07-03")[0] == 0
     assert command("test")[0] == 0
+    assert "|mart_city_comparison|city_name|string|2|0|2|" in command("catalog")[1]
+    assert "|before|2025-07-03|2|2|2|6|2|0|OK|NULL|" in command("catch-up --registry")[1]
     assert "|2025-07-03|OK|n/a|OK|OK|2|-|" in command("status --lake --registry --json")[1]
 
 
@@ -50,10 +65,22 @@ def test_the_steps_can_be_run_by_hand(command, lake_root):
     assert command(extract)[0] == 0
     assert "|forecast|2|3|" in command("load --lake --dry-run")[1]
     assert "|forecast|1|0|3|1|" in command("load --lake --date 2025-07-03")[1]
-    assert "|A|2025-06-30|1|" in command("backfill --archive")[1]
+    assert "|2025-06-30|1|1|" in command("backfill --archive")[1]
     assert "|mart_city_weather_daily|mart_weather|table|2|1|24|" in command("build")[1]
 
 
+def test_no_report_and_no_document_is_cut(command, tmp_path):
+    for line in ("extract --lake --city a --dry-run", "rehearse"):
+        assert as_text(forecast_body("A", at(-1)))[1:].replace(" ", "") in (
+            command(f"{line} --registry --responses")[1]
+        )
+    names = [f"city{number}" for number in range(300)]
+    (tmp_path / "cities.csv").write_text("name,country,owm_query\n" + ",XA,\n".join([*names, ""]))
+    for line in ("health", "status"):
+        folder = command(f"{line} --lake --registry --days 1")[1].split("file:")[-1].strip()
+        assert {record.get("city") for record in json_lines(folder)} >= set(names)
+
+
 def test_a_query_is_run_by_its_name(spark, messy_dir, tmp_path):
     arguments = ["query", "--dataset", messy_dir, "--output", str(tmp_path / "keys"), "--name"]
     assert main([*arguments, "ingest.city_lookup_keys"]) == 0

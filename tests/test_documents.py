@@ -5,6 +5,7 @@ import pytest
 from skyledger.ingest import queries as ingest
 from skyledger.ingest.documents import parse_documents, raw_rows, rejected_files
 from skyledger.ingest.profile import field_profile
+from skyledger.ingest.validation import judge
 from skyledger.plans import queries as plans
 from skyledger.schemas import RAW_COLUMNS
 from tests.samples import (
@@ -19,11 +20,19 @@ from tests.samples import (
     response,
     write_dataset,
 )
-from tests.support import assert_matches_statement, tuples
+from tests.support import assert_matches_statement, plan_of, tuples
 
 GOOD_TEXT = as_text(document(), indent=2)
 
 
+def nested(depth, value=""):
+    return "[" * depth + value + "]" * depth
+
+
+def with_member(text, value, key="extra"):
+    return f'{text[:-1]}, "{key}": {value}}}'
+
+
 def current(changes):
     return "current", as_text(edited(document(), changes), indent=2)
 
@@ -37,6 +46,13 @@ CASES = {
     "empty": (("current", ""), "bad_json"),
     "cut off": (("current", GOOD_TEXT[:300]), "bad_json"),
     "doubled": (("current", GOOD_TEXT * 2), "bad_json"),
+    "closes a list around it": (("current", GOOD_TEXT + ',null],"x":[1'), "bad_json"),
+    "opens a list anew": (("current", '{}],"entries":[{},' + GOOD_TEXT), "bad_json"),
+    "deep unread member": (("current", with_member(GOOD_TEXT, nested(30_000))), None),
+    "long unread number": (("current", with_member(GOOD_TEXT, "9" * 5000)), None),
+    "deep and in doubt": (("current", with_member(GOOD_TEXT, nested(1100, "null"))), "too_deep"),
+    "time before 1900": (current({"dt": -3_000_000_000}), None),
+    "time in milliseconds": (current({"dt": 1_751_544_000_000}), None),
     "list": (("forecast", "[]"), "bad_json"),
     "not a number": (("current", GOOD_TEXT.replace("21.5", "NaN")), "bad_json"),
     "absent objects": (current({"main": ABSENT, "weather": ABSENT, "sys": ABSENT}), None),
@@ -104,10 +120,10 @@ def test_reason(reasons, case):
 
 
 def test_rejected_files_keep_their_text_and_give_no_rows(parsed):
-    rejected = {name: text for name, ((_, text), reason) in CASES.items() if reason}
+    rejected = {name: text.encode() for name, ((_, text), reason) in CASES.items() if reason}
     assert dict(tuples(rejected_files(parsed), "file_path", "content")) == rejected
     for endpoint in RAW_COLUMNS:
-        loaded = {row.file_path for row in raw_rows(parsed, endpoint).collect()}
+        loaded = {path for (path,) in tuples(raw_rows(parsed, endpoint), "file_path")}
         assert loaded.isdisjoint(rejected)
 
 
@@ -183,3 +199,27 @@ def test_the_field_profile_counts_values_and_responses_at_any_depth(spark):
         ("a[].b", "null", 1, 1),
         ("a[][]", "number", 2, 1),
     ]
+
+
+def test_the_profile_takes_any_number_and_text_and_reports_what_is_too_deep(spark):
+    tricky = {'é "1": 2': '\\": {"', "-5": "12", "n": -1.5e-300}
+    bodies = [with_member(as_text(tricky), "9" * 5000), f'{{"deep": {nested(30_000)}}}'] * 2
+    profile = field_profile(frame(spark, "api_responses", [response(body=body) for body in bodies]))
+    assert tuples(profile, "field_path", "json_type", "response_count") == [
+        ("", "too_deep", 2),
+        ("-5", "string", 2),
+        ("extra", "number", 2),
+        ("n", "number", 2),
+        ('é "1": 2', "string", 2),
+    ]
+    assert "Python" not in plan_of(profile) and "Arrow" not in plan_of(profile)
+
+
+def test_a_response_is_one_json_object_whose_unread_members_may_be_of_any_depth(spark):
+    verdicts = {
+        GOOD_TEXT + ',null],"x":[1': "bad_json",
+        with_member(GOOD_TEXT, nested(30_000)): "ok",
+        with_member(GOOD_TEXT, nested(30_000), "wind"): "too_deep",
+    }
+    judged = judge(frame(spark, "api_responses", [response(body=body) for body in verdicts]))
+    assert dict(tuples(judged, "body", "verdict")) == verdicts

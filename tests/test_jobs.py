@@ -1,5 +1,6 @@
 """What the jobs store, and what happens when they are repeated or stop halfway."""
 
+import shutil
 from datetime import date
 from unittest.mock import patch
 
@@ -9,10 +10,24 @@ from skyledger import session
 from skyledger.models.graph import Models
 from skyledger.models.published import COMBINED, DAILY, PUBLISHED
 from skyledger.models.staging import stage_current, stage_forecast
-from skyledger.plans import build, load, maintenance, recovery, scheduled
+from skyledger.plans import build, gate, load, maintenance, recovery, scheduled
+from skyledger.sources.folders import Location
 from skyledger.sources.lake import CapturedLake
 from skyledger.sources.warehouse import RawTable
-from tests.samples import NOON, at, city, frame, full_run, lake_file, put_files, reading
+from tests.samples import (
+    NOON,
+    as_text,
+    at,
+    city,
+    document,
+    edited,
+    frame,
+    full_run,
+    lake_file,
+    lake_path,
+    put_files,
+    reading,
+)
 from tests.support import files_below, local_path, tuples
 
 
@@ -49,11 +64,20 @@ def test_dry_runs_write_nothing_not_even_scratch_files(run, captured, lake_root,
 
 
 def test_an_incomplete_run_lands_but_loads_only_once_it_is_complete(run, lake_root, warehouse):
-    rows = full_run("AB")
-    with pytest.raises(scheduled.IncompleteRunError, match="1 of 2 .* forecast"):
-        run(rows[:-1]).raise_if_failed()
+    rows, missed = full_run("AB"), gate.missed_cities_table(warehouse)
+    message = f"scheduled-20250703T12.* 1 of 2 .* forecast .* {missed.location.uri}"
+    for _ in range(2):
+        with pytest.raises(scheduled.IncompleteRunError, match=message):
+            run(rows[:-1]).raise_if_failed()
+    assert tuples(missed.read(), "endpoint", "city") == [("forecast", "B")]
     assert len(files_below(lake_root)) == 3 and not warehouse.raw("current").exists()
     assert run(rows).gate_passed and raw_counts(warehouse) == [2, 6]
+    assert missed.read().isEmpty()
+
+
+def test_a_run_without_any_response_names_every_city(run, warehouse):
+    assert not run([]).gate_passed
+    assert gate.missed_cities_table(warehouse).read().count() == 4
 
 
 def test_a_stopped_run_resumes_without_doubling_a_row(run, warehouse):
@@ -83,7 +107,7 @@ def test_loading_again_appends_again_and_sets_bad_files_aside(captured, warehous
         totals = load.load_lake(captured, warehouse, NOON.date()).totals()
     assert tuples(totals) == [("current", 2, 1, 1, 1), ("forecast", 1, 0, 3, 1)]
     assert raw_counts(warehouse) == [2, 6]
-    assert tuples(warehouse.quarantine.read(), "reason", "content") == [("bad_json", "{")] * 2
+    assert tuples(warehouse.quarantine.read(), "reason", "content") == [("bad_json", b"{")] * 2
 
 
 def test_an_empty_date_and_a_dry_load_write_no_file(captured, warehouse):
@@ -122,6 +146,65 @@ def test_an_update_equals_a_full_build_but_rewrites_only_changed_days(warehouse,
     assert replaced == ["weather_date=2025-07-02"]
 
 
+def test_an_update_lists_no_more_after_many_batches_than_after_one(warehouse, observe):
+    names = Location.names
+
+    def listed_by_update():
+        observe(reading())
+        entries = []
+
+        def counted(folder, prefix=""):
+            entries.extend([folder, *names(folder)])
+            return names(folder, prefix)
+
+        recovery_of_all = patch.object(warehouse.spark.catalog, "recoverPartitions")
+        with patch.object(Location, "names", counted), recovery_of_all as recover:
+            build.update_models(warehouse, NOON)
+        recover.assert_not_called()
+        return len(entries)
+
+    first = local_path(warehouse.raw("current").location.uri) / f"load_id={observe(reading())}"
+    build.update_models(warehouse, NOON)
+    after_one = listed_by_update()
+
+    # Copies of the first load and of the mart's last version stand in for a hundred batches.
+    version = local_path(DAILY.table(warehouse).location.uri) / "version-000000002"
+    for number in range(3, 103):
+        shutil.copytree(first, first.with_name(f"load_id={number}"))
+        shutil.copytree(version, version.with_name(f"version-{number:09d}"))
+    build.publish_staging(warehouse)
+    assert DAILY.table(warehouse).publish() == 102
+    assert listed_by_update() == after_one
+    assert tuples(DAILY.read(warehouse), "snapshot_count") == [(103,)]
+
+
+def test_absurd_times_are_loaded_and_stop_no_build(lake, lake_root, warehouse):
+    changes = [{"dt": -3_000_000_000}, {"dt": 1_751_544_000_000}, {"sys.sunrise": 1751 * 10**12}]
+    contents = [edited(document(name=str(n)), change) for n, change in enumerate(changes)]
+    put_files(lake_root, [lake_file(name=doc["name"], content=doc) for doc in contents])
+    for _ in range(2):
+        load.load_lake(lake, warehouse)
+        build.update_models(warehouse, NOON)
+    shown = ("string(weather_date)", "snapshot_count", "isnull(sunrise_utc)")
+    expected = [("+57474-03-22", 2, False), ("1874-12-07", 2, False), ("2025-07-03", 2, True)]
+    assert tuples(DAILY.read(warehouse).selectExpr(*shown)) == expected
+
+
+def test_a_mart_that_looks_healthy_but_lags_is_rebuilt_once(spark, warehouse, observe):
+    def repair():
+        checks = recovery.repair_stale_marts(warehouse, registry, NOON).where("raw_rows > 0")
+        return tuples(checks, "phase", "status", "rows_behind", "repair")
+
+    registry, current = frame(spark, "city_registry", [city("Alder")]), ("OK", 0, None)
+    observe(reading())
+    assert repair() == [("after", *current), ("before", "FAIL", 1, "build_marts")]
+    observe(reading(time=at(-1)), reading(time=at(-2)))
+    assert repair() == [("after", *current), ("before", "OK", 2, "build_marts")]
+    files = files_below(warehouse.root.uri)
+    assert repair() == [("after", *current), ("before", *current)]
+    assert files_below(warehouse.root.uri) == files
+
+
 def test_building_twice_and_restoring_the_catalog_change_no_row(spark, warehouse, observe):
     observe(reading(), reading())
     build.build_models(warehouse, NOON)
@@ -182,4 +265,21 @@ def test_compaction_copies_each_file_once_and_unchanged(lake, lake_root, warehou
     put_files(lake_root, files[1:])
     before = files_below(lake_root)
     packed = tuples(maintenance.compact_lake(lake, warehouse).read(), "source_path", "content")
-    assert {path: content.encode() for path, content in packed} == before == files_below(lake_root)
+    assert dict(packed) == before == files_below(lake_root)
+
+
+def test_bytes_that_are_not_utf8_are_set_aside_and_packed_unchanged(lake, lake_root, warehouse):
+    # This document is deliberately saved in the wrong encoding.
+    latin = as_text(document(name="Málaga")).encode("latin-1")
+    put_files(lake_root, [lake_file(content=latin)])
+    load.load_lake(lake, warehouse)
+    assert raw_counts(warehouse) == [0, 0]
+    assert tuples(warehouse.quarantine.read(), "reason", "content") == [("bad_json", latin)]
+    assert tuples(maintenance.compact_lake(lake, warehouse).read(), "content") == [(latin,)]
+
+
+def test_compaction_holds_one_copy_of_a_document_from_the_first_root(lake, lake_root, warehouse):
+    for root, winner in [("owm", "owm"), ("raw/owm", "raw/owm"), ("raw/raw/owm", "raw/owm")]:
+        put_files(lake_root, [lake_file(root=root, content=root)])
+        packed = maintenance.compact_lake(lake, warehouse).read()
+        assert tuples(packed, "storage_key", "content") == [(lake_path(), winner.encode())]

@@ -34,8 +34,8 @@ from tests.support import files_below, json_lines, run_sql, tuples
 def land(spark, lake, warehouse):
     def run(rows, cities):
         responses = frame(spark, "api_responses", rows)
-        assessed = assess(responses, frame(spark, "city_registry", cities))
-        return extract.land(assessed, responses, lake, warehouse)
+        registry = frame(spark, "city_registry", cities)
+        return extract.land(assess(responses, registry), responses, registry, lake, warehouse)
 
     return run
 
@@ -102,10 +102,11 @@ def test_objects_in_a_bucket_are_written_and_read_in_order(tmp_path):
     bucket = Mock(wraps=folder, base_fs=Mock(type_name="s3"))
     names = [f"{number}.json" for number in range(300)]
     batch = pa.record_batch({"location": names, "document": [f"é {name}" for name in names]})
-    with patch.object(file_tasks, "_open_root", return_value=bucket):
+    with patch.object(file_tasks, "open_root", return_value=bucket):
         written = pa.Table.from_batches(file_tasks.write_files("s3a://made-up", [batch]))
         read = pa.Table.from_batches(file_tasks.read_files("s3a://made-up", [batch]))
-    assert sum(written["files"].to_pylist()) == 300 and read["content"] == read["document"]
+    assert sum(written["files"].to_pylist()) == 300
+    assert read["content"] == read["document"].cast(pa.binary())
     bucket.move.assert_not_called()
 
 
@@ -121,6 +122,12 @@ def test_folders_and_a_capture_of_them_give_the_same_documents(spark, lake, lake
     assert tuples(lake.documents(day), *captured.columns) == tuples(captured)
 
 
+def test_reading_is_spread_by_the_number_of_files(lake, lake_root):
+    put_files(lake_root, [lake_file(name=str(number)) for number in range(21)])
+    with patch("skyledger.sources.lake.FILES_PER_TASK", 4):
+        assert lake.documents().rdd.getNumPartitions() == 6
+
+
 def test_a_listing_for_some_days_enters_no_other(lake, lake_root):
     put_files(lake_root, [lake_file(time=at(hours)) for hours in (0, -24, -24 * 30)])
     assert tuples(lake.listing([NOON.date()]), "file_path", "backend") == [(lake_path(), "local")]

@@ -15,8 +15,19 @@ from skyledger.monitoring.layers import WarehouseLayers
 from skyledger.operators.calendar import DateRange
 from skyledger.plans.build import build_models
 from skyledger.plans.load import load_documents
-from skyledger.sources.dataset import table_path
-from tests.samples import NOON, at, city, document, frame, lake_file, put_files, reading
+from skyledger.sources.dataset import read_table, table_path
+from skyledger.sources.warehouse import Warehouse
+from tests.samples import (
+    NOON,
+    at,
+    city,
+    document,
+    frame,
+    lake_file,
+    put_files,
+    reading,
+    write_dataset,
+)
 from tests.support import json_lines, local_path, tuples
 
 REGISTRY = [city("Alder"), city("New Birch", alias="Old Birch")]
@@ -32,7 +43,7 @@ def layers(spark, lake, lake_root, warehouse):
     ]
     put_files(lake_root, files)
     registry = frame(spark, "city_registry", REGISTRY)
-    return WarehouseLayers(warehouse, [lake], registry, DateRange.last_days(NOON, 1))
+    return WarehouseLayers(warehouse, lake.listing(), registry, DateRange.last_days(NOON, 1))
 
 
 def test_missing_tables_fail_their_stages_until_they_are_built(layers, lake, warehouse):
@@ -106,6 +117,26 @@ def test_the_status_falls_back_on_the_legacy_mart(spark, layers, warehouse):
     assert actions() == [("-",)]
 
 
+def test_a_current_mart_hides_the_legacy_one_even_if_it_is_empty(spark, tmp_path):
+    data_dir = write_dataset(tmp_path, city_registry=REGISTRY, current_weather=[reading()])
+    warehouse = Warehouse(spark, data_dir)
+    inputs = [read_table(spark, data_dir, table) for table in ("lake_listing", "city_registry")]
+
+    def mart_cities():
+        stored = status.warehouse_status(warehouse, *inputs, NOON, days=1)
+        matrix = queries.status_matrix(spark, data_dir, days=1)
+        assert tuples(stored, "mart_cities") == tuples(matrix, "mart_cities")
+        return tuples(stored, "mart_source", "mart_cities", "actions")
+
+    with pytest.raises(FileNotFoundError):
+        mart_cities()
+    daily = marts.daily_summary(stage_current(frame(spark, "current_weather", map(reading, "abc"))))
+    DAILY.table(warehouse, warehouse.namespaces.legacy_mart).replace(daily)
+    assert mart_cities() == [("legacy", 3, "-")]
+    DAILY.table(warehouse).replace(daily.limit(0))
+    assert mart_cities() == [("current", 0, "extract, transform")]
+
+
 def test_the_status_lists_each_layer_in_json_and_judges_only_its_own_backend(layers, warehouse):
     cities = status.city_status(layers).checkpoint()
     records = status.json_records(cities, status.matrix(cities, layers))

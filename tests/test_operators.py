@@ -146,7 +146,7 @@ def test_a_key_is_absent_unless_it_or_its_alias_is_found(spark):
     assert tuples(missing, "key", "day") == [("b", 1), ("c", 1), ("c", 2)]
 
 
-def test_pages_are_bounded_and_lose_nothing(rows, series):
-    pages = Counter(tuples(with_pages(rows, ["key"], "time", page_size=30), "key", "page", "pages"))
-    assert pages.total() == len(series) and max(pages.values()) < 60
-    assert pages["warm", 1, 1] == 25
+def test_pages_are_full_and_follow_each_other_in_order(rows, without_coalescing):
+    paged = with_pages(rows, ["key"], "time", page_size=30)
+    pages = F.ceil(F.count("*").over(Window.partitionBy("key")) / 30)
+    assert tuples(paged) == tuples(rows, "*", pages, F.ceil(F.row_number().over(in_order()) / 30))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.analytics import regions
-from skyledger.operators.components import with_components
+from skyledger.operators.components import connected_components, with_components
 from skyledger.operators.neighbours import EARTH_RADIUS_KM, find_neighbourhoods
 from skyledger.sources.dataset import read_table
 from tests.samples import at, reading, write_dataset
@@ -91,3 +91,16 @@ def test_components_follow_long_chains_through_many_tiles(spark):
     result = with_components(nodes, edges, "graph", "node", lambda node: F.floor(node / 100))
     expected = sorted((node, min(chain)) for chain in chains for node in chain)
     assert tuples(result, "node", "component") == expected
+
+
+def test_components_of_a_random_graph_with_a_hub_are_those_of_union_find(spark):
+    rng = random.Random(8)
+    links = [(rng.randrange(-300, 300), rng.randrange(-300, 300)) for _ in range(350)]
+    links += [(299, node) for node in range(400, 700)]
+    groups = {node: {node} for a, b in links for node in (a, b) if a != b}
+    for a, b in links:
+        if a != b:
+            joined = groups[a] | groups[b]
+            groups |= dict.fromkeys(joined, joined)
+    found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
+    assert tuples(found) == sorted((node, min(group)) for node, group in groups.items())

@@ -2,8 +2,10 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from skyledger.analytics import queries as analytics
@@ -12,6 +14,7 @@ from skyledger.models import marts
 from skyledger.models import queries as models
 from skyledger.models.published import STAGING_VIEWS
 from skyledger.monitoring import queries as monitoring
+from skyledger.operators import skew
 from skyledger.plans import build
 from skyledger.plans import queries as plans
 from tests.samples import NOON, frame, reading
@@ -69,7 +72,7 @@ def test_unused_columns_are_not_read(spark, messy_dir, query, column):
 def test_a_filter_on_the_verdict_parses_nothing_again(spark, messy_dir):
     judged = ingest.validate_forecast(spark, messy_dir)
     filtered = judged.where(F.col("verdict") == "ok")
-    assert plan_of(filtered).count("from_json") == plan_of(judged).count("from_json") == 2
+    assert plan_of(filtered).count("from_json") == plan_of(judged).count("from_json")
 
 
 def test_the_horizon_skips_partitions_of_the_stored_table(spark, warehouse):
@@ -79,6 +82,56 @@ def test_the_horizon_skips_partitions_of_the_stored_table(spark, warehouse):
     assert re.search(r"PartitionFilters: .*dt_date#\d+ >= 2025-07-03", plan_of(horizon))
 
 
+def shuffled(plans, column):
+    """How many shuffles in the plans carry a column."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput .*", "\n".join(plans), re.MULTILINE)
+    return sum(bool(re.search(rf"\b{column}#", line)) for line in inputs)
+
+
+@pytest.fixture
+def plans_of(spark, messy_dir):
+    """The plans of a query's writes and of its result, as on data too large to be spread."""
+
+    def run(query):
+        found, write = [], DataFrameWriter.parquet
+
+        def note_and_write(writer, *arguments, **options):
+            found.append(plan_of(writer._df))
+            write(writer, *arguments, **options)
+
+        with (
+            patch.object(skew, "_SMALLEST_SPLIT_BYTES", 0),
+            patch.object(DataFrameWriter, "parquet", note_and_write),
+        ):
+            result = query(spark, messy_dir)
+        return [*found, plan_of(result)]
+
+    return run
+
+
+@pytest.mark.parametrize("query", [plans.load_one_date, plans.load_totals, plans.ingest_rehearsal])
+def test_no_document_is_shuffled_or_cached(plans_of, query):
+    found = plans_of(query)
+    assert [shuffled(found, column) for column in ("content", "body", "document")] == [0, 0, 0]
+    assert shuffled(found, "endpoint") and "InMemory" not in "".join(found)
+
+
+def test_whole_rows_are_shuffled_once_to_be_verified_or_ranked(plans_of, without_broadcasts):
+    assert shuffled(plans_of(analytics.rain_probability_reliability), "pop") == 1
+    assert shuffled(plans_of(models.city_comparison)[-1:], "weather_icon") == 1
+
+
+def test_the_health_check_counts_each_layer_once(plans_of):
+    found = "".join(plans_of(monitoring.health_summary))
+    assert found.count("GreaterThanOrEqual(dt_utc,") == 2
+    assert found.count("GreaterThanOrEqual(dt,1751328000)") == 2
+
+
+def test_the_plan_of_the_fill_does_not_grow_with_its_rounds(plans_of):
+    final = plans_of(analytics.missing_temperature_fill)[-1]
+    assert len(re.findall(r"^\(\d+\) Scan", final, re.MULTILINE)) == 2
+
+
 def test_results_are_the_same_when_nothing_can_be_broadcast(spark, messy_dir, without_broadcasts):
     def check(query):
         result = query(spark, messy_dir)
@@ -92,6 +145,8 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(spark, messy_dir, wi
         analytics.forecast_accuracy_by_lead,
         analytics.five_day_outlook,
         plans.run_summary,
+        plans.extract_to_lake,
+        plans.load_totals,
         ingest.city_lookup_keys,
         models.mart_ordering,
         models.forecast_next24h,

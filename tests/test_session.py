@@ -1,5 +1,6 @@
 """Where jobs keep what has to outlive an executor."""
 
+import threading
 from unittest.mock import Mock, patch
 
 import pytest
@@ -42,15 +43,24 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
 
 def test_a_load_survives_the_loss_of_its_shuffle_files_and_its_cache(spark, messy_dir):
     executor, append = spark._jvm.org.apache.spark.SparkEnv.get(), RawTable.append
+    losses = []
 
-    def lose_everything_first(table, *arguments):
+    def lose_everything():
         executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
         for cached_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
             executor.blockManager().removeRdd(cached_id)
+        losses.append(True)
+
+    # Both raw tables are written at once. The loss comes a single time, when both are about to be.
+    writers = threading.Barrier(2, lose_everything, timeout=60)
+
+    def append_after_loss(table, *arguments):
+        writers.wait()
         return append(table, *arguments)
 
-    with patch.object(RawTable, "append", lose_everything_first):
+    with patch.object(RawTable, "append", append_after_loss):
         assert_matches_statement(load_one_date(spark, messy_dir), "load_one_date", messy_dir)
+    assert losses == [True]
 
 
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):

@@ -8,10 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyledger.models.published import COMPARISON, DAILY
+from skyledger.plans.load import load_lake
 from skyledger.schemas import ddl
 from skyledger.session import SHUFFLE_SETTING
 from skyledger.sources.dataset import TABLES
 from skyledger.sources.tables import AppendOnlyTable, VersionedTable
+from skyledger.sources.warehouse import RawTable, Warehouse
 from skyledger.streaming import loading, monitors, summaries
 from tests.samples import NOON, arrow_table, at, document, lake_file, put_files, reading, response
 from tests.support import files_below, tuples
@@ -45,18 +47,35 @@ def crash_after(owner, method, job, *arguments):
 
 def test_lake_files_are_loaded_once_across_a_crash(lake, lake_root, warehouse):
     put_files(lake_root, [lake_file(name="Él + D'Or"), lake_file(name="Legacy", root="owm")])
-    crash_after(AppendOnlyTable, "append", loading.ingest_files, lake.arrivals(), warehouse)
+    crash_after(RawTable, "append", loading.ingest_lake, lake, warehouse)
     broken = lake_file(name="Bröken +", content="[")
     put_files(lake_root, [lake_file(name="Later", time=at(-500)), broken])
-    loading.ingest_files(lake.arrivals(), warehouse)
+    loading.ingest_lake(lake, warehouse)
 
     assert tuples(warehouse.raw("current").read(), "city_name") == [("Later",), ("Él + D'Or",)]
     assert tuples(warehouse.quarantine.read(), "file_path") == [(broken["file_path"],)]
     files = files_below(warehouse.root.uri)
-    loading.ingest_files(lake.arrivals(), warehouse)
+    loading.ingest_lake(lake, warehouse)
     assert files_below(warehouse.root.uri) == files
 
 
+def test_the_stream_takes_every_file_that_a_batch_load_takes(spark, lake, lake_root, warehouse):
+    loading.ingest_lake(lake, warehouse)
+    put_files(lake_root, [lake_file(name=" Lead"), lake_file(name="Empty", content="")])
+    loading.ingest_lake(lake, warehouse)
+    put_files(lake_root, [lake_file(), lake_file(name=".Dot"), lake_file("forecast", "_Bar")])
+    loading.ingest_lake(lake, warehouse)
+    at_once = Warehouse.scratch(spark, "test")
+    load_lake(lake, at_once)
+
+    def tables(place):
+        stored = [place.raw("current"), place.raw("forecast"), place.quarantine]
+        return [tuples(table.read()) for table in stored]
+
+    assert tables(warehouse) == tables(at_once)
+    assert list(map(len, tables(warehouse))) == [3, 3, 1]
+
+
 def test_models_follow_each_delivery_and_a_late_file_updates_its_own_date(deliver, warehouse):
     def send(hours, temp):
         file = lake_file(time=at(hours), content=document(time=at(hours), temp=temp))
@@ -89,22 +108,40 @@ def test_response_counts_survive_a_crash(deliver, warehouse):
     stream = deliver("api_responses", response(after=899), response(after=900, http_status=500))
     crash_after(VersionedTable, "upsert", monitors.count_responses, stream, warehouse)
     monitors.count_responses(deliver("api_responses", response(body="")), warehouse)
-    assert tuples(monitors.response_counts_table(warehouse).read()) == [
+    assert tuples(monitors.response_counts_table(warehouse).read().drop("window_date")) == [
         ("current", at(0), 2, 1, 0, 0, 1),
         ("current", at(0.25), 1, 0, 1, 0, 0),
     ]
 
 
-def test_state_has_no_more_partitions_than_there_are_cores(spark, deliver, warehouse):
-    usual = spark.conf.get(SHUFFLE_SETTING)
-    spark.conf.set(SHUFFLE_SETTING, "5000")
+def test_state_has_as_many_partitions_as_the_session_asks_for(spark, deliver, warehouse):
+    usual, wanted = spark.conf.get(SHUFFLE_SETTING), spark.sparkContext.defaultParallelism + 3
+    spark.conf.set(SHUFFLE_SETTING, wanted)
     try:
         monitors.track_times(deliver("current_weather", reading()), warehouse)
-        assert spark.conf.get(SHUFFLE_SETTING) == "5000"
     finally:
         spark.conf.set(SHUFFLE_SETTING, usual)
     state = warehouse.root / "streams" / "latest_city_times" / "state" / "0"
-    assert sum(map(str.isdigit, state.names())) == spark.sparkContext.defaultParallelism
+    assert sum(map(str.isdigit, state.names())) == wanted
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (monitors.track_times, monitors.latest_times_table),
+        (monitors.track_conditions, monitors.latest_conditions_table),
+        (monitors.count_responses, monitors.response_counts_table),
+    ],
+)
+def test_a_monitor_rewrites_only_the_partition_that_a_batch_touches(deliver, warehouse, job, table):
+    source, rows = "current_weather", [reading(name) for name in "abcdefgh"]
+    if job is monitors.count_responses:
+        source, rows = "api_responses", [response(run=at(-24 * days)) for days in range(8)]
+    job(deliver(source, *rows), warehouse)
+    job(deliver(source, rows[0]), warehouse)
+    stored = table(warehouse)
+    assert stored.read().count() == 8 and len(stored.partitions_of(stored.read())) > 3
+    assert len(stored.superseded_folders()) == 1
 
 
 def test_a_late_row_never_displaces_a_newer_observation(deliver, warehouse):

@@ -1,6 +1,7 @@
 """Stored tables and their names in the catalog."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -34,7 +35,7 @@ def test_a_load_is_taken_once_under_its_id(location, rows):
     for load_id in ("first", "first", None):
         table.append(rows(("a", MONDAY)), load_id)
     assert tuples(table.read()) == [("a", MONDAY)] * 2
-    assert table.dates_of_load("first") == [MONDAY]
+    assert table.dates_of_load("first") == ["2025-06-30"]
 
 
 def test_a_failed_write_leaves_no_rows_and_can_be_repeated(location, rows):
@@ -50,15 +51,14 @@ def test_a_failed_write_leaves_no_rows_and_can_be_repeated(location, rows):
 def test_replacing_partitions_touches_no_older_file(location, rows):
     table = VersionedTable(location, COLUMNS, ("day",))
     table.replace(rows(("a", MONDAY), ("b", TUESDAY)))
-    reader, files = table.read(), files_below(location.uri)
+    files = files_below(location.uri)
     table.replace_partitions(rows(("c", TUESDAY)), "batch-1")
     table.replace_partitions(rows(("again", TUESDAY)), "batch-1")
 
     assert tuples(table.read()) == [("a", MONDAY), ("c", TUESDAY)]
     assert tuples(table.read_partitions([TUESDAY, date.max])) == [("c", TUESDAY)]
-    assert tuples(reader) == [("a", MONDAY), ("b", TUESDAY)]
     assert files.items() <= files_below(location.uri).items()
-    assert table.superseded_folders() == [f"{location.uri}/version=000000001-whole/day=2025-07-01"]
+    assert table.superseded_folders() == [f"{location.uri}/version-000000001/day=2025-07-01"]
 
 
 def test_replacing_a_table_drops_the_partitions_that_it_no_longer_has(location, rows):
@@ -68,27 +68,48 @@ def test_replacing_a_table_drops_the_partitions_that_it_no_longer_has(location,
     assert table.exists() and table.read().isEmpty()
 
 
-def test_an_upsert_replaces_rows_by_key(location, rows):
-    table = VersionedTable(location, COLUMNS)
-    table.upsert(rows(("a", MONDAY), ("b", MONDAY)), ["name"])
-    table.upsert(rows(("b", None), ("c", TUESDAY)), ["name"])
-    assert tuples(table.read()) == [("a", MONDAY), ("b", None), ("c", TUESDAY)]
+def test_an_upsert_replaces_rows_by_key_in_the_partitions_that_it_touches(spark, location):
+    table = VersionedTable(location, {"name": "string", "part": "int", "size": "int"}, ("part",))
+    for values in ([("a", 0, 1), ("b", 1, 1), ("c", 1, 1)], [("b", 1, None), ("d", 2, 2)]):
+        table.upsert(spark.createDataFrame(values, "name string, part int, size int"), ["name"])
+    assert tuples(table.read()) == [("a", 0, 1), ("b", 1, None), ("c", 1, 1), ("d", 2, 2)]
+    assert table.superseded_folders() == [f"{location.uri}/version-000000001/part=1"]
 
 
-def test_the_catalog_serves_the_newest_version_of_each_partition(spark, location, rows):
+@pytest.mark.parametrize("partition_by", [(), ("day",)])
+def test_readers_find_every_day_at_each_step_of_a_refresh(spark, location, rows, partition_by):
+    table = VersionedTable(location, COLUMNS, partition_by)
+    table.replace(rows(("old", MONDAY), ("old", TUESDAY)))
+    run, seen = spark.sql, []
+
+    def run_and_read(*arguments):
+        result = run(*arguments)
+        seen.append(tuples(spark.newSession().table(table.full_name), "day"))
+        return result
+
+    with patch.object(spark, "sql", run_and_read):
+        table.replace(rows(("new", MONDAY), ("new", TUESDAY)))
+    assert seen and all(days == [(MONDAY,), (TUESDAY,)] for days in seen)
+    assert tuples(spark.table(table.full_name), "name") == [("new",)] * 2
+
+
+def test_the_catalog_catches_up_with_writes_that_it_missed_or_forgot(spark, location, rows):
     table = VersionedTable(location, COLUMNS, ("day",))
-    table.replace(rows(*[("old", date(2025, 6, day)) for day in range(19, 31)]))
-    catalog.publish_version(table)
-    table.replace_partitions(rows(("new", MONDAY)))
-    assert tuples(spark.table(catalog.publish_version(table))) == tuples(table.read())
+    table.replace(rows(("gone", date.min)))
+    table.replace(rows(("a", MONDAY), ("b", TUESDAY)))
+    with patch.object(catalog, "move_partitions", side_effect=OSError), pytest.raises(OSError):
+        table.replace_partitions(rows(("c", TUESDAY)))
+    assert tuples(table.read()) == [("a", MONDAY), ("c", TUESDAY)]
+    spark.sql(f"DROP TABLE {table.full_name}")
+    assert tuples(table.read()) == [("a", MONDAY), ("c", TUESDAY)]
 
 
 def test_the_catalog_takes_in_earlier_loads_and_then_each_new_one(spark, location, rows):
     table = AppendOnlyTable(location, COLUMNS, ("day",))
     table.append(rows(("a", MONDAY)))
-    name = catalog.publish_loads(table, [])
+    name = table.publish([])
     assert spark.table(name).count() == 1
-    catalog.publish_loads(table, [table.append(rows(("b", MONDAY), ("c", TUESDAY)))])
+    table.publish([table.append(rows(("b", MONDAY), ("c", TUESDAY)))])
     assert tuples(spark.table(name), *COLUMNS) == tuples(table.read())
 
 
