@@ -119,7 +119,7 @@ def test_the_status_falls_back_on_the_legacy_mart(spark, layers, warehouse):
 
 def test_a_current_mart_hides_the_legacy_one_even_if_it_is_empty(spark, tmp_path):
     data_dir = write_dataset(tmp_path, city_registry=REGISTRY, current_weather=[reading()])
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, history=data_dir)
     inputs = [read_table(spark, data_dir, table) for table in ("lake_listing", "city_registry")]
 
     def mart_cities():

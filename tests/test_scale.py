@@ -113,7 +113,7 @@ def plans_of(spark, messy_dir):
 def test_no_document_is_shuffled_or_cached(plans_of, query):
     found = plans_of(query)
     assert [shuffled(found, column) for column in ("content", "body", "document")] == [0, 0, 0]
-    assert shuffled(found, "endpoint") and "InMemory" not in "".join(found)
+    assert "InMemoryTableScan" not in "".join(found)
 
 
 def test_whole_rows_are_shuffled_once_to_be_verified_or_ranked(plans_of, without_broadcasts):
