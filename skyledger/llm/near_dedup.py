@@ -5,7 +5,7 @@
 3. Within buckets, nodes whose signatures nearly agree are linked into families.
 4. Within families, the exact similarity of the texts decides. Its components are the classes.
 
-Only the texts of step 4 are compared, each once for its family and not once per band.
+Only the texts of step 4 are shuffled, each for its family and not once per band.
 """
 
 import math
@@ -22,6 +22,7 @@ from skyledger.llm import probminhash
 from skyledger.llm.arrays import offsets_of
 from skyledger.llm.linking import link_groups
 from skyledger.llm.probminhash import Shingles
+from skyledger.llm.sieve import may_be_in
 from skyledger.llm.tasks import per_text, portions, struct_of, valid_text
 from skyledger.llm.texts import Flat, as_binary
 from skyledger.operators.components import connected_components
@@ -130,8 +131,8 @@ def _buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     band = F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))).alias("band")
     key = F.xxhash64("band", F.substring("payload", F.col("band") * width + 1, F.lit(width)))
     entries = nodes.select("node", "payload", band).select("node", key.alias("group"))
-    sizes = entries.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
-    shared = materialize(entries.join(materialize(sizes), "group"))
+    sizes = materialize(entries.groupBy("group").agg(F.count("*").alias("size")).where("size > 1"))
+    shared = materialize(entries.where(may_be_in(sizes, "group")).join(sizes, "group"))
 
     largest_first = Window.partitionBy("node").orderBy(F.desc("size"), "group")
     ranked = shared.withColumn("rank", F.row_number().over(largest_first))
@@ -150,8 +151,10 @@ def _family_texts(
         "example.row_key",
         (1 + F.col("example.bytes") / _BYTES_PER_MEMBER).alias("weight"),
     )
-    payloads = texts.select("row_key", F.col("text").alias("payload"))
-    return materialize(_with_blocks(members, similarity).join(payloads, "row_key").distinct())
+    members = _with_blocks(members, similarity)
+    likely = texts.where(may_be_in(members, "row_key"))
+    payloads = likely.select("row_key", F.col("text").alias("payload"))
+    return materialize(members.join(payloads, "row_key").distinct())
 
 
 def _with_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from skyledger.llm import probminhash
 from skyledger.llm.near_dedup import Similarity, drop_near_copies, mark_near_copies
+from skyledger.llm.sieve import may_be_in
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_edits
 from tests.support import tuples
 
@@ -111,3 +112,9 @@ def test_one_row_of_each_class_stays_among_odd_rows(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert mark_near_copies(documents(spark, [])).count() == 0
+
+
+def test_the_sieve_passes_every_wanted_value_and_few_others(spark):
+    wanted = spark.range(0, 100_000, 50)
+    passed = spark.range(100_000).where(may_be_in(wanted, "id"))
+    assert wanted.subtract(passed).isEmpty() and passed.count() < 2 * wanted.count()
