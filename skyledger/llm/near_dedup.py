@@ -26,6 +26,7 @@ from skyledger.llm.sieve import may_be_in
 from skyledger.llm.tasks import per_text, portions, struct_of, valid_text
 from skyledger.llm.texts import Flat, as_binary
 from skyledger.operators.components import connected_components
+from skyledger.operators.frames import union_all
 from skyledger.session import materialize
 
 # A text of this size counts as one more member of a block, which bounds the block's bytes.
@@ -83,19 +84,26 @@ def mark_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row of each class, one with its smallest id, with its own columns."""
-    rows = _classify(docs, similarity).groupBy("root", "doc_id", "row_key").count()
-    rank = F.struct(F.isnull("doc_id").alias("is_null"), "doc_id", "row_key", "count")
-    firsts = rows.groupBy("root").agg(F.min(rank).alias("first"))
-    keepers = materialize(firsts.select("first.row_key", "first.count"))
-
-    keyed = _keyed(docs)
-    kept = keyed.join(keepers.where("count = 1"), "row_key", "left_semi")
-    repeated = keepers.where("count > 1")
-    if not repeated.isEmpty():
-        copies = keyed.join(repeated, "row_key", "left_semi")
-        kept = kept.unionByName(copies.dropDuplicates(["row_key"]))
-    return kept.select("document.*")
+    """Exactly one row of each class, one with its smallest id, with its own columns.
+
+    Most rows are alone in their class, and pass without being shuffled.
+    """
+    classed = _classify(docs, similarity)
+    rank = F.struct(F.isnull("doc_id").alias("is_null"), "doc_id", "row_key")
+    classes = classed.groupBy("root").agg(
+        F.min(rank)["row_key"].alias("row_key"), F.count("*").alias("size")
+    )
+    keepers = materialize(classes.where("size > 1"))
+    contested = materialize(classed.join(keepers, "root", "left_semi").select("row_key"))
+
+    keyed, may_lose = _keyed(docs), may_be_in(contested, "row_key")
+    suspects = materialize(keyed.where(may_lose))
+    kept = [
+        keyed.where(~may_lose),
+        suspects.join(contested, "row_key", "left_anti"),
+        suspects.join(keepers, "row_key", "left_semi").dropDuplicates(["row_key"]),
+    ]
+    return union_all(kept).select("document.*")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
