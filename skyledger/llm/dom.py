@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -66,7 +67,7 @@ class _Builder(HTMLParser):
         if tag in _IMPLIED_ENDS:
             self._end_nearest(*_IMPLIED_ENDS[tag])
         if self.open["p"] and not (tag in INLINE or tag in UNSEEN or tag in VOID):
-            self._end_nearest(("p",), ())
+            self._end_nearest(("p",), UNSEEN)
         place = len(self.nodes)
         self.nodes.append(Node(tag, self.path[-1], place + 1, dict(attrs)))
         if tag not in VOID:
@@ -92,9 +93,9 @@ class _Builder(HTMLParser):
             node.end = len(self.nodes)
             self.open[node.tag].pop()
 
-    def _end_nearest(self, tags: tuple[str, ...], within: tuple[str, ...]) -> None:
+    def _end_nearest(self, tags: Iterable[str], within: Iterable[str]) -> None:
         if (nearest := self._innermost(tags)) > self._innermost(within):
             self.end_from(nearest)
 
-    def _innermost(self, tags: tuple[str, ...]) -> int:
+    def _innermost(self, tags: Iterable[str]) -> int:
         return max((self.open[tag][-1] for tag in tags if self.open[tag]), default=0)

@@ -28,6 +28,7 @@ _FURNITURE_WORDS = frozenset(
     sponsor sponsored subscribe widget""".split()
 )
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_MODIFIER = re.compile(r"(?<!\S)(?:has|no|with|category|tag)-\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # A further part of the article has at least this share of the greatest sum of densities.
@@ -107,12 +108,13 @@ def _is_unseen(node: Node) -> bool:
 
 
 def _is_furniture(nodes: list[Node], place: int, has_headline: bool) -> bool:
-    """An article's own header is content, and so is a form or a `with-sidebar` around it all."""
+    """An article's own header is content, and so is a form or a `sidebar-layout` around it all."""
     node = nodes[place]
     words = {node.tag} & _FURNITURE_TAGS
     if node.attributes:
         names = " ".join(node.attributes.get(name) or "" for name in ("class", "id", "role"))
-        words |= _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORDS.findall(names)))
+        named = _NAME_WORDS.findall(_MODIFIER.sub("", names))
+        words |= _FURNITURE_WORDS.intersection(map(str.lower, named))
     if not (words and has_headline):
         return bool(words)
     if words & {"banner", "header", "masthead"}:
@@ -126,7 +128,7 @@ def _weigh(nodes: list[Node], measures: list[_Measures]) -> None:
 
     def offer(holder: _Measures, candidate: int) -> None:
         greatest = -1.0 if holder.best is None else measures[holder.best].density_sum
-        if measures[candidate].density_sum > greatest:
+        if measures[candidate].density_sum >= greatest:
             holder.best = candidate
 
     for place in range(len(nodes) - 1, -1, -1):

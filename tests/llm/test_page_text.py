@@ -31,7 +31,7 @@ def test_an_article_in_two_parts_passes_the_threshold_twice():
 
 def test_declared_furniture_loses_however_long_it_is():
     page = f"""<title>Site</title><header><h1>Site</h1></header><aside><p>{FIRST}</aside>
-        <form><div class="with-sidebar"><article><header><h1>News</h1></header><p>Brief.</p>
+        <form><div class="sidebar-layout"><article><header><h1>News</h1></header><p>Brief.</p>
         <div><p>Still here.</p><div class="adSlot">{SECOND}</div></div><p hidden>unseen</p>
         <form><button>Send</button></form><footer>Tags</footer></article></div></form>
         <section id="comments"><article><p>{THIRD}<p>{FIRST}</article></section>"""
@@ -52,6 +52,9 @@ def test_declared_furniture_loses_however_long_it_is():
         ("<p>cut off <a href='/x", "cut off"),
         ("<p>cut off <!-- in a comment", "cut off"),
         (f"<nav>{MENU}</nav>", ""),
+        ("<script src=x /><p>a<div/>b", "a b"),
+        ("<p>one<noscript><p>unseen</p></noscript> line</p>", "one line"),
+        ('<div class="post has-comments tag-cookies"><p>A recipe</div>', "A recipe"),
         ("", ""),
     ],
     ids=lambda value: value[:20],
