@@ -42,7 +42,10 @@ def link_groups(members: DataFrame, compare: Comparison) -> DataFrame:
     if strays.isEmpty():
         return links
     second = _stray_tiles(homed.where("blocks > 1"), strays)
-    return links.unionByName(_compare_tiles(second, F.lit(False), compare).select("a", "b"))
+    # Which links stand for a component depends on the order of rows, so no task may be repeated
+    # once a part of its output has been read.
+    more = materialize(_compare_tiles(second, F.lit(False), compare))
+    return links.unionByName(more.select("a", "b"))
 
 
 def _stray_tiles(members: DataFrame, strays: DataFrame) -> DataFrame:
