@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import offsets_of, row_sums, run_offsets
 from skyledger.llm.backoff import Automaton, Block, Ngrams, Smoothing
-from skyledger.llm.tasks import valid_text
+from skyledger.llm.tasks import per_text, valid_text
 from skyledger.session import SHUFFLE_SETTING
 
 BLOCK_BYTES = 4 * 1024**2
@@ -49,8 +49,13 @@ def score_texts(
     texts = docs.select(F.col("doc_id").cast("bigint"), held_out, valid_text().alias("text"))
     count = _block_count(texts, block_bytes)
     shards = math.ceil(count / _BLOCKS_PER_SHARD)
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
-    blocks = dealt.groupBy("block")
+    blocks = texts.select(
+        "doc_id",
+        "held_out",
+        F.octet_length("text").alias("bytes"),
+        per_text(_compressed, "binary", F.col("text")).alias("compressed"),
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).alias("block"),
+    ).groupBy("block")
 
     def answered(questions: DataFrame) -> DataFrame:
         return questions.groupBy("shard").applyInArrow(_answer, _ANSWERS)
@@ -140,8 +145,18 @@ def _score(smoothing: Smoothing, rows: pa.Table, answers: pa.Table) -> pa.Table:
     )
 
 
+def _compressed(texts: pa.Array) -> pa.Array:
+    """Texts wait on disk through all passes. This takes a third less than the shuffle's own LZ4."""
+    codec = pa.Codec("zstd")
+    packed = [codec.compress(text.as_buffer(), asbytes=True) for text in texts]
+    return pa.array(packed, pa.binary())
+
+
 def _block_of(rows: pa.Table, order: int) -> Block:
-    return Block(rows["text"].combine_chunks(), ~rows["held_out"].to_numpy(), order)
+    codec = pa.Codec("zstd")
+    packed = zip(rows["compressed"].to_pylist(), rows["bytes"].to_pylist())
+    texts = pa.array([codec.decompress(*text, asbytes=True) for text in packed], pa.string())
+    return Block(texts, ~rows["held_out"].to_numpy(), order)
 
 
 def _worth_asking(level: Ngrams, shorter_replies: np.ndarray) -> np.ndarray:
