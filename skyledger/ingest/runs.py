@@ -142,17 +142,6 @@ def missing_responses(
     )
 
 
-def shortfall(assessed: DataFrame, registry: DataFrame) -> str | None:
-    """Why the assessed responses of one run fail `check_completeness`, from counts alone."""
-    landable = assessed.where(F.col("storage_key").isNotNull())
-    covered = dict(landable.groupBy("endpoint").agg(F.count_distinct("city")).collect())
-    expected = registry.count()
-    for endpoint in ENDPOINTS:
-        if missing := expected - covered.get(endpoint, 0):
-            return f"{missing} of {expected} registered cities have no good {endpoint} response"
-    return None
-
-
 def run_verdicts(assessed: DataFrame, registry: DataFrame) -> DataFrame:
     """Per run of either kind: its cities, those that failed, and whether that fails the run.
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import as_utc
-from skyledger.ingest.runs import RUN, missing_responses, shortfall
+from skyledger.ingest.runs import RUN, missing_responses
+from skyledger.schemas import ENDPOINTS
 from skyledger.sources.tables import VersionedTable
 from skyledger.sources.warehouse import Warehouse
 
@@ -26,28 +27,44 @@ def missed_cities_table(warehouse: Warehouse) -> VersionedTable:
     return warehouse.mart_table("missed_cities", _MISSED_CITIES, "run_id")
 
 
-def report_missed_cities(assessed: DataFrame, registry: DataFrame, warehouse: Warehouse) -> None:
-    """Store what the scheduled runs of `assessed` missed, in place of their earlier reports."""
+def report_missed_cities(
+    assessed: DataFrame, registry: DataFrame, warehouse: Warehouse
+) -> list[str]:
+    """Store what the scheduled runs of `assessed` missed, in place of their earlier reports.
+
+    Returns a message for each run and endpoint that failed.
+    """
     table = missed_cities_table(warehouse)
     run_id = F.date_format(RUN, "'scheduled-'yyyyMMdd'T'HHmmssSSSSSS'Z'")
-    reported = table.partitions_of(assessed.withColumn("run_id", run_id)) if table.exists() else ()
+    reported = table.partitions_of(assessed.withColumn("run_id", run_id))
     missed = missing_responses(assessed, registry).withColumn("run_id", run_id)
     table.replace_partitions(missed, emptied=reported)
+    failures = table.read_partitions(reported).groupBy("run_id", "endpoint").count()
+    expected = registry.count()
+    return [_message(*failure, expected, table) for failure in sorted(failures.collect())]
 
 
 def gate_failure(
     assessed: DataFrame, registry: DataFrame, run_time: datetime, warehouse: Warehouse | None
 ) -> str | None:
-    """Why the responses of one run fail the gate, if they do.
+    """Why the responses of one run fail the gate, if they do. Current weather is named first.
 
     With a `warehouse` the missed cities are stored there, and the message says where. A run that
     passes at a later attempt has its report emptied.
     """
-    run_id, missing = run_id_of(run_time), shortfall(assessed, registry)
-    if warehouse is None:
-        return missing and f"{run_id}: {missing}"
-    table = missed_cities_table(warehouse)
-    if missing or not table.read_partitions([run_id]).isEmpty():
+    landable = assessed.where(F.col("storage_key").isNotNull())
+    covered = dict(landable.groupBy("endpoint").agg(F.count_distinct("city")).collect())
+    run_id, expected = run_id_of(run_time), registry.count()
+    short = [(name, gap) for name in ENDPOINTS if (gap := expected - covered.get(name, 0))]
+    table = warehouse and missed_cities_table(warehouse)
+    if table and (short or not table.read_partitions([run_id]).isEmpty()):
         missed = missing_responses(assessed, registry, run_time)
         table.replace_partitions(missed.withColumn("run_id", F.lit(run_id)), emptied=[run_id])
-    return missing and f"{run_id}: {missing}; they are in {table.full_name} at {table.location.uri}"
+    return _message(run_id, *short[0], expected, table) if short else None
+
+
+def _message(
+    run_id: str, endpoint: str, missing: int, expected: int, table: VersionedTable | None
+) -> str:
+    what = f"{run_id}: {missing} of {expected} registered cities have no good {endpoint} response"
+    return f"{what}; they are in {table.full_name} at {table.location.uri}" if table else what

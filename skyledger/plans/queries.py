@@ -4,6 +4,7 @@ A dataset is never changed: each job works in a new lake or warehouse in the sha
 result is read back from what it stored there.
 """
 
+import logging
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
@@ -29,6 +30,8 @@ from skyledger.sources.dataset import read_table
 from skyledger.sources.lake import CapturedLake, FolderLake
 from skyledger.sources.warehouse import RAW_DATE, Warehouse
 
+log = logging.getLogger(__name__)
+
 _RUN_HISTORY = """
     run_started_at timestamp, files_landed bigint, gate_passed boolean,
     current_rows bigint, forecast_rows bigint,
@@ -79,7 +82,8 @@ def failed_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     responses, registry = _responses_and_registry(spark, data_dir)
     warehouse = Warehouse.scratch(spark, "gate")
     assessed = assess(responses.where(F.col("run_kind") == SCHEDULED), registry)
-    gate.report_missed_cities(assessed, registry, warehouse)
+    for failure in gate.report_missed_cities(assessed, registry, warehouse):
+        log.info("%s", failure)
     return gate.missed_cities_table(warehouse).read().drop("run_id")
 
 

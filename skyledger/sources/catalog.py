@@ -25,6 +25,12 @@ def is_registered(name: str, location: Location) -> bool:
     return known.tableExists(name) and known.getTable(name).description == _COMMENT + location.uri
 
 
+def is_taken(name: str, location: Location) -> bool:
+    """Whether `name` stands for anything else than the table at `location`."""
+    known = location.spark.catalog
+    return known.tableExists(name) and known.getTable(name).description != _COMMENT + location.uri
+
+
 def register(
     name: str, location: Location, columns: Columns, partition_by: Sequence[str] = ()
 ) -> None:

@@ -70,6 +70,13 @@ class Table:
         prefix = f"{self.partition_by[0]}="
         return [folder / f"{prefix}{value}" for value in folder.names(prefix)]
 
+    def _read(self, *folders: Location) -> DataFrame:
+        spark, paths = self.location.spark, [folder.uri for folder in folders if folder.exists()]
+        if not paths:
+            return empty(spark, self.columns)
+        reader = spark.read.schema(ddl(self.columns)).option("basePath", self.location.uri)
+        return reader.parquet(*paths).selectExpr(*self.columns)
+
     def _write(self, rows: DataFrame, folder: Location, subfolders: Iterable[str] = ()) -> None:
         arranged = rows.selectExpr(*self.columns)
         if self.partition_by:
@@ -132,13 +139,6 @@ class AppendOnlyTable(Table):
     def _load(self, load_id: str) -> Location:
         return self.location / f"{LOAD_ID}={load_id}"
 
-    def _read(self, folder: Location) -> DataFrame:
-        spark = self.location.spark
-        if not folder.exists():
-            return empty(spark, self.columns)
-        reader = spark.read.schema(ddl(self.columns)).option("basePath", self.location.uri)
-        return reader.parquet(folder.uri).selectExpr(*self.columns)
-
 
 class VersionedTable(Table):
     """A catalog table, with at most one partition column, whose writes go to numbered folders.
@@ -153,11 +153,10 @@ class VersionedTable(Table):
 
     def read(self) -> DataFrame:
         """All rows; none if the table doesn't exist. Materialize them to outlast a later write."""
-        spark = self.location.spark
-        if not self.exists():
-            return empty(spark, self.columns)
-        self.publish()
-        return spark.table(self.full_name).selectExpr(*self.columns)
+        if catalog.is_taken(self.full_name, self.location) or not self.publish():
+            # Merely reading must not take the name from the warehouse that has it.
+            return self._read(*self._newest_folders(self._versions_after(0))[0])
+        return self.location.spark.table(self.full_name).selectExpr(*self.columns)
 
     def read_partitions(self, values: Iterable[object]) -> DataFrame:
         """The rows with the given values of the partition column."""
@@ -219,7 +218,7 @@ class VersionedTable(Table):
         return sorted(written - {folder.uri for folder in self._newest_folders(versions)[0]})
 
     def _version(self, number: int) -> Location:
-        return self.location / f"version-{number:09d}"
+        return self.location / f"version={number:09d}"
 
     def _versions_after(self, number: int) -> list[Location]:
         return list(takewhile(Location.exists, map(self._version, count(number + 1))))

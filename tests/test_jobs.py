@@ -168,10 +168,10 @@ def test_an_update_lists_no_more_after_many_batches_than_after_one(warehouse, ob
     after_one = listed_by_update()
 
     # Copies of the first load and of the mart's last version stand in for a hundred batches.
-    version = local_path(DAILY.table(warehouse).location.uri) / "version-000000002"
+    version = local_path(DAILY.table(warehouse).location.uri) / "version=000000002"
     for number in range(3, 103):
         shutil.copytree(first, first.with_name(f"load_id={number}"))
-        shutil.copytree(version, version.with_name(f"version-{number:09d}"))
+        shutil.copytree(version, version.with_name(f"version={number:09d}"))
     build.publish_staging(warehouse)
     assert DAILY.table(warehouse).publish() == 102
     assert listed_by_update() == after_one

@@ -58,7 +58,7 @@ def test_replacing_partitions_touches_no_older_file(location, rows):
     assert tuples(table.read()) == [("a", MONDAY), ("c", TUESDAY)]
     assert tuples(table.read_partitions([TUESDAY, date.max])) == [("c", TUESDAY)]
     assert files.items() <= files_below(location.uri).items()
-    assert table.superseded_folders() == [f"{location.uri}/version-000000001/day=2025-07-01"]
+    assert table.superseded_folders() == [f"{location.uri}/version=000000001/day=2025-07-01"]
 
 
 def test_replacing_a_table_drops_the_partitions_that_it_no_longer_has(location, rows):
@@ -73,7 +73,7 @@ def test_an_upsert_replaces_rows_by_key_in_the_partitions_that_it_touches(spark,
     for values in ([("a", 0, 1), ("b", 1, 1), ("c", 1, 1)], [("b", 1, None), ("d", 2, 2)]):
         table.upsert(spark.createDataFrame(values, "name string, part int, size int"), ["name"])
     assert tuples(table.read()) == [("a", 0, 1), ("b", 1, None), ("c", 1, 1), ("d", 2, 2)]
-    assert table.superseded_folders() == [f"{location.uri}/version-000000001/part=1"]
+    assert table.superseded_folders() == [f"{location.uri}/version=000000001/part=1"]
 
 
 @pytest.mark.parametrize("partition_by", [(), ("day",)])
@@ -104,6 +104,16 @@ def test_the_catalog_catches_up_with_writes_that_it_missed_or_forgot(spark, loca
     assert tuples(table.read()) == [("a", MONDAY), ("c", TUESDAY)]
 
 
+def test_reading_a_namesake_leaves_the_catalog_alone(spark, location, rows):
+    elsewhere = location.parent.parent / "copy" / location.parent.name / location.name
+    first, second = (VersionedTable(place, COLUMNS, ("day",)) for place in (location, elsewhere))
+    first.replace(rows(("old", MONDAY), ("first", TUESDAY)))
+    first.replace_partitions(rows(("first", MONDAY)))
+    second.replace(rows(("second", MONDAY)))
+    assert tuples(first.read()) == [("first", MONDAY), ("first", TUESDAY)]
+    assert tuples(spark.table(first.full_name)) == [("second", MONDAY)]
+
+
 def test_the_catalog_takes_in_earlier_loads_and_then_each_new_one(spark, location, rows):
     table = AppendOnlyTable(location, COLUMNS, ("day",))
     table.append(rows(("a", MONDAY)))
