@@ -57,12 +57,12 @@ def raw_rows(parsed: DataFrame, endpoint: str) -> DataFrame:
     """An endpoint's raw rows, each with its `file_path` and its `place` in that file."""
     files = parsed.where((F.col("endpoint") == endpoint) & F.col("reason").isNull())
     if endpoint == CURRENT:
-        rows = files.withColumns({"place": F.lit(0), **OBSERVATION.columns(F.col(CURRENT))})
+        rows = files.withColumns({"place": F.lit(0), **_raw_columns(CURRENT)})
     else:
         rows = (
-            files.withColumns(FORECAST_HEAD.columns(F.col(FORECAST)))
+            files.withColumns(_raw_columns(FORECAST))
             .select("*", F.posexplode(F.col(FORECAST)["list"]).alias("place", "interval"))
-            .withColumns(FORECAST_INTERVAL.columns(F.col("interval")))
+            .withColumns(_raw_columns("interval"))
         )
     timed = rows.withColumn("dt_utc", F.timestamp_seconds("dt"))
     return timed.selectExpr(*RAW_COLUMNS[endpoint], "file_path", "place")
@@ -73,8 +73,7 @@ def rows_of_either(parsed: DataFrame, leading: int | None = None) -> DataFrame:
 
     A rejected file has one row of nulls.
     """
-    observed = OBSERVATION.columns(F.col(CURRENT))
-    forecast = FORECAST_HEAD.columns(F.col(FORECAST)) | FORECAST_INTERVAL.columns(F.col("interval"))
+    observed, forecast = _raw_columns(CURRENT), _raw_columns(FORECAST) | _raw_columns("interval")
     in_both = [name for name in observed if name in forecast]
     shared = {name: F.coalesce(observed[name], forecast[name]) for name in in_both}
     intervals = F.col(FORECAST)["list"]
@@ -93,6 +92,12 @@ def row_times() -> Column:
     return F.coalesce(F.col(FORECAST)["list"]["dt"], F.array_compact(F.array(F.col(CURRENT)["dt"])))
 
 
+@cache
+def _raw_columns(source: str) -> dict[str, Column]:
+    layouts = {CURRENT: OBSERVATION, FORECAST: FORECAST_HEAD, "interval": FORECAST_INTERVAL}
+    return layouts[source].columns(F.col(source))
+
+
 @cache
 def _reason() -> Column:
     """Why a file can't be loaded. The expression is large, and streams need it for every batch."""
@@ -132,6 +137,7 @@ def _forecast_fault(document: JsonValue) -> Column:
     )
 
 
+@cache
 def _document(endpoint: str) -> Column:
     """A loadable document under its schema.
 

@@ -4,6 +4,8 @@ Everything is decided on responses without their bodies, which are most of the b
 taken up again only if it is landed.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +26,15 @@ def assess(responses: DataFrame, registry: DataFrame, store: bool = True) -> Dat
     Good ones of a city get a `storage_key`. With `store`, the bodies are dropped and the verdicts
     materialized, so that reading the result many times parses nothing again.
     """
-    judged = materialize(judge(responses).drop("body")) if store else judge(responses)
-    cities = lookup_keys(registry)
+    judged, cities = judge(responses), lookup_keys(registry)
     joined = skew_join(judged, cities, ["lookup_key"], ["response_id"], "left", counted=responses)
     landable = (F.col("verdict") == OK) & F.col("city").isNotNull()
     key = storage_key(F.col("endpoint"), F.col("city"), F.col("fetched_at"))
-    return joined.withColumn("storage_key", F.when(landable, key))
+    assessed = joined.withColumn("storage_key", F.when(landable, key))
+    return materialize(assessed.drop("body")) if store else assessed
 
 
+@cache
 def stamped_document() -> Column:
     """The `body` with its two stamps spliced in, so that the service's text stays as it was sent.
 
@@ -56,21 +59,20 @@ def keys_to_land(assessed: DataFrame) -> DataFrame:
     ).select("response_id", "endpoint", "city", "fetched_at")
 
 
-def documents_to_land(assessed: DataFrame, responses: DataFrame, registry: DataFrame) -> DataFrame:
-    """The `keys_to_land`, each with its stamped `document`.
+def documents_to_land(
+    assessed: DataFrame, responses: DataFrame, registry: DataFrame, among: DataFrame | None = None
+) -> DataFrame:
+    """The `keys_to_land` of all assessed responses, or `among` some, with a stamped `document`.
 
     Nearly every answered response is landed. So the bodies stay where they are, and the few that
     aren't wanted are dropped by their ids.
     """
-    answered = responses.where(F.col("http_status") < 400)
-
-    def with_cities(rows: DataFrame) -> DataFrame:
-        cities = lookup_keys(registry)
-        return skew_join(rows, cities, ["lookup_key"], ["response_id"], counted=answered)
-
-    key = ["response_id", "city"]
-    unwanted = with_cities(answered).select(*key).join(keys_to_land(assessed), key, "left_anti")
-    return without(with_cities(spread(answered, "response_id")), unwanted).select(
+    is_answered, key = F.col("http_status") < 400, ["response_id", "city"]
+    wanted = keys_to_land(assessed if among is None else among)
+    unwanted = assessed.where(is_answered).select(*key).dropna().join(wanted, key, "left_anti")
+    answered, cities = spread(responses.where(is_answered), "response_id"), lookup_keys(registry)
+    bodies = skew_join(answered, cities, ["lookup_key"], ["response_id"], counted=responses)
+    return without(bodies, unwanted).select(
         "endpoint", "city", "fetched_at", stamped_document().alias("document")
     )
 

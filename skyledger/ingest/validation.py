@@ -1,5 +1,7 @@
 """The rules that a response must pass to be landed. The first that fails gives the verdict."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,16 @@ def judge(responses: DataFrame) -> DataFrame:
     Good forecasts make up most of the bytes, and a skim that keeps none of their readings passes
     them. Only the other bodies are read closely.
     """
+    steps, verdicts = _rules()
+    rows = spread(responses, "response_id")
+    for name, step in steps.items():
+        rows = evaluate_once(rows, **{name: step})
+    return rows.select(*responses.columns, *verdicts)
+
+
+@cache
+def _rules() -> tuple[dict[str, Column], list[Column]]:
+    """The steps of judging, in order, and its results. They are large, and every run needs them."""
     status, body, endpoint = F.col("http_status"), F.col("body"), F.col("endpoint")
     is_answered, is_forecast = status < 400, endpoint == FORECAST
     usual_intervals, verdict = F.col("_usual_intervals"), F.col("verdict")
@@ -68,15 +80,16 @@ def judge(responses: DataFrame) -> DataFrame:
     # Building a variant recurses, so its depth must be known to be harmless.
     is_shallow = (F.octet_length(body) < 2 * MAX_DEPTH) | is_object(body, copying=_READ_KEYS)
     read_closely = F.when(is_shallow, parse(body, _ANY_BODY))
-    rows = spread(responses, "response_id")
-    rows = evaluate_once(rows, _usual_intervals=F.when(is_answered & is_forecast, skimmed))
-    rows = evaluate_once(rows, _parsed=F.when(is_answered & usual_intervals.isNull(), read_closely))
-    return evaluate_once(rows, verdict=first_failure).select(
-        *responses.columns,
-        "verdict",
+    steps = {
+        "_usual_intervals": F.when(is_answered & is_forecast, skimmed),
+        "_parsed": F.when(is_answered & usual_intervals.isNull(), read_closely),
+        "verdict": first_failure,
+    }
+    return steps, [
+        verdict,
         F.when(verdict == "missing_keys", absent).alias("absent_keys"),
         F.when(is_forecast & verdict.isin(OK, "bad_interval"), intervals).alias("interval_count"),
-    )
+    ]
 
 
 def _intervals_if_usual(skimmed: Column) -> Column:

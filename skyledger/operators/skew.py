@@ -78,15 +78,15 @@ def skew_join(
 def without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows that match no row of `unwanted` in its columns, which are usually few and narrow.
 
-    They are measured first, since Spark can only guess their size. If they are within the
-    broadcast limit, `rows` isn't shuffled; otherwise this is an ordinary anti join.
+    If they are within the broadcast limit, `rows` isn't shuffled; otherwise this is an ordinary
+    anti join. Spark takes them to be as large as their source, so where that is too large they
+    are measured.
     """
+    limit = _broadcast_limit(rows)
     width = F.octet_length(F.concat_ws(" ", *unwanted.columns)) + 16 * len(unwanted.columns)
-    size = unwanted.agg(F.sum(width)).first()[0]
-    if size is None:
-        return rows
-    lookup = F.broadcast(unwanted) if size <= _broadcast_limit(rows) else unwanted
-    return rows.join(lookup, unwanted.columns, "left_anti")
+    size = F.zeroifnull(F.sum(width))
+    fits = _estimated_bytes(unwanted) <= limit or unwanted.agg(size).first()[0] <= limit
+    return rows.join(F.broadcast(unwanted) if fits else unwanted, unwanted.columns, "left_anti")
 
 
 def balanced_blocks(rows: DataFrame, keys: Sequence[str], seconds: Column) -> Column:

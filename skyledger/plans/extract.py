@@ -113,7 +113,7 @@ def run_manual(
     assessed = extraction.assess(requests, registry, store=not dry_run)
     deciding = runs.deciding_responses(assessed)
     if not dry_run:
-        lake.land(extraction.documents_to_land(deciding, requests, registry))
+        lake.land(extraction.documents_to_land(assessed, requests, registry, among=deciding))
     return ManualExtraction(runs.city_outcomes(deciding), manual)
 
 

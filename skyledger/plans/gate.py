@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import as_utc
 from skyledger.ingest.runs import RUN, missing_responses
-from skyledger.schemas import ENDPOINTS
 from skyledger.sources.tables import VersionedTable
 from skyledger.sources.warehouse import Warehouse
 
@@ -23,7 +22,7 @@ def run_id_of(run_time: datetime) -> str:
 
 
 def missed_cities_table(warehouse: Warehouse) -> VersionedTable:
-    """The cities without a good response, with a partition for each run that failed."""
+    """The cities without a good response, with a partition for each run."""
     return warehouse.mart_table("missed_cities", _MISSED_CITIES, "run_id")
 
 
@@ -38,10 +37,7 @@ def report_missed_cities(
     run_id = F.date_format(RUN, "'scheduled-'yyyyMMdd'T'HHmmssSSSSSS'Z'")
     reported = table.partitions_of(assessed.withColumn("run_id", run_id))
     missed = missing_responses(assessed, registry).withColumn("run_id", run_id)
-    table.replace_partitions(missed, emptied=reported)
-    failures = table.read_partitions(reported).groupBy("run_id", "endpoint").count()
-    expected = registry.count()
-    return [_message(*failure, expected, table) for failure in sorted(failures.collect())]
+    return _report(missed, reported, registry, table)
 
 
 def gate_failure(
@@ -52,19 +48,23 @@ def gate_failure(
     With a `warehouse` the missed cities are stored there, and the message says where. A run that
     passes at a later attempt has its report emptied.
     """
-    landable = assessed.where(F.col("storage_key").isNotNull())
-    covered = dict(landable.groupBy("endpoint").agg(F.count_distinct("city")).collect())
-    run_id, expected = run_id_of(run_time), registry.count()
-    short = [(name, gap) for name in ENDPOINTS if (gap := expected - covered.get(name, 0))]
+    run_id = run_id_of(run_time)
+    missed = missing_responses(assessed, registry, run_time).withColumn("run_id", F.lit(run_id))
     table = warehouse and missed_cities_table(warehouse)
-    if table and (short or not table.read_partitions([run_id]).isEmpty()):
-        missed = missing_responses(assessed, registry, run_time)
-        table.replace_partitions(missed.withColumn("run_id", F.lit(run_id)), emptied=[run_id])
-    return _message(run_id, *short[0], expected, table) if short else None
+    return next(iter(_report(missed, [run_id], registry, table)), None)
 
 
-def _message(
-    run_id: str, endpoint: str, missing: int, expected: int, table: VersionedTable | None
-) -> str:
-    what = f"{run_id}: {missing} of {expected} registered cities have no good {endpoint} response"
-    return f"{what}; they are in {table.full_name} at {table.location.uri}" if table else what
+def _report(
+    missed: DataFrame, run_ids: list[str], registry: DataFrame, table: VersionedTable | None
+) -> list[str]:
+    place = ""
+    if table:
+        table.replace_partitions(missed, emptied=run_ids)
+        missed = table.read_partitions(run_ids)
+        place = f"; they are in {table.full_name} at {table.location.uri}"
+    failures = sorted(missed.groupBy("run_id", "endpoint").count().collect())
+    cities = f"{registry.count()} registered cities" if failures else ""
+    return [
+        f"{run_id}: {count} of {cities} have no good {endpoint} response{place}"
+        for run_id, endpoint, count in failures
+    ]
