@@ -17,6 +17,8 @@ Batches = Iterator[pa.RecordBatch]
 # Working arrays are some tens of times as large as the text that they stem from.
 PORTION_BYTES = 1024**2
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def valid_text(column: str = "text") -> Column:
     """A text as Python can take it: empty for null, and with U+FFFD for bytes that aren't UTF-8."""
@@ -37,7 +39,14 @@ def in_portions(batches: Batches, limit: int = PORTION_BYTES) -> Batches:
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
-    """A column computed by `function`, which gives one value for each text of a portion."""
+    """A column computed by `function`, which gives one value for each text of a portion.
+
+    A batch on its way to Python is held several times outside the heap. So unless the session has
+    a limit of its own, batches are limited to a few portions.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, 4 * PORTION_BYTES)
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[part]) for part in portions(texts)])
