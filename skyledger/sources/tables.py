@@ -16,7 +16,7 @@ from itertools import count, takewhile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import empty
+from skyledger.operators.frames import empty, union_all
 from skyledger.schemas import Columns, ddl
 from skyledger.session import materialize
 from skyledger.sources import catalog
@@ -70,12 +70,13 @@ class Table:
         prefix = f"{self.partition_by[0]}="
         return [folder / f"{prefix}{value}" for value in folder.names(prefix)]
 
-    def _read(self, *folders: Location) -> DataFrame:
-        spark, paths = self.location.spark, [folder.uri for folder in folders if folder.exists()]
-        if not paths:
+    def _read(self, folder: Location, base: Location) -> DataFrame:
+        """The rows below `folder`, with the partition values that its path has below `base`."""
+        spark = self.location.spark
+        if not folder.exists():
             return empty(spark, self.columns)
-        reader = spark.read.schema(ddl(self.columns)).option("basePath", self.location.uri)
-        return reader.parquet(*paths).selectExpr(*self.columns)
+        reader = spark.read.schema(ddl(self.columns)).option("basePath", base.uri)
+        return reader.parquet(folder.uri).selectExpr(*self.columns)
 
     def _write(self, rows: DataFrame, folder: Location, subfolders: Iterable[str] = ()) -> None:
         arranged = rows.selectExpr(*self.columns)
@@ -100,7 +101,7 @@ class AppendOnlyTable(Table):
 
     def read(self) -> DataFrame:
         """All rows; none if the table doesn't exist."""
-        return self._read(self.location)
+        return self._read(self.location, self.location)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> str:
         """Add rows, unless a load of that id is there already. Returns the id."""
@@ -130,7 +131,7 @@ class AppendOnlyTable(Table):
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows that one load added."""
-        return self._read(self._load(load_id))
+        return self._read(self._load(load_id), self.location)
 
     def dates_of_load(self, load_id: str) -> list[str]:
         """The dates that one load added rows to, if the table is partitioned by date."""
@@ -153,10 +154,13 @@ class VersionedTable(Table):
 
     def read(self) -> DataFrame:
         """All rows; none if the table doesn't exist. Materialize them to outlast a later write."""
+        spark = self.location.spark
         if catalog.is_taken(self.full_name, self.location) or not self.publish():
             # Merely reading must not take the name from the warehouse that has it.
-            return self._read(*self._newest_folders(self._versions_after(0))[0])
-        return self.location.spark.table(self.full_name).selectExpr(*self.columns)
+            folders, _ = self._newest_folders(self._versions_after(0))
+            parts = [self._read(folder, folder.parent) for folder in folders]
+            return union_all([empty(spark, self.columns), *parts])
+        return spark.table(self.full_name).selectExpr(*self.columns)
 
     def read_partitions(self, values: Iterable[object]) -> DataFrame:
         """The rows with the given values of the partition column."""
@@ -218,7 +222,7 @@ class VersionedTable(Table):
         return sorted(written - {folder.uri for folder in self._newest_folders(versions)[0]})
 
     def _version(self, number: int) -> Location:
-        return self.location / f"version={number:09d}"
+        return self.location / f"version-{number:09d}"
 
     def _versions_after(self, number: int) -> list[Location]:
         return list(takewhile(Location.exists, map(self._version, count(number + 1))))

@@ -54,7 +54,10 @@ def test_a_scheduled_run_makes_its_date_healthy(command):
     assert command("test")[0] == 0
     assert "|mart_city_comparison|city_name|string|2|0|2|" in command("catalog")[1]
     assert "|before|2025-07-03|3|2|2|6|2|0|OK|NULL|" in command("catch-up --registry")[1]
-    assert "|2025-07-03|OK|n/a|OK|OK|2|-|" in command("status --lake --registry --json")[1]
+    shown = command("status --lake --registry --json")[1]
+    assert "|2025-07-03|OK|n/a|OK|OK|2|" in shown
+    absent = json_lines(shown.split("file:")[1].splitlines()[0])
+    assert len(absent) == 12 and all(row["status_date"] < "2025-07-03" for row in absent)
 
 
 def test_the_steps_can_be_run_by_hand(command, lake_root):
