@@ -2,7 +2,7 @@
 
 Every partition counts the fingerprints of its texts in filters, one for each segment of the
 fingerprint space. The filters of a segment merge in one task. A text whose fingerprint was counted
-once is unique; only the others are compared by their bytes.
+once is unique and stays where it lies; only the others are compared by their bytes.
 """
 
 import math
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import run_offsets
 from skyledger.llm.quotient_filter import QuotientFilter
+from skyledger.llm.sieve import sift
 from skyledger.llm.tasks import Batches
 from skyledger.session import SHUFFLE_SETTING, materialize
 
@@ -37,13 +38,14 @@ def mark_copies(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
     fingerprint = F.shiftleft(F.xxhash64(_bytes_of("text")), 64 - fingerprint_bits)
     rows = docs.select(F.struct("*").alias("document"), fingerprint.alias("fingerprint"))
     repeated = materialize(_repeated_fingerprints(rows.select("fingerprint"), fingerprint_bits))
-    unique = rows.join(repeated, "fingerprint", "left_anti").select(
+    cleared, suspects = sift(rows, repeated, "fingerprint")
+    unique = cleared.unionByName(suspects.join(repeated, "fingerprint", "left_anti")).select(
         "document",
         F.col("document.doc_id").alias("keep_id"),
         F.lit(1).cast("bigint").alias("group_size"),
         F.lit(True).alias("kept"),
     )
-    return unique.unionByName(_compare_bytes(rows.join(repeated, "fingerprint", "left_semi")))
+    return unique.unionByName(_compare_bytes(suspects.join(repeated, "fingerprint", "left_semi")))
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:

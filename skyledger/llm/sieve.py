@@ -5,6 +5,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.session import materialize
+
 # The bitmap takes 32 MiB at most. With more values than bits it merely lets more rows through.
 MAX_BITS = 2**28
 
@@ -27,3 +29,9 @@ def may_be_in(wanted: DataFrame, column: str) -> Column:
         return pa.array(shared.value[places >> 3] >> (places & 7) & 1 == 1)
 
     return F.arrow_udf(is_set, "boolean")(bit)
+
+
+def sift(rows: DataFrame, wanted: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that can't match `wanted`, where they lie, and a stored copy of the others."""
+    may_match = may_be_in(wanted, column)
+    return rows.where(~may_match), materialize(rows.where(may_match))
