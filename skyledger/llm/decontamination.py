@@ -1,7 +1,7 @@
 """Finding benchmark passages in a corpus, despite changes of case, punctuation and spelling.
 
 The benchmark is indexed in slices of bounded size. Each slice is broadcast and searched for in all
-texts where they lie, so the corpus is never shuffled. Most benchmarks fit one slice.
+texts where they lie. Between slices only the leaks are stored, never the corpus.
 """
 
 import math
@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.qgrams import EditBudget, PassageIndex
+from skyledger.llm.sieve import sift
 from skyledger.llm.tasks import per_text, portions, share, struct_of, valid_text
+from skyledger.operators.frames import union_all
 from skyledger.session import materialize
 
 INDEX_BYTES = 4 * 1024**2
@@ -36,13 +38,17 @@ def find_leaks(
     texts neither leak nor are leaked; a repeated benchmark row counts once, and items that share
     an id or have none are still searched for. Without items, every array is empty.
     """
-    no_leaks = F.array().cast(_LEAKS).alias("leaks")
-    rows = docs.select(F.struct("*").alias("document"), no_leaks)
+    text = valid_text("document.text")
+    rows = docs.select(F.struct("*").alias("document")).withColumn("digest", F.sha2(text, 256))
+    found, earlier = F.array().cast(_LEAKS), []
     for number, items in enumerate(_slices(benchmark, index_bytes)):
+        if number:
+            leaking = rows.select("digest", found.alias("leaks")).where(F.size("leaks") > 0)
+            earlier.append(materialize(leaking.dropDuplicates(["digest"])))
         index = share(docs.sparkSession, (items["item_id"], PassageIndex(items["text"], budget)))
-        found = per_text(partial(_leaks, index), _LEAKS, valid_text("document.text"))
-        rows = (materialize(rows) if number else rows).withColumn("leaks", F.concat("leaks", found))
-    return rows.withColumn("leaks", F.sort_array("leaks"))
+        found = per_text(partial(_leaks, index), _LEAKS, text)
+    leaks = F.sort_array(F.concat("leaks", found)).alias("leaks")
+    return _with_stored_leaks(rows, earlier).select("document", leaks)
 
 
 def drop_contaminated(
@@ -52,6 +58,18 @@ def drop_contaminated(
     return find_leaks(docs, benchmark, budget).where(F.size("leaks") == 0).select("document.*")
 
 
+def _with_stored_leaks(rows: DataFrame, stored: list[DataFrame]) -> DataFrame:
+    """Add the `leaks` that earlier slices found for each `digest`. Most rows skip the join."""
+    no_leaks = F.array().cast(_LEAKS)
+    if not stored:
+        return rows.withColumn("leaks", no_leaks)
+    of_all_slices = F.flatten(F.collect_list("leaks")).alias("leaks")
+    leaking = materialize(union_all(stored).groupBy("digest").agg(of_all_slices))
+    clean, suspects = sift(rows, leaking, "digest")
+    joined = union_all([clean, suspects.join(leaking, "digest", "left")], fill_missing=True)
+    return joined.withColumn("leaks", F.coalesce("leaks", no_leaks))
+
+
 def _slices(benchmark: DataFrame, index_bytes: int) -> Iterator[pa.RecordBatch]:
     """The items, fetched a part at a time and cut to `index_bytes` or to a single item."""
     items = benchmark.select(F.col("item_id").cast("bigint"), valid_text().alias("text"))
