@@ -2,70 +2,120 @@
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from skyledger.llm.arrays import owners, run_offsets, slices
+from skyledger.llm.arrays import run_offsets, slices
 from skyledger.llm.tasks import Batches
 from skyledger.operators.components import local_roots
+from skyledger.operators.frames import union_all
 from skyledger.session import materialize
 
-# Given payloads and the offsets of their tiles, pairs of rows that connect all that is similar
-# within a tile.
-Comparison = Callable[[pa.Array, np.ndarray], np.ndarray]
-
 _ROWS_PER_CALL = 4096
-_FINDINGS = "a bigint, b bigint, group bigint"
 
+# Members lie in rings around their pivot, and a link reaches across no more than this many.
+_RINGS_PER_LINK = 8
+
+# Strays get a pivot of their own if two of them in a block are connected at least this often.
+_LEAST_COMPANY = 0.1
+
+# A row is a link from `a` to `b`, or else tells how member `a` stands to the pivot of its group.
+_FINDINGS = pa.schema(
+    {
+        **dict.fromkeys(("a", "b", "group", "ring"), pa.int64()),
+        **dict.fromkeys(("block_share", "company"), pa.float64()),
+        "is_stray": pa.bool_(),
+    }
+)
+
+
+class Metric(NamedTuple):
+    """How payloads are compared.
+
+    Given payloads and the offsets of their tiles, `links` gives pairs of rows that connect all that
+    is similar within a tile. `distances` tells how far each payload is from the first. They obey
+    the triangle inequality, and similar payloads are no more than 1 apart.
+    """
+
+    links: Callable[[pa.Array, np.ndarray], np.ndarray]
+    distances: Callable[[pa.Array], np.ndarray]
 
-def link_groups(members: DataFrame, compare: Comparison) -> DataFrame:
+
+def link_groups(members: DataFrame, metric: Metric) -> DataFrame:
     """Links (`a`, `b`) that connect two members of a group whenever a chain of similar ones does.
 
-    `members` has `group`, `node`, `payload`, the group's smallest node as `pivot`, and the number
-    of `blocks` to cut the group into. No task compares more than two blocks.
+    `members` has `group`, `node`, `payload`, one node of the group as `pivot`, and the number of
+    `blocks` to cut the group into. No task compares more than two blocks.
 
     First every block is compared within itself and with the pivot. That settles small groups, and
-    large groups of mutually similar members, in linear time. Members that didn't reach the pivot
-    are then compared with all other blocks, so that no link is lost.
+    the pivot's own cluster, in linear time. The strays, which didn't reach the pivot, then meet
+    only those members whose distance from it allows a link. Where strays cluster, they are a group
+    with a new pivot in the next pass, so two large clusters aren't compared pair by pair.
     """
-    homed = members.withColumn("home", _block(F.col("blocks")))
-    is_pivot = F.col("node") == F.col("pivot")
-    visited = F.when(is_pivot, _up_to("blocks")).otherwise(F.array("home"))
-    first = homed.withColumn("block", F.explode(visited)).withColumn("portion", F.lit(0))
-    found = materialize(_compare_tiles(first, is_pivot & (F.col("blocks") > 1), compare))
-    links = found.where("b IS NOT NULL").select("a", "b")
-
-    strays = found.where("b IS NULL").select("group", F.col("a").alias("node"))
-    if strays.isEmpty():
-        return links
-    second = _stray_tiles(homed.where("blocks > 1"), strays)
-    # Which links stand for a component depends on the order of rows, so no task may be repeated
-    # once a part of its output has been read.
-    more = materialize(_compare_tiles(second, F.lit(False), compare))
-    return links.unionByName(more.select("a", "b"))
-
-
-def _stray_tiles(members: DataFrame, strays: DataFrame) -> DataFrame:
-    """The strays of a group are cut into portions as large as its blocks; each meets each block."""
-    marked = members.join(strays.withColumn("stray", F.lit(True)), ["group", "node"], "left")
-    marked = materialize(marked)
-    needed = F.ceil(F.max("blocks") * F.count("stray") / F.count("*")).alias("portions")
-    portions = materialize(marked.groupBy("group").agg(needed).where("portions > 0"))
-
-    def tile(block: Column, portion: Column) -> Column:
-        return F.struct(block.alias("block"), portion.alias("portion"))
-
-    own_portion = _block(F.col("portions"))
-    as_host = F.transform(_up_to("portions"), lambda portion: tile(F.col("home"), portion))
-    as_guest = F.transform(_up_to("blocks"), lambda block: tile(block, own_portion))
-    tiles = F.when(F.col("stray"), F.concat(as_host, as_guest)).otherwise(as_host)
-    return marked.join(portions, "group").select("*", F.inline(tiles))
-
-
-def _block(count: Column) -> Column:
+    findings = []
+    while True:
+        findings.append(_compare_tiles(_pivot_tiles(members), metric))
+        placed = findings[-1].where("b IS NULL").withColumnRenamed("a", "node")
+        if placed.where("is_stray").isEmpty():
+            break
+        placed = materialize(placed.join(materialize(_stray_groups(placed)), "group"))
+        payloads = members.select("group", "node", "payload")
+        findings.append(_compare_tiles(_stray_tiles(placed, payloads), metric))
+
+        clustered = placed.where("is_stray AND goes_on").select("group", "node", "pivot", "blocks")
+        if clustered.isEmpty():
+            break
+        members = materialize(clustered.join(payloads, ["group", "node"]))
+    return union_all(findings).where("b IS NOT NULL").select("a", "b")
+
+
+def _pivot_tiles(members: DataFrame) -> DataFrame:
+    """Every block is a tile. If a group has several, its pivot is the anchor of each."""
+    is_anchor = (F.col("node") == F.col("pivot")) & (F.col("blocks") > 1)
+    visited = F.when(is_anchor, _up_to("blocks")).otherwise(F.array(_one_of("blocks")))
+    seated = members.select("*", is_anchor.alias("is_anchor"), F.explode(visited).alias("block"))
+    return seated.withColumn("tile", F.xxhash64("group", "block"))
+
+
+def _stray_groups(placed: DataFrame) -> DataFrame:
+    """Whether the strays of a group go on to another pass, and their `pivot` and `blocks` there."""
+    blocks = F.ceil(F.sum("block_share"))
+    is_clustered = F.zeroifnull(F.avg("company")) >= _LEAST_COMPANY
+    strays = placed.where("is_stray").groupBy("group")
+    return strays.agg(
+        (is_clustered & (blocks > 1)).alias("goes_on"),
+        F.max(F.struct("company", "node"))["node"].alias("pivot"),
+        blocks.alias("blocks"),
+    )
+
+
+def _stray_tiles(placed: DataFrame, payloads: DataFrame) -> DataFrame:
+    """A ring is cut into blocks and the strays within its reach into portions; each meets each."""
+    ring, is_guest, share = F.col("ring"), F.col("is_guest"), F.col("block_share")
+    reached = F.explode(F.sequence(ring - _RINGS_PER_LINK, ring + _RINGS_PER_LINK))
+    guests = placed.where("is_stray").withColumns({"ring": reached, "is_guest": F.lit(True)})
+    hosts = placed.where("NOT (is_stray AND goes_on)").withColumn("is_guest", F.lit(False))
+    seats = guests.unionByName(hosts).select("group", "node", ring, is_guest, share)
+    rings = seats.groupBy("group", "ring").agg(
+        F.ceil(F.sum(F.when(~is_guest, share))).alias("blocks"),
+        F.ceil(F.sum(F.when(is_guest, share))).alias("portions"),
+    )
+    meeting = materialize(seats.join(materialize(rings.dropna()), ["group", "ring"]))
+
+    tile = partial(F.xxhash64, "group", "ring")
+    as_host = F.transform(_up_to("portions"), lambda portion: tile(_one_of("blocks"), portion))
+    as_guest = F.transform(_up_to("blocks"), lambda block: tile(block, _one_of("portions")))
+    tiles = F.explode(F.when(is_guest, as_guest).otherwise(as_host))
+    seated = meeting.join(payloads, ["group", "node"])
+    return seated.withColumns({"tile": tiles, "is_anchor": F.lit(False)})
+
+
+def _one_of(count: str) -> Column:
     return F.pmod(F.xxhash64("node"), count)
 
 
@@ -73,30 +123,52 @@ def _up_to(count: str) -> Column:
     return F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1)
 
 
-def _compare_tiles(rows: DataFrame, is_anchor: Column, compare: Comparison) -> DataFrame:
-    """Links, and a row without `b` for each member that isn't linked to its tile's anchor."""
-    tile = F.xxhash64("group", "block", "portion").alias("tile")
-    tiled = rows.select(tile, "group", "node", "payload", is_anchor.alias("is_anchor"))
-    ordered = tiled.repartition("tile").sortWithinPartitions("tile")
-    return ordered.mapInArrow(partial(_findings, compare), _FINDINGS)
+def _compare_tiles(rows: DataFrame, metric: Metric) -> DataFrame:
+    """The findings of all tiles.
+
+    Which links stand for a component depends on the order of rows, so they are stored: no task may
+    be repeated once a part of its output has been read.
+    """
+    tiled = rows.select("tile", "group", "node", "payload", "is_anchor")
+    ordered = tiled.repartition("tile").sortWithinPartitions("tile", F.desc("is_anchor"))
+    return materialize(ordered.mapInArrow(partial(_findings, metric), from_arrow_schema(_FINDINGS)))
 
 
-def _findings(compare: Comparison, batches: Batches) -> Batches:
+def _findings(metric: Metric, batches: Batches) -> Batches:
     for rows in _whole_tiles(batches):
         tiles = run_offsets(rows["tile"].to_numpy())
         nodes, node_of = np.unique(rows["node"].to_numpy(), return_inverse=True)
-        root = local_roots(len(nodes), node_of[compare(rows["payload"], tiles)])
+        root = local_roots(len(nodes), node_of[metric.links(rows["payload"], tiles)])
         linked = root != np.arange(len(nodes))
-        no_group = pa.nulls(linked.sum(), pa.int64())
-        yield pa.record_batch({"a": nodes[linked], "b": nodes[root[linked]], "group": no_group})
+        yield _as_findings(a=nodes[linked], b=nodes[root[linked]])
 
-        tile_of = owners(np.diff(tiles))
         anchors = np.flatnonzero(rows["is_anchor"].to_numpy(zero_copy_only=False))
-        goal = np.full(len(tiles), -1)
-        goal[tile_of[anchors]] = root[node_of[anchors]]
-        strays = rows.filter((goal[tile_of] >= 0) & (goal[tile_of] != root[node_of]))
-        no_link = pa.nulls(len(strays), pa.int64())
-        yield pa.record_batch({"a": strays["node"], "b": no_link, "group": strays["group"]})
+        for start, stop in zip(anchors, tiles[np.searchsorted(tiles, anchors, "right")]):
+            if stop > start + 1:
+                yield _place(metric, rows[start:stop], root[node_of[start:stop]])
+
+
+def _place(metric: Metric, tile: pa.RecordBatch, roots: np.ndarray) -> pa.RecordBatch:
+    """How the members of a tile stand to its anchor, which is the first row.
+
+    A stray's `company` is the share of the tile's other strays that it is connected with.
+    """
+    members, is_stray = tile[1:], roots[1:] != roots[0]
+    _, component, sizes = np.unique(roots[1:], return_inverse=True, return_counts=True)
+    others = is_stray.sum() - 1
+    return _as_findings(
+        a=members["node"],
+        group=members["group"],
+        ring=np.floor(metric.distances(tile["payload"])[1:] * _RINGS_PER_LINK).astype(np.int64),
+        block_share=np.full(len(members), 1 / len(members)),
+        company=pa.array((sizes[component] - 1) / max(others, 1), mask=~is_stray | (others < 1)),
+        is_stray=is_stray,
+    )
+
+
+def _as_findings(**columns: Any) -> pa.RecordBatch:
+    blank = {field.name: pa.nulls(len(columns["a"]), field.type) for field in _FINDINGS}
+    return pa.record_batch(blank | columns, schema=_FINDINGS)
 
 
 def _whole_tiles(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import probminhash
 from skyledger.llm.arrays import offsets_of
-from skyledger.llm.linking import link_groups
+from skyledger.llm.linking import Metric, link_groups
 from skyledger.llm.probminhash import Shingles
-from skyledger.llm.sieve import may_be_in
+from skyledger.llm.sieve import may_be_in, sift
 from skyledger.llm.tasks import per_text, portions, struct_of, valid_text
 from skyledger.llm.texts import Flat, as_binary
 from skyledger.operators.components import connected_components
@@ -96,10 +96,9 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     keepers = materialize(classes.where("size > 1"))
     contested = materialize(classed.join(keepers, "root", "left_semi").select("row_key"))
 
-    keyed, may_lose = _keyed(docs), may_be_in(contested, "row_key")
-    suspects = materialize(keyed.where(may_lose))
+    alone, suspects = sift(_keyed(docs), contested, "row_key")
     kept = [
-        keyed.where(~may_lose),
+        alone,
         suspects.join(contested, "row_key", "left_anti"),
         suspects.join(keepers, "row_key", "left_semi").dropDuplicates(["row_key"]),
     ]
@@ -121,9 +120,11 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = materialize(sketched.select("doc_id", "row_key", "bytes", "sketch.*"))
     nodes = materialize(sketches.select("node", F.col("signature").alias("payload")).distinct())
     buckets = _buckets(nodes, similarity).join(nodes, "node")
-    families = connected_components(link_groups(buckets, partial(_agreeing, similarity)))
+    by_signature = Metric(partial(_agreeing, similarity), partial(_slots_apart, similarity))
+    families = connected_components(link_groups(buckets, by_signature))
     members = _family_texts(families, sketches, texts, similarity)
-    classes = connected_components(link_groups(members, partial(_verified, similarity)))
+    by_text = Metric(partial(_verified, similarity), partial(_texts_apart, similarity))
+    classes = connected_components(link_groups(members, by_text))
     root = F.coalesce("root", "node").alias("root")
     return materialize(sketches.join(classes, "node", "left").select("doc_id", "row_key", root))
 
@@ -186,7 +187,7 @@ def _sketch(similarity: Similarity, texts: pa.Array) -> pa.StructArray:
 
 def _agreeing(similarity: Similarity, payloads: pa.Array, tiles: np.ndarray) -> np.ndarray:
     """The pairs whose signatures nearly agree. All tiles are swept at once, by distance in rows."""
-    values = np.frombuffer(b"".join(payloads.to_pylist()), np.uint16).reshape(len(payloads), -1)
+    values = _slot_values(payloads)
     tile_ends = np.repeat(tiles[1:], np.diff(tiles))
     least = similarity.least_slots
     rows = np.arange(len(values))
@@ -198,6 +199,16 @@ def _agreeing(similarity: Similarity, payloads: pa.Array, tiles: np.ndarray) ->
     return np.concatenate(pairs, axis=1)
 
 
+def _slots_apart(similarity: Similarity, payloads: pa.Array) -> np.ndarray:
+    """The slots in which each signature differs from the first, per those that a link allows."""
+    values = _slot_values(payloads)
+    return (values != values[0]).sum(axis=1) / (similarity.slots - similarity.least_slots + 0.5)
+
+
+def _slot_values(signatures: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint16).reshape(len(signatures), -1)
+
+
 def _verified(similarity: Similarity, texts: pa.Array, tiles: np.ndarray) -> np.ndarray:
     """A spanning forest of each tile's links. A pair that is connected already isn't measured."""
     least = similarity.threshold - _ROUNDING
@@ -215,6 +226,13 @@ def _verified(similarity: Similarity, texts: pa.Array, tiles: np.ndarray) -> np.
     return np.array(pairs, np.int64).reshape(-1, 2).T
 
 
+def _texts_apart(similarity: Similarity, texts: pa.Array) -> np.ndarray:
+    """One less the similarity to the first text, which is a metric, per what a link allows."""
+    shingles = _shingle_all(texts, similarity.shingle_words)
+    alike = [probminhash.probability_jaccard(shingles, 0, text) for text in range(len(texts))]
+    return (1 - np.array(alike)) / (1 - similarity.threshold + 2 * _ROUNDING)
+
+
 def _shingle_all(texts: pa.Array, words: int) -> Shingles:
     parts = [probminhash.shingle(texts[part], words) for part in portions(texts)]
     return Shingles(

@@ -1,0 +1,54 @@
+"""Points in a plane, linked if at most 1 apart, against all pairs."""
+
+import numpy as np
+import pytest
+
+from skyledger.llm.linking import Metric, link_groups
+from skyledger.operators.components import local_roots
+from tests.support import tuples
+
+BLOCK = 16
+MEMBERS = "group bigint, node bigint, payload array<double>, pivot bigint, blocks bigint"
+
+
+def cloud(count, centre, width):
+    return np.random.default_rng(count).uniform(0, width, (count, 2)) @ [1, 1j] + centre
+
+
+@pytest.fixture
+def rows_compared(spark, without_broadcasts):
+    """Link points around the first as pivot, check the components, and tell the work done."""
+
+    def run(*clouds):
+        points, work = np.concatenate(clouds), spark.sparkContext.accumulator(0)
+
+        def gaps(payloads):
+            places = np.array(payloads.to_pylist()) @ [1, 1j]
+            return np.abs(places[:, None] - places)
+
+        def links(payloads, tiles):
+            work.add(len(payloads))
+            bounds = zip(tiles, tiles[1:])
+            return np.vstack([a + np.argwhere(gaps(payloads[a:b]) <= 1) for a, b in bounds]).T
+
+        blocks = len(points) // BLOCK
+        rows = [(7, node, [at.real, at.imag], 0, blocks) for node, at in enumerate(points.tolist())]
+        metric = Metric(links, lambda payloads: gaps(payloads)[0])
+        found = np.array(tuples(link_groups(spark.createDataFrame(rows, MEMBERS), metric))).T
+        all_pairs = np.argwhere(np.abs(points[:, None] - points) <= 1).T
+        assert (local_roots(len(points), found) == local_roots(len(points), all_pairs)).all()
+        return work.value / len(points)
+
+    return run
+
+
+def test_no_link_is_lost_among_scattered_points(rows_compared):
+    assert rows_compared(cloud(400, 0, 19)) > 1
+
+
+def test_one_narrow_bridge_joins_two_clusters(rows_compared):
+    assert rows_compared(cloud(300, 0, 0.05), [0.95, 1.949], cloud(200, 2.8, 0.05)) > 1
+
+
+def test_large_clusters_take_linear_work_even_if_the_pivot_is_an_outlier(rows_compared):
+    assert rows_compared([-1.5], cloud(1500, 0, 0.1), cloud(1000, 1.4, 0.1)) < 4
