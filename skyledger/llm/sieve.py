@@ -22,13 +22,11 @@ def may_be_in(wanted: DataFrame, column: str) -> Column:
     bitmap = np.zeros((pages, _PAGE_BITS // 8), np.uint8)
     for page, content in filled.collect():
         bitmap[page] = np.frombuffer(content, np.uint8)
-    shared = wanted.sparkSession.sparkContext.broadcast(bitmap.ravel())
-
-    def is_set(bits: pa.Array) -> pa.Array:
-        places = bits.to_numpy()
-        return pa.array(shared.value[places >> 3] >> (places & 7) & 1 == 1)
-
-    return F.arrow_udf(is_set, "boolean")(bit)
+    words = bitmap.view("<i8").ravel()
+    one_row = pa.table({"words": pa.ListArray.from_arrays([0, len(words)], words)})
+    # As a subquery, the bitmap travels with the tasks and stays out of the plan's text.
+    word = F.get(wanted.sparkSession.createDataFrame(one_row).scalar(), (bit / 64).cast("int"))
+    return F.bit_get(word, (bit % 64).cast("int")) == 1
 
 
 def sift(rows: DataFrame, wanted: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:

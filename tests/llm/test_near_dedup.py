@@ -15,7 +15,7 @@ from skyledger.llm import probminhash
 from skyledger.llm.near_dedup import Similarity, drop_near_copies, mark_near_copies
 from skyledger.llm.sieve import may_be_in
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_edits
-from tests.support import tuples
+from tests.support import plan_of, tuples
 
 REPETITIVE_TEXTS = st.lists(st.sampled_from("abc"), max_size=30).map(" ".join)
 
@@ -127,3 +127,4 @@ def test_the_sieve_passes_every_wanted_value_and_few_others(spark):
     wanted = spark.range(0, 100_000, 50)
     passed = spark.range(100_000).where(may_be_in(wanted, "id"))
     assert wanted.subtract(passed).isEmpty() and passed.count() < 2 * wanted.count()
+    assert "Python" not in plan_of(passed)
