@@ -1,5 +1,6 @@
 """How runs went: each city's outcome in a hand-started one, and the gate of a scheduled one."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from http import HTTPStatus
 
@@ -117,15 +118,15 @@ def check_completeness(responses: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def missing_responses(
-    assessed: DataFrame, registry: DataFrame, run_time: datetime | None = None
+    assessed: DataFrame, registry: DataFrame, run_times: Sequence[datetime] = ()
 ) -> DataFrame:
     """Per run and endpoint, each registry city without a good response, and how its last went.
 
-    A `run_time` names the only run, which is then reported even if it has no response at all.
+    `run_times` name the runs, which are then reported even if they have no response at all.
     """
     runs = assessed.select(RUN).distinct()
-    if run_time:
-        runs = registry.sparkSession.range(1).select(instant(run_time).alias(RUN))
+    if run_times:
+        runs = registry.sparkSession.tvf.explode(F.array(*map(instant, run_times))).toDF(RUN)
     steps = runs.withColumn("endpoint", F.explode(F.lit(list(ENDPOINTS))))
     is_good = F.col("verdict") == OK
     cities = registry.select(F.col("name").alias("city"))

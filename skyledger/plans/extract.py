@@ -31,16 +31,20 @@ def land(
 
     Returns the number of files.
     """
-    refused = extraction.refusals(assessed)
-    new = refused.join(warehouse.refusals.read(), "response_id", "left_anti")
     files, _ = concurrently(
         warehouse.spark,
         lambda: lake.land(extraction.documents_to_land(assessed, responses, registry)),
-        lambda: warehouse.refusals.append(new),
+        lambda: record_refusals(assessed, warehouse),
     )
     return files
 
 
+def record_refusals(assessed: DataFrame, warehouse: Warehouse) -> None:
+    """Store the assessed responses that aren't landed, unless they are stored already."""
+    refused = extraction.refusals(assessed)
+    warehouse.refusals.append(refused.join(warehouse.refusals.read(), "response_id", "left_anti"))
+
+
 def preview_city(responses: DataFrame, registry: DataFrame, city: str) -> DataFrame:
     """What landing would make of each response for one city. Nothing is written."""
     selected = select_city(registry, city)

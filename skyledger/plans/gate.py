@@ -1,8 +1,9 @@
 """The work list of a failed scheduled run: which registered cities it missed, and why."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import as_utc
@@ -34,30 +35,35 @@ def report_missed_cities(
     Returns a message for each run and endpoint that failed.
     """
     table = missed_cities_table(warehouse)
-    run_id = F.date_format(RUN, "'scheduled-'yyyyMMdd'T'HHmmssSSSSSS'Z'")
-    reported = table.partitions_of(assessed.withColumn("run_id", run_id))
-    missed = missing_responses(assessed, registry).withColumn("run_id", run_id)
-    return _report(missed, reported, registry, table)
+    reported = table.partitions_of(assessed.withColumn("run_id", _run_id()))
+    failures = _report(missing_responses(assessed, registry), reported, registry, table)
+    return [message for _, message in failures]
 
 
-def gate_failure(
-    assessed: DataFrame, registry: DataFrame, run_time: datetime, warehouse: Warehouse | None
-) -> str | None:
-    """Why the responses of one run fail the gate, if they do. Current weather is named first.
+def gate_failures(
+    assessed: DataFrame,
+    registry: DataFrame,
+    run_times: Sequence[datetime],
+    warehouse: Warehouse | None,
+) -> dict[str, str]:
+    """By the id of each run that fails the gate, why it does. Current weather is named first.
 
     With a `warehouse` the missed cities are stored there, and the message says where. A run that
     passes at a later attempt has its report emptied.
     """
-    run_id = run_id_of(run_time)
-    missed = missing_responses(assessed, registry, run_time).withColumn("run_id", F.lit(run_id))
+    missed = missing_responses(assessed, registry, run_times)
     table = warehouse and missed_cities_table(warehouse)
-    return next(iter(_report(missed, [run_id], registry, table)), None)
+    return dict(reversed(_report(missed, list(map(run_id_of, run_times)), registry, table)))
+
+
+def _run_id() -> Column:
+    return F.date_format(RUN, "'scheduled-'yyyyMMdd'T'HHmmssSSSSSS'Z'")
 
 
 def _report(
     missed: DataFrame, run_ids: list[str], registry: DataFrame, table: VersionedTable | None
-) -> list[str]:
-    place = ""
+) -> list[tuple[str, str]]:
+    missed, place = missed.withColumn("run_id", _run_id()), ""
     if table:
         table.replace_partitions(missed, emptied=run_ids)
         missed = table.read_partitions(run_ids)
@@ -65,6 +71,6 @@ def _report(
     failures = sorted(missed.groupBy("run_id", "endpoint").count().collect())
     cities = f"{registry.count()} registered cities" if failures else ""
     return [
-        f"{run_id}: {count} of {cities} have no good {endpoint} response{place}"
+        (run_id, f"{run_id}: {count} of {cities} have no good {endpoint} response{place}")
         for run_id, endpoint, count in failures
     ]

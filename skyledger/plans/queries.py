@@ -23,7 +23,7 @@ from skyledger.models.staging import stage_current
 from skyledger.monitoring.dictionary import document_models
 from skyledger.operators.frames import literal_rows, stack
 from skyledger.plans import build, extract, gate, load, maintenance, recovery
-from skyledger.plans.scheduled import run_scheduled
+from skyledger.plans.scheduled import run_backlog
 from skyledger.schemas import CURRENT, ENDPOINTS, FORECAST, READING_KEY, parse_columns
 from skyledger.session import materialize, workspace
 from skyledger.sources.dataset import read_table
@@ -47,10 +47,9 @@ def scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
     tables += [model.table(warehouse) for model in (DAILY, COMPARISON, OUTLOOK, COMBINED)]
 
     starts = responses.where(F.col("run_kind") == SCHEDULED).select(F.unix_micros(RUN)).distinct()
+    run_times = [EPOCH + timedelta(microseconds=micros) for (micros,) in starts.collect()]
     history, sizes = [], {}
-    for (micros,) in sorted(starts.collect()):
-        run_time = EPOCH + timedelta(microseconds=micros)
-        result = run_scheduled(responses, registry, lake, warehouse, run_time)
+    for run_time, result in run_backlog(responses, registry, lake, warehouse, run_times):
         if result.gate_passed:
             rows = stack("table", {table.name: table.read().select() for table in tables})
             sizes = dict(rows.groupBy("table").count().collect())

@@ -2,20 +2,20 @@
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import as_utc, instant
-from skyledger.ingest.extraction import assess, keys_to_land
+from skyledger.ingest.extraction import assess, documents_to_land, keys_to_land
 from skyledger.ingest.runs import RUN, SCHEDULED
 from skyledger.plans.build import update_models
-from skyledger.plans.extract import land
-from skyledger.plans.gate import gate_failure, run_id_of
+from skyledger.plans.extract import record_refusals
+from skyledger.plans.gate import gate_failures, run_id_of
 from skyledger.plans.load import load_documents
 from skyledger.session import concurrently
 from skyledger.sources.folders import Location
@@ -24,6 +24,8 @@ from skyledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_EXTRACTED = "extract.json"
+
 
 class IncompleteRunError(RuntimeError):
     """A scheduled run missed a registered city, so nothing was loaded."""
@@ -66,44 +68,81 @@ def run_scheduled(
     without doubling a row. A run that the gate stopped starts over, since late responses may have
     completed it. A dry run gives the same result and writes nothing.
     """
-    run_time = as_utc(run_time)
-    run_id = run_id_of(run_time)
-    journal = warehouse.root / "runs" / run_id
-    own = responses.where((F.col("run_kind") == SCHEDULED) & (F.col(RUN) == instant(run_time)))
-
-    extracted = journal / "extract.json"
-    if extracted.exists():
-        result = RunResult(**json.loads(extracted.read_text()))
-    else:
-        result = _extract(own, registry, lake, None if dry_run else warehouse, run_time)
-        if result.gate_passed and not dry_run:
-            extracted.write_text(json.dumps(asdict(result)))
-    log.info("%s: %s", run_id, result)
-
-    if result.gate_passed and not dry_run:
-        documents = lake.documents(run_time.date())
-        _once(journal / "load.done", lambda: load_documents(documents, warehouse, run_id))
-        _once(journal / "build.done", lambda: update_models(warehouse, run_time))
-    return result
+    if dry_run:
+        return _try_run(responses, registry, run_time)
+    return dict(run_backlog(responses, registry, lake, warehouse, [run_time]))[as_utc(run_time)]
+
+
+def run_backlog(
+    responses: DataFrame,
+    registry: DataFrame,
+    lake: FolderLake,
+    warehouse: Warehouse,
+    run_times: Iterable[datetime],
+) -> Iterator[tuple[datetime, RunResult]]:
+    """Carry out runs in order as `run_scheduled` does, and yield each when it has ended.
+
+    Verdicts and gates don't depend on earlier runs, so one pass decides them for all. Documents are
+    landed run by run, since a load must not see those of a later one.
+    """
+    journals = {
+        as_utc(run_time): warehouse.root / "runs" / run_id_of(run_time) for run_time in run_times
+    }
+    waiting = sorted(time for time in journals if not (journals[time] / _EXTRACTED).exists())
+    extractions = _extract(responses, registry, lake, warehouse, waiting)
+    for run_time, journal in sorted(journals.items()):
+        if run_time in waiting:
+            result = next(extractions)
+            if result.gate_passed:
+                (journal / _EXTRACTED).write_text(json.dumps(asdict(result)))
+        else:
+            result = RunResult(**json.loads((journal / _EXTRACTED).read_text()))
+        log.info("%s: %s", journal.name, result)
+
+        if result.gate_passed:
+            _once(journal / "load.done", partial(_load, lake, warehouse, run_time))
+            _once(journal / "build.done", partial(update_models, warehouse, run_time))
+        yield run_time, result
 
 
 def _extract(
     responses: DataFrame,
     registry: DataFrame,
     lake: FolderLake,
-    warehouse: Warehouse | None,
-    run_time: datetime,
-) -> RunResult:
-    """Land and gate side by side. Without a warehouse this is a dry run."""
-    assessed = assess(responses, registry, store=warehouse is not None)
+    warehouse: Warehouse,
+    run_times: Sequence[datetime],
+) -> Iterator[RunResult]:
+    """Land each run when its result is asked for. All are gated while the first is landed."""
+    assessed = assess(responses.where(_of_runs(*run_times)), registry)
+
+    def land(run_time: datetime) -> int:
+        own = _of_runs(run_time)
+        return lake.land(documents_to_land(assessed.where(own), responses.where(own), registry))
+
+    first_files, failures, _ = concurrently(
+        lake.spark,
+        partial(land, run_times[0]),
+        partial(gate_failures, assessed, registry, run_times, warehouse),
+        partial(record_refusals, assessed, warehouse),
+    )
+    for number, run_time in enumerate(run_times):
+        files = land(run_time) if number else first_files
+        yield RunResult(files, failures.get(run_id_of(run_time)))
+
+
+def _try_run(responses: DataFrame, registry: DataFrame, run_time: datetime) -> RunResult:
+    assessed = assess(responses.where(_of_runs(run_time)), registry, store=False)
+    gate = partial(gate_failures, assessed, registry, [run_time], None)
+    files, failures = concurrently(responses.sparkSession, keys_to_land(assessed).count, gate)
+    return RunResult(files, failures.get(run_id_of(run_time)))
+
+
+def _of_runs(*run_times: datetime) -> Column:
+    return (F.col("run_kind") == SCHEDULED) & F.col(RUN).isin(*map(instant, run_times))
 
-    def files() -> int:
-        if warehouse is None:
-            return keys_to_land(assessed).count()
-        return land(assessed, responses, registry, lake, warehouse)
 
-    gate = partial(gate_failure, assessed, registry, run_time, warehouse)
-    return RunResult(*concurrently(lake.spark, files, gate))
+def _load(lake: FolderLake, warehouse: Warehouse, run_time: datetime) -> None:
+    load_documents(lake.documents(run_time.date()), warehouse, run_id_of(run_time))
 
 
 def _once(marker: Location, step: Callable[[], None]) -> None:

@@ -12,7 +12,7 @@ from skyledger.models.published import COMBINED, DAILY, PUBLISHED
 from skyledger.models.staging import stage_current, stage_forecast
 from skyledger.plans import build, gate, load, maintenance, recovery, scheduled
 from skyledger.sources.folders import Location
-from skyledger.sources.lake import CapturedLake
+from skyledger.sources.lake import CapturedLake, FolderLake
 from skyledger.sources.warehouse import RawTable
 from tests.samples import (
     NOON,
@@ -92,7 +92,7 @@ def test_a_stopped_run_resumes_without_doubling_a_row(run, warehouse):
         run(rows)
     assert raw_counts(warehouse) == [2, 0] and not DAILY.is_published(warehouse)
 
-    with patch.object(scheduled, "land") as land:
+    with patch.object(FolderLake, "land") as land:
         assert run(rows) == scheduled.RunResult(4, None)
     land.assert_not_called()
     assert raw_counts(warehouse) == [2, 6] and DAILY.read(warehouse).count() == 2
@@ -102,6 +102,17 @@ def test_a_stopped_run_resumes_without_doubling_a_row(run, warehouse):
     assert files_below(warehouse.root.uri) == files
 
 
+def test_a_backlog_is_judged_once_and_no_load_sees_a_later_run(spark, lake, warehouse):
+    rows = [*full_run("AB", at(-12)), *full_run("A", at(-6)), *full_run("AB")]
+    responses = frame(spark, "api_responses", rows)
+    registry = frame(spark, "city_registry", map(city, "AB"))
+    runs = scheduled.run_backlog(responses, registry, lake, warehouse, [NOON, at(-12), at(-6)])
+    with patch.object(scheduled, "assess", wraps=scheduled.assess) as assess:
+        ends = [(end.files_landed, end.gate_passed, raw_counts(warehouse)) for _, end in runs]
+    assert ends == [(4, True, [2, 6]), (2, False, [2, 6]), (4, True, [7, 21])]
+    assess.assert_called_once()
+
+
 def test_loading_again_appends_again_and_sets_bad_files_aside(captured, warehouse):
     for _ in range(2):
         totals = load.load_lake(captured, warehouse, NOON.date()).totals()
