@@ -46,31 +46,31 @@ class Metric(NamedTuple):
     distances: Callable[[pa.Array], np.ndarray]
 
 
-def link_groups(members: DataFrame, metric: Metric) -> DataFrame:
+def link_groups(members: DataFrame, payloads: DataFrame, metric: Metric) -> DataFrame:
     """Links (`a`, `b`) that connect two members of a group whenever a chain of similar ones does.
 
     `members` has `group`, `node`, `payload`, one node of the group as `pivot`, and the number of
-    `blocks` to cut the group into. No task compares more than two blocks.
+    `blocks` to cut the group into. It is read once; later passes take what they need from the
+    stored `payloads`, which have one row per `node`. No task compares more than two blocks.
 
     First every block is compared within itself and with the pivot. That settles small groups, and
     the pivot's own cluster, in linear time. The strays, which didn't reach the pivot, then meet
     only those members whose distance from it allows a link. Where strays cluster, they are a group
     with a new pivot in the next pass, so two large clusters aren't compared pair by pair.
     """
-    findings = []
+    findings, payloads = [], payloads.select("node", "payload")
     while True:
         findings.append(_compare_tiles(_pivot_tiles(members), metric))
         placed = findings[-1].where("b IS NULL").withColumnRenamed("a", "node")
         if placed.where("is_stray").isEmpty():
             break
         placed = materialize(placed.join(materialize(_stray_groups(placed)), "group"))
-        payloads = members.select("group", "node", "payload")
         findings.append(_compare_tiles(_stray_tiles(placed, payloads), metric))
 
         clustered = placed.where("is_stray AND goes_on").select("group", "node", "pivot", "blocks")
         if clustered.isEmpty():
             break
-        members = materialize(clustered.join(payloads, ["group", "node"]))
+        members = clustered.join(payloads, "node")
     return union_all(findings).where("b IS NOT NULL").select("a", "b")
 
 
@@ -111,7 +111,7 @@ def _stray_tiles(placed: DataFrame, payloads: DataFrame) -> DataFrame:
     as_host = F.transform(_up_to("portions"), lambda portion: tile(_one_of("blocks"), portion))
     as_guest = F.transform(_up_to("blocks"), lambda block: tile(block, _one_of("portions")))
     tiles = F.explode(F.when(is_guest, as_guest).otherwise(as_host))
-    seated = meeting.join(payloads, ["group", "node"])
+    seated = meeting.join(payloads, "node")
     return seated.withColumns({"tile": tiles, "is_anchor": F.lit(False)})
 
 

@@ -121,10 +121,10 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = materialize(sketches.select("node", F.col("signature").alias("payload")).distinct())
     buckets = _buckets(nodes, similarity).join(nodes, "node")
     by_signature = Metric(partial(_agreeing, similarity), partial(_slots_apart, similarity))
-    families = connected_components(link_groups(buckets, by_signature))
+    families = connected_components(link_groups(buckets, nodes, by_signature))
     members = _family_texts(families, sketches, texts, similarity)
     by_text = Metric(partial(_verified, similarity), partial(_texts_apart, similarity))
-    classes = connected_components(link_groups(members, by_text))
+    classes = connected_components(link_groups(members, members, by_text))
     root = F.coalesce("root", "node").alias("root")
     return materialize(sketches.join(classes, "node", "left").select("doc_id", "row_key", root))
 

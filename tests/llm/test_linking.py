@@ -34,7 +34,8 @@ def rows_compared(spark, without_broadcasts):
         blocks = len(points) // BLOCK
         rows = [(7, node, [at.real, at.imag], 0, blocks) for node, at in enumerate(points.tolist())]
         metric = Metric(links, lambda payloads: gaps(payloads)[0])
-        found = np.array(tuples(link_groups(spark.createDataFrame(rows, MEMBERS), metric))).T
+        members = spark.createDataFrame(rows, MEMBERS)
+        found = np.array(tuples(link_groups(members, members, metric))).T
         all_pairs = np.argwhere(np.abs(points[:, None] - points) <= 1).T
         assert (local_roots(len(points), found) == local_roots(len(points), all_pairs)).all()
         return work.value / len(points)
