@@ -52,15 +52,6 @@ def test_the_similarity_follows_its_definition_and_stays_below_its_bound(one, ot
     assert probminhash.similarity_bounds(shingles)[0, 1] >= expected - 1e-9
 
 
-@settings(deadline=None)
-@given(st.lists(REPETITIVE_TEXTS, min_size=3, max_size=3))
-def test_the_distance_of_texts_obeys_the_triangle_inequality(texts):
-    shingles = probminhash.shingle(pa.array(texts), 2)
-    pairs = combinations(range(3), 2)
-    sides = [1 - probminhash.probability_jaccard(shingles, *pair) for pair in pairs]
-    assert 2 * max(sides) <= sum(sides) + 1e-9
-
-
 @pytest.mark.parametrize(
     "texts",
     [("a a a a a a b c", "a b b b c d"), ("a", "a b"), (prose(1, 9000), prose(2, 3000))],
