@@ -6,12 +6,13 @@ its q-grams, and they lie on k + 1 neighbouring diagonals. So the filter loses n
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from skyledger.llm.arrays import offsets_of, owners, ranges
+from skyledger.llm.arrays import offsets_of, owners, ranges, slices
 from skyledger.llm.texts import code_points
 
 _SPACE = 0x20
@@ -21,6 +22,7 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _WINDOW_BITS = 17
 _HITS_PER_WINDOW = 2**21
 _ALIGNMENTS_PER_STEP = 2048
+_ROWS_PER_PRUNING = 12
 
 # A cell of an alignment holds its edits in the bits above the column at which it started.
 _EDIT = 2**12
@@ -30,20 +32,24 @@ _EDIT = 2**12
 class EditBudget:
     """A leak is a passage of an item that occurs with at most `error_rate` edits per character.
 
-    The passages of an item have `passage_chars` characters and start at least every quarter of
-    that; a shorter item is one passage. An item below `min_chars` is too common to prove a leak.
+    Any `passage_chars` consecutive characters of an item are a passage; a shorter item is one
+    passage. So are any `run_words` consecutive words, but these must occur without an edit.
+    Whatever is below `min_chars` is too common to prove a leak.
     """
 
     passage_chars: int = 100
     error_rate: float = 0.1
     q: int = 8
     min_chars: int = 20
+    run_words: int = 13
 
     def __post_init__(self) -> None:
         if not 0 < self.q <= self.min_chars <= self.passage_chars < _EDIT:
             raise ValueError(f"Expected 0 < q <= min_chars <= passage_chars < {_EDIT}")
         if not 0 <= self.error_rate * self.q < 1:
             raise ValueError("At an error rate of 1 / q, no q-gram need survive")
+        if self.run_words < 1:
+            raise ValueError("Expected 0 < run_words")
 
     def edits(self, lengths: np.ndarray) -> np.ndarray:
         """The edits allowed in passages of these lengths. At least one q-gram must stay whole."""
@@ -74,6 +80,23 @@ def fold(texts: pa.Array) -> Folded:
     return Folded(chars[kept], bounds, kept - np.repeat(offsets[:-1], np.diff(bounds)))
 
 
+def _run_lengths(chars: np.ndarray, offsets: np.ndarray, budget: EditBudget) -> np.ndarray:
+    """The length of the run of words that starts at each place of folded items, or else zero.
+
+    Runs of `passage_chars` or more are left out, as the passages within them find them.
+    """
+    in_word = chars != _SPACE
+    joined = np.append(False, in_word) & np.append(in_word, False)
+    joined[offsets] = False
+    ends = np.flatnonzero(in_word & ~joined[1:])[budget.run_words - 1 :] + 1
+    starts = np.flatnonzero(in_word & ~joined[:-1])[: len(ends)]
+    kept = ends <= offsets[np.searchsorted(offsets, starts, "right")]
+    kept &= (ends - starts >= budget.min_chars) & (ends - starts < budget.passage_chars)
+    lengths = np.zeros(len(chars), np.int16)
+    lengths[starts[kept]] = (ends - starts)[kept]
+    return lengths
+
+
 class PassageIndex:
     """The passages of some items, and where each q-gram occurs in them."""
 
@@ -91,12 +114,9 @@ class PassageIndex:
         self.most_edits = int(self.edits.max(initial=0))
         self.reach = budget.passage_chars + self.most_edits
 
-        slack = lengths - self.lengths
-        steps = -(-4 * slack // budget.passage_chars)
-        self.passage_items = item = owners(steps + 1)
-        step = ranges(np.zeros_like(steps), steps + 1)
-        self.passage_starts = starts[item] + step * slack[item] // np.maximum(steps[item], 1)
-        self.passage_ends = self.passage_starts + self.lengths[item]
+        self.first_starts, self.last_starts = starts, starts + lengths - self.lengths
+        self.run_lengths = _run_lengths(self.chars, offsets, budget)
+        self.least_run_hits = budget.min_chars + 1 - self.q
 
         # A hit is one integer that sorts by item, then by diagonal, then by place in the window.
         places = ranges(starts, lengths - self.q + 1)
@@ -134,13 +154,15 @@ class PassageIndex:
         return (hashes >> (32 - self.slot_bits)).astype(np.intp)
 
     def _region_batches(self, stream: np.ndarray) -> Iterator[np.ndarray]:
-        """Regions, as a passage and the lowest diagonal of a band, in batches worth aligning."""
-        waiting = np.empty((2, 0), np.int64)
+        """Regions, with a row for each argument of `_align`, in batches worth aligning."""
+        waiting = np.empty((5, 0), np.int64)
         for start, hits in self._hits(stream):
-            waiting = np.concatenate([waiting, self._regions(hits) + [[0], [start]]], axis=1)
-            while waiting.shape[1] >= _ALIGNMENTS_PER_STEP:
-                batch, waiting = np.split(waiting, [_ALIGNMENTS_PER_STEP], axis=1)
-                yield batch
+            for regions in chain(self._regions(hits), [self._run_regions(hits)]):
+                regions[-1] += start
+                waiting = np.concatenate([waiting, regions], axis=1)
+                while waiting.shape[1] >= _ALIGNMENTS_PER_STEP:
+                    batch, waiting = np.split(waiting, [_ALIGNMENTS_PER_STEP], axis=1)
+                    yield batch
         if waiting.size:
             yield waiting
 
@@ -165,8 +187,8 @@ class PassageIndex:
                 return
             start += size - self.reach
 
-    def _regions(self, hits: np.ndarray) -> np.ndarray:
-        """Count the hits in the band that starts at each hit, and keep those that have enough."""
+    def _regions(self, hits: np.ndarray) -> Iterator[np.ndarray]:
+        """Every passage around a hit at which a band with enough hits starts, once per band."""
         diagonals = hits >> _WINDOW_BITS
         ahead = diagonals[self.least_hits.min() - 1 :]
         leads = np.flatnonzero(ahead - diagonals[: len(ahead)] <= self.most_edits)
@@ -174,33 +196,74 @@ class PassageIndex:
         in_band = np.searchsorted(diagonals, diagonals[leads] + self.edits[item], "right") - leads
         leads = leads[in_band >= self.least_hits[item]]
 
-        shift = diagonals[leads] % self.diagonals - len(self.chars)
-        place = (hits[leads] & (2**_WINDOW_BITS - 1)) - shift
-        first = np.searchsorted(self.passage_ends, place + self.q)
-        counts = np.maximum(np.searchsorted(self.passage_starts, place, "right") - first, 0)
+        item, place, lowest = self._anchors(hits[leads])
+        first = np.maximum(place + self.q - self.lengths[item], self.first_starts[item])
+        stop = np.minimum(place, self.last_starts[item]) + 1
+        first[1:] = np.maximum(first[1:], np.where(lowest[1:] == lowest[:-1], stop[:-1], 0))
+        counts = stop - first
+        for part in slices(counts, _ALIGNMENTS_PER_STEP):
+            own, band = np.repeat([item[part], lowest[part]], counts[part], axis=1)
+            starts = ranges(first[part], counts[part])
+            yield np.stack([own, starts, self.lengths[own], self.edits[own], band])
+
+    def _run_regions(self, hits: np.ndarray) -> np.ndarray:
+        """The runs of words whose q-grams all hit one after the other on a single diagonal."""
+        ahead = hits[self.least_run_hits - 1 :]
+        leads = np.flatnonzero(ahead - hits[: len(ahead)] < self.least_run_hits)
+        further = self.run_lengths[self._locate(hits[leads])[0]] - self.q
+        is_whole = hits.take(leads + further, mode="clip") - hits[leads] == further
+        leads = leads[is_whole & (further >= 0)]
+
+        item, starts, lowest = self._anchors(hits[leads])
+        return np.stack([item, starts, self.run_lengths[starts], np.zeros_like(item), lowest])
+
+    def _locate(self, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each hit's place among the items' characters, and the shift from there to the window."""
+        shift = (hits >> _WINDOW_BITS) % self.diagonals - len(self.chars)
+        return (hits & (2**_WINDOW_BITS - 1)) - shift, shift
+
+    def _anchors(self, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Item, place and lowest diagonal of the band: distinct, and sorted by band, then place."""
+        place, shift = self._locate(hits)
         lowest = shift - shift % (self.most_edits + 1) - self.most_edits
-        total = len(self.passage_starts)
-        regions = np.unique(np.repeat(lowest, counts) * total + ranges(first, counts))
-        return np.stack([regions % total, regions // total])
-
-    def _align(self, stream: np.ndarray, passage: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+        lowest, place = np.divmod(np.unique(lowest * len(self.chars) + place), len(self.chars))
+        return np.searchsorted(self.first_starts, place, "right") - 1, place, lowest
+
+    def _align(
+        self,
+        stream: np.ndarray,
+        item: np.ndarray,
+        starts: np.ndarray,
+        lengths: np.ndarray,
+        allowed: np.ndarray,
+        lowest: np.ndarray,
+    ) -> np.ndarray:
         """Align whole passages within their bands, a row at a time; keep those within budget."""
-        item, starts = self.passage_items[passage], self.passage_starts[passage]
-        lengths, width = self.lengths[item], 3 * self.most_edits + 1
+        width = 3 * self.most_edits + 1
         rows = np.arange(lengths.max() + width)[:, None]
-        wanted = self.chars.take(starts + rows, mode="clip")
+        wanted = self.chars.take(starts + rows[:-width], mode="clip")
         text = stream.take(starts + lowest + rows, mode="clip")
 
-        column = np.arange(width, dtype=np.int32)[:, None]
-        cells = np.repeat(column, len(passage), axis=1)
-        last_row = np.empty_like(cells)
+        cells = np.repeat(np.arange(width, dtype=np.int32)[:, None], len(starts), axis=1)
+        last_row = np.full_like(cells, (self.most_edits + 1) * _EDIT)
+        alive = np.arange(len(starts))
         for row in range(lengths.max()):
-            reached = cells + (text[row : row + width] != wanted[row]) * np.int32(_EDIT)
-            np.minimum(reached[:-1], cells[1:] + _EDIT, out=reached[:-1])
-            cells = np.minimum.accumulate(reached - column * _EDIT) + column * _EDIT
-            last_row[:, lengths == row + 1] = cells[:, lengths == row + 1]
+            above, cells = cells, cells + (text[:width] != wanted[0]) * np.int32(_EDIT)
+            np.minimum(cells[:-1], above[1:] + _EDIT, out=cells[:-1])
+            # Steps of 1, 2, 4, … add up to any number of insertions that the budget allows.
+            for step in (2**bit for bit in range(self.most_edits.bit_length())):
+                np.minimum(cells[step:], cells[:-step] + step * _EDIT, out=cells[step:])
+            ended = np.flatnonzero(lengths[alive] == row + 1)
+            last_row[:, alive[ended]] = cells[:, ended]
+            text, wanted = text[1:], wanted[1:]
+            if (row + 1) % _ROWS_PER_PRUNING == 0:
+                # Edits only add up, so an alignment that is over its budget stays over it.
+                kept = np.flatnonzero(cells.min(axis=0) // _EDIT <= allowed[alive])
+                alive, cells, text, wanted = (
+                    values.take(kept, axis=-1) for values in (alive, cells, text, wanted)
+                )
 
         edits, first_column = np.divmod(last_row.min(axis=0), _EDIT)
         start = starts + lowest + first_column
         end = starts + lowest + lengths + last_row.argmin(axis=0)
-        return np.stack([item, start, end, edits])[:, edits <= self.edits[item]]
+        return np.stack([item, start, end, edits])[:, edits <= allowed]

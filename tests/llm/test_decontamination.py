@@ -62,6 +62,58 @@ def test_the_filter_loses_no_occurrence_and_alignment_admits_no_other(letters):
     assert best_edits(PassageIndex(pa.array(items), budget), texts) == expected
 
 
+@pytest.mark.parametrize("letters", ["ab", "acgt", "abcdefghijklmnop"])
+def test_edited_quotes_from_every_offset_of_long_items_equal_full_edit_distances(letters):
+    draw, budget = random.Random(letters), EditBudget(30, 0.14, q=5, min_chars=10)
+    items = ["".join(draw.choices(letters, k=length)) for length in (45, 60)]
+    passages = [[item[start : start + 30] for start in range(len(item) - 29)] for item in items]
+    texts = [
+        margin + misspelt(passage, edits, draw, letters) + margin
+        for passage in passages[0] + passages[1]
+        for edits, margin in [(4, "zzzzzz"), (6, "")]
+    ]
+    distances = {
+        (row, column): min(fewest_edits(passage, text) for passage in own)
+        for row, text in enumerate(texts)
+        for column, own in enumerate(passages)
+    }
+    expected = {pair: edits for pair, edits in distances.items() if edits <= 4}
+    assert best_edits(PassageIndex(pa.array(items), budget), texts) == expected
+
+
+@pytest.mark.parametrize("edits", [10, 11])
+def test_a_quote_has_all_its_edits_to_spend_wherever_it_starts(edits):
+    item = prose("item", 60).replace(" ", "")
+    quotes = [list(item[start : start + 100]) for start in range(len(item) - 99)]
+    for quote in quotes:
+        # These misspellings are made up for the test.
+        quote[4 : 4 + 9 * edits : 9] = "7" * edits
+    found = best_edits(PassageIndex(pa.array([item]), EditBudget()), list(map("".join, quotes)))
+    assert found == {(row, 0): edits for row in range(len(quotes)) if edits <= 10}
+
+
+@pytest.mark.parametrize("words", [12, 13, 16])
+def test_thirteen_words_of_one_item_leak_if_they_are_verbatim(words):
+    items = [prose("first", 50), " ".join("abcdefghijklmnopqrstuvwxyz0123456789"), prose(2, 40)]
+
+    def runs(text, length):
+        split = text.split()
+        return [" ".join(split[start : start + length]) for start in range(len(split) - length + 1)]
+
+    quotes = runs(" ".join(items), words)
+    # These misspellings are made up for the test.
+    quotes += [f"{quote[:14]}ß{quote[15:]}" for quote in quotes]
+    quotes = [quote for quote in quotes if len(quote) < 90]
+    expected = {
+        (row, column): 0
+        for row, quote in enumerate(quotes)
+        for column, item in enumerate(items)
+        if any(run in quote for run in runs(item, 13))
+    }
+    assert bool(expected) == (words >= 13)
+    assert best_edits(PassageIndex(pa.array(items), EditBudget()), quotes) == expected
+
+
 def test_a_part_of_a_long_item_leaks_but_a_phrase_or_two_halves_do_not():
     item = prose("item", 200)
     texts = [f"x {item[407:537]} y", item[400:460], item[500:560], item[560:620]]
