@@ -31,7 +31,8 @@ _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MODIFIER = re.compile(r"(?<!\S)(?:has|no|with|category|tag)-\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# A further part of the article has at least this share of the greatest sum of densities.
+# Notices and imprints pass the threshold too. So a part that doesn't lie beside the best container
+# must also have this share of the greatest sum of densities.
 _PART_SHARE = 0.3
 
 
@@ -163,7 +164,8 @@ def _select(nodes: list[Node], measures: list[_Measures], threshold: float) -> l
     """The roots of the content in page order. The best container brings its whole `article`."""
     best = measures[0].best
     path = _path_to_body(nodes, best)
-    marked = {next((place for place in path if nodes[place].tag == "article"), best)}
+    articles = [place for place in path if nodes[place].tag == "article"]
+    marked = {articles[0]} if articles else {best, *_parts_beside(nodes, measures, path, threshold)}
     least_sum = _PART_SHARE * measures[best].density_sum
     place = 0
     while place < len(nodes):
@@ -181,6 +183,20 @@ def _select(nodes: list[Node], measures: list[_Measures], threshold: float) -> l
     return roots
 
 
+def _parts_beside(
+    nodes: list[Node], measures: list[_Measures], path: list[int], threshold: float
+) -> list[int]:
+    """The blocks, however short, that pass the threshold beside a container or its wrappers."""
+    chars = measures[path[0]].chars
+    parents = {nodes[place].parent for place in path[:-1] if measures[place].chars == chars}
+    return [
+        place
+        for place, (node, own) in enumerate(zip(nodes, measures))
+        if place and node.parent in parents and node.tag != TEXT and node.tag not in INLINE
+        if own.density >= threshold and not own.is_furniture and not _is_mostly_links(own)
+    ]
+
+
 def _read(nodes: list[Node], measures: list[_Measures], root: int, threshold: float) -> str:
     """The text below `root`, without furniture and without thin lists that are mostly links."""
     parts, block_ends = [], set()

@@ -29,6 +29,16 @@ def test_an_article_in_two_parts_passes_the_threshold_twice():
     assert main_text(page) == f"{FIRST} {SECOND} {THIRD}"
 
 
+@pytest.mark.parametrize("wrapper", ["{}", "<div>{}</div>"])
+@pytest.mark.parametrize("part", ["<div><p>{}</p></div>", "<p>{}</p>"])
+@pytest.mark.parametrize("paragraphs", [4, 5])
+def test_a_short_part_beside_a_long_one_is_kept(paragraphs, part, wrapper):
+    *texts, last = (prose(seed, 80) for seed in range(paragraphs + 1))
+    long = wrapper.format(f"<div><p>{'<p>'.join(texts)}</div>")
+    page = f"<div><ul>{MENU}</ul></div><div>{long}{part.format(last)}</div><div>Imprint</div>"
+    assert main_text(page) == " ".join([*texts, last])
+
+
 def test_declared_furniture_loses_however_long_it_is():
     page = f"""<title>Site</title><header><h1>Site</h1></header><aside><p>{FIRST}</aside>
         <form><div class="sidebar-layout"><article><header><h1>News</h1></header><p>Brief.</p>
