@@ -41,6 +41,12 @@ def hot_share(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.expr(f"if({key} IN ({', '.join(shares)}), map({entries})[{key}], NULL)")
 
 
+def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, each of which one task can take whole, and those of hot keys."""
+    is_hot = hot_share(rows, keys).isNotNull()
+    return rows.where(~is_hot), rows.where(is_hot)
+
+
 def skew_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import paths
@@ -11,10 +11,10 @@ from skyledger.ingest.discovery import documents_among, first_copies, later_copi
 from skyledger.models.marts import DAILY_KEY
 from skyledger.models.published import DAILY
 from skyledger.operators.frames import stack
-from skyledger.operators.latest import last_fetched
-from skyledger.operators.skew import without
+from skyledger.operators.latest import first_per_key, last_fetched
+from skyledger.operators.skew import split_hot, without
 from skyledger.plans.build import build_daily_mart
-from skyledger.schemas import RAW_COLUMNS, READING_KEY, parse_columns
+from skyledger.schemas import FETCH_KEY, RAW_COLUMNS, READING_KEY, parse_columns
 from skyledger.session import materialize
 from skyledger.sources.lake import Lake
 from skyledger.sources.tables import AppendOnlyTable, VersionedTable
@@ -56,11 +56,43 @@ def merge_newest(table: VersionedTable, incoming: DataFrame, *tie_breakers: str)
     )
     days = table.partitions_of(changes)
     if days:
-        kept = table.read_partitions(days).join(changes, key, "left_anti")
-        table.replace_partitions(kept.unionByName(offered.join(changes, key, "left_semi")))
+        contenders = offered.where(F.col(RAW_DATE).isin(days)).dropna(subset=key)
+        table.replace_partitions(_newer_of(table.read_partitions(days), contenders), gather=False)
     return changes.drop(RAW_DATE)
 
 
+def _newer_of(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """Each key's later row. One shuffle both pairs the rows and lays them out by date.
+
+    In a tie the stored row stays, unless it has no time of fetch.
+    """
+    layout = (RAW_DATE, *READING_KEY)
+    stored = stored.withColumn("loses_tie", F.isnull("ingested_at"))
+    offered = offered.withColumn("loses_tie", F.isnotnull("ingested_at"))
+    both = stored.unionByName(offered).repartitionByRange(*layout)
+    return first_per_key(both, layout, [F.desc("ingested_at"), "loses_tie"]).drop("loses_tie")
+
+
+def fetch_counts(raw: DataFrame) -> DataFrame:
+    """Per city and `dt`, the `fetch_count` of distinct `ingested_at` that aren't null.
+
+    Fetches are counted in the shuffle and the sort that a join by that key needs anyway. Hot keys
+    are counted beforehand, by many tasks, and enter it as one row each.
+    """
+    ordinary, hot = split_hot(raw.select(*FETCH_KEY), READING_KEY)
+    counted = hot.groupBy(*READING_KEY).agg(F.count_distinct("ingested_at").alias("counted"))
+    in_order = Window.partitionBy(*READING_KEY).orderBy("ingested_at")
+    has_null = F.first("ingested_at").over(in_order).isNull()
+    so_far = F.dense_rank().over(in_order) - has_null.cast("bigint")
+    is_last = F.lead(F.lit(True)).over(in_order).isNull()
+    return (
+        ordinary.unionByName(counted, allowMissingColumns=True)
+        .withColumns({"fetch_count": F.coalesce("counted", so_far), "is_last": is_last})
+        .where("is_last")
+        .select(*READING_KEY, "fetch_count")
+    )
+
+
 def refresh_daily_mart(warehouse: Warehouse, staged: DataFrame, since: datetime) -> DataFrame:
     """Rebuild the daily mart's dates that have observations ingested from `since` on.
 

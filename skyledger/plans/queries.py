@@ -207,8 +207,7 @@ def latest_forecast_upsert(
     table = maintenance.newest_table(Warehouse.scratch(spark, "upsert"), FORECAST)
     maintenance.merge_newest(table, forecasts.where(~is_new))
     changes = maintenance.merge_newest(table, forecasts.where(is_new))
-    fetch_count = F.count_distinct("ingested_at").alias("fetch_count")
-    counted = table.read().join(forecasts.groupBy(*READING_KEY).agg(fetch_count), list(READING_KEY))
+    counted = table.read().join(maintenance.fetch_counts(forecasts), list(READING_KEY))
     return _with_actions(counted, changes).select(
         "city_name",
         F.timestamp_seconds("dt").alias("forecast_at_utc"),

@@ -78,9 +78,11 @@ class Table:
         reader = spark.read.schema(ddl(self.columns)).option("basePath", base.uri)
         return reader.parquet(folder.uri).selectExpr(*self.columns)
 
-    def _write(self, rows: DataFrame, folder: Location, subfolders: Iterable[str] = ()) -> None:
+    def _write(
+        self, rows: DataFrame, folder: Location, subfolders: Iterable[str] = (), gather: bool = True
+    ) -> None:
         arranged = rows.selectExpr(*self.columns)
-        if self.partition_by:
+        if self.partition_by and gather:
             # This gathers each partition into few files, but splits one that is too large.
             arranged = arranged.hint("rebalance", *self.partition_by)
         if self.sort_by:
@@ -174,16 +176,21 @@ class VersionedTable(Table):
         self.publish()
 
     def replace_partitions(
-        self, rows: DataFrame, load_id: str | None = None, emptied: Iterable[str] = ()
+        self,
+        rows: DataFrame,
+        load_id: str | None = None,
+        emptied: Iterable[str] = (),
+        gather: bool = True,
     ) -> None:
         """Replace the partitions in which `rows` fall, and the `emptied` ones even without rows.
 
-        A repeat of the latest write, known by its `load_id`, changes nothing.
+        A repeat of the latest write, known by its `load_id`, changes nothing. Rows that come in
+        ranges of the partition column make few files as they are, and need no shuffle to `gather`.
         """
         newest, marker = self.publish(), f"_{load_id or new_load_id()}"
         if not (self._version(newest) / marker).exists():
             blanks = [f"{self.partition_by[0]}={value}" for value in emptied]
-            self._write(rows, self._version(newest + 1), [marker, *blanks])
+            self._write(rows, self._version(newest + 1), [marker, *blanks], gather)
             self.publish()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:

@@ -269,6 +269,30 @@ def test_only_a_later_fetch_replaces_a_row_and_a_repeated_merge_writes_nothing(s
     assert merge(*incoming) == [] and files_below(table.location.uri) == files
 
 
+def test_a_merge_takes_null_names_and_times_and_leaves_other_dates_alone(spark, warehouse):
+    def merge(fetches, *others, temp):
+        rows = [reading(name, temp=temp) | {"ingested_at": time} for name, time in fetches.items()]
+        incoming = frame(spark, "forecast_weather", [*rows, *others] * 2)
+        return tuples(maintenance.merge_newest(table, incoming), "city_name", "action")
+
+    table, yesterday = maintenance.newest_table(warehouse, "forecast"), reading("e", at(-24))
+    merge({None: at(1), "a": None, "b": None, "c": at(1), "d": at(1)}, yesterday, temp=1.0)
+    found = merge({None: at(2), "a": None, "b": at(0), "c": None, "d": at(1)}, yesterday, temp=2.0)
+    assert found == [(None, "inserted"), ("a", "inserted"), ("b", "inserted")]
+    stored = tuples(table.read(), "city_name", "temp")
+    assert stored == [(None, 1.0), ("a", 2.0), ("b", 2.0), ("c", 1.0), ("d", 1.0), ("e", None)]
+    assert [folder[-10:] for folder in table.superseded_folders()] == ["2025-07-03"]
+
+
+def test_fetches_count_once_under_ordinary_and_hot_keys(spark):
+    counts = {f"town {number}": number % 3 for number in range(1500)} | {"busy": 900, None: 2}
+    rows = [reading(name, fetched=at(-hours)) for name in counts for hours in range(counts[name])]
+    untimed = [reading(name) | {"ingested_at": None} for name in counts if counts[name] != 2]
+    found = maintenance.fetch_counts(frame(spark, "forecast_weather", [*rows, *untimed] * 2))
+    assert dict(tuples(found, "city_name", "fetch_count")) == counts
+    assert found.count() == len(counts)
+
+
 def test_compaction_copies_each_file_once_and_unchanged(lake, lake_root, warehouse):
     files = [lake_file(content="{\r\n\t'é' "), lake_file(name="Empty", root="owm", content="")]
     put_files(lake_root, files[:1])

@@ -121,6 +121,11 @@ def test_whole_rows_are_shuffled_once_to_be_verified_or_ranked(plans_of, without
     assert shuffled(plans_of(models.city_comparison)[-1:], "weather_icon") == 1
 
 
+def test_a_merge_rewrites_its_dates_in_one_shuffle(plans_of, without_broadcasts):
+    *_, rewrite, _ = plans_of(plans.latest_forecast_upsert)
+    assert shuffled([rewrite], "weather_desc") == 1 and "Join" not in rewrite
+
+
 def test_the_health_check_counts_each_layer_once(plans_of):
     found = "".join(plans_of(monitoring.health_summary))
     assert found.count("GreaterThanOrEqual(dt_utc,") == 2
