forecast_revisions: chain a forecast's fetches in one shuffle

Symptom: The query shuffled 229 MB for 41 MB of forecasts.
Evidence: Every row passed three shuffles (drop repeats 57 MB, chain by day 95 MB, chain the days 77 MB), though the split by day only helps hot keys and took 2.5 million rows down to just 1.9 million.
Fix: One shuffle and one sort now drop repeats and chain the fetches of a city and time; only hot keys, found by a sketch of fixed size, are still split by day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 465 -> 278 s, shuffle 2.73 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.22 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 570 -> 268 MB; at 6 GB of input CPU 1957 -> 976 s, shuffle 16.42 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.84 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 671 -> 268 MB; with hot keys, at 1 GB of input CPU 489 -> 418 s, shuffle 2.73 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.22 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 570 -> 268 MB.

@@ -9,7 +9,7 @@ from skyledger.functions.times import DAY, HOUR, epoch_date, epoch_seconds, time
 from skyledger.functions.weather import WET_CATEGORIES, is_plausible
 from skyledger.operators.joins import nearest_in_time
 from skyledger.operators.latest import distinct_fetches, latest_readings
-from skyledger.operators.skew import KEY_ROWS, skew_join
+from skyledger.operators.skew import KEY_ROWS, skew_join, split_hot
 from skyledger.schemas import FETCH_KEY, READING_KEY
 from skyledger.session import materialize
 
@@ -112,11 +112,29 @@ def daily_outlook(forecasts: DataFrame, as_of: datetime) -> DataFrame:
 def revisions(forecasts: DataFrame) -> DataFrame:
     """For each city and time that was forecast more than once, how the forecast moved.
 
-    The fetches of each day are chained first and the days after that, so that no task gets all the
-    fetches of one time of a busy city.
+    A single shuffle drops repeats and puts the fetches in order. Only for a hot city and time are
+    the fetches of each day chained first and the days after that, so that no task gets them all.
     """
-    fetches = distinct_fetches(forecasts.dropna(subset="temp"), "temp", "weather_main")
-    singles = fetches.withColumns(
+    # Adding zero turns -0.0 into 0.0, whichever way the repeats are dropped.
+    measured = forecasts.dropna(subset="temp").withColumn("temp", F.col("temp") + 0.0)
+    ordinary, hot = split_hot(measured, READING_KEY)
+    singles = _singles(distinct_fetches(ordinary, "temp", "weather_main", in_order=True))
+    days = _chained(_singles(distinct_fetches(hot, "temp", "weather_main")), *READING_KEY, "day")
+    chains = _chained(singles, *READING_KEY).unionByName(_chained(days, *READING_KEY))
+    return chains.where(F.col("fetch_count") > 1).select(
+        "city_name",
+        F.timestamp_seconds("dt").alias("forecast_at_utc"),
+        "fetch_count",
+        "first_temp",
+        "last_temp",
+        "largest_step",
+        "category_changes",
+    )
+
+
+def _singles(fetches: DataFrame) -> DataFrame:
+    """Each fetch as a stretch of one, with its `day`."""
+    return fetches.withColumns(
         {
             "day": F.to_date("ingested_at"),
             "fetch_count": F.lit(1),
@@ -128,34 +146,32 @@ def revisions(forecasts: DataFrame) -> DataFrame:
             "category_changes": F.lit(0),
         }
     )
-    chains = _chained(_chained(singles, *READING_KEY, "day"), *READING_KEY)
-    return chains.where(F.col("fetch_count") > 1).select(
-        "city_name",
-        F.timestamp_seconds("dt").alias("forecast_at_utc"),
-        "fetch_count",
-        "first_temp",
-        "last_temp",
-        "largest_step",
-        "category_changes",
-    )
 
 
 def _chained(stretches: DataFrame, *keys: str) -> DataFrame:
-    """Join each key's stretches of fetches, counting the move from one to the next."""
+    """Join each key's stretches of fetches, counting the move from one to the next.
+
+    A key's last row ends up with its running totals, so a task keeps no table of its keys. Fetches
+    without a time count, but they are neither an end of the others nor next to them.
+    """
     in_order = Window.partitionBy(*keys).orderBy("ingested_at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    follows = F.isnull("ingested_at") == F.lag("ingested_at").over(in_order).isNull()
+    step = F.abs(F.col("first_temp") - F.lag("last_temp").over(in_order))
+    changed = F.col("first_category") != F.lag("last_category").over(in_order)
     moves = {
-        "step": F.abs(F.col("first_temp") - F.lag("last_temp").over(in_order)),
-        "changed": F.col("first_category") != F.lag("last_category").over(in_order),
+        "step": F.when(follows, step),
+        "changed": F.when(follows & changed, 1).otherwise(0),
+        "is_last": F.lead("fetch_count").over(in_order).isNull(),
     }
-    return (
-        stretches.withColumns(moves)
-        .groupBy(*keys)
-        .agg(
-            F.min("ingested_at").alias("ingested_at"),
-            F.sum("fetch_count").alias("fetch_count"),
-            *[F.min_by(end, "ingested_at").alias(end) for end in ("first_temp", "first_category")],
-            *[F.max_by(end, "ingested_at").alias(end) for end in ("last_temp", "last_category")],
-            F.max(F.greatest("largest_step", "step")).alias("largest_step"),
-            (F.sum("category_changes") + F.count_if("changed")).alias("category_changes"),
-        )
-    )
+    totals = {
+        "ingested_at": F.min("ingested_at"),
+        "fetch_count": F.sum("fetch_count"),
+        **{end: F.min_by(end, "ingested_at") for end in ("first_temp", "first_category")},
+        **{end: F.max_by(end, "ingested_at") for end in ("last_temp", "last_category")},
+        "largest_step": F.max(F.greatest("largest_step", "step")),
+        "category_changes": F.sum(F.col("category_changes") + F.col("changed")),
+    }
+    running = [total.over(so_far).alias(name) for name, total in totals.items()]
+    chains = stretches.withColumns(moves).select(*keys, *running, "is_last")
+    return chains.where("is_last").drop("is_last")

@@ -1,4 +1,4 @@
-"""One row per key. All forms reduce each input partition before the shuffle."""
+"""One row per key. By default, all forms reduce each input partition before the shuffle."""
 
 from collections.abc import Sequence
 
@@ -25,6 +25,17 @@ def latest_readings(raw: DataFrame, *columns: str) -> DataFrame:
     return raw.groupBy(*READING_KEY).agg(*latest)
 
 
-def distinct_fetches(raw: DataFrame, *columns: str) -> DataFrame:
-    """The key and the given columns of each raw row, once however often it was loaded."""
-    return raw.select(*FETCH_KEY, *columns).distinct()
+def distinct_fetches(raw: DataFrame, *columns: str, in_order: bool = False) -> DataFrame:
+    """The key and the given columns of each raw row, once however often it was loaded.
+
+    With `in_order`, one task sorts all rows of a city and `dt`, so none of these keys may be hot.
+    A window over their fetches then needs no shuffle or sort of its own.
+    """
+    fetches = raw.select(*FETCH_KEY, *columns)
+    if not in_order:
+        return fetches.distinct()
+    by_time = Window.partitionBy(*READING_KEY).orderBy("ingested_at", *columns)
+    is_copy = F.row_number().over(by_time) > 1
+    for column in ("ingested_at", *columns):
+        is_copy &= F.col(column).eqNullSafe(F.lag(column).over(by_time))
+    return fetches.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")

@@ -2,7 +2,7 @@
 
 import math
 
-from pytest import approx
+from pytest import approx, mark
 
 from skyledger.analytics import queries
 from tests.samples import SECOND, at, day, reading
@@ -97,6 +97,28 @@ def test_revisions_step_across_midnight_and_skip_unknown_categories(ask):
     assert found == [("Alder", at(0), 5, 10.0, 9.0, 4.0, 2)]
 
 
+@mark.parametrize("towns", [0, 30_000], ids=["hot", "ordinary"])
+def test_revisions_take_repeats_and_nulls_alike_under_any_key(ask, towns):
+    fetches = {-13: (-0.0, "Rain"), -12: (3.0, "Snow"), -11: (2.0, None), -10: (None, "Fog")}
+    rows = [
+        reading(name, fetched=at(hours), temp=temp, weather_main=kind)
+        for hours, (temp, kind) in fetches.items()
+        for name in (None, "partly timed")
+    ]
+    untimed = [("partly timed", 50.0), ("untimed", 1.0), ("untimed", 6.0)]
+    rows += [reading(n, temp=t, weather_main="Fog") | {"ingested_at": None} for n, t in untimed]
+    rows += [reading("busy", fetched=at(-hours), temp=float(hours)) for hours in range(100)]
+    others = [reading(f"town {number}", temp=1.0) for number in range(towns)]
+    found = ask(queries.forecast_revisions, forecast_weather=[*rows, *others, *rows])
+    assert found == [
+        (None, at(0), 3, 0.0, 2.0, 3.0, 1),
+        ("busy", at(0), 100, 99.0, 0.0, 1.0, 0),
+        ("partly timed", at(0), 4, 0.0, 2.0, 3.0, 1),
+        ("untimed", at(0), 2, None, None, 5.0, 0),
+    ]
+    assert math.copysign(1, found[0][3]) == 1
+
+
 def test_a_forecast_is_verified_within_half_an_hour_by_the_earlier_of_two(ask):
     observed = [
         reading("tie", at(-0.5), temp=0.0),

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from skyledger.analytics import forecasts
 from skyledger.analytics import queries as analytics
 from skyledger.ingest import queries as ingest
 from skyledger.models import marts
@@ -17,7 +18,7 @@ from skyledger.monitoring import queries as monitoring
 from skyledger.operators import skew
 from skyledger.plans import build
 from skyledger.plans import queries as plans
-from tests.samples import NOON, frame, reading
+from tests.samples import NOON, at, frame, reading
 from tests.support import assert_matches_statement, plan_of
 
 
@@ -126,6 +127,16 @@ def test_a_merge_rewrites_its_dates_in_one_shuffle(plans_of, without_broadcasts)
     assert shuffled([rewrite], "weather_desc") == 1 and "Join" not in rewrite
 
 
+def test_revisions_shuffle_once_and_split_only_a_hot_time_by_day(spark):
+    def plan(rows):
+        return plan_of(forecasts.revisions(frame(spark, "forecast_weather", rows)))
+
+    even = [reading(f"town {number}", temp=1.0) for number in range(2000)]
+    assert shuffled([plan(even)], "city_name") == 1
+    busy = [reading("busy", fetched=at(-hours), temp=1.0) for hours in range(500)]
+    assert re.search(r"hashpartitioning\(city_name#\d+, dt#\d+L, day#", plan([*even, *busy]))
+
+
 def test_the_health_check_counts_each_layer_once(plans_of):
     found = "".join(plans_of(monitoring.health_summary))
     assert found.count("GreaterThanOrEqual(dt_utc,") == 2
