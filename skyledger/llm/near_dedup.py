@@ -5,6 +5,7 @@
 3. Within buckets, nodes whose signatures nearly agree are linked into families.
 4. Within families, the exact similarity of the texts decides. Its components are the classes.
 
+Step 3 fetches only the signatures that it compares, and takes buckets of the same nodes once.
 Only the texts of step 4 are shuffled, each for its family and not once per band.
 """
 
@@ -120,7 +121,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketched = texts.withColumns({"bytes": F.octet_length("text"), "sketch": sketch})
     sketches = materialize(sketched.select("doc_id", "row_key", "bytes", "sketch.*"))
     nodes = materialize(sketches.select("node", F.col("signature").alias("payload")).distinct())
-    buckets = _buckets(nodes, similarity).join(nodes, "node")
+    buckets = _buckets(nodes, similarity)
     families = connected_components(link_groups(buckets, partial(_agreeing, similarity)))
     members = _family_texts(families, sketches, texts, similarity)
     classes = connected_components(link_groups(members, partial(_verified, similarity)))
@@ -129,7 +130,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The buckets in which each node has to be compared.
+    """The buckets in which each node has to be compared, with its signature.
 
     A linked pair shares `least_bands` buckets, so it still meets in the smallest of them if every
     node stays away from all but one of that many largest. This keeps texts that have nothing but a
@@ -140,12 +141,15 @@ def _buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     key = F.xxhash64("band", F.substring("payload", F.col("band") * width + 1, F.lit(width)))
     entries = nodes.select("node", "payload", band).select("node", key.alias("group"))
     sizes = materialize(entries.groupBy("group").agg(F.count("*").alias("size")).where("size > 1"))
-    shared = materialize(entries.where(may_be_in(sizes, "group")).join(sizes, "group"))
+    shared = entries.where(may_be_in(sizes, "group")).join(sizes, "group")
 
     largest_first = Window.partitionBy("node").orderBy(F.desc("size"), "group")
     ranked = shared.withColumn("rank", F.row_number().over(largest_first))
-    needed = ranked.where(F.col("rank") >= similarity.least_bands).select("group", "node")
-    return _with_blocks(needed.withColumn("weight", F.lit(1)), similarity)
+    needed = materialize(ranked.where(F.col("rank") >= similarity.least_bands).drop("size"))
+    members = needed.select("group", "node", F.lit(1).alias("weight"))
+    each_once = needed.where(F.col("rank") == similarity.least_bands)
+    signatures = nodes.where(may_be_in(each_once, "node"))
+    return materialize(_with_blocks(members, similarity, may_repeat=True).join(signatures, "node"))
 
 
 def _family_texts(
@@ -159,22 +163,29 @@ def _family_texts(
         "example.row_key",
         (1 + F.col("example.bytes") / _BYTES_PER_MEMBER).alias("weight"),
     )
-    members = _with_blocks(members, similarity)
+    members = materialize(members)
     likely = texts.where(may_be_in(members, "row_key"))
     payloads = likely.select("row_key", F.col("text").alias("payload"))
-    return materialize(members.join(payloads, "row_key").distinct())
+    return materialize(_with_blocks(members, similarity).join(payloads, "row_key").distinct())
 
 
-def _with_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of groups of two or more, with their group's `pivot` and number of `blocks`."""
-    members = materialize(members)
+def _with_blocks(members: DataFrame, similarity: Similarity, may_repeat: bool = False) -> DataFrame:
+    """Stored `members` of groups of two or more, with their group's `pivot` and number of `blocks`.
+
+    Close texts meet in dozens of buckets. So if groups `may_repeat`, only one stays of those with
+    the same members, which are told apart by a hash of 64 bits, as nodes are.
+    """
     groups = members.groupBy("group").agg(
         F.count("*").alias("size"),
         F.min("node").alias("pivot"),
         F.ceil(F.sum("weight") / similarity.block_size).alias("blocks"),
+        F.bit_xor(F.xxhash64("node")).alias("digest"),
     )
-    joined = members.join(materialize(groups.where("size > 1").drop("size")), "group")
-    return materialize(joined.drop("weight"))
+    groups = groups.where("size > 1")
+    if may_repeat:
+        groups = groups.groupBy("pivot", "blocks", "digest").agg(F.min("group").alias("group"))
+    groups = materialize(groups.select("group", "pivot", "blocks"))
+    return members.join(groups, "group").drop("weight")
 
 
 def _sketch(similarity: Similarity, texts: pa.Array) -> pa.StructArray:

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skyledger.llm import probminhash
+from skyledger.llm import near_dedup, probminhash
 from skyledger.llm.near_dedup import Similarity, drop_near_copies, mark_near_copies
 from skyledger.llm.sieve import may_be_in
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_edits
@@ -110,6 +111,18 @@ def test_one_row_of_each_class_stays_among_odd_rows(spark):
     assert tuples(kept, "doc_id", "node") == [(doc, "extra") for doc in ids]
 
 
+def test_a_close_pair_is_compared_in_one_bucket_among_odd_rows(spark, without_broadcasts):
+    text = prose("pair", 300)
+    pair = [(None, text), (1, text), (1, text), (2, with_edits(text, 1))]
+    others = [(doc, prose(doc, 40)) for doc in range(10, 30)]
+    with patch.object(near_dedup, "link_groups", wraps=near_dedup.link_groups) as linking:
+        found = mark_near_copies(documents(spark, [*pair, (3, None), (4, ""), *others]))
+    buckets = linking.call_args_list[0].args[0]
+    assert buckets.count() == 2 and "Join" not in plan_of(buckets)
+    classes = [*[(doc, 1, 4) for doc, _ in pair], (3, 3, 2), (4, 3, 2)]
+    assert tuples(found) == [*classes, *[(doc, doc, 1) for doc, _ in others]]
+
+
 def test_no_documents_give_no_rows(spark):
     assert mark_near_copies(documents(spark, [])).count() == 0
 
